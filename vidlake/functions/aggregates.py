@@ -20,6 +20,13 @@ def change(column: str, history: WindowSpec) -> Column:
     return F.try_subtract(column, F.lag(column).over(history))
 
 
+def sorted_median(values: Column) -> Column:
+    """The median of a sorted array of doubles, or null if it is empty."""
+    size = F.size(values)
+    below, above = (F.get(values, (index / 2).cast("int")) for index in (size - 1, size))
+    return (below + above) / 2
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

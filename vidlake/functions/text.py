@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java patterns, in which \s is ASCII white space.
-_WORD = r"\p{L}[\p{L}\p{M}\p{Nd}]*"
+WORD = r"\p{L}[\p{L}\p{M}\p{Nd}]*"
 _HASHTAG = r"(?:^|\s)#([\p{L}\p{M}\p{Nd}_]+)"
 _IRREGULAR_SPACE = r"\s{2,}|[\s&&[^ ]]"
 
 
 def words(text: Column | str) -> Column:
     """Every use of a word: a letter with the letters, marks and digits that follow it."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def hashtags(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vidlake.entities import VIDEO
-from vidlake.functions.aggregates import change, total
+from vidlake.functions.aggregates import change, sorted_median, total
 from vidlake.functions.text import hashtags
 from vidlake.functions.times import utc_day
 from vidlake.operators.frames import having, top_per_group
@@ -130,14 +130,12 @@ def view_spikes(videos: DataFrame, factor: float = 5, min_gains: int = 4) -> Dat
     """Days on which a video gained ``factor`` times its median gain of the week before, or more."""
     week_before = _history().rangeBetween(-7, -1)
     recent = F.sort_array(F.collect_list(F.col("view_gain").cast("double")).over(week_before))
-    size = F.size("recent")
-    middle = [F.get("recent", (index / 2).cast("int")) for index in (size - 1, size)]
     gain, baseline = F.col("view_gain"), F.col("baseline")
     return (
         _overnight_gains(daily_views(videos))
         .withColumn("recent", recent)
-        .where(size >= min_gains)
-        .withColumn("baseline", (middle[0] + middle[1]) / 2)
+        .where(F.size("recent") >= min_gains)
+        .withColumn("baseline", sorted_median(F.col("recent")))
         .where((baseline > 0) & (gain >= factor * baseline))
         .select("video_id", "date", gain, baseline, (gain / baseline).alias("ratio"))
     )

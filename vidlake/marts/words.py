@@ -13,16 +13,16 @@ from vidlake.operators.repeats import merge_repeats
 from vidlake.storage import checkpoint
 
 
-def _word_counts(texts: DataFrame, per: Column | str) -> DataFrame:
+def word_counts(texts: DataFrame, *per: Column | str) -> DataFrame:
     """The ``occurrences`` of each ``word``. Tasks add up their own words before the shuffle."""
-    uses = texts.select(per, F.explode(words("text")).alias("word"))
+    uses = texts.select(*per, F.explode(words("text")).alias("word"))
     return uses.groupBy(*uses.columns).agg(F.count("*").alias("occurrences"))
 
 
 def channel_keywords(comments: DataFrame, count: int = 10) -> DataFrame:
     """The words that best set a channel's comments apart, by TF-IDF with channels as documents."""
     texts = having(merge_repeats(comments, COMMENT), "channel_id", "text")
-    counts = checkpoint(_word_counts(texts, "channel_id"))
+    counts = checkpoint(word_counts(texts, "channel_id"))
     channel_count = counts.select("channel_id").distinct().count()
     spread = counts.groupBy("word").agg(F.count("*").alias("channels_using"))
     telling = spread.where(F.col("channels_using") < channel_count)
@@ -38,7 +38,7 @@ def channel_keywords(comments: DataFrame, count: int = 10) -> DataFrame:
 def frequent_words(comments: DataFrame, one_in: int = 500) -> DataFrame:
     """The words that make up at least one in ``one_in`` of a week's words, with exact counts."""
     texts = having(merge_repeats(comments, COMMENT), "published_at", "text")
-    counts = _word_counts(texts, week_start(utc_day("published_at")).alias("week_start"))
+    counts = word_counts(texts, week_start(utc_day("published_at")).alias("week_start"))
     # One row per calendar week, so it is small at any scale.
     weeks = counts.groupBy("week_start").agg(F.sum("occurrences").alias("total_words"))
     frequent = F.col("occurrences") * one_in >= F.col("total_words")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vidlake import storage
 from vidlake.entities import LOAD_DAY
+from vidlake.functions.aggregates import total
 from vidlake.sources.lake import Lake
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -50,36 +52,51 @@ def compact(
     _swap_in_checked_days(target)
 
     before = storage.checkpoint(day_sizes(lake, days))
-    wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes))
-    first_file = F.sum(wanted).over(Window.orderBy(*LOAD_DAY)) - wanted
-    # The layout has one row per load day, which makes it safe to collect and to broadcast.
-    layout = before.select(*LOAD_DAY, "rows", wanted.alias("wanted"), first_file.alias("first"))
-    planned = layout.collect()
-    if not planned:
-        return before
-
-    run = storage.unique_name()
-    staged = replace(lake, path=f"{target.path}/_compacting/{run}")
-    rows = lake.read() if days is None else lake.read_days(days)
-    # A row's place in its old file spreads even identical rows evenly, and survives a task retry.
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("origin")
-    new_file = (F.col("first") + F.pmod("origin", "wanted")).cast("int")
-    (
-        rows.select("*", origin)
-        .join(F.broadcast(layout), list(LOAD_DAY))
-        .repartitionById(sum(day.wanted for day in planned), new_file)
-        .select(*rows.columns)
-        .write.partitionBy(*LOAD_DAY)
-        .parquet(staged.path)
+    sizes = before.collect()
+    if sizes:
+        run = storage.unique_name()
+        staged = replace(lake, path=f"{target.path}/_compacting/{run}")
+        rows = lake.read() if days is None else lake.read_days(days)
+        _one_task_per_file(rows, sizes, file_bytes).write.parquet(staged.path, partitionBy=LOAD_DAY)
+        if wrong := _row_counts(sizes) ^ _row_counts(day_sizes(staged).collect()):
+            raise CompactionError(f"row counts differ in {staged.path}: {sorted(wrong)}")
+        storage.move(spark, staged.path, f"{target.path}/_checked/{run}")
+        _swap_in_checked_days(target)
+    return before
+
+
+def comment_checksums(lake: Lake, before: DataFrame) -> DataFrame:
+    """Per load day of a compacted comment lake, figures that compaction must not have changed.
+
+    ``before`` is what :func:`compact` returned. The file counts show what was gained.
+    """
+    figures = lake.read().groupBy(*LOAD_DAY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("comment_id").alias("distinct_comments"),
+        total("like_count").alias("like_total"),
     )
+    for name, sizes in (("files_before", before), ("files_after", day_sizes(lake))):
+        figures = figures.join(sizes.select(*LOAD_DAY, F.col("files").alias(name)), list(LOAD_DAY))
+    return figures
 
-    expected = {day[:4] for day in planned}
-    found = {day[:4] for day in day_sizes(staged).collect()}
-    if found != expected:
-        raise CompactionError(f"row counts differ in {staged.path}: {sorted(expected ^ found)}")
-    storage.move(spark, staged.path, f"{target.path}/_checked/{run}")
-    _swap_in_checked_days(target)
-    return before
+
+def _row_counts(sizes: list[Row]) -> set[tuple[int, ...]]:
+    return {(size.year, size.month, size.day, size.rows) for size in sizes}
+
+
+def _one_task_per_file(rows: DataFrame, sizes: list[Row], file_bytes: int) -> DataFrame:
+    """Deal each day's rows out to as few tasks as the file size allows, and to no more than now."""
+    layout, tasks = [], 0
+    for size in sizes:
+        wanted = min(size.files, math.ceil(size.bytes / file_bytes))
+        layout.append(f"({size.year}, {size.month}, {size.day}, {tasks}, {wanted})")
+        tasks += wanted
+    per_day = rows.sparkSession.sql(f"VALUES {', '.join(layout)}").toDF(*LOAD_DAY, "first", "wanted")
+    # A row's place in its old file spreads even identical rows evenly, and survives a task retry.
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("origin")
+    task = (F.col("first") + F.pmod("origin", "wanted")).cast("int")
+    placed = rows.select("*", origin).join(F.broadcast(per_day), list(LOAD_DAY))
+    return placed.repartitionById(tasks, task).select(*rows.columns)
 
 
 def _swap_in_checked_days(lake: Lake) -> None:

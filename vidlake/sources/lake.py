@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake import storage
 from vidlake.entities import LOAD_DAY, Entity
-from vidlake.functions.times import load_day_columns, loaded_on
+from vidlake.functions.times import load_day, load_day_columns, loaded_on
 
 
 def day_folder(root: str, day: dt.date | Row) -> str:
@@ -35,12 +35,17 @@ class Lake:
         """The rows of some load days. No file of another day is opened."""
         return self.read().where(loaded_on(days))
 
-    def writer(self, records: DataFrame, load_day: Column) -> DataStreamWriter:
-        """Append a stream of typed records exactly once, each to the partition of ``load_day``.
+    def load_days(self) -> list[dt.date]:
+        """The days on which rows were loaded, oldest first."""
+        days = self.read().select(*LOAD_DAY).distinct().select(load_day().alias("date")).dropna()
+        return sorted(row.date for row in days.collect())
+
+    def writer(self, records: DataFrame, day: Column) -> DataStreamWriter:
+        """Append a stream of typed records exactly once, each to the partition of ``day``.
 
         The stream's progress is kept inside the lake, because neither is valid without the other.
         """
-        rows = records.withColumns(load_day_columns(load_day))
+        rows = records.withColumns(load_day_columns(day))
         return (
             rows.select(*self.entity.columns, *LOAD_DAY)
             .writeStream.format("parquet")
