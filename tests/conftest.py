@@ -3,13 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_folder, write_empty_folder
+from tests.fake_api import FakeApi
+from tests.support import day, frame
+from vidlake.plans.fetch import fetch
 from vidlake.session import build_session
-from vidlake.sources.folder import DataFolder
+from vidlake.sources.api import ApiClient
+from vidlake.sources.folder import TRACKED_CHANNELS_SCHEMA, DataFolder
 from vidlake.sources.warehouse import Warehouse
 from vidlake.storage import unique_name
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,6 +35,27 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> Path:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> Path:
+    return write_empty_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def fetched(spark, tmp_path_factory) -> DataFolder:
+    """A channel list, and the responses that the made-up API gave for it on 11 January."""
+    data = DataFolder(spark, str(tmp_path_factory.mktemp("fetched")))
+    listed = [(name, None) for name in ("big", "big", "small", "BIG")]
+    frame(spark, TRACKED_CHANNELS_SCHEMA, listed).write.parquet(data.path("tracked_channels"))
+    client = ApiClient(FakeApi(), concurrency=2, backoff_seconds=0)
+    assert fetch(data.tracked_channels(), day(11), client, data.responses(), quota=1000)
+    return data
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> DataFolder:
     return DataFolder(spark, str(tmp_path / "data"))

@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import itertools
 import json
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,11 +27,15 @@ def at(number, hour=0, minute=0, second=0, microsecond=0):
     return dt.datetime(2024, 1, number, hour, minute, second, microsecond, dt.timezone.utc)
 
 
-def frame(spark, schema, rows):
-    """A DataFrame from tuples, or from dicts in which absent columns are null."""
+def arrow_table(schema, rows):
+    """A table from tuples, or from dicts in which absent columns are null."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, layout))
+    return pa.Table.from_pylist(named, layout)
+
+
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def lake_rows(spark, entity, rows):
@@ -72,9 +78,9 @@ def sql_connection(data_dir):
     return connection
 
 
-def assert_matches_sql(spark, query, data_dir):
+def assert_matches_sql(spark, query, data_dir, **options):
     """A query and its SQL statement agree in column names, types and rows."""
-    found = query(spark, str(data_dir)).toArrow()
+    found = query(spark, str(data_dir), **options).toArrow()
     expected = sql_connection(data_dir).sql(expected_sql(query)).to_arrow_table()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
@@ -102,3 +108,32 @@ def settings(spark, values):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(monkeypatch, owner, name, call=1, after=False):
+    """Make the n-th and every later call of a function crash, before or after doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) < call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise Stop(name)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def dense_page_rank(nodes, weights, iterations, damping=0.85):
+    """PageRank by matrix multiplication, from weights keyed by (source, target)."""
+    moves = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes], dtype=float)
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(iterations):
+        scores = (1 - damping) / len(nodes) + damping * scores @ moves
+    return dict(zip(nodes, scores))

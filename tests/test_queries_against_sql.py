@@ -11,4 +11,17 @@ STATED = sorted(name for name, query in QUERIES.items() if expected_sql(query))
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, sample_data, name):
-    assert assert_matches_sql(spark, QUERIES[name], sample_data / "sf0.01").num_rows > 0
+    assert_matches_sql(spark, QUERIES[name], sample_data / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_rows(spark, awkward_data, name):
+    assert_matches_sql(spark, QUERIES[name], awkward_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_datasets(spark, empty_data, name):
+    if name in STATED:
+        assert_matches_sql(spark, QUERIES[name], empty_data)
+    else:
+        assert QUERIES[name](spark, str(empty_data)).isEmpty()

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import total
 from vidlake.operators.documents import with_json_object
-from vidlake.operators.frames import having
-from vidlake.operators.responses import answers, succeeded
+from vidlake.operators.frames import having, join_lookup
+from vidlake.operators.records import is_off_day
+from vidlake.operators.responses import answers, succeeded, walk
 from vidlake.operators.uploads import listed_ids
-from vidlake.sources.endpoints import PLAYLISTS, VIDEOS, Endpoint
+from vidlake.sources.endpoints import COMMENTS, PLAYLISTS, VIDEOS, Endpoint
+from vidlake.storage import checkpoint
 
 
 def usage_by_day(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -45,3 +47,64 @@ def videos_without_details(playlist_attempts: DataFrame, video_attempts: DataFra
         .join(described.select("run_date", "video_id").distinct(), ["run_date", "video_id"], "anti")
         .select("run_date", "playlist_id", "video_id", "times_listed")
     )
+
+
+def playlist_walks(attempts: DataFrame) -> DataFrame:
+    """How far each playlist could be followed, and why no further.
+
+    Any ``ending`` but ``complete`` means that the day's jobs may have missed the older videos.
+    """
+    last = F.max_by(F.struct("readable", "next_token"), "page_no").alias("last")
+    reached = (
+        walk(attempts, PLAYLISTS)
+        .groupBy(*PLAYLISTS.chain)
+        .agg(F.count("*").alias("pages"), total(F.array_size("items")).alias("items"), last)
+        .select(*PLAYLISTS.chain, "pages", "items", "last.*")
+    )
+    requests = attempts.groupBy(*PLAYLISTS.request).agg(F.bool_or(succeeded()).alias("answered"))
+    leads_back = F.col("answered") & (F.col("page_token") == F.col("next_token"))
+    ending = (
+        F.when(F.isnull("pages"), "no_first_page")
+        .when(~F.col("readable"), "unreadable_page")
+        .when(F.coalesce("next_token", F.lit("")) == "", "complete")
+        .when(F.col("leads_back"), "loop")
+        .otherwise("missing_page")
+    )
+    return (
+        join_lookup(requests, reached, PLAYLISTS.chain, "left")
+        .groupBy(*reached.columns)
+        .agg(F.count_if("answered").alias("answers"), F.bool_or(leads_back).alias("leads_back"))
+        .select(
+            *PLAYLISTS.chain,
+            F.zeroifnull("pages").alias("pages_read"),
+            F.zeroifnull("items").alias("items_read"),
+            (F.col("answers") - F.zeroifnull("pages")).alias("pages_unreached"),
+            ending.alias("ending"),
+        )
+    )
+
+
+def early_stop_losses(attempts: DataFrame) -> DataFrame:
+    """Videos whose pages hold comments of the run's day that the daily job does not get to.
+
+    The job stops at the first thread of another day, such as a pinned one. ``missed`` counts the
+    different comments of the day that appear only after that thread.
+    """
+    chain, place = COMMENTS.chain, F.struct("page_no", "pos")
+    threads = walk(attempts, COMMENTS).select("*", F.posexplode("items").alias("pos", "item"))
+    off_day = is_off_day(F.col("item"))
+    firsts = threads.groupBy(
+        *chain, off_day.alias("off_day"), F.when(~off_day, F.col("item.id")).alias("comment_id")
+    ).agg(F.min(place).alias("place"))
+    firsts = checkpoint(firsts)
+    stops = firsts.where("off_day").select(*chain, F.col("place").alias("stop"))
+    return (
+        having(firsts, "comment_id")
+        .join(stops, chain)
+        .groupBy(*chain)
+        .agg(
+            F.count("*").alias("published"),
+            F.count_if(F.col("place") > F.col("stop")).alias("missed"),
+        )
+        .where(F.col("missed") > 0)
+    )

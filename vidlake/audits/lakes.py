@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.entities import CHANNEL, COMMENT, LOAD_DAY, VIDEO, Entity
+from vidlake.entities import CHANNEL, COMMENT, VIDEO, Entity
 from vidlake.functions.aggregates import fingerprint, total
-from vidlake.functions.times import load_day, utc_day
-from vidlake.operators.frames import having
+from vidlake.functions.partitions import LOAD_DAY, load_date
+from vidlake.functions.times import utc_day
+from vidlake.operators.frames import having, with_column_once, with_keys_in
 from vidlake.operators.repeats import latest_snapshots, merge_repeats
 
 
@@ -22,18 +23,19 @@ def row_counts(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, entity: Entity) -> DataFrame:
     """The keys that landed more than once. A ``version_count`` of 1 means harmless copies."""
+    landings = having(rows, *entity.key).groupBy(*entity.key).count()
+    repeated = landings.where(F.col("count") > 1).select(*entity.key)
     content = fingerprint([name for name in entity.columns if name not in entity.key])
-    landings = having(rows, *entity.key).groupBy(*entity.key, *LOAD_DAY, content.alias("content"))
     keys = (
-        landings.count()
+        with_keys_in(with_column_once(rows, "content", content), repeated)
         .groupBy(*entity.key)
         .agg(
-            F.sum("count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("content").alias("version_count"),
             F.count_distinct(*LOAD_DAY).alias("load_days"),
         )
     )
-    return keys.where(F.col("row_count") > 1).select(
+    return keys.select(
         F.lit(entity.name).alias("entity"),
         F.col(entity.id_column).alias("entity_id"),
         (F.col("date") if entity.is_snapshot else F.lit(None).cast("date")).alias("date"),
@@ -49,7 +51,7 @@ def arrival_lags(rows: DataFrame, entity: Entity) -> DataFrame:
     lags = (
         rows.groupBy(*LOAD_DAY, event_day.alias("event_day"))
         .count()
-        .groupBy(*LOAD_DAY, F.datediff(load_day(), "event_day").alias("lag_days"))
+        .groupBy(*LOAD_DAY, F.datediff(load_date(), "event_day").alias("lag_days"))
         .agg(F.sum("count").alias("row_count"))
     )
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*LOAD_DAY))
@@ -81,7 +83,9 @@ def vanished_videos(videos: DataFrame) -> DataFrame:
     )
     last_seen = F.col("date").alias("last_seen")
     vanished = latest_snapshots(videos, VIDEO).join(runs, ["channel_id", "date"])
-    return vanished.select("video_id", "channel_id", "title", last_seen, "view_count", "missed_runs")
+    return vanished.select(
+        "video_id", "channel_id", "title", last_seen, "view_count", "missed_runs"
+    )
 
 
 def orphan_comments(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -150,3 +154,68 @@ def capture_coverage(videos: DataFrame, comments: DataFrame) -> DataFrame:
     )
     gain = F.col("reported_gain")
     return captured.withColumn("coverage", F.when(gain > 0, F.col("captured") / gain))
+
+
+def counter_falls(snapshots: DataFrame, entity: Entity) -> DataFrame:
+    """Snapshots in which a running total is below its last known value.
+
+    A fall to 0 most likely means that the owner hid the counter, since hidden ones are stored as 0.
+    Any other is a correction by the platform. Both show up as negative gains in growth reports.
+    """
+    earlier = Window.partitionBy(entity.id_column).orderBy("date")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    readings = [
+        F.struct(
+            F.lit(name).alias("counter"),
+            F.last(name, ignorenulls=True).over(earlier).alias("previous_value"),
+            F.col(name).alias("value"),
+        )
+        for name in entity.counters
+    ]
+    return (
+        merge_repeats(snapshots, entity)
+        .withColumn("readings", F.array(*readings))
+        .select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.id_column).alias("entity_id"),
+            "date",
+            F.inline("readings"),
+        )
+        .where(F.col("value") < F.col("previous_value"))
+        .withColumn("cause", F.when(F.col("value") == 0, "hidden").otherwise("corrected"))
+    )
+
+
+def tracking_coverage(tracked: DataFrame, channels: DataFrame) -> DataFrame:
+    """The hand-kept channel list against the channels that have snapshots.
+
+    A listed id without snapshots is ``mistyped`` if a collected one differs from it only in case;
+    ``probably_meant`` then names that one.
+    """
+    listed = tracked.groupBy("channel_id").agg(F.count("*").alias("times_listed"))
+    collected = (
+        having(channels, *CHANNEL.key)
+        .groupBy("channel_id")
+        .agg(F.count_distinct("date").alias("snapshot_days"), F.max("date").alias("last_snapshot"))
+    )
+    spellings = collected.groupBy(F.lower("channel_id").alias("folded"))
+    spellings = spellings.agg(F.min("channel_id").alias("spelling"))
+    probably_meant = F.when(F.isnull("snapshot_days"), F.col("spelling"))
+    status = (
+        F.when(F.isnull("times_listed"), "not_listed")
+        .when(F.isnotnull("snapshot_days"), "collected")
+        .when(probably_meant.isNotNull(), "mistyped")
+        .otherwise("never_collected")
+    )
+    return (
+        listed.join(collected, "channel_id", "full")
+        .join(spellings, F.lower("channel_id") == F.col("folded"), "left")
+        .select(
+            "channel_id",
+            status.alias("status"),
+            F.zeroifnull("times_listed").alias("times_listed"),
+            F.zeroifnull("snapshot_days").alias("snapshot_days"),
+            "last_snapshot",
+            probably_meant.alias("probably_meant"),
+        )
+    )

@@ -11,7 +11,7 @@ from vidlake.entities import CHANNEL, COMMENT, ENTITIES, POSITIVE, SENTIMENT_LAB
 from vidlake.operators import profile
 from vidlake.operators.frames import union_all
 from vidlake.operators.responses import failures
-from vidlake.sources.endpoints import ENDPOINTS, PLAYLISTS, VIDEOS, Endpoint
+from vidlake.sources.endpoints import COMMENTS, ENDPOINTS, PLAYLISTS, VIDEOS, Endpoint
 from vidlake.sources.folder import DataFolder, read_lake
 
 
@@ -31,6 +31,16 @@ def videos_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.videos_without_details(attempts(PLAYLISTS), attempts(VIDEOS))
 
 
+def playlist_walk_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each playlist could be followed on each day, and why no further."""
+    return api.playlist_walks(DataFolder(spark, data_dir).responses().attempts(PLAYLISTS))
+
+
+def comments_lost_to_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video, the day's comments that were fetched but lie behind a thread of another day."""
+    return api.early_stop_losses(DataFolder(spark, data_dir).responses().attempts(COMMENTS))
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the topics really carry, undeclared ones included."""
     topic = DataFolder(spark, data_dir).topic
@@ -85,6 +95,19 @@ def comment_capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakes.capture_coverage(videos, read_lake(spark, data_dir, COMMENT))
 
 
+def counter_falls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel and video totals that fell, because they were hidden or corrected."""
+    return union_all(
+        lakes.counter_falls(read_lake(spark, data_dir, each), each) for each in (CHANNEL, VIDEO)
+    )
+
+
+def tracked_channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel list's repeated, mistyped and uncollected entries, and the channels it lacks."""
+    source = DataFolder(spark, data_dir)
+    return lakes.tracking_coverage(source.tracked_channels(), source.lake(CHANNEL).read())
+
+
 def preview_videos(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """A few rows of the video lake."""
     return profile.preview(read_lake(spark, data_dir, VIDEO), count)
@@ -118,6 +141,11 @@ def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.binarize(posts, "target", POSITIVE, "target_new")
 
 
+def positive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that the recoding counts as positive, to check it by eye."""
+    return profile.rows_where(binarize_labels(spark, data_dir), "target_new", 1)
+
+
 def _for_every_endpoint(
     spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Endpoint], DataFrame]
 ) -> DataFrame:

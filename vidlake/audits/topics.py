@@ -13,29 +13,35 @@ from vidlake.operators.messages import message_text, with_fields
 
 JSON_TYPES = ("string", "number", "null", "other")
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-def _json_type(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .when(F.is_variant_null(value), "null")
-        .otherwise("other")
-    )
+
+def _last_entries(fields: Column) -> Column:
+    """A map's entries. Of a name that an object holds twice the last counts, as in a load."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+
+    all_different = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(all_different, entries).otherwise(F.filter(entries, is_last))
 
 
 def field_usage(messages: DataFrame, entity: Entity) -> DataFrame:
     """Every top-level field that messages carry, whether it is declared, and its JSON types."""
-    objects = with_json_object(messages, "object", message_text(), "map<string, variant>")
-    names_backwards = F.reverse(F.map_keys("object"))
-    entries = objects.select(
-        F.size("object").alias("size"),
-        names_backwards.alias("backwards"),
-        F.posexplode("object").alias("pos", "field", "content"),
+    # Read as text, "12" and 12 look alike. So every JSON string is first given a leading "s", which
+    # no other JSON value starts with.
+    marked = F.regexp_replace(message_text(), _JSON_STRING, '"s$1"')
+    objects = with_json_object(messages, "fields", marked, "map<string, string>")
+    first = F.substring("value", 1, 1)
+    json_type = (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first.isin("{", "[", "t", "f"), "other")
+        .otherwise("number")
     )
-    # A name that an object holds twice counts by its last value, as it does in a load.
-    is_last = F.array_position("backwards", F.col("field")) == F.col("size") - F.col("pos")
-    typed = entries.where(is_last).select("field", _json_type(F.col("content")).alias("type"))
+    entries = objects.select(F.inline(_last_entries(F.col("fields"))))
+    typed = entries.select(F.substr("key", F.lit(2)).alias("field"), json_type.alias("type"))
     declared = F.col("field").isin(entity.columns).alias("declared")
     return typed.groupBy(F.lit(entity.name).alias("entity"), "field", declared).agg(
         F.count("*").alias("message_count"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Lakes and warehouse tables are partitioned by the day a row was loaded, not the day it is about.
-LOAD_DAY = ("year", "month", "day")
+from vidlake.functions.partitions import LOAD_DAY
 
 # The values of ``target`` in the labelled posts.
 SENTIMENT_LABELS = NEGATIVE, NEUTRAL, POSITIVE = (0, 2, 4)

@@ -1,9 +1,8 @@
-"""UTC calendar arithmetic, and the load-day partition columns."""
+"""UTC calendar arithmetic."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,29 +37,3 @@ def utc_midnight(day: dt.date) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday of a day's week."""
     return F.date_sub(day, F.weekday(day))
-
-
-def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    """Every day from ``first`` to ``last``, both included."""
-    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-
-
-def load_day_columns(day: Column) -> dict[str, Column]:
-    """The partition columns that stand for a load day."""
-    return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
-
-
-def load_day() -> Column:
-    """The partition columns as a date, or null if they name no real day."""
-    return F.format_string("%04d-%02d-%02d", "year", "month", "day").try_cast("date")
-
-
-def loaded_on(days: Collection[dt.date]) -> Column:
-    """Whether a row was loaded on one of the days, in a form that prunes partitions."""
-    days_by_month: dict[tuple[int, int], list[int]] = {}
-    for day in sorted(days):
-        days_by_month.setdefault((day.year, day.month), []).append(day.day)
-    matches = F.lit(False)
-    for (year, month), numbers in days_by_month.items():
-        matches |= (F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(numbers)
-    return matches

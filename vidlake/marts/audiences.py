@@ -86,7 +86,8 @@ def communities(comments: DataFrame) -> DataFrame:
     """Groups of channels that chains of overlapping audiences connect, named by their least id."""
     channels = having(comments, "channel_id", "author").select(F.col("channel_id").alias("node"))
     edges = checkpoint(overlap(comments).select("channel_a", "channel_b").toDF("source", "target"))
-    links = edges.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").count()
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
+    links = ends.groupBy("node").count()
     members = connected_components(channels.distinct(), edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("community_size"))
     return join_lookup(members.join(links, "node", "left"), sizes, "component").select(
@@ -111,7 +112,8 @@ def influence(comments: DataFrame, iterations: int = 20, damping: float = 0.85)
     # Every comment is the target of a step, so this also lists the channels that nobody moves to.
     arrivals = steps.groupBy(F.col("target").alias("node"))
     arrivals = arrivals.agg(F.sum(F.when(is_move, F.col("weight"))).alias("moves_in"))
-    departures = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("moves_out"))
+    departures = moves.groupBy(F.col("source").alias("node"))
+    departures = departures.agg(F.sum("weight").alias("moves_out"))
     ranked = page_rank(arrivals, moves, iterations, damping).join(departures, "node", "left")
     return ranked.fillna(0, ["moves_in", "moves_out"]).select(
         F.col("node").alias("channel_id"), "score", "moves_in", "moves_out"

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from vidlake.entities import COMMENT
 from vidlake.functions.text import wording, words
 from vidlake.functions.times import utc_day, week_start
-from vidlake.operators.frames import having, join_lookup, top_per_group
+from vidlake.operators.frames import (
+    having,
+    join_lookup,
+    top_per_group,
+    with_column_once,
+    with_keys_in,
+)
 from vidlake.operators.repeats import merge_repeats
 from vidlake.storage import checkpoint
 
@@ -46,10 +52,21 @@ def frequent_words(comments: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def spam_campaigns(comments: DataFrame, min_length: int = 30, min_videos: int = 3) -> DataFrame:
-    """The longer wordings that were pasted under several videos, with their reach and accounts."""
-    worded = having(merge_repeats(comments, COMMENT), "text").withColumn("wording", wording("text"))
+    """The longer wordings that were pasted under several videos, with their reach and accounts.
+
+    Nearly all wordings occur once. A first pass over their hashes finds those that occur often
+    enough to qualify, and only these are grouped by their whole text.
+    """
+
+    def worded(rows: DataFrame) -> DataFrame:
+        rows = with_column_once(rows, "wording", wording("text"))
+        long_enough = rows.where(F.length("wording") >= min_length)
+        return long_enough.withColumn("hash", F.xxhash64("wording"))
+
+    copies = worded(comments).groupBy("hash").count()
+    suspects = copies.where(F.col("count") >= min_videos).select("hash")
     campaigns = (
-        worded.where(F.length("wording") >= min_length)
+        with_keys_in(worded(merge_repeats(comments, COMMENT)), suspects)
         .groupBy("wording")
         .agg(
             F.count("*").alias("comments"),

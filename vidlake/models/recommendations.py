@@ -35,13 +35,17 @@ def recommend(comments: DataFrame, count: int = 5) -> DataFrame:
     breadth = visits.groupBy("author").agg(F.count("*").alias("known"))
     visits = checkpoint(join_lookup(visits, breadth, "author"))
     favourites = top_per_group(visits, ["author"], [F.desc("count"), "channel_id"], FAVOURITES)
-    tastes = checkpoint(
-        favourites.groupBy("author", "known").agg(F.collect_list("channel_id").alias("favourites"))
-    )
+    listed = F.sort_array(F.collect_list("channel_id")).alias("favourites")
+    tastes = checkpoint(favourites.groupBy("author", "known").agg(listed))
 
+    # Most authors know only their favourites, and equal favourites then get equal suggestions. One
+    # of them stands in for the others.
+    individual = F.when(F.col("known") > FAVOURITES, F.col("author")).alias("individual")
+    typed = tastes.withColumn("type", F.struct("favourites", "known", individual))
+    stand_ins = checkpoint(typed.groupBy("type").agg(F.min("author").alias("author")))
     wanted = (
-        tastes.withColumn("favourite", F.explode(F.array_append("favourites", None)))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
+        stand_ins.withColumn("favourite", F.explode(F.array_append("type.favourites", None)))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("type.known") + count)))
         .select("author", _ranking_of(F.col("favourite")), "place")
     )
     offers = (
@@ -51,7 +55,8 @@ def recommend(comments: DataFrame, count: int = 5) -> DataFrame:
         .join(visits, ["author", "channel_id"], "anti")
     )
     best = top_per_group(offers, ["author"], [F.desc("score"), "channel_id"], count)
-    return best.select("author", "rank", "channel_id", "score")
+    by_type = best.join(stand_ins, "author").drop("author")
+    return typed.join(by_type, "type").select("author", "rank", "channel_id", "score")
 
 
 def _rankings(visits: DataFrame, tastes: DataFrame) -> DataFrame:

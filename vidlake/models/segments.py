@@ -34,7 +34,7 @@ def engagement_features(videos: DataFrame) -> DataFrame:
 def segment(videos: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     """The features with a ``segment`` number, found by k-means after scaling them alike."""
     points = checkpoint(engagement_features(videos))
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return points.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),

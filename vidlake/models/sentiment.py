@@ -17,6 +17,7 @@ from vidlake.entities import POSITIVE
 from vidlake.functions.text import WORD
 from vidlake.operators.frames import having
 from vidlake.operators.profile import binarize
+from vidlake.storage import checkpoint
 
 # Going through upper case makes letters such as "ß" and "SS" agree as well.
 _TOKENIZE = rf"""
@@ -50,7 +51,8 @@ def train(examples: DataFrame) -> PipelineModel:
         CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
         NaiveBayes(labelCol="target_new"),
     ]
-    return Pipeline(stages=stages).fit(examples.select("text", "target_new").union(anchors))
+    labelled = examples.select("text", "target_new").union(anchors)
+    return Pipeline(stages=stages).fit(checkpoint(labelled.hint("rebalance")))
 
 
 def with_score(texts: DataFrame, model: PipelineModel) -> DataFrame:

@@ -15,6 +15,7 @@ from vidlake.entities import COMMENT
 from vidlake.marts.words import word_counts
 from vidlake.operators.frames import having
 from vidlake.operators.repeats import merge_repeats
+from vidlake.session import shuffle_partitions
 from vidlake.storage import checkpoint
 
 TOPIC_MIX_SCHEMA = "channel_id string, topic int, share double, leading_words string"
@@ -25,9 +26,9 @@ LEADING_WORDS = 8
 # A word under more than this share of the videos is a stop word, in whatever language.
 MAX_VIDEO_SHARE = 0.2
 
-# The model is updated this many times, from about this many documents each time.
+# Together the updates make one pass over the documents, or more passes if documents are few.
 UPDATES = 20
-DOCUMENTS_PER_UPDATE = 20_000
+MIN_DOCUMENTS_PER_UPDATE = 600
 
 
 def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
@@ -48,9 +49,12 @@ def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame
         .agg(F.flatten(F.collect_list(uses)).alias("bag"), F.sum("occurrences").alias("weight"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="bag", outputCol="features")
-    documents = checkpoint(vectorizer.transform(bags).drop("bag"))
+    # Documents are small but costly to process, so they are not left to be coalesced by size.
+    spread = bags.repartition(shuffle_partitions(comments.sparkSession), "channel_id", "video_id")
+    ordered = spread.sortWithinPartitions("channel_id", "video_id")
+    documents = checkpoint(vectorizer.transform(ordered).drop("bag"))
 
-    rate = min(1.0, DOCUMENTS_PER_UPDATE / document_count)
+    rate = min(1.0, max(1 / UPDATES, MIN_DOCUMENTS_PER_UPDATE / document_count))
     learner = LDA(k=topics, seed=seed, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
     model = learner.fit(documents)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.operators.frames import join_lookup
+from vidlake.operators.frames import having, join_lookup
 from vidlake.storage import checkpoint
 
 # A chain of up to this many pages is followed within one row; a longer one by repeated joins.
@@ -19,9 +19,9 @@ _FIRST = ""
 
 
 def long_chains(pages: DataFrame, chain: Sequence[str], short: int = SHORT_CHAIN) -> DataFrame:
-    """The chains that have more than ``short`` different values of ``page_token``."""
-    sizes = pages.groupBy(*chain).agg(F.count_distinct("page_token").alias("tokens"))
-    return sizes.where(F.col("tokens") > short).select(*chain)
+    """The chains that have more than ``short`` rows beyond their first page."""
+    sizes = having(pages, "page_token").groupBy(*chain).count()
+    return sizes.where(F.col("count") > short).select(*chain)
 
 
 def number_pages(pages: DataFrame, chain: Sequence[str], long: DataFrame) -> DataFrame:
@@ -65,23 +65,23 @@ def _follow_within_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:
 def _follow_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     """Number a chain of n pages in about log2(n) passes, each spread over the whole cluster.
 
-    Before a pass, the first ``stride`` pages are numbered and every ``target`` lies ``stride``
-    pages ahead. The pass numbers those targets, and then doubles the stride.
+    Before a pass, the first ``stride`` pages are numbered and each page knows the one that
+    lies ``stride`` pages ``ahead``. The pass numbers those pages, and then doubles the stride.
     """
-    page = [*chain, "token"]
-    state = links.withColumn("page_no", F.when(F.col("token") == _FIRST, 0))
+    targets = links.select(*chain, "token", "request_id").toDF(*chain, "target", "ahead")
+    linked = links.join(targets, [*chain, "target"], "left")
+    first = F.when(F.col("token") == _FIRST, 0).alias("page_no")
+    pages = checkpoint(linked.select("request_id", "ahead", first))
     stride = 1
-    while not state.where(F.col("page_no") == stride - 1).isEmpty():
+    while not pages.where(F.col("page_no") == stride - 1).isEmpty():
         offers = (
-            state.where(F.isnotnull("page_no"))
-            .groupBy(*chain, F.col("target").alias("token"))
+            having(pages, "page_no", "ahead")
+            .groupBy(F.col("ahead").alias("request_id"))
             .agg((F.min("page_no") + stride).alias("offered"))
         )
-        hops = state.select(*chain, F.col("target").alias("beyond"), F.col("token").alias("target"))
-        advanced = state.join(offers, page, "left").join(hops, [*chain, "target"], "left")
+        hops = pages.select("request_id", "ahead").toDF("ahead", "beyond")
+        advanced = pages.join(offers, "request_id", "left").join(hops, "ahead", "left")
         page_no = F.coalesce("page_no", "offered").alias("page_no")
-        state = checkpoint(
-            advanced.select(*page, "request_id", F.col("beyond").alias("target"), page_no)
-        )
+        pages = checkpoint(advanced.select("request_id", F.col("beyond").alias("ahead"), page_no))
         stride *= 2
-    return state.select("page_no", "request_id").dropna()
+    return pages.select("page_no", "request_id").dropna()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.operators.frames import with_column_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,6 +19,5 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
     """
     framed = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
     frame = F.from_json(framed, f"object {schema}, closed boolean", _STANDARD_JSON)
-    # Filters cannot move below a generator, so each text is parsed once however it is used.
-    parsed = rows.withColumn(name, F.explode(F.array(frame)))
+    parsed = with_column_once(rows, name, frame)
     return parsed.withColumn(name, F.when(F.col(name)["closed"], F.col(name)["object"]))

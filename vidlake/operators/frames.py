@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import all_of
+from vidlake.storage import checkpoint
+
+# Ids and a few numbers in this many rows make a broadcast of some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -16,6 +20,15 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in columns))
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like ``withColumn``, but computed once per row however later steps filter on it.
+
+    Spark copies an expression into every filter that it moves below a projection. It moves none
+    below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
@@ -42,3 +55,18 @@ def join_lookup(
     which a lookup just aggregated by the same key is not. Rebalancing it restores that choice.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
+
+
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if ``row_count``, a bound on their number, allows it."""
+    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
+
+
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the narrow ``keys``.
+
+    The keys are computed and counted first. If they are few, the rows are never shuffled; adaptive
+    execution would find that out only after it had shuffled them.
+    """
+    keys = checkpoint(keys)
+    return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "semi")

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.functions.aggregates import total
-from vidlake.operators.frames import join_lookup
+from vidlake.operators import frames
 from vidlake.storage import checkpoint
 
-# Scores of up to this many nodes, some tens of megabytes, are broadcast instead of shuffled.
-BROADCAST_NODES = 500_000
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the least node that a chain of edges leads to.
@@ -37,14 +33,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _rewire_higher_neighbours(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "lower")
-    moved = join_lookup(links, onward, "lower", "left")
+    moved = frames.join_lookup(links, onward, "lower", "left")
     return moved.select("node", F.coalesce("least", "lower").alias("lower")).distinct()
 
 
 def _rewire_lower_neighbours(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    joined = join_lookup(links, _least_neighbours(links), "node")
+    joined = frames.join_lookup(links, _least_neighbours(links), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("lower")).distinct()
 
 
@@ -62,23 +58,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     spreads its score over all nodes. Scores add up to 1, so whatever does not arrive along edges
     is an equal share for everyone: one number per iteration rather than a join with all nodes.
     """
+    nodes = checkpoint(nodes)
     node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
-    flows = join_lookup(edges, outgoing, "source")
-    flows = checkpoint(flows.select(F.col("source").alias("node"), "target", share))
-
-    def scored(rows: DataFrame, inflows: DataFrame | None) -> DataFrame:
-        if inflows is None:
-            return rows.withColumn("score", F.lit(1 / node_count))
-        equal_share = (1 - inflows.agg(total("inflow")).first()[0]) / node_count
-        lookup = F.broadcast(inflows) if node_count <= BROADCAST_NODES else inflows
-        score = F.coalesce("inflow", F.lit(0.0)) + equal_share
-        return rows.join(lookup, "node", "left").withColumn("score", score).drop("inflow")
-
-    inflows = None
+    # An empty flow from each node to itself keeps the nodes that nothing leads to in every sum.
+    flows = checkpoint(
+        frames.join_lookup(edges, outgoing, "source")
+        .select(F.col("source").alias("node"), "target", share)
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+    if node_count <= frames.BROADCAST_ROWS:
+        # With the scores broadcast and the flows kept by target, an iteration shuffles nothing.
+        flows = flows.repartition("target")
+    flows.persist()
+
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     inflow = (F.sum(F.col("score") * F.col("share")) * damping).alias("inflow")
     for _ in range(iterations):
-        by_target = scored(flows, inflows).groupBy(F.col("target").alias("node"))
-        inflows = checkpoint(by_target.agg(inflow))
-    return scored(nodes, inflows)
+        flowing = flows.join(frames.broadcast_if_few(scores, node_count), "node")
+        inflows = checkpoint(flowing.groupBy("target").agg(inflow))
+        equal_share = (1 - inflows.agg(F.sum("inflow")).scalar()) / node_count
+        scores = inflows.select("target", F.col("inflow") + equal_share).toDF("node", "score")
+    flows.unpersist()
+    return nodes.join(scores, "node")

@@ -19,10 +19,11 @@ MAX_CUTS = 8191
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_order``, the sort key, and ``_slice``, a number that rises with it within a group.
+    """Add the sort key ``_order``, a ``_slice`` number that rises with it, and ``_was_cut``.
 
     The cuts are the sort keys with the smallest hashes. They fall evenly over all rows, so a group
-    gets cuts in proportion to its size, and a retried task finds the same ones.
+    gets cuts in proportion to its size, and a retried task finds the same ones. They only spread
+    the work: every row goes through, and no result depends on where they fall.
     """
     cut_count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     keyed = rows.withColumn("_order", F.struct(*order))
@@ -39,7 +40,16 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
         ahead = F.col("_slice") + 2**power
         passed = F.get("_cuts", ahead - 1) <= F.col("_order")
         sliced = sliced.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    return sliced.withColumn("_was_cut", F.isnotnull("_cuts")).drop("_cuts")
+
+
+def _with_carry(
+    sliced: DataFrame, group: Sequence[str], summary: Column, carried: dict[str, Column]
+) -> DataFrame:
+    """Give the rows of cut groups some windows over the ``_summary`` of their group's slices."""
+    slices = sliced.where("_was_cut").groupBy(*group, "_slice").agg(summary.alias("_summary"))
+    # There are at most twice as many of these slices as there are cuts.
+    return sliced.join(F.broadcast(slices.withColumns(carried)), [*group, "_slice"], "left")
 
 
 def with_running_total(
@@ -49,23 +59,17 @@ def with_running_total(
 
     A weight of 1 numbers the rows. ``order`` must be unique within a group.
     """
-    sliced = _sliced(rows, group, order)
-    whole_group = Window.partitionBy(*group)
-    sizes = sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("_size"))
-    carried = sizes.select(
-        *group,
-        "_slice",
-        (F.sum("_size").over(whole_group.orderBy("_slice")) - F.col("_size")).alias("_before"),
-        F.sum("_size").over(whole_group).alias("group_total"),
-    )
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy("_order")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices, in_slice = Window.partitionBy(*group), Window.partitionBy(*group, "_slice")
+    carried = {
+        "_before": F.sum("_summary").over(slices.orderBy("_slice")) - F.col("_summary"),
+        "_total": F.sum("_summary").over(slices),
+    }
+    so_far = in_slice.orderBy("_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _with_carry(_sliced(rows, group, order), group, F.sum(weight), carried).select(
+        *rows.columns,
+        (F.zeroifnull("_before") + F.sum(weight).over(so_far)).alias("running_total"),
+        F.coalesce("_total", F.sum(weight).over(in_slice)).alias("group_total"),
     )
-    running = F.col("_before") + F.sum(weight).over(so_far)
-    joined = sliced.join(carried, [*group, "_slice"])
-    return joined.select(*rows.columns, running.alias("running_total"), "group_total")
 
 
 def with_previous(
@@ -75,14 +79,13 @@ def with_previous(
 
     ``order`` must be unique within a group.
     """
-    sliced = _sliced(rows, group, order)
-    ends = sliced.groupBy(*group, "_slice").agg(F.max_by(column, "_order").alias("_last"))
-    handed_on = F.lag("_last").over(Window.partitionBy(*group).orderBy("_slice"))
-    carried = ends.select(*group, "_slice", handed_on.alias("_carried")).dropna(subset="_carried")
+    # With the column in the sort key, every pass reads the same columns and so shares one shuffle.
+    sliced = _sliced(rows, group, [*order, F.col(column).alias("_value")])
+    carried = {"_carried": F.lag("_summary").over(Window.partitionBy(*group).orderBy("_slice"))}
     in_slice = Window.partitionBy(*group, "_slice").orderBy("_order")
     opens_slice = F.row_number().over(in_slice) == 1
     previous = F.when(opens_slice, F.col("_carried")).otherwise(F.lag(column).over(in_slice))
-    joined = sliced.join(carried, [*group, "_slice"], "left")
+    joined = _with_carry(sliced, group, F.max("_order")["_value"], carried)
     return joined.select(*rows.columns, previous.alias("previous"))
 
 

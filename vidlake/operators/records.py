@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vidlake.entities import CHANNEL, COMMENT, VIDEO, Entity
 from vidlake.functions.parsing import instant, read_as
-from vidlake.functions.times import load_day_columns, utc_day
+from vidlake.functions.partitions import load_day_columns
+from vidlake.functions.times import utc_day
 from vidlake.operators.frames import having, join_lookup
 from vidlake.operators.responses import answers, walk
 from vidlake.sources.endpoints import CHANNELS, COMMENTS, PROFILE_SECTIONS, VIDEOS
@@ -68,6 +69,12 @@ def _published_text(thread: Column) -> Column:
     return thread["snippet"]["topLevelComment"]["snippet"]["publishedAt"]
 
 
+def is_off_day(thread: Column) -> Column:
+    """Whether the date written in a thread's time of publication is missing or not ``run_date``."""
+    day = F.substring_index(_published_text(thread), "T", 1)
+    return ~day.eqNullSafe(F.col("run_date").cast("string"))
+
+
 def channel_records(attempts: DataFrame) -> DataFrame:
     """One record per answered profile request, from its last item."""
     profiles = answers(attempts.where(F.col("sections") == PROFILE_SECTIONS), CHANNELS)
@@ -95,13 +102,8 @@ def comment_records(attempts: DataFrame, uploads: DataFrame | None = None) -> Da
     Threads come newest first, so reading ends at the first one with any other date. That is cheap,
     but one pinned or late-night comment hides the rest: see :func:`previous_day_comments`.
     """
-
-    def off_day(thread: Column) -> Column:
-        day = F.substring_index(_published_text(thread), "T", 1)
-        return ~day.eqNullSafe(F.col("run_date").cast("string"))
-
-    pages = walk(attempts, COMMENTS, stop_after=F.exists("items", off_day))
-    first_off_day = F.array_position(F.array_append(F.transform("items", off_day), True), True)
+    pages = walk(attempts, COMMENTS, stop_after=F.exists("items", is_off_day))
+    first_off_day = F.array_position(F.array_append(F.transform("items", is_off_day), True), True)
     leading = F.slice("items", F.lit(1), (first_off_day - 1).cast("int"))
     threads = pages.withColumn("item", F.explode(leading))
     if uploads is not None:

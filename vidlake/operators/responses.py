@@ -23,7 +23,11 @@ def succeeded() -> Column:
 
 def _parsed(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
     pages = with_json_object(attempts, "page", F.col("body"), endpoint.body_schema)
-    content = {"items": F.col("page.items"), "next_token": F.col("page.nextPageToken")}
+    content = {
+        "readable": F.isnotnull("page"),
+        "items": F.col("page.items"),
+        "next_token": F.col("page.nextPageToken"),
+    }
     return pages.withColumns(content).drop("page", "body", "status", "fetched_at")
 
 

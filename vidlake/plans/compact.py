@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
-from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vidlake import storage
-from vidlake.entities import LOAD_DAY
 from vidlake.functions.aggregates import total
+from vidlake.functions.partitions import LOAD_DAY, Day, loaded_between
 from vidlake.sources.lake import Lake
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -22,9 +20,9 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the rows they should. Nothing was replaced."""
 
 
-def day_sizes(lake: Lake, days: Collection[dt.date] | None = None) -> DataFrame:
+def day_sizes(lake: Lake, days: tuple[Day, Day] | None = None) -> DataFrame:
     """The ``rows``, ``files`` and ``bytes`` of each load day. Reads no data column."""
-    rows = lake.read() if days is None else lake.read_days(days)
+    rows = _read(lake, days)
     files = rows.groupBy(*LOAD_DAY, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(*LOAD_DAY).agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
@@ -34,10 +32,10 @@ def day_sizes(lake: Lake, days: Collection[dt.date] | None = None) -> DataFrame:
 def compact(
     lake: Lake,
     into: str | None = None,
-    days: Collection[dt.date] | None = None,
+    days: tuple[Day, Day] | None = None,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite load days, all by default, in place or ``into`` another folder. No row changes.
+    """Rewrite all load days, or a first through a last, in place or ``into`` another folder.
 
     The new files are written aside, and replace a day's folder only after every day's row count has
     been checked. Replaced folders move to ``_replaced`` and are not deleted. If a run stops while
@@ -48,7 +46,7 @@ def compact(
     """
     spark, target = lake.spark, replace(lake, path=into or lake.path)
     if target.is_streamed():
-        raise ValueError(f"a stream keeps the list of files in {target.path}; choose another folder")
+        raise ValueError(f"a stream writes to {target.path}; compact it into another folder")
     _swap_in_checked_days(target)
 
     before = storage.checkpoint(day_sizes(lake, days))
@@ -56,7 +54,7 @@ def compact(
     if sizes:
         run = storage.unique_name()
         staged = replace(lake, path=f"{target.path}/_compacting/{run}")
-        rows = lake.read() if days is None else lake.read_days(days)
+        rows = _read(lake, days)
         _one_task_per_file(rows, sizes, file_bytes).write.parquet(staged.path, partitionBy=LOAD_DAY)
         if wrong := _row_counts(sizes) ^ _row_counts(day_sizes(staged).collect()):
             raise CompactionError(f"row counts differ in {staged.path}: {sorted(wrong)}")
@@ -80,6 +78,10 @@ def comment_checksums(lake: Lake, before: DataFrame) -> DataFrame:
     return figures
 
 
+def _read(lake: Lake, days: tuple[Day, Day] | None) -> DataFrame:
+    return lake.read().where(loaded_between(*days)) if days else lake.read()
+
+
 def _row_counts(sizes: list[Row]) -> set[tuple[int, ...]]:
     return {(size.year, size.month, size.day, size.rows) for size in sizes}
 
@@ -91,7 +93,8 @@ def _one_task_per_file(rows: DataFrame, sizes: list[Row], file_bytes: int) -> Da
         wanted = min(size.files, math.ceil(size.bytes / file_bytes))
         layout.append(f"({size.year}, {size.month}, {size.day}, {tasks}, {wanted})")
         tasks += wanted
-    per_day = rows.sparkSession.sql(f"VALUES {', '.join(layout)}").toDF(*LOAD_DAY, "first", "wanted")
+    per_day = rows.sparkSession.sql(f"VALUES {', '.join(layout)}")
+    per_day = per_day.toDF(*LOAD_DAY, "first", "wanted")
     # A row's place in its old file spreads even identical rows evenly, and survives a task retry.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("origin")
     task = (F.col("first") + F.pmod("origin", "wanted")).cast("int")

@@ -1,4 +1,4 @@
-"""The stages joined into whole jobs. Every stage can be repeated, so a stopped job is just rerun."""
+"""The stages joined into whole jobs. Every stage can be repeated, so a stopped job is rerun."""
 
 from __future__ import annotations
 
@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.concurrency import run_together
-from vidlake.entities import LOAD_DAY
-from vidlake.functions.times import load_day, loaded_on, utc_day
+from vidlake.functions.partitions import LOAD_DAY, load_date, loaded_on
+from vidlake.functions.times import utc_day
 from vidlake.operators.frames import union_all
 from vidlake.plans.extract import extract
 from vidlake.plans.load import load
 from vidlake.plans.promote import promote
 from vidlake.sources.lake import Lake
 from vidlake.sources.responses import ResponseArchive
-from vidlake.sources.topics import Topic
+from vidlake.sources.topics import Topic, arrival_days
 from vidlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -85,17 +85,15 @@ def catch_up(routes: Sequence[Route], retry_pause: float = RETRY_PAUSE_SECONDS)
 
 def _catch_up_route(route: Route, retry_pause: float) -> DataFrame:
     entity, stage = route.lake.entity, partial(_retry_once, retry_pause)
-    received = (
-        route.topic.read()
-        .groupBy(utc_day("received_at").alias("run_date"))
-        .agg(F.count("*").alias("message_count"))
-    )
-    days = sorted(row.run_date for row in received.collect())
+    backlog = route.topic.read()
+    days = arrival_days(backlog)
     # One pass over the topic loads every day, since each message names its own run date.
     stage(load, route.topic, route.lake)
     for day in days:
         stage(promote, route.lake, route.warehouse, day)
 
+    received = backlog.groupBy(utc_day("received_at").alias("run_date"))
+    received = received.agg(F.count("*").alias("message_count"))
     stored = (
         route.warehouse.read_entity(entity)
         .where(loaded_on(days))
@@ -105,7 +103,7 @@ def _catch_up_route(route: Route, retry_pause: float) -> DataFrame:
             F.count_if(F.isnull(entity.id_column)).alias("null_id_rows"),
             F.count_distinct(entity.id_column).alias("distinct_ids"),
         )
-        .withColumn("run_date", load_day())
+        .withColumn("run_date", load_date())
         .drop(*LOAD_DAY)
     )
     compared = received.join(stored, "run_date", "left").fillna(0)

@@ -50,26 +50,15 @@ def fetch(
     The cheap endpoints go first, so a quota that is too small costs comments before snapshots. A
     task that Spark runs again repeats its requests, so leave a margin below the real quota.
     """
+    for endpoint in endpoints.ENDPOINTS:
+        archive.journal(endpoint).create()
     archive = archive.on(run_date)
-    spent = union_all(archive.attempts(each).select("run_date") for each in endpoints.ENDPOINTS)
-    left = quota - spent.count()
+    left = quota - attempt_log(archive).count()
     for stage in _stages(channels, run_date, archive):
-        journal = archive.journal(stage.endpoint)
-        first_of_run = journal.next_number()
-        while True:
-            pending = checkpoint(_pending(stage, archive, first_of_run, client.max_tries))
-            waiting = pending.count()
-            if not waiting:
-                break
-            if left <= 0:
-                logger.warning("quota spent with %d %s requests to go", waiting, stage.resource)
-                return False
-            # Tasks share the quota equally. What one leaves unused goes into the next pass.
-            tasks = min(client.concurrency, waiting, left)
-            send = partial(client.send, resource=stage.resource, budget=left // tasks)
-            spread = pending.repartition(tasks).sortWithinPartitions(stage.endpoint.subject[-1])
-            attempts = spread.mapInPandas(send, stage.endpoint.outcome_schema)
-            left -= journal.append(attempts, f"{run_date}-{unique_name()}").count()
+        left, complete = _run_stage(stage, client, archive, left)
+        if not complete:
+            logger.warning("the quota of %s ran out at the %s requests", run_date, stage.resource)
+            return False
     return True
 
 
@@ -124,6 +113,29 @@ def _stages(channels: DataFrame, run_date: dt.date, archive: ResponseArchive) ->
     yield _Stage(COMMENTS, "commentThreads", videos.select("*", first_page), query, day_before)
 
 
+def _run_stage(
+    stage: _Stage, client: ApiClient, archive: ResponseArchive, left: int
+) -> tuple[int, bool]:
+    """Send a stage's requests. Return the quota that is left, and whether it was enough."""
+    journal = archive.journal(stage.endpoint)
+    first_of_run = journal.next_number()
+    while True:
+        pending = checkpoint(_pending(stage, archive, first_of_run, client.max_tries))
+        waiting = pending.count()
+        if not waiting or left <= 0:
+            return left, not waiting
+        # Tasks share the quota equally. If one runs out, what others left goes into another pass.
+        tasks = min(client.concurrency, waiting, left)
+        share = left // tasks
+        spread = pending.repartition(tasks).sortWithinPartitions(stage.endpoint.subject[-1])
+        send = partial(client.send, resource=stage.resource, budget=share)
+        attempts = spread.mapInPandas(send, stage.endpoint.outcome_schema)
+        made = journal.append(attempts, unique_name()).count()
+        left -= made
+        if made < share:
+            return left, True
+
+
 def _pending(stage: _Stage, archive: ResponseArchive, first_of_run: int, tries: int) -> DataFrame:
     """The requests that have no answer or final refusal yet, and tries left in this run."""
     endpoint, attempts = stage.endpoint, archive.attempts(stage.endpoint)

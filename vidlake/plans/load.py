@@ -18,7 +18,7 @@ QUARANTINE_SCHEMA = f"entity string, {MESSAGE_SCHEMA}, reason string"
 def load(
     topic: Topic, lake: Lake, run_date: dt.date | None = None, quarantine: str | None = None
 ) -> None:
-    """Append every message that no earlier run has loaded to the lake, then stop. Never shuffles.
+    """Append every message that no earlier run has loaded to the lake, then stop.
 
     Rows land in the partition of ``run_date`` however old they are; without a run date, in that of
     the UTC day on which the topic received them. An unreadable message lands as nulls. If a

@@ -1,4 +1,4 @@
-"""Promote: fill load days of the warehouse tables. Each job replaces its days, so reruns are safe."""
+"""Promote: fill load days of the warehouse tables. Days are replaced, so reruns are safe."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import datetime as dt
 import logging
 from collections.abc import Collection
 
-from vidlake.entities import COMMENT, LOAD_DAY
-from vidlake.functions.times import days_between, loaded_on
+from vidlake.entities import COMMENT
+from vidlake.functions.partitions import LOAD_DAY, Day, load_days, loaded_between, loaded_on
 from vidlake.operators.frames import having
 from vidlake.operators.records import previous_day_comments
 from vidlake.operators.repeats import greatest_rows
@@ -28,13 +28,15 @@ def promote(lake: Lake, warehouse: Warehouse, run_date: dt.date) -> int:
     return promoted
 
 
-def rebuild(lake: Lake, warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> None:
+def rebuild(lake: Lake, warehouse: Warehouse, first_day: Day, last_day: Day) -> None:
     """Replace a range of load days with their lake rows, freed of the repeats that reruns leave.
 
     Within a load day each key keeps the whole row with the highest counters. Rows without a
     complete key are left out.
     """
-    entity, days = lake.entity, days_between(first_day, last_day)
+    entity = lake.entity
+    anywhere = lake.read().unionByName(warehouse.read_entity(entity))
+    days = load_days(anywhere.where(loaded_between(first_day, last_day)))
     keyed = having(lake.read_days(days), *entity.key)
     cleaned = greatest_rows(keyed, [*entity.key, *LOAD_DAY], precedence=entity.counters)
     warehouse.replace_days(entity, cleaned, days)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vidlake.concurrency import run_together
 from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
-from vidlake.functions.times import utc_day, utc_midnight
 from vidlake.operators import messages, uploads
 from vidlake.operators.frames import union_all
 from vidlake.plans import upsert
@@ -134,21 +133,15 @@ def backfill_previous_day_comments(spark: SparkSession, data_dir: str) -> DataFr
 
 def upsert_current_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest snapshot, after merging the topic into the lake's one day at a time."""
-    source, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    table = upsert.merge_videos(warehouse, source.lake(VIDEO).read())
-    backlog, received_at = source.topic(VIDEO).read(), F.col("received_at")
-    for (day,) in sorted(backlog.select(utc_day(received_at)).distinct().collect()):
-        start, end = utc_midnight(day), utc_midnight(day + dt.timedelta(days=1))
-        batch = backlog.where((received_at >= start) & (received_at < end))
-        table = upsert.merge_videos(warehouse, messages.decode(batch, VIDEO))
-    return table
+    source = DataFolder(spark, data_dir)
+    return upsert.refresh_videos(source.lake(VIDEO), source.topic(VIDEO), scratch_warehouse(spark))
 
 
 def upsert_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's latest capture after merging the topic into the lake's, and what changed."""
     source, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    upsert.start_comments(warehouse, source.lake(COMMENT).read())
-    return upsert.merge_comments(warehouse, source.topic(COMMENT).read()).drop("msg_offset")
+    table = upsert.refresh_comments(source.lake(COMMENT), source.topic(COMMENT), warehouse)
+    return table.drop("msg_offset")
 
 
 def list_channel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

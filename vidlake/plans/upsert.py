@@ -7,15 +7,19 @@ and idempotent: batches may come in any order, or twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.entities import COMMENT, LOAD_DAY, VIDEO
+from vidlake.entities import COMMENT, VIDEO
+from vidlake.functions.partitions import LOAD_DAY
 from vidlake.operators.frames import having
 from vidlake.operators.messages import decode
 from vidlake.operators.repeats import greatest_rows
+from vidlake.sources.lake import Lake
+from vidlake.sources.topics import Topic, arrival_days, received
 from vidlake.sources.warehouse import Warehouse
 
 CURRENT_VIDEOS = "current_videos"
@@ -24,6 +28,27 @@ CURRENT_COMMENTS = "current_comments"
 _VIDEO_PRECEDENCE = ["date", *VIDEO.counters, "channel_id", "title", "description", "published_at"]
 
 
+def refresh_videos(
+    lake: Lake, topic: Topic, warehouse: Warehouse, since: dt.date | None = None
+) -> DataFrame:
+    """Merge the topic into the video table a day at a time, filling it from the lake at first."""
+    if not warehouse.has(CURRENT_VIDEOS):
+        merge_videos(warehouse, lake.read())
+    backlog = received(topic.read(), since)
+    for day in arrival_days(backlog):
+        merge_videos(warehouse, decode(received(backlog, day, day), VIDEO))
+    return warehouse.read(CURRENT_VIDEOS)
+
+
+def refresh_comments(
+    lake: Lake, topic: Topic, warehouse: Warehouse, since: dt.date | None = None
+) -> DataFrame:
+    """Merge the topic into the comment table, filling it from the lake at first."""
+    if not warehouse.has(CURRENT_COMMENTS):
+        start_comments(warehouse, lake.read())
+    return merge_comments(warehouse, received(topic.read(), since))
+
+
 def merge_videos(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Merge typed snapshots, from the lake or from messages, and return the table.
 

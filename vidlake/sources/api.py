@@ -72,8 +72,8 @@ class ApiClient:
     ) -> Iterator[pd.DataFrame]:
         """For ``mapInPandas``: every attempt at a task's requests, until ``budget`` is spent.
 
-        Besides the columns that name it, a request has its ``query`` parameters, ``tries_left``, and
-        ``oldest_day``: the day before which a listing of comments is not followed, or null.
+        Besides the columns that name it, a request has its ``query`` parameters, ``tries_left``
+        and ``oldest_day``: the day before which a listing of comments is not followed, or null.
         """
         attempts = (
             attempt

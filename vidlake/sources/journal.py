@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from vidlake import storage
 
+# A file this large is spread over the cluster if it has no more row groups than this.
+LARGE_FILE_BYTES = 2**20
+FEW_ROW_GROUPS = 2
+
 _ENTRY = re.compile(r"\d{8}-(?P<label>.+)")
 
 
@@ -26,19 +30,21 @@ class Journal:
     schema: str
     sequence: str
 
+    def create(self) -> None:
+        """Make the folder if it is missing, so that it can be read before the first append."""
+        storage.make_folder(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, **options: str) -> DataFrame:
-        storage.make_folder(self.spark, self.path)
         # A file stream refuses the name of a single file, but takes a pattern that matches only it.
-        is_file = storage.is_file(self.spark, self.path)
+        is_file = storage.file_size(self.spark, self.path) > 0
         pattern = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         # Without an age limit, files that come with old modification times are not passed over.
         reader = self.spark.readStream.schema(self.schema).options(maxFileAge="36500d", **options)
-        return reader.parquet(pattern, recursiveFileLookup=True)
+        return self._spread(reader.parquet(pattern, recursiveFileLookup=True))
 
     def holds(self, label: str) -> bool:
         return any(entry["label"] == label for entry in self._entries())
@@ -64,6 +70,13 @@ class Journal:
                 return last + 1
         return self.read().agg(F.coalesce(F.max(self.sequence) + 1, F.lit(0))).first()[0]
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Spark cannot split a row group, so one task would parse all of a one-piece export."""
+        is_large = storage.file_size(self.spark, self.path) >= LARGE_FILE_BYTES
+        if is_large and storage.row_groups(self.spark, self.path) <= FEW_ROW_GROUPS:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.sequence)
+        return rows
+
     def _entries(self) -> list[re.Match]:
         return list(filter(None, map(_ENTRY.fullmatch, storage.subfolders(self.spark, self.path))))
 

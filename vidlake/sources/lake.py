@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake import storage
-from vidlake.entities import LOAD_DAY, Entity
-from vidlake.functions.times import load_day, load_day_columns, loaded_on
-
-
-def day_folder(root: str, day: dt.date | Row) -> str:
-    """The partition folder of a load day, given as a date or a row with the load-day columns."""
-    return f"{root}/year={day.year}/month={day.month}/day={day.day}"
+from vidlake.entities import Entity
+from vidlake.functions.partitions import LOAD_DAY, Day, load_day_columns, loaded_on
 
 
 @dataclass(frozen=True)
@@ -31,15 +25,10 @@ class Lake:
         """All rows. The schema is declared, so a lake without files yet is simply empty."""
         return self.spark.read.schema(self.entity.lake_schema).parquet(self.path)
 
-    def read_days(self, days: Collection[dt.date]) -> DataFrame:
+    def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of some load days. No file of another day is opened."""
         return self.read().where(loaded_on(days))
 
-    def load_days(self) -> list[dt.date]:
-        """The days on which rows were loaded, oldest first."""
-        days = self.read().select(*LOAD_DAY).distinct().select(load_day().alias("date")).dropna()
-        return sorted(row.date for row in days.collect())
-
     def writer(self, records: DataFrame, day: Column) -> DataStreamWriter:
         """Append a stream of typed records exactly once, each to the partition of ``day``.
 

@@ -5,6 +5,7 @@ Both kinds take a DataFrame with a binary ``value`` and give back ``MESSAGE_SCHE
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake import storage
+from vidlake.functions.times import utc_day, utc_midnight
 from vidlake.sources.journal import Journal
 
 MESSAGE_SCHEMA = "msg_offset bigint, received_at timestamp, value binary"
@@ -50,6 +52,10 @@ class FolderTopic:
     def _journal(self) -> Journal:
         return Journal(self.spark, self.path, MESSAGE_SCHEMA, sequence="msg_offset")
 
+    def create(self) -> None:
+        """Make the topic, so that consumers can start before the first delivery."""
+        self._journal.create()
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         stamped = messages.select(F.current_timestamp().alias("received_at"), "value")
         self._journal.append(stamped, delivery)
@@ -116,3 +122,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(
         position.alias("msg_offset"), F.col("timestamp").alias("received_at"), "value"
     )
+
+
+def arrival_days(messages: DataFrame) -> list[dt.date]:
+    """The UTC days on which messages were received, oldest first."""
+    return sorted(day for (day,) in messages.select(utc_day("received_at")).distinct().collect())
+
+
+def received(messages: DataFrame, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
+    """The messages received from one UTC day through another. None leaves that end open."""
+    if first:
+        messages = messages.where(F.col("received_at") >= utc_midnight(first))
+    if last:
+        messages = messages.where(F.col("received_at") < utc_midnight(last + dt.timedelta(days=1)))
+    return messages

@@ -9,19 +9,19 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidlake import storage
-from vidlake.entities import LOAD_DAY, Entity
-from vidlake.functions.times import loaded_on
+from vidlake.entities import Entity
+from vidlake.functions.partitions import LOAD_DAY, Day, LoadDay, load_days, loaded_on
 from vidlake.session import shuffle_partitions
-from vidlake.sources.lake import day_folder
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _partition(day: dt.date) -> str:
+def _partition(day: LoadDay) -> str:
     return f"PARTITION (year = {day.year}, month = {day.month}, day = {day.day})"
 
 
@@ -50,7 +50,7 @@ class Warehouse:
         self._ensure_entity_table(entity)
         return self.read(self.table_for(entity))
 
-    def replace_days(self, entity: Entity, rows: DataFrame, days: Collection[dt.date]) -> None:
+    def replace_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
         """Make some load days of an entity's table hold exactly their share of ``rows``.
 
         One job writes all the days, and swaps them in only when it has succeeded. A day without
@@ -63,8 +63,7 @@ class Warehouse:
 
         emptied = self._stored_days(location, days)
         if emptied:
-            refilled = rows.where(loaded_on(emptied)).select(*LOAD_DAY).distinct()
-            emptied -= {dt.date(*day) for day in refilled.collect()}
+            emptied -= set(load_days(rows.where(loaded_on(emptied))))
 
         if len(days) > 1:
             # Otherwise every task would leave a small file in every day.
@@ -76,8 +75,10 @@ class Warehouse:
             partitions = " ".join(map(_partition, stored))
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         for day in emptied:
-            folder = day_folder(location, day)
-            rows.drop(*LOAD_DAY).where("false").write.parquet(folder, mode="overwrite")
+            nothing = rows.drop(*LOAD_DAY).where(F.lit(False))
+            self.spark.sql(
+                f"INSERT OVERWRITE {table} {_partition(day)} SELECT * FROM {{rows}}", rows=nothing
+            )
         self.spark.catalog.refreshTable(table)
 
     def replace_table(
@@ -129,7 +130,8 @@ class Warehouse:
         storage.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({entity.lake_schema}) "
-            f"USING parquet PARTITIONED BY ({', '.join(LOAD_DAY)}) LOCATION :location",
+            "USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({', '.join(LOAD_DAY)}) LOCATION :location",
             {"location": location},
         )
         # A catalog that does not outlive its session finds the days of earlier runs this way.
@@ -140,8 +142,9 @@ class Warehouse:
         statement = f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON"
         return json.loads(self.spark.sql(statement).first()[0])
 
-    def _stored_days(self, location: str, days: Collection[dt.date]) -> set[dt.date]:
-        return {day for day in days if storage.exists(self.spark, day_folder(location, day))}
+    def _stored_days(self, location: str, days: Collection[Day]) -> set[LoadDay]:
+        wanted = map(LoadDay.of, days)
+        return {day for day in wanted if storage.exists(self.spark, f"{location}/{day.folder}")}
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

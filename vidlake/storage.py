@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
@@ -23,9 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or 0 if the path is a folder or missing."""
     system, location = _locate(spark, path)
-    return system.isFile(location)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of pieces in which a Parquet file can be read."""
+    system, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vidlake import storage
 
 # Used unless the session has its own values: state lives on the executors' disks instead of their
-# heaps, a batch uploads only what it changed, and logs store times in a form that scans can skip by.
+# heaps, a batch uploads only what it changed, and logs store times in a form that scans skip by.
 _STREAM_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

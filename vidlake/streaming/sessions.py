@@ -80,8 +80,8 @@ class CommenterSessions(LiveResult):
             .groupBy("author")
             .agg(F.min("session_start").alias("since"))
         )
-        earlier = self.activity.before(batch_id).where(not_before("published_at", reopened, "since"))
-        joined = join_lookup(earlier, reopened, "author")
+        recent = not_before("published_at", reopened, "since")
+        joined = join_lookup(self.activity.before(batch_id).where(recent), reopened, "author")
         return joined.where(F.col("published_at") >= F.col("since")).drop("since")
 
     def read(self) -> DataFrame:

@@ -45,9 +45,10 @@ class ViewGains(LiveResult):
             F.lit(True).alias("is_new"),
         )
         arrival = Window.partitionBy("video_id").orderBy("is_new", "msg_offset")
+        arrived_before = arrival.rowsBetween(Window.unboundedPreceding, -1)
         gains = (
             firsts.unionByName(known.withColumn("is_new", F.lit(False)))
-            .withColumn("ahead", F.max("date").over(arrival.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("ahead", F.max("date").over(arrived_before))
             .where(F.isnull("ahead") | (F.col("date") > F.col("ahead")))
             .withColumn("view_gain", change("view_count", arrival))
             .withColumn("days_elapsed", F.datediff("date", "ahead"))
