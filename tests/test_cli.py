@@ -2,8 +2,9 @@ import shutil
 
 import pytest
 
-from tests.support import rows
+from tests.support import at, day, frame, rows
 from vidlake.cli import main
+from vidlake.functions.partitions import LOAD_DAY
 from vidlake.storage import unique_name
 
 
@@ -27,6 +28,9 @@ def test_reports_and_upkeep_work_on_what_the_daily_job_wrote(vidlake, tmp_path):
     assert rows(vidlake("sql", sql, "--parameters", '{"channel": "big"}')) == [(52,)]
     scorecard = vidlake("query", "channel_scorecard")
     assert rows(scorecard, "channel_id", "videos", "comments") == [("big", 52, 3), ("small", 2, 1)]
+    that_day = ["--set", "snapshot_date", "2024-01-11"]
+    totals = vidlake("query", "warehouse_sql_channel_totals", *that_day)
+    assert rows(totals, "title", "total_views") == [("Big", 364), ("Small", 14)]
     assert vidlake("live", "unique_comments").count() == 4
 
     vidlake("rebuild", "comment", "--days", "2024-01-01", "2024-01-31")
@@ -46,6 +50,16 @@ def test_stages_can_be_run_one_by_one(vidlake):
     assert rows(vidlake("sql", "SELECT title FROM channels")) == [("Big",), ("Small",)]
 
 
-def test_an_unknown_entity_is_a_usage_error(vidlake):
+def test_a_lake_with_narrower_types_can_be_imported(spark, vidlake, tmp_path):
+    schema = "video_id string, view_count int, date timestamp, year int, month int, day int"
+    path = str(tmp_path / "old")
+    frame(spark, schema, [("v", 7, at(5), 2024, 1, 6)]).write.parquet(path, partitionBy=LOAD_DAY)
+    vidlake("import-lake", "video", path)
+    imported = vidlake("sql", "SELECT video_id, view_count, date, day FROM videos")
+    assert rows(imported) == [("v", 7, day(5), 6)]
+
+
+@pytest.mark.parametrize("command", ["load playlist", "query preview_videos --set colour red"])
+def test_unknown_names_are_usage_errors(vidlake, command):
     with pytest.raises(SystemExit):
-        vidlake("load", "playlist")
+        vidlake(*command.split())

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dense_page_rank, frame, rows
-from vidlake.operators import frames, graphs, ordering, profile
+from vidlake.operators import frames, graphs, ordering, overlap, profile
 from vidlake.operators.chains import long_chains, number_pages
-from vidlake.operators.overlap import similar_sets
+from vidlake.operators.overlap import Similarity, similar_sets
 
 
 @pytest.fixture(scope="module")
@@ -101,10 +101,26 @@ def test_similar_sets_finds_every_pair_despite_members_of_most_sets(spark, thres
         for a, b in itertools.combinations(sets, 2)
         if (shared := len(sets[a] & sets[b])) >= max(min_shared, threshold * len(sets[a] | sets[b]))
     ]
-    memberships = [(n, member) for n in sets for member in sets[n]] * 2
-    found = similar_sets(frame(spark, "set_id int, member int", memberships), threshold, min_shared)
+    twice = [(n, member) for n in sets for member in sets[n]] * 2
+    memberships = frame(spark, "set_id int, member int", twice)
     assert len(expected) > 50
-    assert rows(found) == expected
+    assert rows(similar_sets(memberships, Similarity(threshold, min_shared))) == expected
+
+
+def test_members_of_every_set_suggest_no_pairs_that_cannot_qualify(spark, monkeypatch):
+    sets, meetings, find_meetings = 1000, [], overlap._meetings
+
+    def counted(*arguments):
+        meetings.append(find_meetings(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(overlap, "_meetings", counted)
+    # Of 30 members each, two belong to all sets, and one is shared with a single other set.
+    member = "CASE WHEN slot < 2 THEN -1 - slot WHEN slot = 2 THEN -3 - set_id DIV 2 ELSE id END"
+    slots = spark.range(30 * sets).selectExpr("id", "id DIV 30 AS set_id", "id % 30 AS slot")
+    memberships = slots.withColumn("member", F.expr(member))
+    assert similar_sets(memberships, Similarity(Fraction(1, 20), 2)).count() == sets / 2
+    assert meetings[0].count() == sets / 2
 
 
 def test_components_of_a_long_path_a_star_and_lone_nodes(spark):

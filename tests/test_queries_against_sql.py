@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB returns for that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -9,19 +11,24 @@ from vidlake.crosscheck import expected_sql
 STATED = sorted(name for name, query in QUERIES.items() if expected_sql(query))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_data, name):
-    assert_matches_sql(spark, QUERIES[name], sample_data / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, sample_data, awkward_data, empty_data):
+    """The selected comparisons on one data folder. Small jobs leave cores idle, so they overlap."""
+    folders = {"sample": sample_data / "sf0.01", "awkward": awkward_data, "empty": empty_data}
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            name: pool.submit(assert_matches_sql, spark, QUERIES[name], folders[request.param])
+            for name in sorted({test.callspec.params["name"] for test in tests})
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_sql(spark, QUERIES[name], awkward_data)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_datasets(spark, empty_data, name):
-    if name in STATED:
-        assert_matches_sql(spark, QUERIES[name], empty_data)
-    else:
-        assert QUERIES[name](spark, str(empty_data)).isEmpty()
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
+def test_other_queries_give_no_rows_on_empty_data(spark, empty_data, name):
+    assert QUERIES[name](spark, str(empty_data)).isEmpty()

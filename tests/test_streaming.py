@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, at, lake_rows, messages, rows
 from vidlake.catalogue import QUERIES
 from vidlake.entities import CHANNEL, COMMENT, ENTITIES
+from vidlake.streaming import batch_log
 from vidlake.streaming.comments import UniqueComments
 from vidlake.streaming.sessions import CommenterSessions
 from vidlake.streaming.snapshots import ChannelChanges
@@ -15,6 +16,11 @@ from vidlake.streaming.snapshots import ChannelChanges
 PARTS = 3
 
 
+@pytest.fixture(autouse=True)
+def short_volumes(monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_VOLUME", 2)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_batches_and_restarts_do_not_change_the_result(spark, awkward_data, tmp_path, name):
     data, state = tmp_path / "data", tmp_path / "state"
@@ -50,6 +56,15 @@ def test_redeliveries_are_not_stored_but_a_lower_offset_corrects(spark, folder,
         assert result.deliveries.read().count() == stored
 
 
+def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, folder, tmp_path):
+    topic, before = folder.topic(COMMENT), spark.conf.getAll
+    topic.publish(messages(spark, [{"comment_id": "a"}]), "only")
+    query = UniqueComments(spark, str(tmp_path / "state")).start(topic.stream())
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_late_comment_joins_two_sessions_while_the_stream_runs(spark, folder, tmp_path):
     topic, result = folder.topic(COMMENT), CommenterSessions(spark, str(tmp_path / "state"))
     topic.create()

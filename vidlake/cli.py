@@ -25,15 +25,16 @@ from vidlake.plans.daily import Route, catch_up, run_daily_job
 from vidlake.plans.extract import extract
 from vidlake.plans.fetch import fetch
 from vidlake.plans.load import load, replay
-from vidlake.plans.promote import backfill_comments, promote, rebuild
+from vidlake.plans.promote import backfill_comments, import_int32_lake, promote, rebuild
 from vidlake.session import build_session
 from vidlake.sources.api import ApiClient, HttpTransport
 from vidlake.sources.folder import DataFolder
 from vidlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from vidlake.sources.warehouse import Warehouse
 from vidlake.streaming.comments import HourlyComments, MostDiscussed, UniqueComments
+from vidlake.streaming.pairs import CommentsWithVideo
 from vidlake.streaming.sessions import CommenterSessions
-from vidlake.streaming.snapshots import ChannelChanges, CommentsWithVideo, ViewGains
+from vidlake.streaming.snapshots import ChannelChanges, ViewGains
 
 # Each live result with the topics that it reads, in the order it takes them.
 LIVE_RESULTS = {
@@ -46,6 +47,9 @@ LIVE_RESULTS = {
     "channel_changes": (ChannelChanges, [CHANNEL]),
 }
 
+# How to read a query's setting from the command line, by the type of its default.
+_READERS = {dt.date: dt.date.fromisoformat, int: int, str: str}
+
 
 class Commands:
     """The subcommands. Each method's docstring is its help text."""
@@ -106,6 +110,10 @@ class Commands:
         """Complete the comments of the day before a run from that run's responses."""
         backfill_comments(self.data.responses(), self.warehouse, [self.options.date])
 
+    def import_lake(self) -> None:
+        """Fill the warehouse from a lake with 32-bit counters and dates stored as timestamps."""
+        import_int32_lake(self.options.entity, self.options.path, self.warehouse)
+
     def upsert(self) -> None:
         """Merge messages into the tables of current videos and comments."""
         for entity, refresh in ((VIDEO, upsert.refresh_videos), (COMMENT, upsert.refresh_comments)):
@@ -139,9 +147,14 @@ class Commands:
     def query(self) -> None:
         """Run a ready-made report, audit or model. Those that store a table use the warehouse."""
         query = QUERIES[self.options.name]
-        if "warehouse" in inspect.signature(query).parameters:
-            query = partial(query, warehouse=self.warehouse)
-        self._show(query(self.spark, self.data.root))
+        accepted = inspect.signature(query).parameters
+        keywords = {"warehouse": self.warehouse} if "warehouse" in accepted else {}
+        for name, text in self.options.set:
+            read = _READERS.get(type(accepted[name].default)) if name in accepted else None
+            if read is None:
+                raise SystemExit(f"{self.options.name} has no setting called {name}")
+            keywords[name] = read(text)
+        self._show(query(self.spark, self.data.root, **keywords))
 
     def _named_topic(self, name: str) -> Topic:
         if not self.options.kafka:
@@ -213,6 +226,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(Commands.rebuild, "entity")
     option("--days", required=True, **day_range)
     command(Commands.backfill_comments, "--date")
+    option = command(Commands.import_lake, "entity")
+    option("path", help="the lake's folder")
     option = command(Commands.upsert)
     option("--since", type=day, help="skip messages received before this day")
     option = command(Commands.replay, "entity")
@@ -229,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--parameters", type=json.loads, help="their values, as a JSON object")
     option = command(Commands.query)
     option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    option("--set", nargs=2, action="append", default=[], metavar=("SETTING", "VALUE"))
     return parser
 
 

@@ -12,12 +12,11 @@ from vidlake.functions.times import utc_day, week_start
 from vidlake.operators.frames import having, join_lookup
 from vidlake.operators.graphs import connected_components, page_rank
 from vidlake.operators.ordering import with_previous
-from vidlake.operators.overlap import similar_sets
+from vidlake.operators.overlap import Similarity, similar_sets
 from vidlake.operators.repeats import merge_repeats
 from vidlake.storage import checkpoint
 
-MIN_JACCARD = Fraction(1, 20)
-MIN_SHARED_AUTHORS = 2
+MARKED_OVERLAP = Similarity(min_jaccard=Fraction(1, 20), min_shared=2)
 
 # A sketch with 2**14 registers takes 16 KB at most and has a standard error below 1%.
 SKETCH_BITS = 14
@@ -64,15 +63,13 @@ def commenter_rollups(sketches: DataFrame) -> DataFrame:
     return weekly.cube("channel_id", "week_start").agg(commenters)
 
 
-def overlap(
-    comments: DataFrame, min_jaccard: Fraction = MIN_JACCARD, min_shared: int = MIN_SHARED_AUTHORS
-) -> DataFrame:
+def overlap(comments: DataFrame, similarity: Similarity = MARKED_OVERLAP) -> DataFrame:
     """Every pair of channels whose sets of commenters are markedly alike."""
     memberships = having(comments, "channel_id", "author").select(
         F.col("channel_id").alias("set_id"), F.col("author").alias("member")
     )
     shared = F.col("shared")
-    return similar_sets(memberships, min_jaccard, min_shared).select(
+    return similar_sets(memberships, similarity).select(
         F.col("set_a").alias("channel_a"),
         F.col("set_b").alias("channel_b"),
         F.col("size_a").alias("authors_a"),

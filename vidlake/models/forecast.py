@@ -1,8 +1,8 @@
 """Forecasting a video's total views.
 
 Interest in a video fades in a way that depends mostly on its age. So the forecast is the video's
-current pace, in views per day, times what a pace turned out to be worth over the same horizon for
-videos of about that age. Both are medians, which spikes and corrected totals barely move.
+current pace, in views per day, times the share of their pace that videos of about that age kept
+over the same horizon. Both are medians, which spikes and corrected totals barely move.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from vidlake.operators.repeats import merge_repeats
 
 PACE_DAYS = 5
 AGE_CLASSES_PER_DOUBLING = 2
+MAX_SPEED_UP = 5
 
 
 def forecast(videos: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
@@ -49,16 +50,20 @@ def forecast(videos: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
             }
         )
     )
-    # Age classes are logarithmic, so there are fewer than a hundred of these rows.
-    worth = (
-        moments.where(F.col("pace") > 0)
+    # On a fixed grid, an exact median needs only a count per step and never varies between runs.
+    kept = F.col("gain_ahead") / (F.col("pace") * horizon)
+    on_grid = F.round(F.least(F.greatest(kept, F.lit(0)), F.lit(MAX_SPEED_UP)), 3)
+    # Age classes are logarithmic, so there are only about a hundred of these rows at most.
+    fading = (
+        having(moments, "gain_ahead")
+        .where(F.col("pace") > 0)
         .groupBy("age_class", "has_history")
-        .agg(F.percentile_approx(F.col("gain_ahead") / F.col("pace"), 0.5).alias("worth"))
+        .agg(F.median(on_grid).alias("kept"))
     )
-    gain = F.greatest("pace", F.lit(0)) * F.greatest(F.coalesce("worth", F.lit(horizon)), F.lit(0))
+    gain = F.greatest("pace", F.lit(0)) * horizon * F.coalesce("kept", F.lit(1))
     return (
         moments.where(F.col("date") == cutoff)
-        .join(F.broadcast(worth), ["age_class", "has_history"], "left")
+        .join(F.broadcast(fading), ["age_class", "has_history"], "left")
         .select(
             "video_id",
             F.col("view_count").alias("cutoff_views"),

@@ -1,8 +1,15 @@
-"""Exact search for pairs of similar sets, without comparing all pairs."""
+"""Exact search for pairs of similar sets, without comparing all pairs.
+
+A member of n sets would suggest n * n / 2 pairs, so the most widespread members are kept out of the
+search (prefix filtering: Xiao and others, 2008). A set that needs k shared members to qualify can
+set aside k - 1 of its own and still meet every partner through one of the rest. What was set aside
+is looked up afterwards, only for pairs that can still qualify. No pair is lost, and every count is
+exact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,47 +19,33 @@ from vidlake.operators.frames import join_lookup
 from vidlake.storage import checkpoint
 
 
-def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
-    """Every pair of sets that shares ``min_shared`` members and reaches ``min_jaccard``.
+@dataclass(frozen=True)
+class Similarity:
+    """What two sets must have in common to count as similar."""
 
-    ``memberships`` has the non-null columns ``set_id`` and ``member``; repeats do not matter. The
-    result has ``set_a`` (less than ``set_b``), ``size_a``, ``size_b`` and ``shared``.
+    min_jaccard: Fraction
+    min_shared: int
 
-    A member of n sets would suggest n * n / 2 pairs, so the most widespread members are kept out
-    of the search (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). A set that needs k shared
-    members to qualify can set aside k - 1 of its own and still meet every partner through one of
-    the rest. What was set aside is looked up afterwards, only for pairs that can still qualify,
-    so no pair is lost and every count is exact.
-    """
+    def holds(self, shared: Column, size: Column, other_size: Column) -> Column:
+        union = size + other_size - shared
+        alike = shared * self.min_jaccard.denominator >= union * self.min_jaccard.numerator
+        return alike & (shared >= self.min_shared)
 
-    def qualifies(shared: Column, union: Column) -> Column:
-        similar = shared * min_jaccard.denominator >= union * min_jaccard.numerator
-        return similar & (shared >= min_shared)
 
-    def pair_qualifies(shared: Column) -> Column:
-        return qualifies(shared, F.col("a.size") + F.col("b.size") - shared)
+def similar_sets(memberships: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every similar pair as ``set_a`` (less than ``set_b``), ``size_a``, ``size_b`` and ``shared``.
 
+    ``memberships`` has the non-null columns ``set_id`` and ``member``; repeats do not matter.
+    """
     members = _with_reach(memberships)
-    # A union is at least as large as the set itself, so a share of the set that would not qualify
-    # even then is safe to set aside.
-    members = checkpoint(join_lookup(members, _search_limits(members, qualifies), "set_id"))
-    is_searched = F.col("reach") <= F.col("max_reach")
-
-    described = F.struct("max_reach", "set_id", "size", "set_aside")
-    searched = members.where(is_searched & (F.col("reach") > 1))
-    # Set a is the one with the lower limit, so every shared member that it searches is found here.
-    candidates = checkpoint(
-        searched.select("member", described.alias("a"))
-        .join(searched.select("member", described.alias("b")), "member")
-        .where((F.col("a") < F.col("b")) & pair_qualifies(F.least("a.size", "b.size")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(pair_qualifies(F.col("shared") + F.col("a.set_aside")))
-    )
+    limits = _search_limits(members, similarity)
+    members = checkpoint(join_lookup(members.where(F.col("reach") > 1), limits, "set_id"))
+    candidates = checkpoint(_candidates(members, similarity))
 
-    set_aside = members.where(~is_searched).select("set_id", "member")
+    set_aside = members.where(F.col("reach") > F.col("as_smaller.max_reach"))
     found_later = (
         candidates.join(set_aside, F.col("a.set_id") == F.col("set_id"))
+        .where(F.col("reach") > F.col("a.max_reach"))
         .select("a", "b", F.col("b.set_id").alias("set_id"), "member")
         .join(members, ["set_id", "member"], "semi")
         .select("a", "b", F.lit(1).alias("shared"))
@@ -61,7 +54,7 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_shared: int)
         candidates.unionByName(found_later)
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
-        .where(pair_qualifies(F.col("shared")))
+        .where(similarity.holds(F.col("shared"), F.col("a.size"), F.col("b.size")))
     )
     sides = [F.struct(f"{side}.set_id", f"{side}.size") for side in "ab"]
     first, second = F.least(*sides), F.greatest(*sides)
@@ -81,17 +74,52 @@ def _with_reach(memberships: DataFrame) -> DataFrame:
     return checkpoint(join_lookup(distinct, reach, "member"))
 
 
-def _search_limits(members: DataFrame, qualifies: Callable[[Column, Column], Column]) -> DataFrame:
-    """Per set its ``size``, the ``max_reach`` that must be searched, and how many lie beyond it."""
-    whole_set = Window.partitionBy("set_id")
-    levels = members.groupBy("set_id", "reach").count().withColumns(
-        {
-            "size": F.sum("count").over(whole_set),
-            "this_wide": F.sum("count").over(whole_set.orderBy(F.desc("reach"))),
-        }
+def _search_limits(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per set, the ``max_reach`` that must be searched and how many members are ``set_aside``.
+
+    As the larger of a pair, a set must allow for a partner made of shared members only. As the
+    smaller, it faces at least its own size, needs more in common, and so can set more aside.
+    """
+    whole_set, size, widest = Window.partitionBy("set_id"), F.col("size"), F.col("widest")
+    levels = (
+        members.groupBy("set_id", "reach")
+        .count()
+        .withColumn("size", F.sum("count").over(whole_set))
+        .withColumn("widest", F.sum("count").over(whole_set.orderBy(F.desc("reach"))))
     )
+    beyond = (widest - F.col("count")).alias("set_aside")
+    limit = F.struct(F.col("reach").alias("max_reach"), "set_id", size, beyond)
+    return levels.groupBy("set_id").agg(
+        F.max(F.when(similarity.holds(widest, size, size), limit)).alias("as_smaller"),
+        F.max(F.when(similarity.holds(widest, size, widest), limit)).alias("as_larger"),
+    )
+
+
+def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row for each member that two sets of compatible sizes both search."""
+
+    def searched(role: str) -> DataFrame:
+        return members.where(F.col("reach") <= F.col(role)["max_reach"]).select("member", role)
+
+    def by_size(side: Column) -> Column:
+        return F.struct(side["size"].alias("size"), side["set_id"].alias("set_id"))
+
+    smaller, larger = F.col("as_smaller"), F.col("as_larger")
+    compatible = similarity.holds(smaller["size"], smaller["size"], larger["size"])
+    joined = searched("as_smaller").join(searched("as_larger"), "member")
+    return joined.where((by_size(smaller) < by_size(larger)) & compatible)
+
+
+def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that may qualify, with the members found ``shared`` so far.
+
+    Set ``a`` is the one with the lower limit, so only what it set aside can add to that count.
+    """
+    roles = ("as_smaller", "as_larger")
+    at_best = F.col("shared") + F.col("a.set_aside")
     return (
-        levels.where(qualifies(F.col("this_wide"), F.col("size")))
-        .groupBy("set_id", "size")
-        .agg(F.max("reach").alias("max_reach"), (F.col("size") - F.sum("count")).alias("set_aside"))
+        _meetings(members, similarity)
+        .groupBy(F.least(*roles).alias("a"), F.greatest(*roles).alias("b"))
+        .agg(F.count("*").alias("shared"))
+        .where(similarity.holds(at_best, F.col("a.size"), F.col("b.size")))
     )

@@ -12,7 +12,7 @@ from vidlake.operators.frames import having
 from vidlake.operators.records import previous_day_comments
 from vidlake.operators.repeats import greatest_rows
 from vidlake.sources.endpoints import COMMENTS
-from vidlake.sources.lake import Lake
+from vidlake.sources.lake import Lake, read_int32_lake
 from vidlake.sources.responses import ResponseArchive
 from vidlake.sources.warehouse import Warehouse
 
@@ -43,6 +43,12 @@ def rebuild(lake: Lake, warehouse: Warehouse, first_day: Day, last_day: Day) ->
     logger.info("rebuilt the %s table from %s to %s", entity.name, first_day, last_day)
 
 
+def import_int32_lake(entity: Entity, path: str, warehouse: Warehouse) -> None:
+    """Bring along the history in another collector's lake, under its original load days."""
+    rows = read_int32_lake(warehouse.spark, entity, path)
+    warehouse.replace_days(entity, rows, load_days(rows))
+
+
 def backfill_comments(
     responses: ResponseArchive, warehouse: Warehouse, run_dates: Collection[dt.date]
 ) -> None:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake import storage
 from vidlake.entities import Entity
 from vidlake.functions.partitions import LOAD_DAY, Day, load_day_columns, loaded_on
+from vidlake.functions.times import utc_day
 
 
 @dataclass(frozen=True)
@@ -45,3 +47,12 @@ class Lake:
     def is_streamed(self) -> bool:
         """Whether a stream writes here. Spark then reads only the files that the stream logged."""
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
+
+
+def read_int32_lake(spark: SparkSession, entity: Entity, path: str) -> DataFrame:
+    """A lake with 32-bit counters and ``date`` as a UTC midnight, read into the usual types."""
+    stored_as = {"bigint": "int", "date": "timestamp"}
+    fields = tuple((name, stored_as.get(kind, kind)) for name, kind in entity.fields)
+    rows = Lake(spark, replace(entity, fields=fields), path).read()
+    rows = rows.withColumns({name: F.col(name).cast("bigint") for name in entity.counters})
+    return rows.withColumn("date", utc_day("date")) if entity.is_snapshot else rows

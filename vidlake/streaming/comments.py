@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from vidlake.entities import COMMENT
 from vidlake.functions.times import HOUR, floor_time
-from vidlake.operators.frames import having, top_per_group
+from vidlake.operators.frames import having, top_per_group, with_keys_in
 from vidlake.operators.messages import decode
 from vidlake.operators.repeats import greatest_rows
-from vidlake.streaming.live import BatchLog, LiveResult, is_new_key, not_before, with_batch_time
+from vidlake.streaming.batch_log import BatchLog, not_before
+from vidlake.streaming.live import LiveResult, is_new_key, with_batch_time
 
 
 class UniqueComments(LiveResult):
@@ -120,15 +121,12 @@ class MostDiscussed(LiveResult):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self.additions.append(batch.groupBy("window_start", "video_id").count(), batch_id)
-        # The clock limits the number of windows, however many messages there are.
-        touched = F.broadcast(added.select("window_start").distinct())
-        counts = (
-            self.additions.read()
-            .where(not_before("window_start", added, "window_start"))
-            .join(touched, "window_start")
-            .groupBy("window_start", "video_id")
-            .agg(F.sum("count").alias("comments"))
-        )
+        if batch_id > 0:
+            recent = not_before("window_start", added, "window_start")
+            touched = added.select("window_start").distinct()
+            earlier = with_keys_in(self.additions.before(batch_id).where(recent), touched)
+            added = added.unionByName(earlier)
+        counts = added.groupBy("window_start", "video_id").agg(F.sum("count").alias("comments"))
         order = [F.desc("comments"), "video_id"]
         self.charts.append(top_per_group(counts, ["window_start"], order, self.PLACES), batch_id)
 

@@ -1,4 +1,4 @@
-"""What the live results have in common: restartable batches, and logs that they append to.
+"""What the live results have in common: a stream of changes, applied in restartable batches.
 
 No job sets a watermark, because messages come days late and must still count. Results therefore do
 not depend on how a stream is cut into batches, and what must be remembered is kept on disk.
@@ -9,13 +9,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidlake import storage
+from vidlake.streaming.batch_log import BatchLog
 
 # Used unless the session has its own values: state lives on the executors' disks instead of their
 # heaps, a batch uploads only what it changed, and logs store times in a form that scans skip by.
@@ -26,6 +26,7 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @contextmanager
@@ -54,41 +55,6 @@ def is_new_key() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-def not_before(column: str, rows: DataFrame, times: str) -> Column:
-    """Whether ``column`` is at or after the earliest of the ``times`` in ``rows``.
-
-    The bound is computed first and compared as a constant, which lets a scan skip the files of all
-    the older batches in a log.
-    """
-    earliest = rows.agg(F.unix_micros(F.min(times))).first()[0]
-    return F.col(column) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A Parquet folder to which each batch of a stream adds its rows exactly once."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        if not storage.write_once(rows, folder):
-            # The batch is being run again after a stop. Spark still has to rebuild its state.
-            rows.write.format("noop").mode("append").save()
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch`` id."""
-        storage.make_folder(self.spark, self.path)
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-
-    def before(self, batch_id: int) -> DataFrame:
-        return self.read().where(F.col("batch") < batch_id).drop("batch")
-
-
 class LiveResult(ABC):
     """A result that streams keep current. Its rows, progress and state all live in ``folder``."""
 
@@ -118,7 +84,8 @@ class LiveResult(ABC):
             .option("checkpointLocation", f"{self.folder}/_progress")
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STREAM_SETTINGS):
+        # A stream copies the session's settings when it starts, so they can be put back at once.
+        with _SETTINGS_LOCK, _defaults(self.spark, _STREAM_SETTINGS):
             return writer.start()
 
     def catch_up(self, *messages: DataFrame) -> DataFrame:

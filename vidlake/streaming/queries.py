@@ -12,8 +12,9 @@ from vidlake.entities import CHANNEL, COMMENT, VIDEO, Entity
 from vidlake.sources.folder import DataFolder, read_lake
 from vidlake.storage import scratch_folder
 from vidlake.streaming.comments import HourlyComments, MostDiscussed, UniqueComments
+from vidlake.streaming.pairs import CommentsWithVideo
 from vidlake.streaming.sessions import CommenterSessions
-from vidlake.streaming.snapshots import ChannelChanges, CommentsWithVideo, ViewGains
+from vidlake.streaming.snapshots import ChannelChanges, ViewGains
 
 
 def stream_unique_comments(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

@@ -10,7 +10,8 @@ from vidlake.functions.times import MINUTE, floor_time
 from vidlake.operators.frames import having, join_lookup
 from vidlake.operators.messages import decode
 from vidlake.storage import checkpoint
-from vidlake.streaming.live import BatchLog, LiveResult, not_before
+from vidlake.streaming.batch_log import BatchLog, not_before
+from vidlake.streaming.live import LiveResult
 
 SESSION_GAP = 30 * MINUTE
 

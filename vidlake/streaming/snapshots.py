@@ -6,13 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake import storage
-from vidlake.entities import CHANNEL, COMMENT, VIDEO
+from vidlake.entities import CHANNEL, VIDEO
 from vidlake.functions.aggregates import change
-from vidlake.functions.times import DAY, floor_time
 from vidlake.operators.frames import having
 from vidlake.operators.messages import decode
 from vidlake.operators.repeats import greatest_rows, latest_snapshots
-from vidlake.streaming.live import BatchLog, LiveResult, not_before
+from vidlake.streaming.batch_log import BatchLog
+from vidlake.streaming.live import LiveResult
+
+
+def accepted_gains(snapshots: DataFrame, known: DataFrame) -> DataFrame:
+    """The snapshots dated after the ``known`` one and all earlier arrivals, with their gains."""
+    # Only the first message of a date can be accepted, which leaves one row per video and day.
+    firsts = snapshots.groupBy(*VIDEO.key).agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.min_by("view_count", "msg_offset").alias("view_count"),
+        F.lit(True).alias("is_new"),
+    )
+    arrival = Window.partitionBy("video_id").orderBy("is_new", "msg_offset")
+    arrived_before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        firsts.unionByName(known.withColumn("is_new", F.lit(False)))
+        .withColumn("latest_date", F.max("date").over(arrived_before))
+        .where(F.isnull("latest_date") | (F.col("date") > F.col("latest_date")))
+        .withColumn("view_gain", change("view_count", arrival))
+        .withColumn("days_elapsed", F.datediff("date", "latest_date"))
+        .where("is_new")
+        .drop("is_new", "latest_date")
+    )
 
 
 class ViewGains(LiveResult):
@@ -27,92 +48,24 @@ class ViewGains(LiveResult):
     def gains(self) -> BatchLog:
         return self.log("gains", f"{self._SNAPSHOT}, view_gain bigint, days_elapsed int")
 
-    @property
-    def newest(self) -> BatchLog:
-        """Every video's last accepted snapshot after each batch; only the last batch is read."""
-        return self.log("newest", self._SNAPSHOT)
-
     def changes(self, messages: DataFrame) -> DataFrame:
         needed = ["video_id", "date", "view_count"]
-        return having(decode(messages, VIDEO, needed), *needed)
+        return having(decode(messages, VIDEO, needed), *needed).select("msg_offset", *needed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.newest.read().where(F.col("batch") == batch_id - 1).drop("batch")
-        # Only the first message of a date can be accepted, which leaves one row per video and day.
-        firsts = batch.groupBy(*VIDEO.key).agg(
-            F.min("msg_offset").alias("msg_offset"),
-            F.min_by("view_count", "msg_offset").alias("view_count"),
-            F.lit(True).alias("is_new"),
-        )
-        arrival = Window.partitionBy("video_id").orderBy("is_new", "msg_offset")
-        arrived_before = arrival.rowsBetween(Window.unboundedPreceding, -1)
-        gains = (
-            firsts.unionByName(known.withColumn("is_new", F.lit(False)))
-            .withColumn("ahead", F.max("date").over(arrived_before))
-            .where(F.isnull("ahead") | (F.col("date") > F.col("ahead")))
-            .withColumn("view_gain", change("view_count", arrival))
-            .withColumn("days_elapsed", F.datediff("date", "ahead"))
-            .where("is_new")
-            .drop("is_new", "ahead")
-        )
-        accepted = self.gains.append(gains, batch_id).select(*known.columns)
-        self.newest.append(greatest_rows(accepted.union(known), ["video_id"], ["date"]), batch_id)
+        # Each batch leaves every video's last accepted snapshot for the next one.
+        known = batch.where(F.lit(False))
+        if batch_id > 0:
+            known = self.spark.read.schema(self._SNAPSHOT).parquet(self._newest(batch_id - 1))
+        accepted = self.gains.append(accepted_gains(batch, known), batch_id)
+        newest = greatest_rows(accepted.select(*known.columns).union(known), ["video_id"], ["date"])
+        storage.write_once(newest, self._newest(batch_id))
 
     def read(self) -> DataFrame:
         return self.gains.read().drop("batch")
 
-
-class CommentsWithVideo(LiveResult):
-    """Each comment message paired with the messages of its video's snapshot of the same day.
-
-    Either side may come first by any delay, so nothing can ever be forgotten. Both sides are kept
-    as Parquet rather than as the state of a stream-stream join: scans skip the older days, and
-    adaptive execution splits the day of a much-commented video, which such a join cannot.
-    """
-
-    @property
-    def arrivals(self) -> BatchLog:
-        return self.log(
-            "arrivals",
-            "video_id string, day timestamp, comment_offset bigint, comment_id string, "
-            "published_at timestamp, video_offset bigint, video_title string, view_count bigint",
-        )
-
-    @property
-    def pairs(self) -> BatchLog:
-        return self.log(
-            "pairs",
-            "comment_offset bigint, video_offset bigint, video_id string, comment_id string, "
-            "published_at timestamp, video_title string, view_count bigint",
-        )
-
-    def changes(self, comment_messages: DataFrame, video_messages: DataFrame) -> DataFrame:
-        comments = decode(comment_messages, COMMENT, ["video_id", "comment_id", "published_at"])
-        comments = comments.withColumn("day", floor_time("published_at", DAY))
-        comments = comments.withColumnRenamed("msg_offset", "comment_offset")
-        videos = decode(video_messages, VIDEO, ["video_id", "title", "view_count", "date"])
-        videos = videos.withColumn("day", F.timestamp_micros(F.unix_date("date") * DAY))
-        videos = videos.withColumnsRenamed({"msg_offset": "video_offset", "title": "video_title"})
-        both = comments.unionByName(videos, allowMissingColumns=True)
-        return having(both, "video_id", "day").drop("received_at", "date")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.arrivals.append(batch, batch_id)
-        pairs = self._pair(new, new)
-        if batch_id > 0:
-            old = self.arrivals.before(batch_id).where(not_before("day", new, "day"))
-            pairs = self._pair(new, new.union(old)).union(self._pair(old, new))
-        self.pairs.append(pairs, batch_id)
-
-    @staticmethod
-    def _pair(comment_side: DataFrame, video_side: DataFrame) -> DataFrame:
-        key = ["video_id", "day"]
-        comments = comment_side.select(*key, "comment_offset", "comment_id", "published_at")
-        videos = video_side.select(*key, "video_offset", "video_title", "view_count")
-        return having(comments, "comment_offset").join(having(videos, "video_offset"), key)
-
-    def read(self) -> DataFrame:
-        return self.pairs.read().drop("batch")
+    def _newest(self, batch_id: int) -> str:
+        return f"{self.folder}/newest/{batch_id}"
 
 
 class ChannelChanges(LiveResult):
