@@ -63,4 +63,4 @@ def folder(spark, tmp_path) -> DataFolder:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, f"test_{unique_name()}", str(tmp_path / "warehouse"))
+    return Warehouse(spark, f"test_{unique_name()}", str(tmp_path / "the warehouse"))

@@ -42,13 +42,15 @@ def test_nothing_is_replaced_if_a_row_count_differs(lake, monkeypatch):
 
 
 @pytest.mark.parametrize("move", [1, 2, 3, 4])
-def test_a_run_that_stops_at_any_move_is_completed_by_the_next(lake, move):
-    before = rows(lake.read())
+def test_a_stop_at_any_move_loses_neither_old_rows_nor_later_ones(spark, lake, move):
+    later = lake_rows(spark, COMMENT, [{"comment_id": "later", "day": n} for n in (5, 6)])
+    expected = rows(lake.read().union(later))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         stop_at(patch, storage, "move", call=move)
         compact(lake)
+    later.write.parquet(lake.path, "append", partitionBy=LOAD_DAY)
     compact(lake)
-    assert rows(lake.read()) == before
+    assert rows(lake.read()) == expected
     assert len(lake.read().inputFiles()) == 2
 
 

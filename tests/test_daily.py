@@ -7,7 +7,7 @@ from vidlake import storage
 from vidlake.entities import CHANNEL, COMMENT, VIDEO
 from vidlake.plans import daily
 from vidlake.plans.daily import DailyRun, Route, catch_up, run_daily_job
-from vidlake.plans.promote import backfill_comments
+from vidlake.plans.promote import backfill_comments, rebuild
 
 
 @pytest.fixture
@@ -48,7 +48,9 @@ def test_failed_requests_are_reported_and_the_rest_goes_through(spark, run, fold
 def test_a_backfill_adds_the_day_before_and_leaves_the_run_day(run, fetched, warehouse):
     run(COMMENT)
     for _ in range(2):
-        backfill_comments(fetched.responses(), warehouse, [day(11)])
+        backfill_comments(fetched.responses().on(day(11)), warehouse)
+    # Nothing was fetched on the 12th, so there is nothing to replace the 11th with.
+    backfill_comments(fetched.responses().on(day(12)), warehouse)
     assert rows(warehouse.read_entity(COMMENT).groupBy("day").count()) == [(10, 2), (11, 4)]
 
 
@@ -90,6 +92,15 @@ def test_catching_up_tries_a_failed_stage_once_more(routes, monkeypatch):
     ]
 
 
+def test_catching_up_promotes_a_day_again_only_if_it_gained_rows(spark, routes, warehouse):
+    route = routes[1]
+    catch_up([route])
+    rebuild(route.lake, warehouse, day(10), day(10))
+    assert rows(catch_up([route]), "message_count", "table_rows") == [(2, 0)]
+    messages(spark, [None]).write.parquet(route.topic.path, "append")
+    assert rows(catch_up([route]), "message_count", "table_rows") == [(3, 3)]
+
+
 def test_a_failing_entity_is_not_promoted_and_stops_no_other(routes, warehouse, monkeypatch):
     fail_channel_loads(monkeypatch, times=2)
     with pytest.raises(Stop):

@@ -103,4 +103,5 @@ def test_kafka_is_read_from_the_start_unless_told_otherwise(spark, tmp_path):
         "subscribe": "videos",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": "8",
     }

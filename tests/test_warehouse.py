@@ -41,6 +41,18 @@ def test_promoting_a_day_again_neither_doubles_it_nor_touches_others(lake, wareh
     assert held(warehouse) == [(5, "a", 1), (5, "a", 2), (6, None, 3)]
 
 
+def test_promoting_a_day_that_the_lake_lacks_keeps_what_the_table_has(spark, lake, warehouse):
+    warehouse.replace_days(VIDEO, lake_rows(spark, VIDEO, [snapshot("imported", 0, 1)]), [day(1)])
+    assert promote(lake, warehouse, day(1)) == 1
+
+
+def test_a_table_with_other_types_is_not_written_to(spark, lake, warehouse):
+    promote(lake, warehouse, day(5))
+    narrower = lake.read().withColumn("view_count", F.col("view_count").cast("int"))
+    with pytest.raises(ValueError, match="view_count"):
+        warehouse.overwrite_days(VIDEO, narrower, [day(5)])
+
+
 def test_tables_are_external_partitioned_and_found_again_by_a_new_catalog(spark, lake, warehouse):
     promote(lake, warehouse, day(5))
     name = warehouse.qualified("videos")

@@ -108,7 +108,7 @@ class Commands:
 
     def backfill_comments(self) -> None:
         """Complete the comments of the day before a run from that run's responses."""
-        backfill_comments(self.data.responses(), self.warehouse, [self.options.date])
+        backfill_comments(self.data.responses().on(self.options.date), self.warehouse)
 
     def import_lake(self) -> None:
         """Fill the warehouse from a lake with 32-bit counters and dates stored as timestamps."""

@@ -19,7 +19,7 @@ from vidlake.functions.times import utc_day
 from vidlake.operators.frames import union_all
 from vidlake.plans.extract import extract
 from vidlake.plans.load import load
-from vidlake.plans.promote import promote
+from vidlake.plans.promote import promote, unpromoted_days
 from vidlake.sources.lake import Lake
 from vidlake.sources.responses import ResponseArchive
 from vidlake.sources.topics import Topic, arrival_days
@@ -89,7 +89,7 @@ def _catch_up_route(route: Route, retry_pause: float) -> DataFrame:
     days = arrival_days(backlog)
     # One pass over the topic loads every day, since each message names its own run date.
     stage(load, route.topic, route.lake)
-    for day in days:
+    for day in unpromoted_days(route.lake, route.warehouse, among=days):
         stage(promote, route.lake, route.warehouse, day)
 
     received = backlog.groupBy(utc_day("received_at").alias("run_date"))

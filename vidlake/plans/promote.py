@@ -6,8 +6,16 @@ import datetime as dt
 import logging
 from collections.abc import Collection
 
-from vidlake.entities import COMMENT
-from vidlake.functions.partitions import LOAD_DAY, Day, load_days, loaded_between, loaded_on
+from vidlake import storage
+from vidlake.entities import COMMENT, Entity
+from vidlake.functions.partitions import (
+    LOAD_DAY,
+    Day,
+    LoadDay,
+    load_days,
+    loaded_between,
+    loaded_on,
+)
 from vidlake.operators.frames import having
 from vidlake.operators.records import previous_day_comments
 from vidlake.operators.repeats import greatest_rows
@@ -19,15 +27,37 @@ from vidlake.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def promote(lake: Lake, warehouse: Warehouse, run_date: dt.date) -> int:
-    """Copy one load day, uncleaned and without a shuffle. Return the rows the table has for it."""
+def promote(lake: Lake, warehouse: Warehouse, run_date: Day) -> int:
+    """Copy one load day, uncleaned and without a shuffle. Return the rows the table has for it.
+
+    A day for which the lake has no rows is left as it is.
+    """
     entity, days = lake.entity, [run_date]
-    warehouse.replace_days(entity, lake.read_days(days), days)
+    warehouse.overwrite_days(entity, lake.read_days(days), days)
     promoted = warehouse.read_entity(entity).where(loaded_on(days)).count()
+    storage.make_folder(lake.spark, _receipt(warehouse, entity, LoadDay.of(run_date), promoted))
     logger.info("promoted %d %s rows of %s", promoted, entity.name, run_date)
     return promoted
 
 
+def unpromoted_days(lake: Lake, warehouse: Warehouse, among: Collection[Day]) -> list[LoadDay]:
+    """The load days that have gained rows since they were last promoted, oldest first.
+
+    This goes by what promotions noted, not by the table, whose days may since have been rebuilt or
+    backfilled on purpose.
+    """
+    counts = lake.read_days(among).groupBy(*LOAD_DAY).count().collect()
+    return sorted(
+        LoadDay(*day)
+        for *day, rows in counts
+        if not storage.exists(lake.spark, _receipt(warehouse, lake.entity, LoadDay(*day), rows))
+    )
+
+
+def _receipt(warehouse: Warehouse, entity: Entity, day: LoadDay, rows: int) -> str:
+    return f"{warehouse.root}/_promoted/{warehouse.table_for(entity)}/{day.folder}-rows={rows}"
+
+
 def rebuild(lake: Lake, warehouse: Warehouse, first_day: Day, last_day: Day) -> None:
     """Replace a range of load days with their lake rows, freed of the repeats that reruns leave.
 
@@ -49,13 +79,10 @@ def import_int32_lake(entity: Entity, path: str, warehouse: Warehouse) -> None:
     warehouse.replace_days(entity, rows, load_days(rows))
 
 
-def backfill_comments(
-    responses: ResponseArchive, warehouse: Warehouse, run_dates: Collection[dt.date]
-) -> None:
-    """Replace the day before each run date with all comments that were published on it.
+def backfill_comments(responses: ResponseArchive, warehouse: Warehouse) -> None:
+    """Replace the day before each run in ``responses`` with all comments published on it.
 
     A daily run sees only the comments written before it. The next run's pages hold the rest.
     """
-    comments = previous_day_comments(responses.on(*run_dates).attempts(COMMENTS))
-    days = [run_date - dt.timedelta(days=1) for run_date in run_dates]
-    warehouse.replace_days(COMMENT, comments, days)
+    days = [run_date - dt.timedelta(days=1) for run_date in responses.run_dates(COMMENTS)]
+    warehouse.replace_days(COMMENT, previous_day_comments(responses.attempts(COMMENTS)), days)

@@ -14,7 +14,7 @@ from vidlake import storage
 LARGE_FILE_BYTES = 2**20
 FEW_ROW_GROUPS = 2
 
-_ENTRY = re.compile(r"\d{8}-(?P<label>.+)")
+_ENTRY = re.compile(r"(?P<place>\d{8})-(?P<label>.+)")
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ class Journal:
         entries = self._entries()
         name = next((entry.string for entry in entries if entry["label"] == label), None)
         if name is None:
-            name = f"{len(entries):08d}-{label}"
+            place = int(entries[-1]["place"]) + 1 if entries else 0
+            name = f"{place:08d}-{label}"
             number = F.monotonically_increasing_id() + self.next_number()
             numbered = rows.select(number.alias(self.sequence), "*")
             storage.write_once(numbered, f"{self.path}/{name}")

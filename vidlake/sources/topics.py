@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vidlake import storage
 from vidlake.functions.times import utc_day, utc_midnight
+from vidlake.session import shuffle_partitions
 from vidlake.sources.journal import Journal
 
 MESSAGE_SCHEMA = "msg_offset bigint, received_at timestamp, value binary"
@@ -77,7 +78,7 @@ class KafkaTopic:
     Completed deliveries are noted in the ``receipts`` folder. Spark writes to Kafka at least once,
     so a delivery that is cut short and sent again leaves repeats, which every report merges.
     ``options`` go to the connector and override the defaults, which neither skip the messages sent
-    before the first load nor pass over expired ones in silence.
+    before the first load nor pass over expired ones, and read even one partition with many tasks.
     """
 
     spark: SparkSession
@@ -97,6 +98,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "true",
+            "minPartitions": str(shuffle_partitions(self.spark)),
             **self.options,
         }
 

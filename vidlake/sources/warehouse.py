@@ -50,36 +50,41 @@ class Warehouse:
         self._ensure_entity_table(entity)
         return self.read(self.table_for(entity))
 
-    def replace_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make some load days of an entity's table hold exactly their share of ``rows``.
+    def overwrite_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
+        """Replace those of some load days for which there are ``rows``. Others are not touched.
 
-        One job writes all the days, and swaps them in only when it has succeeded. A day without
-        rows ends up empty. Other days are not touched.
+        One job writes all the days, and swaps them in only when it has succeeded.
         """
-        self._ensure_entity_table(entity)
-        table = self.qualified(self.table_for(entity))
-        location = self._describe(self.table_for(entity))["location"]
+        table, stored_types = self.table_for(entity), self.read_entity(entity).dtypes
         rows = rows.where(loaded_on(days)).select(*entity.columns, *LOAD_DAY)
-
-        emptied = self._stored_days(location, days)
-        if emptied:
-            emptied -= set(load_days(rows.where(loaded_on(emptied))))
+        if rows.dtypes != stored_types:
+            raise ValueError(f"{self.qualified(table)} has {stored_types}, not {rows.dtypes}")
 
         if len(days) > 1:
             # Otherwise every task would leave a small file in every day.
             rows = rows.hint("rebalance", *LOAD_DAY)
+        # Only a write by path heeds this option. An insert would go by the session's setting, and
+        # by default wipe all other days.
         writer = rows.write.partitionBy(*LOAD_DAY).option("partitionOverwriteMode", "dynamic")
+        location = self._describe(table)["location"]
         writer.parquet(location, mode="overwrite")
 
         if stored := self._stored_days(location, days):
             partitions = " ".join(map(_partition, stored))
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        for day in emptied:
-            nothing = rows.drop(*LOAD_DAY).where(F.lit(False))
-            self.spark.sql(
-                f"INSERT OVERWRITE {table} {_partition(day)} SELECT * FROM {{rows}}", rows=nothing
-            )
-        self.spark.catalog.refreshTable(table)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def replace_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
+        """Like :meth:`overwrite_days`, but a day for which there are no rows ends up empty."""
+        self._ensure_entity_table(entity)
+        table = self.table_for(entity)
+        left_over = self._stored_days(self._describe(table)["location"], days)
+        if left_over:
+            left_over -= set(load_days(rows.where(loaded_on(left_over))))
+        self.overwrite_days(entity, rows, days)
+        nothing = f"SELECT {', '.join(['NULL'] * len(entity.columns))} WHERE false"
+        for day in left_over:
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table)} {_partition(day)} {nothing}")
 
     def replace_table(
         self,
@@ -102,7 +107,7 @@ class Warehouse:
 
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.format("parquet").option("path", f"{self.root}/{table}/{stamp}")
+        writer = rows.write.format("parquet").option("path", self._location(table, stamp))
         if bucket_by:
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.partitionBy(*partition_by).saveAsTable(self.qualified(version))
@@ -117,16 +122,19 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(earlier['version'])}")
         return self.read(table)
 
+    def _location(self, *names: str) -> str:
+        return storage.absolute(self.spark, "/".join([self.root, *names]))
+
     def _ensure_database(self) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :root"
-        self.spark.sql(statement, {"root": self.root})
+        self.spark.sql(statement, {"root": self._location()})
 
     def _ensure_entity_table(self, entity: Entity) -> None:
         table = self.table_for(entity)
         if self.has(table):
             return
         self._ensure_database()
-        location = f"{self.root}/{table}"
+        location = self._location(table)
         storage.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({entity.lake_schema}) "

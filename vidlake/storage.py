@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system's name, which means the same wherever it is used."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -59,7 +65,7 @@ def subfolders(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a file or folder to a path that is still free."""
     system, location = _locate(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
@@ -68,6 +74,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move what one folder holds into another, which may hold files of its own."""
+    system, location = _locate(spark, source)
+    for name in [item.getPath().getName() for item in system.listStatus(location)]:
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_once(rows: DataFrame, path: str) -> bool:
     """Write a Parquet folder unless it exists, and tell whether it was written.
 
