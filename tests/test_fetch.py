@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from tests.fake_api import FakeApi
-from tests.support import day, rows
+from tests.support import day, frame, rows
 from vidlake.plans.fetch import attempt_log, fetch
 from vidlake.sources import api
 from vidlake.sources.api import ApiClient, HttpTransport
+from vidlake.sources.endpoints import CHANNELS
 
 
 def statuses(data, subject):
@@ -37,6 +38,20 @@ def test_only_failures_that_may_pass_are_tried_again(fetched):
     assert statuses(fetched, "big-3") == [(None, None)] * 3
 
 
+def test_a_run_date_is_read_without_listing_the_files_of_other_runs(spark, folder):
+    archive = folder.responses()
+    imported = frame(spark, CHANNELS.attempt_schema, [{"request_id": 5, "run_date": day(11)}])
+    imported.coalesce(1).write.parquet(archive.journal(CHANNELS).path)
+    for number in (11, 12):
+        outcome = frame(spark, CHANNELS.outcome_schema, [{"run_date": day(number)}]).coalesce(1)
+        archive.add(CHANNELS, day(number), outcome)
+
+    attempts = archive.on(day(11)).attempts(CHANNELS)
+    assert rows(attempts, "request_id") == [(5,), (6,)]
+    assert len(attempts.inputFiles()) == 2
+    assert archive.on(day(13)).attempts(CHANNELS).isEmpty()
+
+
 def test_a_run_keeps_to_its_quota_and_the_next_fetches_only_the_rest(fetched, folder):
     client = ApiClient(FakeApi(), concurrency=1, backoff_seconds=0)
     channels = fetched.tracked_channels()

@@ -1,14 +1,16 @@
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import at, day, frame, messages, rows
+from tests.support import arrow_table, at, day, frame, messages, rows
 from vidlake.entities import COMMENT, VIDEO
 from vidlake.plans.load import load, replay
 from vidlake.plans.queries import replay_videos_to_topic
 from vidlake.sources.folder import DataFolder
-from vidlake.sources.topics import KafkaTopic, from_kafka
+from vidlake.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, from_kafka
 
 
 @pytest.fixture
@@ -61,6 +63,16 @@ def test_a_delivery_is_published_once_and_offsets_keep_rising(send, folder):
     assert len({offset for offset, _ in stored}) == 3
 
 
+def test_a_large_export_in_one_piece_is_parsed_by_several_tasks(spark, folder, tmp_path):
+    # Random bytes, made up so that the file does not compress.
+    backlog = [(offset, at(8), random.randbytes(2000)) for offset in range(1000)]
+    pq.write_table(arrow_table(MESSAGE_SCHEMA, backlog), tmp_path / "export.parquet")
+    load(FolderTopic(spark, str(tmp_path / "export.parquet")), folder.lake(COMMENT), day(8))
+    landed = folder.lake(COMMENT).read()
+    assert landed.count() == 1000
+    assert len(landed.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_quarantine_and_lake_share_the_topic_between_them(spark, send, folder):
     # The corrupted bytes are made up for the test.
     send("only", {"comment_id": "good", "like_count": "3"}, b"\xff\x00", {"text": "no id"})

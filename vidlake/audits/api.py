@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import total
 from vidlake.operators.documents import with_json_object
-from vidlake.operators.frames import having, join_lookup
+from vidlake.operators.frames import having
 from vidlake.operators.records import is_off_day
 from vidlake.operators.responses import answers, succeeded, walk
 from vidlake.operators.uploads import listed_ids
@@ -62,25 +62,22 @@ def playlist_walks(attempts: DataFrame) -> DataFrame:
         .select(*PLAYLISTS.chain, "pages", "items", "last.*")
     )
     requests = attempts.groupBy(*PLAYLISTS.request).agg(F.bool_or(succeeded()).alias("answered"))
-    leads_back = F.col("answered") & (F.col("page_token") == F.col("next_token"))
+    playlists = requests.groupBy(*PLAYLISTS.chain).agg(F.count_if("answered").alias("answers"))
+    next_requests = requests.withColumnRenamed("page_token", "next_token")
+    ends = reached.join(next_requests, [*PLAYLISTS.chain, "next_token"], "left")
     ending = (
         F.when(F.isnull("pages"), "no_first_page")
         .when(~F.col("readable"), "unreadable_page")
         .when(F.coalesce("next_token", F.lit("")) == "", "complete")
-        .when(F.col("leads_back"), "loop")
+        .when(F.col("answered"), "loop")
         .otherwise("missing_page")
     )
-    return (
-        join_lookup(requests, reached, PLAYLISTS.chain, "left")
-        .groupBy(*reached.columns)
-        .agg(F.count_if("answered").alias("answers"), F.bool_or(leads_back).alias("leads_back"))
-        .select(
-            *PLAYLISTS.chain,
-            F.zeroifnull("pages").alias("pages_read"),
-            F.zeroifnull("items").alias("items_read"),
-            (F.col("answers") - F.zeroifnull("pages")).alias("pages_unreached"),
-            ending.alias("ending"),
-        )
+    return playlists.join(ends, PLAYLISTS.chain, "left").select(
+        *PLAYLISTS.chain,
+        F.zeroifnull("pages").alias("pages_read"),
+        F.zeroifnull("items").alias("items_read"),
+        (F.col("answers") - F.zeroifnull("pages")).alias("pages_unreached"),
+        ending.alias("ending"),
     )
 
 

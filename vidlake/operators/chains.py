@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.operators.frames import having, join_lookup
+from vidlake.operators.frames import broadcast_if_few, having, join_lookup
 from vidlake.storage import checkpoint
 
 # A chain of up to this many pages is followed within one row; a longer one by repeated joins.
@@ -38,9 +38,11 @@ def number_pages(pages: DataFrame, chain: Sequence[str], long: DataFrame) -> Dat
         F.coalesce("page_token", F.lit(_FIRST)).alias("token"),
         F.coalesce("next_token", F.lit(_FIRST)).alias("target"),
     )
-    if long.isEmpty():
+    long_count = long.count()
+    if not long_count:
         return _follow_within_rows(links, chain)
-    links = checkpoint(join_lookup(links, long.withColumn("long", F.lit(1)), list(chain), "left"))
+    marks = broadcast_if_few(long.withColumn("long", F.lit(True)), long_count)
+    links = checkpoint(join_lookup(links, marks, list(chain), "left"))
     numbered = _follow_within_rows(links.where(F.isnull("long")), chain)
     return numbered.unionByName(_follow_by_doubling(links.where(F.isnotnull("long")), chain))
 
@@ -79,8 +81,13 @@ def _follow_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
             .groupBy(F.col("ahead").alias("request_id"))
             .agg((F.min("page_no") + stride).alias("offered"))
         )
-        hops = pages.select("request_id", "ahead").toDF("ahead", "beyond")
-        advanced = pages.join(offers, "request_id", "left").join(hops, "ahead", "left")
+        hops = pages.select("request_id", "ahead").toDF("via", "beyond")
+        # A page with nothing ahead looks up itself, so that such pages do not crowd on a null key.
+        advanced = (
+            pages.join(offers, "request_id", "left")
+            .withColumn("via", F.coalesce("ahead", "request_id"))
+            .join(hops, "via")
+        )
         page_no = F.coalesce("page_no", "offered").alias("page_no")
         pages = checkpoint(advanced.select("request_id", F.col("beyond").alias("ahead"), page_no))
         stride *= 2

@@ -25,7 +25,7 @@ from vidlake.sources import endpoints
 from vidlake.sources.api import PASSING_REASONS, TOO_MANY_REQUESTS, ApiClient
 from vidlake.sources.endpoints import CHANNELS, COMMENTS, PLAYLISTS, VIDEOS, Endpoint
 from vidlake.sources.responses import ResponseArchive
-from vidlake.storage import checkpoint, unique_name
+from vidlake.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def fetch(
     archive = archive.on(run_date)
     left = quota - attempt_log(archive).count()
     for stage in _stages(channels, run_date, archive):
-        left, complete = _run_stage(stage, client, archive, left)
+        left, complete = _run_stage(stage, run_date, client, archive, left)
         if not complete:
             logger.warning("the quota of %s ran out at the %s requests", run_date, stage.resource)
             return False
@@ -114,11 +114,10 @@ def _stages(channels: DataFrame, run_date: dt.date, archive: ResponseArchive) ->
 
 
 def _run_stage(
-    stage: _Stage, client: ApiClient, archive: ResponseArchive, left: int
+    stage: _Stage, run_date: dt.date, client: ApiClient, archive: ResponseArchive, left: int
 ) -> tuple[int, bool]:
     """Send a stage's requests. Return the quota that is left, and whether it was enough."""
-    journal = archive.journal(stage.endpoint)
-    first_of_run = journal.next_number()
+    first_of_run = archive.journal(stage.endpoint).next_number()
     while True:
         pending = checkpoint(_pending(stage, archive, first_of_run, client.max_tries))
         waiting = pending.count()
@@ -130,7 +129,7 @@ def _run_stage(
         spread = pending.repartition(tasks).sortWithinPartitions(stage.endpoint.subject[-1])
         send = partial(client.send, resource=stage.resource, budget=share)
         attempts = spread.mapInPandas(send, stage.endpoint.outcome_schema)
-        made = journal.append(attempts, unique_name()).count()
+        made = archive.add(stage.endpoint, run_date, attempts).count()
         left -= made
         if made < share:
             return left, True

@@ -38,6 +38,15 @@ class Journal:
         reader = self.spark.read.schema(self.schema)
         return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
 
+    def read_labelled(self, prefixes: tuple[str, ...]) -> DataFrame:
+        """All rows but those appended under other labels, whose files are not even listed."""
+        entries = self._entries()
+        if not entries:
+            return self.read()
+        names = [entry.string for entry in entries if entry["label"].startswith(prefixes)]
+        unlabelled = storage.names_matching(self.spark, self.path, "*.parquet")
+        return self._read_parts(*names, *unlabelled)
+
     def stream(self, **options: str) -> DataFrame:
         # A file stream refuses the name of a single file, but takes a pattern that matches only it.
         is_file = storage.file_size(self.spark, self.path) > 0
@@ -59,14 +68,14 @@ class Journal:
             number = F.monotonically_increasing_id() + self.next_number()
             numbered = rows.select(number.alias(self.sequence), "*")
             storage.write_once(numbered, f"{self.path}/{name}")
-        return self._read_entry(name)
+        return self._read_parts(name)
 
     def next_number(self) -> int:
         """A number above that of every row so far."""
         if not storage.exists(self.spark, self.path):
             return 0
         for entry in reversed(self._entries()):
-            last = self._read_entry(entry.string).agg(F.max(self.sequence)).first()[0]
+            last = self._read_parts(entry.string).agg(F.max(self.sequence)).first()[0]
             if last is not None:
                 return last + 1
         return self.read().agg(F.coalesce(F.max(self.sequence) + 1, F.lit(0))).first()[0]
@@ -79,7 +88,9 @@ class Journal:
         return rows
 
     def _entries(self) -> list[re.Match]:
-        return list(filter(None, map(_ENTRY.fullmatch, storage.subfolders(self.spark, self.path))))
+        names = storage.names_matching(self.spark, self.path, "[0-9]*")
+        return [entry for name in names if (entry := _ENTRY.fullmatch(name))]
 
-    def _read_entry(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+    def _read_parts(self, *names: str) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vidlake.sources.endpoints import Endpoint
 from vidlake.sources.journal import Journal
+from vidlake.storage import unique_name
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,15 @@ class ResponseArchive:
         return Journal(self.spark, path, endpoint.attempt_schema, sequence="request_id")
 
     def attempts(self, endpoint: Endpoint) -> DataFrame:
-        rows = self.journal(endpoint).read()
-        return rows if self.days is None else rows.where(F.col("run_date").isin(*self.days))
+        journal = self.journal(endpoint)
+        if self.days is None:
+            return journal.read()
+        rows = journal.read_labelled(tuple(day.isoformat() for day in self.days))
+        return rows.where(F.col("run_date").isin(*self.days))
+
+    def add(self, endpoint: Endpoint, run_date: dt.date, outcomes: DataFrame) -> DataFrame:
+        """Number and save new attempts of one run, and return them as saved."""
+        return self.journal(endpoint).append(outcomes, f"{run_date.isoformat()}-{unique_name()}")
 
     def run_dates(self, endpoint: Endpoint) -> list[dt.date]:
         """The days on which the endpoint was called, oldest first."""

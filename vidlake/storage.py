@@ -48,6 +48,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted names of the files and folders in ``folder`` that match a glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return sorted(item.getPath().getName() for item in system.globStatus(location) or ())
+
+
 def subfolders(spark: SparkSession, path: str, depth: int = 1) -> list[str]:
     """Sorted relative paths of the folders ``depth`` levels down that Spark does not hide."""
     system, location = _locate(spark, path)
