@@ -157,9 +157,10 @@ class Commands:
         self._show(query(self.spark, self.data.root, **keywords))
 
     def _named_topic(self, name: str) -> Topic:
-        if not self.options.kafka:
-            return FolderTopic(self.spark, self.data.path(name))
-        return KafkaTopic(self.spark, self.options.kafka, name, f"{self.data.root}/receipts/{name}")
+        servers, settings = self.options.kafka, dict(self.options.topic_option)
+        if not servers:
+            return FolderTopic(self.spark, self.data.path(name), settings)
+        return KafkaTopic(self.spark, servers, name, f"{self.data.root}/receipts/{name}", settings)
 
     def _topic(self, entity: Entity) -> Topic:
         return self._named_topic(self.options.topics.format(entity=entity.name))
@@ -190,6 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--tables", default="{entity}s", help="table names (default: %(default)s)")
     option("--topics", default="{entity}_messages", help="topic names (default: %(default)s)")
     option("--kafka", metavar="SERVERS", help="keep topics in Kafka instead of the data folder")
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    option("--topic-option", help="a Spark source option, such as maxBytesPerTrigger", **pairs)
     option("--hive", action="store_true", help="use the Hive metastore as the catalog")
     option("--master", help="Spark master, unless spark-submit sets it")
     option("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -244,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--parameters", type=json.loads, help="their values, as a JSON object")
     option = command(Commands.query)
     option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    option("--set", nargs=2, action="append", default=[], metavar=("SETTING", "VALUE"))
+    option("--set", help="an argument of the query, such as cutoff", **pairs)
     return parser
 
 

@@ -21,14 +21,11 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
-def _parsed(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
-    pages = with_json_object(attempts, "page", F.col("body"), endpoint.body_schema)
-    content = {
-        "readable": F.isnotnull("page"),
-        "items": F.col("page.items"),
-        "next_token": F.col("page.nextPageToken"),
-    }
-    return pages.withColumns(content).drop("page", "body", "status", "fetched_at")
+def _parsed(attempts: DataFrame, schema: str) -> DataFrame:
+    """The successful attempts, with the fields of their bodies as columns."""
+    pages = with_json_object(attempts.where(succeeded()), "page", F.col("body"), schema)
+    opened = pages.select("*", F.isnotnull("page").alias("readable"), "page.*")
+    return opened.withColumnRenamed("nextPageToken", "next_token").drop("page", "body")
 
 
 def _last_attempts(pages: DataFrame, endpoint: Endpoint, *columns: str) -> DataFrame:
@@ -38,7 +35,7 @@ def _last_attempts(pages: DataFrame, endpoint: Endpoint, *columns: str) -> DataF
 
 def answers(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per answered request: its request columns, ``request_id`` and ``items``."""
-    return _last_attempts(_parsed(attempts.where(succeeded()), endpoint), endpoint, "items")
+    return _last_attempts(_parsed(attempts, endpoint.body_schema), endpoint, "items")
 
 
 def links(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = None) -> DataFrame:
@@ -46,7 +43,7 @@ def links(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = N
 
     ``stop_after`` is a condition on a page's ``items``; where it is true, the page has no token.
     """
-    pages = _parsed(attempts.where(succeeded()), endpoint)
+    pages = _parsed(attempts, endpoint.paging_schema)
     if stop_after is not None:
         token = F.when(stop_after, None).otherwise(F.col("next_token"))
         pages = pages.withColumn("next_token", token)
@@ -61,7 +58,7 @@ def walk(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = No
     """
     long = long_chains(attempts, endpoint.chain)
     order = number_pages(links(attempts, endpoint, stop_after), endpoint.chain, long)
-    return _parsed(attempts.where(succeeded()).join(order, "request_id"), endpoint)
+    return _parsed(attempts.join(order, "request_id"), endpoint.body_schema)
 
 
 def failures(attempts: DataFrame, endpoint: Endpoint, among: DataFrame | None = None) -> DataFrame:

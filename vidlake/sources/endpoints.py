@@ -14,12 +14,16 @@ VIDEO_BATCH_SIZE = 50
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A request is named by its day, what it is about (``subject``) and one ``detail`` column."""
+    """A request is named by its day, what it is about (``subject``) and one ``detail`` column.
+
+    ``paging_schema`` is the part of a body that decides whether to read the next page.
+    """
 
     name: str
     subject: tuple[str, ...]
     detail: str
     item_schema: str
+    paging_schema: str = "struct<nextPageToken: string>"
 
     @property
     def chain(self) -> list[str]:
@@ -88,6 +92,9 @@ COMMENTS = Endpoint(
             textDisplay: string, authorDisplayName: string, publishedAt: string, likeCount: string
         >>>
     """,
+    paging_schema="""struct<nextPageToken: string, items: array<struct<
+        snippet: struct<topLevelComment: struct<snippet: struct<publishedAt: string>>>
+    >>>""",
 )
 
 ENDPOINTS = (CHANNELS, PLAYLISTS, VIDEOS, COMMENTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.entities import COMMENT
@@ -15,25 +15,29 @@ from vidlake.streaming.live import LiveResult, is_new_key, with_batch_time
 
 
 class UniqueComments(LiveResult):
-    """Each comment's first delivery, by ``msg_offset``. Redeliveries are never stored."""
+    """Each comment's first delivery, by ``msg_offset``. Redeliveries are never stored.
+
+    The state holds ids and offsets but no text, which keeps it a small fraction of the topic.
+    """
 
     @property
     def deliveries(self) -> BatchLog:
         return self.log("deliveries", f"msg_offset bigint, {COMMENT.schema}, correction boolean")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        delivery = F.struct("msg_offset", *COMMENT.columns, "batch_time")
-        return (
-            with_batch_time(having(decode(messages, COMMENT), "comment_id"))
+        """The batch's messages and, for each comment in it, a row that names its first offset."""
+        firsts = (
+            with_batch_time(having(decode(messages, COMMENT, ["comment_id"]), "comment_id"))
             .groupBy("comment_id")
-            .agg(F.min_by(delivery, "msg_offset").alias("first"), is_new_key().alias("is_new"))
-            .where(F.col("first.batch_time") == F.current_timestamp())
-            .select("first.*", (~F.col("is_new")).alias("correction"))
-            .drop("batch_time")
+            .agg(F.min("msg_offset").alias("msg_offset"), (~is_new_key()).alias("correction"))
+            .drop("comment_id")
         )
+        return firsts.unionByName(messages.select("msg_offset", "value"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.deliveries.append(batch, batch_id)
+        named = F.max("correction").over(Window.partitionBy("msg_offset"))
+        firsts = having(batch.withColumn("correction", named), "value", "correction")
+        self.deliveries.append(decode(firsts, COMMENT), batch_id)
 
     def read(self) -> DataFrame:
         # A topic with several partitions can bring a lower offset in a later batch. That row is
