@@ -52,7 +52,7 @@ def test_a_run_date_is_read_without_listing_the_files_of_other_runs(spark, folde
     assert archive.on(day(13)).attempts(CHANNELS).isEmpty()
 
 
-def test_a_run_keeps_to_its_quota_and_the_next_fetches_only_the_rest(fetched, folder):
+def test_a_run_keeps_to_its_quota_and_the_next_fetches_only_the_rest(fetched, folder, monkeypatch):
     client = ApiClient(FakeApi(), concurrency=1, backoff_seconds=0)
     channels = fetched.tracked_channels()
     # Six channel requests, and the first of the big channel's two playlist pages.
@@ -60,6 +60,7 @@ def test_a_run_keeps_to_its_quota_and_the_next_fetches_only_the_rest(fetched, fo
     assert attempt_log(folder.responses()).count() == 7
     assert statuses(folder, "uploads-big") == [(None, 200)]
 
+    monkeypatch.setattr("vidlake.plans.fetch.ATTEMPTS_PER_PASS", 40)
     assert fetch(channels, day(11), client, folder.responses(), quota=1000)
     assert answered(folder) == answered(fetched)
 

@@ -1,4 +1,4 @@
-"""Results that SQL cannot state, judged by brute force, error bounds or held-out accuracy."""
+"""Results that SQL cannot state, checked by brute force, error bounds or held-out accuracy."""
 
 import datetime as dt
 import itertools

@@ -19,7 +19,7 @@ from vidlake.storage import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# The last day that backtests learn from. What follows is left to judge them by.
+# The last day that backtests learn from. What follows is held out to measure them.
 BACKTEST_CUTOFF = dt.date(2023, 12, 31)
 
 

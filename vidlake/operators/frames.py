@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import all_of
+from vidlake.session import shuffle_partitions
 from vidlake.storage import checkpoint
 
 # Ids and a few numbers in this many rows make a broadcast of some tens of megabytes.
@@ -52,9 +53,10 @@ def join_lookup(
 
     Adaptive execution broadcasts the lookup if it turns out small, and otherwise splits hot keys
     over several tasks. It can split them only if both sides are shuffled for the join itself,
-    which a lookup just aggregated by the same key is not. Rebalancing it restores that choice.
+    which a lookup just aggregated by the same key is not. Coalescing moves no data, but makes Spark
+    forget how the lookup is partitioned.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(lookup.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
 
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:

@@ -29,6 +29,9 @@ from vidlake.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# A task archives after this many attempts at most, which bounds what a crash makes it repeat.
+ATTEMPTS_PER_PASS = 10_000
+
 
 @dataclass(frozen=True)
 class _Stage:
@@ -123,9 +126,9 @@ def _run_stage(
         waiting = pending.count()
         if not waiting or left <= 0:
             return left, not waiting
-        # Tasks share the quota equally. If one runs out, what others left goes into another pass.
+        # Tasks share the quota equally. What one could not get to goes into another pass.
         tasks = min(client.concurrency, waiting, left)
-        share = left // tasks
+        share = min(left // tasks, ATTEMPTS_PER_PASS)
         spread = pending.repartition(tasks).sortWithinPartitions(stage.endpoint.subject[-1])
         send = partial(client.send, resource=stage.resource, budget=share)
         attempts = spread.mapInPandas(send, stage.endpoint.outcome_schema)

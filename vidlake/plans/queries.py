@@ -100,7 +100,8 @@ def load_and_promote_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reached the warehouse, per entity and day, after catching up on all three topics."""
     source, target = DataFolder(spark, data_dir), scratch_data_folder(spark)
     warehouse = scratch_warehouse(spark)
-    return catch_up([Route(source.topic(each), target.lake(each), warehouse) for each in ENTITIES])
+    routes = [Route(source.topic(each), target.lake(each), warehouse) for each in ENTITIES]
+    return catch_up(routes, retry_pause=0)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +162,9 @@ def _run_every_day(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
     source, target = DataFolder(spark, data_dir), scratch_data_folder(spark)
     route = Route(target.topic(entity), target.lake(entity), scratch_warehouse(spark))
     channels, responses = source.tracked_channels(), source.responses()
+    reports = target.failure_reports(entity)
     for run_date in responses.run_dates(endpoints.CHANNELS):
-        run_daily_job(channels, run_date, responses, route, target.failure_reports(entity))
+        run_daily_job(channels, run_date, responses, route, reports, retry_pause=0)
     return route.warehouse.read_entity(entity)
 
 
