@@ -46,6 +46,17 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def pick_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """An even pick of about ``count`` rows, never more, that is the same in every run.
+
+    A threshold on the rows' hashes, derived from their number, thins them where they lie. So the
+    task that makes the final choice gets about ``count`` rows, however many tasks feed it.
+    """
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**53)) / 2**53
+    thinned = rows.where(draw * rows.agg(F.count("*")).scalar() < count)
+    return thinned.orderBy(draw, *rows.columns).limit(count)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -72,3 +83,15 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     keys = checkpoint(keys)
     return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "semi")
+
+
+def with_blocks(
+    rows: DataFrame, group: Sequence[str], member: Column | str, weight: Column, capacity: int
+) -> DataFrame:
+    """Deal each group into ``n_blocks`` of about ``capacity`` weight, and add each row's ``block``.
+
+    The hash of ``member`` decides, so a retried task deals the same way.
+    """
+    needed = F.greatest(F.ceil(F.sum(weight) / capacity), F.lit(1))
+    sized = join_lookup(rows, rows.groupBy(*group).agg(needed.alias("n_blocks")), list(group))
+    return sized.withColumn("block", F.pmod(F.xxhash64(member), "n_blocks"))

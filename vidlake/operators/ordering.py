@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.operators import frames
 from vidlake.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 8
@@ -21,16 +22,14 @@ MAX_CUTS = 8191
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the sort key ``_order``, a ``_slice`` number that rises with it, and ``_was_cut``.
 
-    The cuts are the sort keys with the smallest hashes. They fall evenly over all rows, so a group
-    gets cuts in proportion to its size, and a retried task finds the same ones. They only spread
-    the work: every row goes through, and no result depends on where they fall.
+    The cuts are sort keys picked by their hashes. They fall evenly over all rows, so a group gets
+    cuts in proportion to its size, and a retried task finds the same ones. They only spread the
+    work: every row goes through, and no result depends on where they fall.
     """
     cut_count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     keyed = rows.withColumn("_order", F.struct(*order))
     cuts = (
-        keyed.select(*group, "_order")
-        .orderBy(F.xxhash64(*group, "_order"), *group, "_order")
-        .limit(cut_count)
+        frames.pick_by_hash(keyed.select(*group, "_order"), cut_count)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
@@ -72,6 +71,31 @@ def with_running_total(
     )
 
 
+def with_running_max(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add the greatest of each named value up to and including a row. Nulls are passed over.
+
+    ``order`` must be unique within a group.
+    """
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    summary = F.struct(*(F.max(value).alias(name) for name, value in values.items()))
+    carried = {f"_before_{name}": F.max(F.col("_summary")[name]).over(earlier) for name in values}
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("_order")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _with_carry(_sliced(rows, group, order), group, summary, carried).select(
+        *rows.columns,
+        *(
+            F.greatest(f"_before_{name}", F.max(value).over(so_far)).alias(name)
+            for name, value in values.items()
+        ),
+    )
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str
 ) -> DataFrame:
