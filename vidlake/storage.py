@@ -48,6 +48,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, which appears under its name only when it is complete."""
+    staging = f"{posixpath.dirname(path)}/_staging-{unique_name()}"
+    system, location = _locate(spark, staging)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    move(spark, staging, path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the files and folders in ``folder`` that match a glob pattern."""
     system, location = _locate(spark, f"{folder}/{pattern}")
