@@ -72,8 +72,8 @@ class TokenCounter(dict):
         if vocabulary.model:
             processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
             self.normalise = processor.normalize
-        # Words can be counted apart only if no piece reaches from one into the next.
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        # Words can be counted apart only if no token reaches from one into the next.
+        crossing = SPACE not in scores or any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self.split = re.compile("(?s).+" if crossing else f"{SPACE}*+[^{SPACE}]+|{SPACE}+").findall
 
     def count(self, text: str | None) -> int:
