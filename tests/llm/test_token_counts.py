@@ -28,7 +28,8 @@ _SCORES = st.dictionaries(
 @given(_SCORES, st.booleans(), st.text("aabé? ", max_size=25))
 def test_ties_and_unknown_characters_are_counted_as_by_a_tokenizer(scores, byte_fallback, value):
     vocabulary = Vocabulary(scores, byte_fallback)
-    assert TokenCounter(vocabulary).count(value) == library_counter(vocabulary)(value)
+    for sample in (value, value.replace(" ", "") * 70):
+        assert TokenCounter(vocabulary).count(sample) == library_counter(vocabulary)(sample)
 
 
 def test_a_tie_goes_to_the_longest_last_piece_not_to_the_fewest_pieces():

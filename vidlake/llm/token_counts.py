@@ -7,23 +7,30 @@ just the best score and its number of pieces to each position, so there is no la
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 from pathlib import Path
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.llm import arrays
+from vidlake.llm.aho_corasick import Automaton
 from vidlake.llm.tasks import Batches, map_batches
+from vidlake.llm.words import in_chunks, utf8
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far below the worst piece a unigram tokenizer scores a character that is no piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 1 << 19
-REMEMBERED_LENGTH = 64
+
+# Each different word in this much text is counted once.
+CHUNK_BYTES = 8 << 20
+# Words of up to this many characters are counted side by side, this many at a time.
+SHORT_WORD = 64
+WORDS_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -54,77 +61,130 @@ class Vocabulary:
         return cls(scores, any(map(pieces.is_byte, ids)), model)
 
 
-class TokenCounter(dict):
-    """Counts the tokens of texts, and maps the words that it has met lately to their counts."""
+class TokenCounter:
+    """Counts tokens by a tokenizer's own rules.
+
+    At each position the pieces that end there are tried from the longest to the shortest, then the
+    unknown character, and only a strictly better score replaces an earlier one. So of equal paths
+    the one with the longest last piece wins.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        scores = vocabulary.scores
-        if not scores:
+        pieces = list(vocabulary.scores)
+        if not pieces:
             raise ValueError("the vocabulary has no pieces")
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self.automaton.add_word(piece, (len(piece), score))
-        self.automaton.make_automaton()
-        self.alphabet = frozenset(piece for piece in scores if len(piece) == 1)
-        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self.automaton = Automaton(pieces)
+        self.lengths = np.array([len(piece) for piece in pieces])
+        self.scores = np.array(list(vocabulary.scores.values()), float)
+        self.unknown_score = float(self.scores.min()) - UNKNOWN_PENALTY
         self.byte_fallback = vocabulary.byte_fallback
-        self.normalise = _mark_spaces
+        self.normaliser = None
         if vocabulary.model:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
-            self.normalise = processor.normalize
+            self.normaliser = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
         # Words can be counted apart only if no token reaches from one into the next.
-        crossing = SPACE not in scores or any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self.split = re.compile("(?s).+" if crossing else f"{SPACE}*+[^{SPACE}]+|{SPACE}+").findall
+        inner_space = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self.by_words = SPACE in vocabulary.scores and not inner_space
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, self.split(self.normalise(text)))) if text else 0
-
-    def __missing__(self, word: str) -> int:
-        known = self.alphabet.issuperset(word)
-        tokens = self._viterbi(word) if known else self._viterbi_with_unknowns(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = tokens
-        return tokens
+        return int(self.count_all([(text or "").encode()])[0])
+
+    def count_all(self, texts: list[bytes]) -> np.ndarray:
+        words, offsets = self._split([self._normalised(text) for text in texts])
+        encoded = words.dictionary_encode()
+        lengths = pc.utf8_length(encoded.dictionary).to_numpy()
+        longest_first = np.argsort(-lengths)
+        long_words = np.count_nonzero(lengths > SHORT_WORD)
+        tokens = np.zeros(len(lengths), np.int64)
+        for word in longest_first[:long_words]:
+            tokens[word] = self._viterbi(encoded.dictionary[word].as_py())
+        for first in range(long_words, len(lengths), WORDS_AT_ONCE):
+            some = longest_first[first : first + WORDS_AT_ONCE]
+            codes = _code_points(encoded.dictionary.take(some))
+            tokens[some] = self._viterbi_side_by_side(codes, lengths[some])
+        return np.diff(arrays.offsets_of(tokens[encoded.indices.to_numpy()])[offsets])
+
+    def _normalised(self, text: bytes) -> bytes:
+        if self.normaliser is not None:
+            return self.normaliser.normalize(text)
+        return (b" " + text).replace(b" ", SPACE.encode()) if text else b""
+
+    def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """All words, each with the run of spaces before it, and where each text's begin."""
+        data, text_starts = b"".join(texts), arrays.offsets_of([len(text) for text in texts])
+        opens = np.zeros(len(data) + 1, bool)
+        if self.by_words:
+            raw, (first, second, third) = np.frombuffer(data, np.uint8), SPACE.encode()
+            opens[:-3] = (raw[:-2] == first) & (raw[1:-1] == second) & (raw[2:] == third)
+            opens[3:] &= ~opens[:-3]
+        opens[text_starts] = True
+        bounds = np.flatnonzero(opens)
+        buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+        return words, np.searchsorted(bounds, text_starts)
 
     def _viterbi(self, word: str) -> int:
-        """Entry i is the best path through character i, and entry -1 the empty path.
-
-        Matches come by their end, longest first, and only a strictly better score replaces an
-        earlier one. So of equal paths the one with the longest last piece wins, as in a tokenizer.
-        """
-        best, tokens = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        for last, (length, score) in self.automaton.iter(word):
-            score += best[last - length]
-            if score > best[last]:
-                best[last] = score
-                tokens[last] = tokens[last - length] + 1
-        return tokens[-2]
-
-    def _viterbi_with_unknowns(self, word: str) -> int:
-        """The same recurrence, with a last-resort step over each character that is no piece."""
-        best, tokens = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        matches = self.automaton.iter(word)
-        match = next(matches, None)
-        latest_unknown = None
-        for last, character in enumerate(word):
-            while match and match[0] == last:
-                length, score = match[1]
-                if best[last - length] + score > best[last]:
-                    best[last] = best[last - length] + score
-                    tokens[last] = tokens[last - length] + 1
-                match = next(matches, None)
-            if character not in self.alphabet and best[last - 1] + self.unknown_score > best[last]:
-                cost = len(character.encode()) if self.byte_fallback else latest_unknown != last - 1
-                best[last] = best[last - 1] + self.unknown_score
-                tokens[last] = tokens[last - 1] + cost
-                latest_unknown = last
-        return tokens[-2]
-
-
-def _mark_spaces(text: str) -> str:
-    return SPACE + text.replace(" ", SPACE)
+        """Entry i of ``best`` and ``tokens`` belongs to the best path through i characters."""
+        lengths, scores, shorter = self.lengths.data, self.scores.data, self.automaton.shorter.data
+        best, tokens, after_unknown = [0.0], [0], False
+        for character, piece in zip(word, self.automaton.longest_matches(word)):
+            top, count, length = -math.inf, 0, 0
+            while piece >= 0:
+                length = lengths[piece]
+                if best[-length] + scores[piece] > top:
+                    top, count = best[-length] + scores[piece], tokens[-length] + 1
+                piece = shorter[piece]
+            unknown = length != 1 and best[-1] + self.unknown_score > top
+            if unknown:
+                cost = len(character.encode()) if self.byte_fallback else not after_unknown
+                top, count = best[-1] + self.unknown_score, tokens[-1] + cost
+            best.append(top)
+            tokens.append(count)
+            after_unknown = unknown
+        return tokens[-1]
+
+    def _viterbi_side_by_side(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same recurrence with a column per word, for words sorted from long to short."""
+        width, starts = len(lengths), arrays.offsets_of(lengths)
+        best = np.full((lengths[0] + 1, width), -np.inf)
+        tokens = np.zeros(best.shape, np.int16)
+        best[0] = 0
+        states, after_unknown = np.zeros(width, np.int64), np.zeros(width, bool)
+        for end in range(1, lengths[0] + 1):
+            words = np.arange(np.count_nonzero(lengths >= end))
+            code = codes[starts[words] + end - 1]
+            states = self.automaton.step_all(states[words], code)
+            unknown_score = best[end - 1, words] + self.unknown_score
+
+            pieces = self.automaton.longest[states]
+            while len(matching := np.flatnonzero(pieces >= 0)):
+                words, pieces = words[matching], pieces[matching]
+                length = self.lengths[pieces]
+                origins = (end - length) * width + words
+                score = best.take(origins) + self.scores[pieces]
+                wins = np.flatnonzero(score > best[end][words])
+                best[end][words[wins]] = score[wins]
+                tokens[end][words[wins]] = tokens.take(origins[wins]) + 1
+                unknown_score[words[length == 1]] = -np.inf
+                pieces = self.automaton.shorter[pieces]
+
+            unknown = unknown_score > best[end, : len(code)]
+            words = np.flatnonzero(unknown)
+            cost = _utf8_bytes(code[words]) if self.byte_fallback else ~after_unknown[words]
+            best[end, words] = unknown_score[words]
+            tokens[end, words] = tokens[end - 1, words] + cost
+            after_unknown = unknown
+        return tokens[lengths, np.arange(width)]
+
+
+def _code_points(words: pa.Array) -> np.ndarray:
+    """The characters of some words, one word after the other."""
+    together = pa.LargeListArray.from_arrays([0, len(words)], words)
+    text = pc.binary_join(together, pa.scalar("", words.type))[0].as_py()
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _utf8_bytes(codes: np.ndarray) -> np.ndarray:
+    return 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,11 +193,12 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have none. Every row is counted on its own, also with a null or repeated
     id. Nothing is shuffled.
     """
+    counter = TokenCounter(vocabulary)
 
     def count(batches: Batches) -> Batches:
-        counter = TokenCounter(vocabulary)
         for batch in batches:
-            counts = pa.array([counter.count(text.as_py()) for text in batch["text"]], pa.int64())
+            chunks = in_chunks(utf8(batch["text"]), capacity=CHUNK_BYTES)
+            counts = np.concatenate([counter.count_all(chunk) for chunk in chunks])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts})
 
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")

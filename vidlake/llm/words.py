@@ -29,13 +29,15 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LETTER_OR_DIGIT = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
-def in_chunks(items: Iterable[T], size: Callable[[T], int] = len) -> Iterator[list[T]]:
-    """Consecutive items of about ``CHUNK_BYTES`` together. No item is ever split."""
+def in_chunks(
+    items: Iterable[T], size: Callable[[T], int] = len, capacity: int = CHUNK_BYTES
+) -> Iterator[list[T]]:
+    """Consecutive items of about ``capacity`` together. No item is ever split."""
     chunk, filled = [], 0
     for item in items:
         chunk.append(item)
         filled += size(item)
-        if filled >= CHUNK_BYTES:
+        if filled >= capacity:
             yield chunk
             chunk, filled = [], 0
     if chunk:
