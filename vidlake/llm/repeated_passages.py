@@ -25,6 +25,8 @@ from vidlake.storage import checkpoint
 
 # A much-quoted document answers for about this many windows in each of the tasks that it goes to.
 BLOCK_WINDOWS = 20_000
+# What answering one request at all costs, in windows.
+_REQUEST_OVERHEAD = 100
 
 _SPAN = f"{corpus.SPAN_FIELDS}, source_id long"
 _EXCERPT = "doc_id long, source_id long, minhashes array<long>, centres array<int>, shingles binary"
@@ -133,9 +135,12 @@ def _overlapping(windows: DataFrame, min_hashes: int) -> DataFrame:
 
 def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> DataFrame:
     """Per request the source's shingles within a passage's reach of the windows asked for."""
-    dealt = frames.with_blocks(requests, ["source_id"], "doc_id", F.size("anchors"), BLOCK_WINDOWS)
+    work = F.size("anchors") + _REQUEST_OVERHEAD
+    dealt = frames.with_blocks(requests, ["source_id"], "doc_id", work, BLOCK_WINDOWS)
+    blocks = checkpoint(dealt.select("source_id", "block").distinct())
+    wanted = frames.broadcast_if_few(blocks, blocks.count())
+    sources = texts.toDF("source_id", "text").join(wanted, "source_id")
     listed = F.collect_list(F.struct("doc_id", "anchors")).alias("requests")
-    sources = corpus.with_ids(texts, requests.select("source_id").distinct())
     asked = dealt.groupBy("source_id", "block").agg(listed)
     schema = arrow_schema(_EXCERPT)
 
@@ -160,7 +165,7 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> Data
             for some in in_chunks(answers(rows, words), lambda answer: len(answer["shingles"])):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
-    with_text = asked.join(sources.toDF("source_id", "text"), "source_id")
+    with_text = asked.join(sources, ["source_id", "block"])
     return map_batches(with_text, cut_excerpts, _EXCERPT)
 
 
