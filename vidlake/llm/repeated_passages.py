@@ -202,6 +202,8 @@ def _findings(
     windows = compact_windows(own, np.array([0, len(own)]), passages)
     prints = fingerprints(own, passages.width)
     seen_before, copied = np.zeros(len(prints), np.int32), np.zeros(len(prints), bool)
+    is_first_use = np.zeros(len(own), bool)
+    is_first_use[np.unique(own, return_index=True)[1]] = True
     for excerpt in excerpts:
         source_id = excerpt["source_id"].as_py()
         minhashes = excerpt["minhashes"].values.to_numpy()
@@ -214,10 +216,15 @@ def _findings(
         other = np.frombuffer(excerpt["shingles"].as_py(), np.uint64)
         centres = np.repeat(excerpt["centres"].values.to_numpy(), counts)
         starts, others = _aligned(matched, centres, len(other) - passages.width)
+        known = np.sort(other)
+        hopeful = _may_be_alike(own, is_first_use, starts, known, passages)
+        if not hopeful.any():
+            continue
+        starts, others = starts[hopeful], others[hopeful]
         alike = prints[starts] == fingerprints(other, passages.width)[others]
         copied[starts[alike]] = True
         alike[~alike] = are_alike(own, starts[~alike], other, others[~alike], passages)
-        for start, end in _trimmed(own, starts[alike], other, passages.width):
+        for start, end in _trimmed(own, starts[alike], known, passages.width):
             yield start, end, {"source_id": source_id}
     for start in np.flatnonzero((seen_before == passages.hashes) & ~copied):
         yield start, start + passages.width, {"fingerprint": prints[start]}
@@ -232,14 +239,29 @@ def _aligned(windows: Windows, centres: np.ndarray, last: int) -> tuple[np.ndarr
     return pairs >> 32, pairs & (2**32 - 1)
 
 
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.searchsorted(known, values, "right") - 1] == values
+
+
+def _may_be_alike(
+    own: np.ndarray, is_first_use: np.ndarray, starts: np.ndarray, known: np.ndarray, rule: Passages
+) -> np.ndarray:
+    """False where a passage has too many different shingles that the source lacks altogether."""
+    first, end = arrays.merge_intervals(starts, starts + rule.width)
+    positions = arrays.ranges(first, end - first)
+    lacking = arrays.offsets_of(is_first_use[positions] & ~_is_among(own[positions], known))
+    places = np.searchsorted(positions, starts)
+    at_most_shared = rule.width - (lacking[places + rule.width] - lacking[places])
+    return 100 * at_most_shared >= rule.percent * rule.width
+
+
 def _trimmed(
-    own: np.ndarray, starts: np.ndarray, other: np.ndarray, width: int
+    own: np.ndarray, starts: np.ndarray, known: np.ndarray, width: int
 ) -> Iterator[tuple[int, int]]:
     """Merge passages, strip ends that the source lacks, and keep what is still long enough."""
-    known = np.sort(other)
     for start, end in zip(*arrays.merge_intervals(starts, starts + width)):
         ends = np.r_[start : start + width, end - width : end]
-        shared = ends[known[np.searchsorted(known, own[ends], "right") - 1] == own[ends]]
+        shared = ends[_is_among(own[ends], known)]
         if shared.max() - shared.min() + 1 >= width:
             yield shared.min(), shared.max() + 1
 
