@@ -156,3 +156,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint the result of large shuffles, and have Spark let go of their files at once.
+
+    Otherwise they fill the executors' disks until the garbage collector happens to notice.
+    """
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
