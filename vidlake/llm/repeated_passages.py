@@ -21,7 +21,7 @@ from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_wi
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint, checkpoint_and_release
 
 # A much-quoted document answers for about this many windows in each of the tasks that it goes to.
 BLOCK_WINDOWS = 20_000
@@ -66,8 +66,8 @@ def _with_spans(documents: DataFrame, name: str, passages: Passages) -> DataFram
     texts = corpus.identified_texts(documents)
     overlapping = _overlapping(_with_earliest(_windows(texts, passages)), passages.min_hashes)
     anchors = F.collect_list(F.struct("minhash", "source_centre")).alias("anchors")
-    requests = checkpoint(overlapping.groupBy("doc_id", "source_id").agg(anchors))
-    spans = checkpoint(_merged(checkpoint(_verified(texts, requests, passages))))
+    requests = checkpoint_and_release(overlapping.groupBy("doc_id", "source_id").agg(anchors))
+    spans = checkpoint(_merged(checkpoint_and_release(_verified(texts, requests, passages))))
 
     listed = F.sort_array(F.collect_list("span")).alias("spans")
     found = spans.groupBy("doc_id").agg(listed).select(F.struct("doc_id", "spans").alias(name))
