@@ -51,8 +51,19 @@ def test_anything_but_one_json_object_gives_a_row_of_nulls(spark):
         '{"text": "x"}}',
         '{"text": "x"}{"text": "y"}',
         b'{"text": "\xff"}',
+        '{"comment_id":"a"},"x":1',
+        '1,"object":{"comment_id":"c"}',
+        '{"text": "x"},{"text": "y"}',
+        '{"text": "x"},{"_end": "guess"}]',
+        '{"text": "x"}]',
+        '{"text": 01.5}',
+        '{"text": 1.}',
+        '{"text": 1.5, 2.5: "x"}',
+        "null",
     ]
     decoded = decode(messages(spark, values), COMMENT)
+    reasons = rows(validate(messages(spark, values[2:]), COMMENT), "reason")
+    assert set(reasons) == {("not_object",)}
     assert rows(decoded, *COMMENT.columns) == [(None,) * 7] * len(values)
 
 
@@ -109,3 +120,21 @@ def test_only_numbers_that_are_too_large_count_as_overflow(spark):
         (1, None, None, False),
         (2, None, None, False),
     ]
+
+
+def test_unquoted_numbers_keep_their_digits(spark):
+    numbers = ["12345678.9", "1e3", "3000000000.5", "-0.10", "9" * 1500]
+    values = [
+        f'{{"title": "a\\": 1.50,", "video_count": 7, "country": {n} , "view_count":{n}}}'
+        for n in numbers
+    ]
+    decoded = rows(decode(messages(spark, values), CHANNEL), "msg_offset", "title", "country")
+    assert decoded == [(offset, 'a": 1.50,', number) for offset, number in enumerate(numbers)]
+    typed = counters_as_int32(messages(spark, values), CHANNEL)
+    assert [row[1:] for row in rows(typed, "msg_offset", "view_count", "overflowed")] == [
+        (12345678, False),
+        (None, False),
+        (None, True),
+        (0, False),
+        (None, True),
+    ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,38 @@ from vidlake.operators.frames import with_column_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew in every process, so that no stored text can contain it.
+_SENTINEL = uuid.uuid4().hex
+
+_MAY_HOLD_DECIMAL = r'"\s*+:\s*+-?+(?:\d++[.eE]|\d{20})'
+_UP_TO_NEXT_DECIMAL = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as a struct or map type; null unless it is exactly one JSON object.
 
     On its own, ``from_json`` overlooks whatever follows the first value and cannot tell a broken
-    document from ``{}``. So the text is parsed inside a frame whose last field is reached only if
-    everything before it is well formed.
+    document from ``{}``. So the text is parsed in an array, where a sentinel comes second only if
+    one well-formed value comes first. Numbers that are read as text keep their digits as written.
     """
-    framed = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
-    frame = F.from_json(framed, f"object {schema}, closed boolean", _STANDARD_JSON)
-    parsed = with_column_once(rows, name, frame)
-    return parsed.withColumn(name, F.when(F.col(name)["closed"], F.col(name)["object"]))
+    is_struct = schema.startswith("struct<")
+    element = schema.replace("struct<", "struct<_end: string, ", 1) if is_struct else schema
+    framed = F.concat(F.lit("["), _quote_decimals(text), F.lit(f',{{"_end":"{_SENTINEL}"}}]'))
+    parsed = with_column_once(rows, name, F.from_json(framed, f"array<{element}>", _STANDARD_JSON))
+    value = F.get(name, 0).dropFields("_end") if is_struct else F.get(name, 0)
+    return parsed.withColumn(name, F.when(F.get(name, 1)["_end"] == _SENTINEL, value))
+
+
+def elements_one_by_one(text: Column, field: str, schema: str) -> Column:
+    """An object's array of structs, in which an element of another kind spoils only itself."""
+    listed = F.from_json(_quote_decimals(text), f"{field} array<string>", _STANDARD_JSON)[field]
+    return F.transform(listed, lambda element: F.from_json(element, schema, _STANDARD_JSON))
+
+
+def _quote_decimals(text: Column) -> Column:
+    """Quote every number but short integers, which Spark would otherwise rewrite or refuse."""
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_DECIMAL, '$1"$2"')
+    return F.when(text.rlike(_MAY_HOLD_DECIMAL), quoted).otherwise(text)
