@@ -15,7 +15,7 @@ from vidlake.crosscheck import with_shared_definitions
 from vidlake.entities import COMMENT, VIDEO
 from vidlake.marts import audiences
 from vidlake.marts import queries as marts
-from vidlake.models import forecast, queries, segments, sentiment, topics
+from vidlake.models import forecast, queries, recommendations, segments, sentiment, topics
 from vidlake.sources.folder import read_lake
 
 
@@ -108,6 +108,17 @@ def test_sentiment_beats_guessing_on_held_out_posts_and_can_be_loaded(spark, sam
     assert scores[None] is None
 
 
+def test_a_model_can_be_trained_again_to_its_path_but_not_over_other_files(
+    spark, sample_data, tmp_path
+):
+    small = str(sample_data / "sf0.001")
+    for _ in range(2):
+        queries.train_sentiment_model(spark, small, str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model.earlier/*/stages"))) == 1
+    with pytest.raises(FileExistsError):
+        sentiment.save(None, spark.range(0), str(tmp_path))
+
+
 def test_copies_of_a_post_fall_on_one_side_of_the_split(spark):
     posts = [(4, 5, "a"), (0, 5, "b"), (0, -10, "c"), (4, 6, "d"), (None, 7, "e"), (4, None, "f")]
     sides = sentiment.split_posts(frame(spark, "target int, id bigint, text string", posts))
@@ -201,6 +212,15 @@ def test_everyone_gets_new_channels_that_beat_the_most_popular_ones(spark, data_
         assert hits > 1.25 * popular_hits
 
 
+def test_even_an_authors_least_visited_channel_leads_to_suggestions(spark):
+    visited = {f"fan{n}": [f"a{n % 5}", f"b{n % 5}"] for n in range(20)}
+    visited |= {f"other{n}": ["popular"] for n in range(30)}
+    visited["wide"] = [f"a{n}" for n in range(5) for _ in range(5 - n)]
+    comments = [{"author": a, "channel_id": name} for a, own in visited.items() for name in own]
+    found = recommendations.recommend(lake_rows(spark, COMMENT, comments)).where("author = 'wide'")
+    assert rows(found, "rank", "channel_id") == [(n + 1, f"b{n}") for n in range(5)]
+
+
 def test_topics_separate_channels_that_talk_about_different_things(spark):
     rng, themes = random.Random(6), {"cooking": "pan", "music": "song"}
     comments = [
@@ -213,9 +233,11 @@ def test_topics_separate_channels_that_talk_about_different_things(spark):
         for channel, stem in themes.items()
         for n in range(80)
     ]
+    # Channels with only the commonest word, and only a word of their own.
+    comments += [{"channel_id": word, "comment_id": word, "text": word} for word in ("the", "rare")]
     mix = topics.topic_mix(lake_rows(spark, COMMENT, [*comments, {}]), topics=2).toPandas()
-    assert mix.groupby("channel_id").share.sum().tolist() == pytest.approx([1, 1])
-    main = mix[mix.share > 0.8]
+    assert mix.groupby("channel_id").share.sum().tolist() == pytest.approx([1] * 4)
+    main = mix[(mix.share > 0.8) & mix.channel_id.isin(themes)]
     assert sorted(main.channel_id) == sorted(themes)
     for channel, words in zip(main.channel_id, main.leading_words):
         assert all(word.startswith(themes[channel]) for word in words.split(", "))

@@ -27,10 +27,9 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, model_path: str =
     """Train on four fifths of the labelled posts, save the model, and score the other fifth."""
     training, held_out = sentiment.split_posts(DataFolder(spark, data_dir).labelled_posts())
     model, model_path = sentiment.train(training), model_path or scratch_folder(spark)
-    model.save(model_path)
     predictions = checkpoint(sentiment.predictions(held_out, model))
     quality = sentiment.evaluate(predictions)
-    quality.write.json(f"{model_path}/evaluation")
+    sentiment.save(model, quality, model_path)
     logger.info("saved the sentiment model to %s: %s", model_path, quality.first().asDict())
     return predictions
 

@@ -1,78 +1,100 @@
 """Suggesting channels to commenters.
 
-An author is described by their few favourite channels. A channel's score for them is the highest
-share of attention that it gets from the fans of one of those favourites. Channels that no such fan
-visits follow by popularity, with scores below zero.
+Channels are grouped by the commenters they share, and those groups into wider ones. A channel's
+score for an author is the share of the author's comments that go to one of its groups, times the
+channel's share of that group's audience. Other channels follow by popularity, with scores below 0.
 
-Describing authors by a fixed number of favourites keeps learning linear in the input, even for an
+Every visit counts, in learning and in scoring, yet the work is linear in the visits even for an
 author who comments everywhere. Finding the best channels is exact without trying them all: an
-author who knows d channels finds their best k new ones within the first d + k of each ranking.
+author who knows d channels of a group finds their best k new ones within its first d + k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators.frames import having, join_lookup, top_per_group
+from vidlake.operators.graphs import connected_components
 from vidlake.operators.ordering import with_running_total
 from vidlake.storage import checkpoint
 
-FAVOURITES = 3
+# Rounds of merging. One level above the last has all channels in one group.
+LEVELS = 2
 
-# Imagined fans who visit nothing else. They make a channel with few real fans count for less.
-PRIOR_FANS = 5
-
-
-def _ranking_of(channel: Column) -> Column:
-    """The key of the ranking by a channel's fans or, for a null channel, by everyone."""
-    return F.coalesce(F.concat(F.lit("fans of "), channel), F.lit("everyone")).alias("ranking")
+_GROUP = ["level", "group"]
 
 
 def recommend(comments: DataFrame, count: int = 5) -> DataFrame:
     """Per author, the ``count`` best channels on which they have no comment, or all there are."""
     visits = having(comments, "author", "channel_id").groupBy("author", "channel_id").count()
-    breadth = visits.groupBy("author").agg(F.count("*").alias("known"))
-    visits = checkpoint(join_lookup(visits, breadth, "author"))
-    favourites = top_per_group(visits, ["author"], [F.desc("count"), "channel_id"], FAVOURITES)
-    listed = F.sort_array(F.collect_list("channel_id")).alias("favourites")
-    tastes = checkpoint(favourites.groupBy("author", "known").agg(listed))
-
-    # Most authors know only their favourites, and equal favourites then get equal suggestions. One
-    # of them stands in for the others.
-    individual = F.when(F.col("known") > FAVOURITES, F.col("author")).alias("individual")
-    typed = tastes.withColumn("type", F.struct("favourites", "known", individual))
-    stand_ins = checkpoint(typed.groupBy("type").agg(F.min("author").alias("author")))
+    authors = visits.groupBy("author").agg(
+        F.count("*").alias("breadth"),
+        F.sum("count").alias("comments"),
+        F.max(F.struct("count", "channel_id"))["channel_id"].alias("home"),
+    )
+    visits = checkpoint(join_lookup(visits, authors, "author"))
+    rankings = checkpoint(_rankings(_grouped_channels(visits)))
+
+    interest = F.sum(F.col("count")) / F.max("comments")
     wanted = (
-        stand_ins.withColumn("favourite", F.explode(F.array_append("type.favourites", None)))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("type.known") + count)))
-        .select("author", _ranking_of(F.col("favourite")), "place")
+        join_lookup(visits, rankings, "channel_id")
+        .groupBy("author", *_GROUP)
+        .agg(F.count("*").alias("known"), interest.alias("interest"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     )
+    score = F.col("interest") * F.col("share") - (F.col("level") == LEVELS).cast("int")
     offers = (
-        wanted.join(_rankings(visits, tastes), ["ranking", "place"])
+        wanted.join(rankings, [*_GROUP, "place"])
         .groupBy("author", "channel_id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(visits, ["author", "channel_id"], "anti")
     )
     best = top_per_group(offers, ["author"], [F.desc("score"), "channel_id"], count)
-    by_type = best.join(stand_ins, "author").drop("author")
-    return typed.join(by_type, "type").select("author", "rank", "channel_id", "score")
-
-
-def _rankings(visits: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Channels with their ``score`` and ``place`` in each ``ranking``."""
-    # Each fan has one unit of attention, divided among their other channels.
-    attention = (
-        join_lookup(visits, tastes.drop("known"), "author")
-        .withColumn("favourite", F.explode(F.array_remove("favourites", F.col("channel_id"))))
-        .groupBy(_ranking_of(F.col("favourite")), "channel_id")
-        .agg(F.sum(1 / (F.col("known") - 1)).alias("attention"))
-    )
-    fans = attention.groupBy("ranking").agg(F.sum("attention").alias("fans"))
-    share = F.col("attention") / (F.col("fans") + PRIOR_FANS)
-    related = join_lookup(attention, fans, "ranking").withColumn("score", share)
-    popular = visits.groupBy(_ranking_of(F.lit(None)), "channel_id")
-    popular = popular.agg((-1 / F.count("*")).alias("score"))
-    scores = checkpoint(popular.union(related.select(*popular.columns)))
-    placed = with_running_total(scores, ["ranking"], [-F.col("score"), "channel_id"], F.lit(1))
-    return placed.select(*scores.columns, F.col("running_total").alias("place"))
+    return best.select("author", "rank", "channel_id", "score")
+
+
+def _grouped_channels(visits: DataFrame) -> DataFrame:
+    """Each channel's ``audience``, and its ``groups`` from the narrowest to the widest."""
+    # An author ties their home channel to each other one, with one unit of weight in all.
+    away = visits.where(F.col("channel_id") != F.col("home"))
+    ties = away.selectExpr("home AS source", "channel_id AS target", "1 / (breadth - 1) AS weight")
+    ties = ties.union(ties.select("target", "source", "weight"))
+    channels = visits.groupBy("channel_id").agg(F.count("*").alias("audience"))
+    channels = channels.withColumn("group", F.col("channel_id"))
+    for level in range(LEVELS):
+        ties = checkpoint(ties.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        merged = checkpoint(_merged_with_closest(ties))
+        ties = _renamed(_renamed(ties, "source", merged), "target", merged)
+        channels = _renamed(channels, "group", merged).withColumn(f"at_{level}", F.col("group"))
+    groups = F.array(*(f"at_{level}" for level in range(LEVELS)), F.lit(""))
+    return channels.select("channel_id", "audience", groups.alias("groups"))
+
+
+def _merged_with_closest(ties: DataFrame) -> DataFrame:
+    """Join every ``node`` to the one that it is tied to most beyond chance, if there is any."""
+    degrees = ties.groupBy("source").agg(F.sum("weight"))
+    weighed = ties
+    for end in ("source", "target"):
+        weighed = join_lookup(weighed, degrees.toDF(end, f"{end}_degree"), end)
+    by_chance = F.col("source_degree") * F.col("target_degree") / ties.agg(F.sum("weight")).scalar()
+    surprise = F.round((F.col("weight") - by_chance) / F.sqrt(by_chance), 9)
+    rated = weighed.withColumn("surprise", surprise).where("source != target AND surprise > 0")
+    target = F.max(F.struct("surprise", "target"))["target"].alias("target")
+    closest = rated.groupBy("source").agg(target)
+    return connected_components(degrees.select(F.col("source").alias("node")), closest)
+
+
+def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    looked_up = join_lookup(rows, merged.withColumnRenamed("node", column), column, "left")
+    return looked_up.withColumn(column, F.coalesce("component", column)).drop("component")
+
+
+def _rankings(channels: DataFrame) -> DataFrame:
+    """Each channel's ``place`` by audience in each of its groups, and its ``share`` of it."""
+    members = checkpoint(channels.select("*", F.posexplode("groups").alias(*_GROUP)).drop("groups"))
+    placed = with_running_total(members, _GROUP, [-F.col("audience"), "channel_id"], F.lit(1))
+    totals = members.groupBy(*_GROUP).agg(F.sum("audience").alias("total"))
+    share = (F.col("audience") / F.col("total")).alias("share")
+    place = F.col("running_total").alias("place")
+    return join_lookup(placed, totals, _GROUP).select(*_GROUP, "channel_id", place, share)

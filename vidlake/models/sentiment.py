@@ -13,15 +13,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake import storage
 from vidlake.entities import POSITIVE
 from vidlake.functions.text import WORD
 from vidlake.operators.frames import having
 from vidlake.operators.profile import binarize
-from vidlake.storage import checkpoint
+
+# Words are hashed into this many features, which bounds the model however many words there are.
+FEATURES = 2**20
 
 # Going through upper case makes letters such as "ß" and "SS" agree as well.
 _TOKENIZE = rf"""
-SELECT *, regexp_extract_all(lower(upper(coalesce(text, ''))), r'{WORD}|\p{{So}}', 0) AS tokens
+SELECT *, transform(
+    regexp_extract_all(lower(upper(coalesce(text, ''))), r'{WORD}|\p{{So}}', 0),
+    word -> string(pmod(xxhash64(word), {FEATURES}))
+) AS tokens
 FROM __THIS__
 """
 
@@ -48,11 +54,25 @@ def train(examples: DataFrame) -> PipelineModel:
     anchors = examples.sparkSession.range(2, numPartitions=1).select(F.lit("a"), "id")
     stages = [
         SQLTransformer(statement=_TOKENIZE),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
+        # There is room for every feature. Listing just those in use keeps the smoothing to them.
+        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=FEATURES),
         NaiveBayes(labelCol="target_new"),
     ]
     labelled = examples.select("text", "target_new").union(anchors)
-    return Pipeline(stages=stages).fit(checkpoint(labelled.hint("rebalance")))
+    return Pipeline(stages=stages).fit(storage.checkpoint(labelled.hint("rebalance")))
+
+
+def save(model: PipelineModel, quality: DataFrame, path: str) -> None:
+    """Store a model with its ``evaluation``. An earlier one moves to ``<path>.earlier``."""
+    spark, path, run = quality.sparkSession, path.rstrip("/"), storage.unique_name()
+    if storage.exists(spark, path) and not storage.exists(spark, f"{path}/stages"):
+        raise FileExistsError(f"{path} exists and holds no model")
+    staging = f"{path}.staging/{run}"
+    model.save(staging)
+    quality.write.json(f"{staging}/evaluation")
+    if storage.exists(spark, path):
+        storage.move(spark, path, f"{path}.earlier/{run}")
+    storage.move(spark, staging, path)
 
 
 def with_score(texts: DataFrame, model: PipelineModel) -> DataFrame:

@@ -1,13 +1,18 @@
 """The topics that comments talk about, found with latent Dirichlet allocation.
 
 A single comment is too short to show a topic, so the comments under one video form a document.
+Every update of the model sees every word of every document.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,49 +25,30 @@ from vidlake.storage import checkpoint
 
 TOPIC_MIX_SCHEMA = "channel_id string, topic int, share double, leading_words string"
 
-VOCABULARY_SIZE = 20_000
+# Words are hashed into this many features, which bounds the model however many words there are.
+FEATURES = 2**18
 LEADING_WORDS = 8
-
-# A word under more than this share of the videos is a stop word, in whatever language.
-MAX_VIDEO_SHARE = 0.2
-
-# Together the updates make one pass over the documents, or more passes if documents are few.
 UPDATES = 20
-MIN_DOCUMENTS_PER_UPDATE = 600
 
 
 def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
-    """Each channel's ``share`` of every topic, beside that topic's most probable words."""
+    """For each channel with words, its ``share`` of every topic and that topic's leading words."""
     texts = having(merge_repeats(comments, COMMENT), "channel_id", "text")
-    counts = checkpoint(word_counts(texts, "channel_id", "video_id"))
-    document_count = counts.select("channel_id", "video_id").distinct().count()
-    vocabulary = checkpoint(_vocabulary(counts, document_count))
-    terms = sorted(row.word for row in vocabulary.collect())
-    if not terms:
+    feature = F.pmod(F.xxhash64("word"), F.lit(FEATURES)).cast("string")
+    counts = checkpoint(word_counts(texts, "channel_id", "video_id").withColumn("feature", feature))
+    occurring = counts.select("channel_id", "video_id", "feature").distinct()
+    spread = dict(sorted(occurring.groupBy("feature").count().collect()))
+    if not spread:
         return comments.sparkSession.createDataFrame([], TOPIC_MIX_SCHEMA)
 
-    # Counts are damped, so that even the most commented video makes a document of bounded size.
-    uses = F.array_repeat("word", F.ceil(F.log2(F.col("occurrences") + 1)).cast("int"))
-    bags = (
-        counts.join(F.broadcast(vocabulary), "word")
-        .groupBy("channel_id", "video_id")
-        .agg(F.flatten(F.collect_list(uses)).alias("bag"), F.sum("occurrences").alias("weight"))
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="bag", outputCol="features")
-    # Documents are small but costly to process, so they are not left to be coalesced by size.
-    spread = bags.repartition(shuffle_partitions(comments.sparkSession), "channel_id", "video_id")
-    ordered = spread.sortWithinPartitions("channel_id", "video_id")
-    documents = checkpoint(vectorizer.transform(ordered).drop("bag"))
-
-    rate = min(1.0, max(1 / UPDATES, MIN_DOCUMENTS_PER_UPDATE / document_count))
-    learner = LDA(k=topics, seed=seed, maxIter=UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = learner.fit(documents)
-
-    described = sorted(model.describeTopics(LEADING_WORDS).collect())
-    labels = F.lit([", ".join(terms[index] for index in topic.termIndices) for topic in described])
+    documents = checkpoint(_documents(counts, spread))
+    learner = LDA(k=topics, seed=seed, maxIter=UPDATES, optimizer="em", docConcentration=[1.1])
+    model = learner.fit(documents).toLocal()
+    labels = F.lit(_leading_words(model, list(spread), counts))
     mixes = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     return (
-        model.transform(documents)
+        model.setSeed(seed)
+        .transform(documents)
         .select("channel_id", "weight", mixes)
         .groupBy("channel_id", "topic")
         .agg((F.sum(F.col("share") * F.col("weight")) / F.sum("weight")).alias("share"))
@@ -70,8 +56,36 @@ def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame
     )
 
 
-def _vocabulary(counts: DataFrame, document_count: int) -> DataFrame:
-    """The most widespread words that are neither stop words nor confined to a single video."""
-    spread = counts.groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max(2, MAX_VIDEO_SHARE * document_count)))
-    return telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word")
+def _documents(counts: DataFrame, spread: dict[str, int]) -> DataFrame:
+    """Each video's ``features``, from the number of videos that each feature is ``spread`` over.
+
+    Counts are damped, so that even the most commented video makes a document of bounded size.
+    Widespread words weigh little, which takes the place of a stop list in any language.
+    """
+    video, occurrences = ["channel_id", "video_id"], F.sum("occurrences").alias("occurrences")
+    uses = F.array_repeat("feature", F.ceil(F.log2(F.col("occurrences") + 1)).cast("int"))
+    bags = (
+        counts.groupBy(*video, "feature")
+        .agg(occurrences)
+        # Documents are small but costly to process, so they are not left to be coalesced by size.
+        .repartition(shuffle_partitions(counts.sparkSession), *video)
+        .groupBy(*video)
+        .agg(F.flatten(F.collect_list(uses)).alias("bag"), F.sum("occurrences").alias("weight"))
+    )
+    total = counts.select(*video).distinct().count()
+    rarity = Vectors.dense([math.log((total + 1) / videos) for videos in spread.values()])
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(spread), inputCol="bag", outputCol="uses"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="uses", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(bags.sortWithinPartitions(*video)).drop("bag", "uses")
+
+
+def _leading_words(model: LDAModel, features: list[str], counts: DataFrame) -> list[str]:
+    """Per topic its most probable features, each shown as the most used word that it stands for."""
+    described = sorted(model.describeTopics(LEADING_WORDS).collect())
+    leading = [[features[index] for index in topic.termIndices] for topic in described]
+    wanted = counts.where(F.col("feature").isin([feature for own in leading for feature in own]))
+    uses = wanted.groupBy("feature", "word").agg(F.sum("occurrences").alias("uses"))
+    shown = dict(uses.groupBy("feature").agg(F.max(F.struct("uses", "word"))["word"]).collect())
+    return [", ".join(shown[feature] for feature in own) for own in leading]
