@@ -15,6 +15,9 @@ from vidlake.storage import checkpoint
 # Ids and a few numbers in this many rows make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# The rows of either side that meet in one piece of a crowded key's join.
+TILE_ROWS = 256
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
@@ -95,3 +98,33 @@ def with_blocks(
     needed = F.greatest(F.ceil(F.sum(weight) / capacity), F.lit(1))
     sized = join_lookup(rows, rows.groupBy(*group).agg(needed.alias("n_blocks")), list(group))
     return sized.withColumn("block", F.pmod(F.xxhash64(member), "n_blocks"))
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may crowd on a key.
+
+    Such a key has few bytes but many pairs, so adaptive execution would leave it in one task. Its
+    rows are dealt into blocks instead, and each pair of blocks is a key of its own.
+    """
+    on, blocks = list(on), ("_left_block", "_right_block")
+    lefts, rights = (
+        side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{block}s"))
+        for side, block in zip((left, right), blocks)
+    )
+    crowded = checkpoint(lefts.join(rights, on).where("_left_blocks * _right_blocks > 1"))
+    count = crowded.count()
+    if not count:
+        return left.join(right, on)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(broadcast_if_few(crowded, count), on, "left")
+        counts = {block: F.coalesce(f"{block}s", F.lit(1)) for block in blocks}
+        dealt = sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), counts[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), counts[other] - 1)).alias(other),
+        )
+        return dealt.repartition(shuffle_partitions(side.sparkSession), *on, *blocks)
+
+    joined = tiled(left, *blocks).join(tiled(right, *reversed(blocks)), [*on, *blocks])
+    return joined.drop(*blocks)

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.operators.frames import join_lookup
+from vidlake.operators.frames import join_in_tiles, join_lookup
 from vidlake.storage import checkpoint
 
 
@@ -106,7 +106,7 @@ def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     smaller, larger = F.col("as_smaller"), F.col("as_larger")
     compatible = similarity.holds(smaller["size"], smaller["size"], larger["size"])
-    joined = searched("as_smaller").join(searched("as_larger"), "member")
+    joined = join_in_tiles(searched("as_smaller"), searched("as_larger"), ["member"])
     return joined.where((by_size(smaller) < by_size(larger)) & compatible)
 
 
