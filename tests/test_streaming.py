@@ -5,13 +5,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, at, lake_rows, messages, rows
+from tests.support import assert_matches_sql, at, frame, lake_rows, messages, rows
 from vidlake.catalogue import QUERIES
-from vidlake.entities import CHANNEL, COMMENT, ENTITIES
+from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO
 from vidlake.streaming import batch_log
 from vidlake.streaming.comments import UniqueComments
 from vidlake.streaming.sessions import CommenterSessions
-from vidlake.streaming.snapshots import ChannelChanges
+from vidlake.streaming.snapshots import ChannelChanges, ViewGains
 
 PARTS = 3
 
@@ -21,8 +21,9 @@ def short_volumes(monkeypatch):
     monkeypatch.setattr(batch_log, "BATCHES_PER_VOLUME", 2)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)], ids=["in_order", "reversed"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_batches_and_restarts_do_not_change_the_result(spark, awkward_data, tmp_path, name):
+def test_batches_and_restarts_do_not_change_the_result(spark, awkward_data, tmp_path, name, order):
     data, state = tmp_path / "data", tmp_path / "state"
     topics = [f"{entity.name}_messages.parquet" for entity in ENTITIES]
     for topic in topics:
@@ -31,9 +32,10 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_data, tmp_
 
     def deliver(part):
         for topic in topics:
-            backlog = pq.read_table(awkward_data / topic)
+            backlog = pq.read_table(awkward_data / topic).sort_by("msg_offset")
             size = backlog.num_rows // PARTS
-            pq.write_table(backlog.slice(part * size, size), data / topic / f"{part}.parquet")
+            delivery = backlog.slice(order[part] * size, size)
+            pq.write_table(delivery, data / topic / f"{part}.parquet")
 
     for part in range(PARTS - 1):
         deliver(part)
@@ -56,6 +58,31 @@ def test_redeliveries_are_not_stored_but_a_lower_offset_corrects(spark, folder,
         assert result.deliveries.read().count() == stored
 
 
+def test_a_batch_of_snapshots_stores_only_the_gains_that_it_changes(spark, folder, tmp_path):
+    topic, result = folder.topic(VIDEO), ViewGains(spark, str(tmp_path / "state"))
+    sent = [("a", 2, 20), ("a", 1, 10), ("a", 3, 35), ("a", 4, 36), ("b", 1, 5)]
+    values = [{"video_id": v, "date": f"2024-01-0{d}", "view_count": n} for v, d, n in sent]
+    for part in ("msg_offset > 0", "msg_offset = 0"):
+        messages(spark, values).where(part).write.parquet(topic.path, "append")
+        gains = result.catch_up(topic.stream())
+    assert rows(gains, "msg_offset", "view_gain") == [(0, None), (2, 15), (3, 1), (4, None)]
+    stored = rows(result.gains.read().where("batch = 1"), "msg_offset", "withdrawn")
+    assert stored == [(0, False), (1, True), (2, False), (2, True)]
+
+
+def test_one_old_message_does_not_reopen_the_days_since(spark, monkeypatch):
+    history = frame(spark, "time timestamp", [(at(n, 12),) for n in range(1, 21)])
+    new = frame(spark, "time timestamp", [(at(n),) for n in (2, 15, 16, 18)])
+
+    def days_read():
+        touched = history.where(batch_log.Periods.covering(new, "time").overlap("time"))
+        return [time.day for (time,) in rows(touched)]
+
+    assert days_read() == [2, 15, 16, 18]
+    monkeypatch.setattr(batch_log, "MAX_PERIODS", 2)
+    assert days_read() == [2, 15, 16, 17, 18]
+
+
 def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, folder, tmp_path):
     topic, before = folder.topic(COMMENT), spark.conf.getAll
     topic.publish(messages(spark, [{"comment_id": "a"}]), "only")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake import storage
+from vidlake.functions.aggregates import any_of
+from vidlake.functions.times import DAY
 
 BATCHES_PER_VOLUME = 100
+MAX_PERIODS = 32
 
 
 @dataclass(frozen=True)
@@ -54,11 +58,37 @@ class BatchLog:
         return reader.parquet(f"{self.path}/{folder}", **options)
 
 
-def not_before(column: str, rows: DataFrame, times: str) -> Column:
-    """Whether ``column`` is at or after the earliest of the ``times`` in ``rows``.
+@dataclass(frozen=True)
+class Periods:
+    """Ranges of UTC days, each from its first day's number up to that of the day after its last.
 
-    The bound is computed first and compared as a constant, which lets a scan skip the files of all
-    the older batches in a log.
+    They are compared as constants, which lets a scan of a log skip the files of all other days.
     """
-    earliest = rows.agg(F.unix_micros(F.min(times))).first()[0]
-    return F.col(column) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, first: str, last: str | None = None) -> Periods:
+        """The days from each row's ``first`` time through its ``last``, in a few ranges."""
+        days = (F.floor(F.unix_micros(time) / DAY) for time in (first, last or first))
+        spans = rows.select(*days).toDF("first", "last").groupBy("first").agg(F.max("last") + 1)
+        spans = sorted(spans.collect())
+        if not spans:
+            return cls([])
+        reached = list(accumulate((end for _, end in spans), max))
+        gaps = [(end, start) for end, (start, _) in zip(reached, spans[1:]) if start > end]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1]
+        bounds = [spans[0][0], *chain(*sorted(widest)), reached[-1]]
+        return cls(list(zip(bounds[::2], bounds[1::2])))
+
+    def overlap(self, first: str, last: str | None = None) -> Column:
+        """Whether a row's time, or anything from its ``first`` to its ``last``, lies in a range."""
+
+        def midnight(day: int) -> Column:
+            return F.timestamp_micros(F.lit(day * DAY))
+
+        inside = (
+            (F.col(last or first) >= midnight(start)) & (F.col(first) < midnight(end))
+            for start, end in self.ranges
+        )
+        return any_of([F.lit(False), *inside])

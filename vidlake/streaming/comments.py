@@ -10,7 +10,7 @@ from vidlake.functions.times import HOUR, floor_time
 from vidlake.operators.frames import having, top_per_group, with_keys_in
 from vidlake.operators.messages import decode
 from vidlake.operators.repeats import greatest_rows
-from vidlake.streaming.batch_log import BatchLog, not_before
+from vidlake.streaming.batch_log import BatchLog, Periods
 from vidlake.streaming.live import LiveResult, is_new_key, with_batch_time
 
 
@@ -126,9 +126,9 @@ class MostDiscussed(LiveResult):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self.additions.append(batch.groupBy("window_start", "video_id").count(), batch_id)
         if batch_id > 0:
-            recent = not_before("window_start", added, "window_start")
+            nearby = Periods.covering(added, "window_start").overlap("window_start")
             touched = added.select("window_start").distinct()
-            earlier = with_keys_in(self.additions.before(batch_id).where(recent), touched)
+            earlier = with_keys_in(self.additions.before(batch_id).where(nearby), touched)
             added = added.unionByName(earlier)
         counts = added.groupBy("window_start", "video_id").agg(F.sum("count").alias("comments"))
         order = [F.desc("comments"), "video_id"]

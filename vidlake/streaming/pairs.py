@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vidlake.entities import COMMENT, VIDEO
 from vidlake.functions.times import DAY, floor_time
-from vidlake.operators.frames import having
+from vidlake.operators.frames import having, join_in_tiles
 from vidlake.operators.messages import decode
-from vidlake.streaming.batch_log import BatchLog, not_before
+from vidlake.streaming.batch_log import BatchLog, Periods
 from vidlake.streaming.live import LiveResult
 
 
@@ -17,8 +17,8 @@ class CommentsWithVideo(LiveResult):
     """Each comment message paired with the messages of its video's snapshot of the same day.
 
     Either side may come first by any delay, so nothing can ever be forgotten. Both sides are kept
-    as Parquet rather than as the state of a stream-stream join: scans skip the older days, and
-    adaptive execution splits the day of a much-commented video, which such a join cannot.
+    as Parquet rather than as the state of a stream-stream join: a batch scans only the days
+    that it touches, and the day of a much-commented video is split, which such a join cannot do.
     """
 
     @property
@@ -48,11 +48,11 @@ class CommentsWithVideo(LiveResult):
         return having(both, "video_id", "day").drop("received_at", "date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.arrivals.append(batch, batch_id)
+        new = self.arrivals.append(batch.sortWithinPartitions("day"), batch_id)
         if batch_id == 0:
             pairs = self._pair(new, new)
         else:
-            old = self.arrivals.before(batch_id).where(not_before("day", new, "day"))
+            old = self.arrivals.before(batch_id).where(Periods.covering(new, "day").overlap("day"))
             pairs = self._pair(new, new.union(old)).union(self._pair(old, new))
         self.pairs.append(pairs, batch_id)
 
@@ -61,7 +61,8 @@ class CommentsWithVideo(LiveResult):
         key = ["video_id", "day"]
         comments = comment_side.select(*key, "comment_offset", "comment_id", "published_at")
         videos = video_side.select(*key, "video_offset", "video_title", "view_count")
-        return having(comments, "comment_offset").join(having(videos, "video_offset"), key)
+        sides = having(comments, "comment_offset"), having(videos, "video_offset")
+        return join_in_tiles(*sides, key)
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("batch")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.entities import COMMENT
-from vidlake.functions.times import MINUTE, floor_time
+from vidlake.functions.times import MINUTE, floor_time, utc_day
 from vidlake.operators.frames import having, join_lookup
 from vidlake.operators.messages import decode
 from vidlake.storage import checkpoint
-from vidlake.streaming.batch_log import BatchLog, not_before
+from vidlake.streaming.batch_log import BatchLog, Periods
 from vidlake.streaming.live import LiveResult
 
 SESSION_GAP = 30 * MINUTE
@@ -71,19 +71,22 @@ class CommenterSessions(LiveResult):
         self.sessions.append(sessionize(affected), batch_id)
 
     def _reopened(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier activity, from the first session of each author that ``new`` may touch."""
-        reach = F.timestamp_micros(F.unix_micros(F.min("published_at")) - SESSION_GAP)
-        authors = new.groupBy("author").agg(reach.alias("reach"))
-        stored = self.sessions.before(batch_id).where(not_before("session_end", authors, "reach"))
+        """The earlier activity of the sessions that ``new`` may touch."""
+        times = F.unix_micros("published_at")
+        reach = new.groupBy("author", utc_day("published_at").alias("day")).agg(
+            F.timestamp_micros(F.min(times) - SESSION_GAP).alias("since"),
+            F.timestamp_micros(F.max(times) + SESSION_GAP).alias("until"),
+        )
+        nearby = Periods.covering(reach, "since", "until").overlap("session_start", "session_end")
         reopened = checkpoint(
-            stored.join(authors, "author")
-            .where(F.col("session_end") >= F.col("reach"))
-            .groupBy("author")
-            .agg(F.min("session_start").alias("since"))
+            join_lookup(self.sessions.before(batch_id).where(nearby), reach, "author")
+            .where("session_end >= since AND session_start <= until")
+            .groupBy(F.col("author").alias("owner"), "day")
+            .agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
         )
-        recent = not_before("published_at", reopened, "since")
-        joined = join_lookup(self.activity.before(batch_id).where(recent), reopened, "author")
-        return joined.where(F.col("published_at") >= F.col("since")).drop("since")
+        nearby = Periods.covering(reopened, "since", "until").overlap("published_at")
+        inside = F.expr("author = owner AND published_at BETWEEN since AND until")
+        return self.activity.before(batch_id).where(nearby).join(reopened, inside, "semi")
 
     def read(self) -> DataFrame:
         # Sessions only grow, so a stored one is outdated exactly if a newer one covers its start.

@@ -8,64 +8,82 @@ from pyspark.sql import functions as F
 from vidlake import storage
 from vidlake.entities import CHANNEL, VIDEO
 from vidlake.functions.aggregates import change
-from vidlake.operators.frames import having
+from vidlake.operators.frames import having, with_keys_in
 from vidlake.operators.messages import decode
-from vidlake.operators.repeats import greatest_rows, latest_snapshots
+from vidlake.operators.repeats import latest_snapshots
 from vidlake.streaming.batch_log import BatchLog
 from vidlake.streaming.live import LiveResult
 
+_GAIN = {
+    "msg_offset": "bigint",
+    "video_id": "string",
+    "date": "date",
+    "view_count": "bigint",
+    "view_gain": "bigint",
+    "days_elapsed": "int",
+}
 
-def accepted_gains(snapshots: DataFrame, known: DataFrame) -> DataFrame:
-    """The snapshots dated after the ``known`` one and all earlier arrivals, with their gains."""
-    # Only the first message of a date can be accepted, which leaves one row per video and day.
-    firsts = snapshots.groupBy(*VIDEO.key).agg(
+
+def first_messages(snapshots: DataFrame) -> DataFrame:
+    """Per video and date the message with the lowest offset. No other can be accepted."""
+    return snapshots.groupBy(*VIDEO.key).agg(
         F.min("msg_offset").alias("msg_offset"),
         F.min_by("view_count", "msg_offset").alias("view_count"),
-        F.lit(True).alias("is_new"),
     )
-    arrival = Window.partitionBy("video_id").orderBy("is_new", "msg_offset")
+
+
+def accepted_gains(snapshots: DataFrame) -> DataFrame:
+    """The snapshots dated after all of their video's that have a lower offset, with their gains."""
+    arrival = Window.partitionBy("video_id").orderBy("msg_offset")
     arrived_before = arrival.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        firsts.unionByName(known.withColumn("is_new", F.lit(False)))
+        first_messages(snapshots)
         .withColumn("latest_date", F.max("date").over(arrived_before))
         .where(F.isnull("latest_date") | (F.col("date") > F.col("latest_date")))
         .withColumn("view_gain", change("view_count", arrival))
         .withColumn("days_elapsed", F.datediff("date", "latest_date"))
-        .where("is_new")
-        .drop("is_new", "latest_date")
+        .select(*_GAIN)
     )
 
 
 class ViewGains(LiveResult):
     """Each video's gain in views whenever a snapshot arrives that is newer than all before it.
 
-    Repeats and stragglers give no row. Batches must come in ``msg_offset`` order.
+    Repeats and stragglers give no row. "Before" goes by ``msg_offset``, in whatever order batches
+    come: each judges the videos that it touches again, and stores only the rows that change.
     """
 
-    _SNAPSHOT = "msg_offset bigint, video_id string, date date, view_count bigint"
-
     @property
     def gains(self) -> BatchLog:
-        return self.log("gains", f"{self._SNAPSHOT}, view_gain bigint, days_elapsed int")
+        fields = ", ".join(f"{name} {kind}" for name, kind in _GAIN.items())
+        return self.log("gains", f"{fields}, withdrawn boolean")
 
     def changes(self, messages: DataFrame) -> DataFrame:
         needed = ["video_id", "date", "view_count"]
         return having(decode(messages, VIDEO, needed), *needed).select("msg_offset", *needed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Each batch leaves every video's last accepted snapshot for the next one.
-        known = batch.where(F.lit(False))
-        if batch_id > 0:
-            known = self.spark.read.schema(self._SNAPSHOT).parquet(self._newest(batch_id - 1))
-        accepted = self.gains.append(accepted_gains(batch, known), batch_id)
-        newest = greatest_rows(accepted.select(*known.columns).union(known), ["video_id"], ["date"])
-        storage.write_once(newest, self._newest(batch_id))
+        if batch_id == 0:
+            self.gains.append(accepted_gains(batch).withColumn("withdrawn", F.lit(False)), batch_id)
+            return
+        new = storage.checkpoint(first_messages(batch))
+        earlier = self.gains.read().where(F.col("batch") < batch_id)
+        known = _in_force(with_keys_in(earlier, new.select("video_id").distinct()))
+        # A message that was passed over stays so, and holds back none that an accepted one doesn't.
+        judged = accepted_gains(new.unionByName(known.select(*new.columns)))
+        both = judged.withColumn("old", F.lit(False)).union(known.withColumn("old", F.lit(True)))
+        withdrawn = F.when(F.count("*") == 1, F.max("old")).alias("withdrawn")
+        self.gains.append(having(both.groupBy(*_GAIN).agg(withdrawn), "withdrawn"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.gains.read().drop("batch")
+        return _in_force(self.gains.read())
+
 
-    def _newest(self, batch_id: int) -> str:
-        return f"{self.folder}/newest/{batch_id}"
+def _in_force(logged: DataFrame) -> DataFrame:
+    """The gains that no later batch has withdrawn."""
+    withdrawals = logged.where("withdrawn").select("msg_offset", "batch").toDF("offset", "later")
+    is_withdrawn = F.expr("msg_offset = offset AND batch < later")
+    return logged.where("NOT withdrawn").join(withdrawals, is_withdrawn, "anti").select(*_GAIN)
 
 
 class ChannelChanges(LiveResult):
