@@ -160,3 +160,19 @@ def test_a_preview_shows_whole_rows(spark):
     values = [(n, "long " * 500) for n in range(30)]
     shown = rows(profile.preview(frame(spark, "n int, text string", values)))
     assert len(set(shown)) == 20 and set(shown) <= set(values)
+
+
+def test_a_running_maximum_is_carried_across_slices(readings, readings_frame):
+    greatest, expected = {}, []
+    for group, number, value in sorted(readings, key=lambda reading: reading[1]):
+        if value is not None:
+            greatest[group] = max(value, greatest.get(group, value))
+        expected.append((number, greatest.get(group)))
+    found = ordering.with_running_max(readings_frame, ["g"], ["id"], {"best": F.col("value")})
+    assert rows(found, "id", "best") == expected
+
+
+def test_a_pick_is_bounded_and_does_not_depend_on_partitions(spark):
+    picks = [rows(frames.pick_by_hash(spark.range(0, 20_000, 1, n), 200)) for n in (1, 7)]
+    assert picks[0] == picks[1] and 150 < len(picks[0]) <= 200
+    assert len(rows(frames.pick_by_hash(spark.range(200), 200))) == 200

@@ -61,3 +61,9 @@ def loaded_between(first: Day, last: Day) -> Column:
 def load_days(rows: DataFrame) -> list[LoadDay]:
     """The load days that occur, oldest first."""
     return sorted(LoadDay(*row) for row in rows.select(*LOAD_DAY).distinct().collect())
+
+
+def rows_per_day(rows: DataFrame) -> dict[LoadDay, int]:
+    """The number of rows of each load day that occurs, oldest first."""
+    counts = rows.groupBy(*LOAD_DAY).count().collect()
+    return {LoadDay(*day): count for *day, count in sorted(counts)}

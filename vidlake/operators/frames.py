@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import all_of
 from vidlake.session import shuffle_partitions
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint_counted
 
 # Ids and a few numbers in this many rows make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -84,8 +84,7 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are computed and counted first. If they are few, the rows are never shuffled; adaptive
     execution would find that out only after it had shuffled them.
     """
-    keys = checkpoint(keys)
-    return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "semi")
+    return rows.join(broadcast_if_few(*checkpoint_counted(keys)), keys.columns, "semi")
 
 
 def with_blocks(
@@ -93,10 +92,12 @@ def with_blocks(
 ) -> DataFrame:
     """Deal each group into ``n_blocks`` of about ``capacity`` weight, and add each row's ``block``.
 
-    The hash of ``member`` decides, so a retried task deals the same way.
+    The hash of ``member`` decides, so a retried task deals the same way. Only the groups that need
+    several blocks are looked up, and those are usually so few that no row is shuffled for it.
     """
-    needed = F.greatest(F.ceil(F.sum(weight) / capacity), F.lit(1))
-    sized = join_lookup(rows, rows.groupBy(*group).agg(needed.alias("n_blocks")), list(group))
+    needed = rows.groupBy(*group).agg(F.ceil(F.sum(weight) / capacity).alias("n_blocks"))
+    large, count = checkpoint_counted(needed.where("n_blocks > 1"))
+    sized = rows.join(broadcast_if_few(large, count), list(group), "left").fillna({"n_blocks": 1})
     return sized.withColumn("block", F.pmod(F.xxhash64(member), "n_blocks"))
 
 
@@ -111,8 +112,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
         side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{block}s"))
         for side, block in zip((left, right), blocks)
     )
-    crowded = checkpoint(lefts.join(rights, on).where("_left_blocks * _right_blocks > 1"))
-    count = crowded.count()
+    tiles = lefts.join(rights, on)
+    crowded, count = checkpoint_counted(tiles.where("_left_blocks * _right_blocks > 1"))
     if not count:
         return left.join(right, on)
 

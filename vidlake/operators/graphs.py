@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators import frames
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint, checkpoint_counted
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: the least node that a chain of edges leads to.
+    """Add to each ``node`` its ``component``: the least node that a chain of edges leads to."""
+    labelled = nodes.join(least_connected(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` from which a chain of edges leads to a lesser one.
 
     ``edges`` has the columns ``source`` and ``target``; direction does not matter. Edges are
     rewired until each component is a star around its least node (Kiveris and others, 2014). That
@@ -19,29 +25,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
     )
-    links = checkpoint(links.distinct())
+    links, count = checkpoint_counted(links.distinct())
     while not _only_stars(links):
-        links = checkpoint(_rewire_lower_neighbours(_rewire_higher_neighbours(links)))
-    labelled = nodes.join(links, "node", "left")
-    return labelled.withColumn("component", F.coalesce("lower", "node")).drop("lower")
+        rewired = _rewire_lower_neighbours(_rewire_higher_neighbours(links, count), count)
+        links, count = checkpoint_counted(rewired.distinct())
+    return links.toDF("node", "component")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("lower").alias("least"))
+def _with_least_neighbour(links: DataFrame, end: str, count: int) -> DataFrame:
+    """Add to each of at most ``count`` links the ``least`` lower neighbour of one of its ends."""
+    least = links.groupBy(F.col("node").alias(end)).agg(F.min("lower").alias("least"))
+    return frames.join_lookup(links, frames.broadcast_if_few(least, count), end, "left")
 
 
-def _rewire_higher_neighbours(links: DataFrame) -> DataFrame:
+def _rewire_higher_neighbours(links: DataFrame, count: int) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "lower")
-    moved = frames.join_lookup(links, onward, "lower", "left")
-    return moved.select("node", F.coalesce("least", "lower").alias("lower")).distinct()
+    moved = _with_least_neighbour(links, "lower", count)
+    return moved.select("node", F.coalesce("least", "lower").alias("lower"))
 
 
-def _rewire_lower_neighbours(links: DataFrame) -> DataFrame:
+def _rewire_lower_neighbours(links: DataFrame, count: int) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    joined = frames.join_lookup(links, _least_neighbours(links), "node")
-    return joined.select(moved.alias("node"), F.col("least").alias("lower")).distinct()
+    joined = _with_least_neighbour(links, "node", count)
+    return joined.select(moved.alias("node"), F.col("least").alias("lower"))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from vidlake import storage
 
-# A file this large is spread over the cluster if it has no more row groups than this.
-LARGE_FILE_BYTES = 2**20
-FEW_ROW_GROUPS = 2
-
 _ENTRY = re.compile(r"(?P<place>\d{8})-(?P<label>.+)")
 
 
@@ -35,8 +31,7 @@ class Journal:
         storage.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        return self._spread(reader.parquet(self.path, recursiveFileLookup=True))
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_labelled(self, prefixes: tuple[str, ...]) -> DataFrame:
         """All rows but those appended under other labels, whose files are not even listed."""
@@ -53,10 +48,12 @@ class Journal:
         pattern = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         # Without an age limit, files that come with old modification times are not passed over.
         reader = self.spark.readStream.schema(self.schema).options(maxFileAge="36500d", **options)
-        return self._spread(reader.parquet(pattern, recursiveFileLookup=True))
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
-    def holds(self, label: str) -> bool:
-        return any(entry["label"] == label for entry in self._entries())
+    def under(self, label: str) -> DataFrame | None:
+        """The rows appended under a label, or None if nothing was."""
+        names = [entry.string for entry in self._entries() if entry["label"] == label]
+        return self._read_parts(*names) if names else None
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the rows, unless ``label`` was added before. Return what is stored under it."""
@@ -80,13 +77,6 @@ class Journal:
                 return last + 1
         return self.read().agg(F.coalesce(F.max(self.sequence) + 1, F.lit(0))).first()[0]
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Spark cannot split a row group, so one task would parse all of a one-piece export."""
-        is_large = storage.file_size(self.spark, self.path) >= LARGE_FILE_BYTES
-        if is_large and storage.row_groups(self.spark, self.path) <= FEW_ROW_GROUPS:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.sequence)
-        return rows
-
     def _entries(self) -> list[re.Match]:
         names = storage.names_matching(self.spark, self.path, "[0-9]*")
         return [entry for name in names if (entry := _ENTRY.fullmatch(name))]

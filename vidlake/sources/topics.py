@@ -28,8 +28,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send the messages, unless a delivery of this name was completed before."""
 
-    def delivered(self, delivery: str) -> bool:
-        """Whether a delivery of this name was completed."""
+    def sent(self, delivery: str) -> DataFrame | None:
+        """The values of the completed delivery of this name, or None if there is none."""
 
     def read(self) -> DataFrame:
         """Every message that the topic holds now."""
@@ -61,8 +61,9 @@ class FolderTopic:
         stamped = messages.select(F.current_timestamp().alias("received_at"), "value")
         self._journal.append(stamped, delivery)
 
-    def delivered(self, delivery: str) -> bool:
-        return self._journal.holds(delivery)
+    def sent(self, delivery: str) -> DataFrame | None:
+        messages = self._journal.under(delivery)
+        return None if messages is None else messages.select("value")
 
     def read(self) -> DataFrame:
         return self._journal.read()
@@ -75,7 +76,7 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package.
 
-    Completed deliveries are noted in the ``receipts`` folder. Spark writes to Kafka at least once,
+    Completed deliveries are copied to the ``receipts`` folder. Spark writes to Kafka at least once,
     so a delivery that is cut short and sent again leaves repeats, which every report merges.
     ``options`` go to the connector and override the defaults, which neither skip the messages sent
     before the first load nor pass over expired ones, and read even one partition with many tasks.
@@ -103,12 +104,14 @@ class KafkaTopic:
         }
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        if not self.delivered(delivery):
-            messages.select("value").write.format("kafka").options(**self.writer_options).save()
-            storage.make_folder(self.spark, f"{self.receipts}/{delivery}")
-
-    def delivered(self, delivery: str) -> bool:
-        return storage.exists(self.spark, f"{self.receipts}/{delivery}")
+        if self.sent(delivery) is None:
+            values = storage.checkpoint(messages.select("value"))
+            values.write.format("kafka").options(**self.writer_options).save()
+            storage.write_once(values, f"{self.receipts}/{delivery}")
+
+    def sent(self, delivery: str) -> DataFrame | None:
+        receipt, reader = f"{self.receipts}/{delivery}", self.spark.read.schema("value binary")
+        return reader.parquet(receipt) if storage.exists(self.spark, receipt) else None
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.reader_options).load())

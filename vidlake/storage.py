@@ -7,8 +7,10 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,11 +37,10 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen() if system.isFile(location) else 0
 
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of pieces in which a Parquet file can be read."""
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a folder."""
     system, location = _locate(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(system.getConf(), location).getBlocks().size()
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -104,12 +105,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move what one folder holds into another, which may hold files of its own."""
+    if not exists(spark, target):
+        move(spark, source, target)
+        return
     system, location = _locate(spark, source)
     for name in [item.getPath().getName() for item in system.listStatus(location)]:
         move(spark, f"{source}/{name}", f"{target}/{name}")
 
 
-def write_once(rows: DataFrame, path: str) -> bool:
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write a Parquet folder unless it exists, and tell whether it was written.
 
     The folder appears under its name only when it is complete. A job that stops halfway leaves
@@ -119,7 +123,7 @@ def write_once(rows: DataFrame, path: str) -> bool:
     if exists(spark, path):
         return False
     staging = f"{posixpath.dirname(path)}/_staging-{unique_name()}"
-    rows.write.parquet(staging)
+    rows.write.partitionBy(*partition_by).parquet(staging)
     move(spark, staging, path)
     return True
 
@@ -158,6 +162,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Checkpoint rows and, in the same pass, count them and those that meet each condition."""
+    seen, counts = Observation(), [F.count("*"), *map(F.count_if, conditions)]
+    named = (count.alias(f"count_{number}") for number, count in enumerate(counts))
+    stored = checkpoint(rows.observe(seen, *named))
+    return stored, *(seen.get[f"count_{number}"] for number in range(len(counts)))
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint the result of large shuffles, and have Spark let go of their files at once.
 
