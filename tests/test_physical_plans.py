@@ -5,13 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, lake_rows, physical_plan, settings
+from tests.support import day, frame, lake_rows, physical_plan, rows, settings
 from vidlake import storage
 from vidlake.catalogue import QUERIES
 from vidlake.entities import VIDEO
 from vidlake.functions.partitions import LOAD_DAY, loaded_between, loaded_on
 from vidlake.operators.asof import join_as_of
-from vidlake.operators.frames import join_lookup
+from vidlake.operators.frames import join_in_tiles, join_lookup
+from vidlake.operators.responses import walk
+from vidlake.sources.endpoints import COMMENTS
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as a crowded partition.
 AS_IF_LARGE = {
@@ -62,6 +64,20 @@ def test_a_hot_key_is_split_in_an_as_of_join(spark, crowded):
     assert "skew=true" in executed_plan(join_as_of(crowded, snapshots, "key", event_day))
 
 
+def test_a_key_that_crowds_both_sides_of_a_join_is_spread_over_all_tasks(spark):
+    key = F.when(F.col("id") < 1500, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(1600).select(key, F.col("id").alias(name)) for name in "ab")
+    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        joined = join_in_tiles(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+        made = dict(rows(joined.groupBy("task").count()))
+    assert sum(made.values()) == 1500**2 + 100
+    assert max(made.values()) < 1500**2 / 3
+
+
+def test_a_walk_shuffles_no_body(fetched):
+    assert "body" not in physical_plan(walk(fetched.responses().attempts(COMMENTS), COMMENTS))
+
+
 def test_a_bucketed_table_joins_without_being_shuffled(spark, warehouse, crowded):
     stored = frame(spark, "key bigint, value int", [(1, 1)])
     table = warehouse.replace_table("current", stored, bucket_by="key")

@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import total
-from vidlake.operators.documents import with_json_object
 from vidlake.operators.frames import having
 from vidlake.operators.records import is_off_day
-from vidlake.operators.responses import answers, succeeded, walk
+from vidlake.operators.responses import answers, succeeded, walk, with_page
 from vidlake.operators.uploads import listed_ids
 from vidlake.sources.endpoints import COMMENTS, PLAYLISTS, VIDEOS, Endpoint
-from vidlake.storage import checkpoint
 
 
 def usage_by_day(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
     """What each day's calls to an endpoint cost, how many were wasted, and what they brought."""
-    body = F.when(succeeded(), F.col("body"))
-    pages = with_json_object(attempts, "page", body, "struct<items: array<struct<id: string>>>")
+    pages = with_page(attempts, item_schema="id: string")
     requests = pages.groupBy(*endpoint.request).agg(
         F.count("*").alias("attempts"),
         F.count_if(succeeded()).alias("successes"),
-        F.count("page").alias("readable"),
-        F.sum(F.array_size("page.items")).alias("items"),
+        F.count_if("readable").alias("readable"),
+        F.sum(F.array_size("items")).alias("items"),
     )
     successes = F.sum("successes")
     return requests.groupBy("run_date", F.lit(endpoint.name).alias("endpoint")).agg(
@@ -56,9 +53,9 @@ def playlist_walks(attempts: DataFrame) -> DataFrame:
     """
     last = F.max_by(F.struct("readable", "next_token"), "page_no").alias("last")
     reached = (
-        walk(attempts, PLAYLISTS)
+        walk(attempts, PLAYLISTS, keep=F.array_size("items"))
         .groupBy(*PLAYLISTS.chain)
-        .agg(F.count("*").alias("pages"), total(F.array_size("items")).alias("items"), last)
+        .agg(F.count("*").alias("pages"), total("items").alias("items"), last)
         .select(*PLAYLISTS.chain, "pages", "items", "last.*")
     )
     requests = attempts.groupBy(*PLAYLISTS.request).agg(F.bool_or(succeeded()).alias("answered"))
@@ -87,21 +84,31 @@ def early_stop_losses(attempts: DataFrame) -> DataFrame:
     The job stops at the first thread of another day, such as a pinned one. ``missed`` counts the
     different comments of the day that appear only after that thread.
     """
-    chain, place = COMMENTS.chain, F.struct("page_no", "pos")
-    threads = walk(attempts, COMMENTS).select("*", F.posexplode("items").alias("pos", "item"))
-    off_day = is_off_day(F.col("item"))
-    firsts = threads.groupBy(
-        *chain, off_day.alias("off_day"), F.when(~off_day, F.col("item.id")).alias("comment_id")
-    ).agg(F.min(place).alias("place"))
-    firsts = checkpoint(firsts)
-    stops = firsts.where("off_day").select(*chain, F.col("place").alias("stop"))
+
+    def marked(thread: Column) -> Column:
+        off_day = is_off_day(thread)
+        return F.struct(off_day.alias("off_day"), F.when(~off_day, thread["id"]).alias("id"))
+
+    chain, pos = COMMENTS.chain, F.col("place.pos")
+    walked = walk(attempts, COMMENTS, keep=F.transform("items", marked))
+    threads = walked.select("*", F.posexplode("items").alias("pos", "item"))
+    firsts = threads.groupBy(*chain, "item").agg(F.min(F.struct("page_no", "pos")).alias("place"))
+    # Comments are counted per page, so only two numbers per page meet in their video's task.
+    stop = F.min(F.when(F.col("item.off_day"), pos))
+    positions = F.collect_list(F.when(F.isnotnull("item.id"), pos))
+    pages = firsts.groupBy(*chain, F.col("place.page_no").alias("page_no"))
+    pages = pages.agg(stop.alias("stop"), positions.alias("positions")).select(
+        *chain,
+        "page_no",
+        F.when(F.isnotnull("stop"), F.col("page_no")).alias("stop_page"),
+        F.size("positions").alias("published"),
+        F.size(F.filter("positions", lambda own: own > F.col("stop"))).alias("after_stop"),
+    )
+    beyond = F.col("page_no") - F.col("stop_page")
+    missed = F.when(beyond > 0, F.col("published")).when(beyond == 0, F.col("after_stop"))
     return (
-        having(firsts, "comment_id")
-        .join(stops, chain)
+        pages.withColumn("stop_page", F.min("stop_page").over(Window.partitionBy(*chain)))
         .groupBy(*chain)
-        .agg(
-            F.count("*").alias("published"),
-            F.count_if(F.col("place") > F.col("stop")).alias("missed"),
-        )
+        .agg(F.sum("published").alias("published"), F.sum(missed).alias("missed"))
         .where(F.col("missed") > 0)
     )

@@ -21,6 +21,20 @@ def row_counts(rows: DataFrame, entity: Entity) -> DataFrame:
     return counts.select(F.lit(entity.name).alias("entity"), "*")
 
 
+def channel_history(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Per channel, null included, how much history a lake or table holds and how complete it is."""
+    day = F.col("date") if entity.is_snapshot else utc_day("published_at")
+    channels = rows.groupBy(F.lit(entity.name).alias("entity"), "channel_id")
+    return channels.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*LOAD_DAY).alias("load_days"),
+        F.sum(sum(F.isnull(name).cast("int") for name in entity.columns)).alias("null_values"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.max(F.array_max(F.array(*entity.counters))).alias("largest_counter"),
+    )
+
+
 def repeated_keys(rows: DataFrame, entity: Entity) -> DataFrame:
     """The keys that landed more than once. A ``version_count`` of 1 means harmless copies."""
     landings = having(rows, *entity.key).groupBy(*entity.key).count()

@@ -160,11 +160,14 @@ def view_percentiles(
     Each task sends a summary of bounded size per date, so no date's videos are ever sorted.
     """
     fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("view_count", fractions, accuracy)
-    dates = daily_views(videos).groupBy("date")
-    return (
-        dates.agg(F.count("*").alias("videos"), estimates.alias("views"))
+    views = daily_views(videos).withColumn("rounded", F.col("view_count").cast("double"))
+    sketched = F.percentile_approx("rounded", fractions, accuracy).alias("rounded")
+    estimates = (
+        views.groupBy("date")
+        .agg(F.count("*").alias("videos"), sketched)
         .withColumn("percent", F.lit(list(percents)))
-        .select("date", "videos", F.inline(F.arrays_zip("percent", "views")))
-        .select("date", "percent", "videos", "views")
+        .select("date", "videos", F.inline(F.arrays_zip("percent", "rounded")))
     )
+    # The summaries hold doubles, so their few estimates per date are traced back to stored counts.
+    traced = views.join(F.broadcast(estimates), ["date", "rounded"])
+    return traced.groupBy("date", "percent", "videos").agg(F.min("view_count").alias("views"))

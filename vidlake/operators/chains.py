@@ -24,13 +24,15 @@ def long_chains(pages: DataFrame, chain: Sequence[str], short: int = SHORT_CHAIN
     return sizes.where(F.col("count") > short).select(*chain)
 
 
-def number_pages(pages: DataFrame, chain: Sequence[str], long: DataFrame) -> DataFrame:
+def number_pages(
+    pages: DataFrame, chain: Sequence[str], long: DataFrame, long_count: int | None = None
+) -> DataFrame:
     """``request_id`` and ``page_no``, from 0, of the pages reached from each chain's first page.
 
     ``pages`` has the ``chain`` columns, ``request_id``, ``page_token`` (null on a first page and
     unique within a chain) and ``next_token``. A chain ends at a token that is null or empty, has
     no page, or was followed before. ``long`` comes from :func:`long_chains`; it is an argument
-    because callers can usually work it out without reading any page's content.
+    because callers can usually work it out, and count it, without reading any page's content.
     """
     links = pages.where(~F.col("page_token").eqNullSafe(_FIRST)).select(
         *chain,
@@ -38,7 +40,7 @@ def number_pages(pages: DataFrame, chain: Sequence[str], long: DataFrame) -> Dat
         F.coalesce("page_token", F.lit(_FIRST)).alias("token"),
         F.coalesce("next_token", F.lit(_FIRST)).alias("target"),
     )
-    long_count = long.count()
+    long_count = long.count() if long_count is None else long_count
     if not long_count:
         return _follow_within_rows(links, chain)
     marks = broadcast_if_few(long.withColumn("long", F.lit(True)), long_count)

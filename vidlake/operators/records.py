@@ -15,6 +15,7 @@ from vidlake.functions.partitions import load_day_columns
 from vidlake.functions.times import utc_day
 from vidlake.operators.frames import having, join_lookup
 from vidlake.operators.responses import answers, walk
+from vidlake.operators.uploads import of_channels
 from vidlake.sources.endpoints import CHANNELS, COMMENTS, PROFILE_SECTIONS, VIDEOS
 
 # Where each record field lies in a response item. The other fields come from the request.
@@ -75,9 +76,11 @@ def is_off_day(thread: Column) -> Column:
     return ~day.eqNullSafe(F.col("run_date").cast("string"))
 
 
-def channel_records(attempts: DataFrame) -> DataFrame:
-    """One record per answered profile request, from its last item."""
+def channel_records(attempts: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+    """One record per answered profile request, from its last item; of ``channels``, if given."""
     profiles = answers(attempts.where(F.col("sections") == PROFILE_SECTIONS), CHANNELS)
+    if channels is not None:
+        profiles = of_channels(profiles, channels)
     filled = profiles.where(F.size("items") > 0)
     return _flatten(filled.withColumn("item", F.try_element_at("items", F.lit(-1))), CHANNEL)
 
@@ -96,19 +99,23 @@ def listed_video_records(attempts: DataFrame, uploads: DataFrame) -> DataFrame:
     return _flatten(details.join(listed, UPLOAD_KEY, "semi"), VIDEO)
 
 
-def comment_records(attempts: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
-    """Per video, the leading run of threads dated ``run_date``; of ``uploads`` only, if given.
+def leading_pages(attempts: DataFrame) -> DataFrame:
+    """Each video's pages, cut to its leading run of threads dated ``run_date``.
 
     Threads come newest first, so reading ends at the first one with any other date. That is cheap,
     but one pinned or late-night comment hides the rest: see :func:`previous_day_comments`.
     """
-    pages = walk(attempts, COMMENTS, stop_after=F.exists("items", is_off_day))
     first_off_day = F.array_position(F.array_append(F.transform("items", is_off_day), True), True)
     leading = F.slice("items", F.lit(1), (first_off_day - 1).cast("int"))
-    threads = pages.withColumn("item", F.explode(leading))
+    pages = walk(attempts, COMMENTS, stop_after=F.exists("items", is_off_day), keep=leading)
+    return pages.where(F.size("items") > 0)
+
+
+def comment_records(pages: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """One record per thread on :func:`leading_pages`; of ``uploads`` only, if given."""
     if uploads is not None:
-        threads = join_lookup(threads, uploads.select(*UPLOAD_KEY).distinct(), UPLOAD_KEY, "semi")
-    return _flatten(threads, COMMENT)
+        pages = join_lookup(pages, uploads.select(*UPLOAD_KEY).distinct(), UPLOAD_KEY, "semi")
+    return _flatten(pages.withColumn("item", F.explode("items")), COMMENT)
 
 
 def ends_before_previous_day() -> Column:

@@ -6,12 +6,16 @@ holds nothing; an earlier success does not stand in for it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.concurrency import run_together
 from vidlake.operators.chains import long_chains, number_pages
-from vidlake.operators.documents import with_json_object
+from vidlake.operators.documents import elements_one_by_one, with_json_object
 from vidlake.sources.endpoints import Endpoint
+from vidlake.storage import checkpoint
 
 _ERROR_SCHEMA = "struct<error: struct<errors: array<struct<reason: string>>>>"
 
@@ -21,11 +25,19 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
-def _parsed(attempts: DataFrame, schema: str) -> DataFrame:
-    """The successful attempts, with the fields of their bodies as columns."""
-    pages = with_json_object(attempts.where(succeeded()), "page", F.col("body"), schema)
-    opened = pages.select("*", F.isnotnull("page").alias("readable"), "page.*")
-    return opened.withColumnRenamed("nextPageToken", "next_token").drop("page", "body")
+def with_page(attempts: DataFrame, item_schema: str) -> DataFrame:
+    """Replace ``body`` by its ``items`` and ``next_token``, and whether it is ``readable``."""
+    body, item = F.when(succeeded(), F.col("body")), f"struct<{item_schema}>"
+    schema = f"struct<items: array<{item}>, nextPageToken: string>"
+    readable = F.isnotnull("page")
+    # One item that is no object makes the whole array null. Only such pages are parsed again.
+    items = F.coalesce("page.items", F.when(readable, elements_one_by_one(body, "items", item)))
+    opened = {"readable": readable, "items": items, "next_token": F.col("page.nextPageToken")}
+    return with_json_object(attempts, "page", body, schema).withColumns(opened).drop("page", "body")
+
+
+def _parsed(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
+    return with_page(attempts.where(succeeded()), endpoint.item_schema)
 
 
 def _last_attempts(pages: DataFrame, endpoint: Endpoint, *columns: str) -> DataFrame:
@@ -35,7 +47,7 @@ def _last_attempts(pages: DataFrame, endpoint: Endpoint, *columns: str) -> DataF
 
 def answers(attempts: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per answered request: its request columns, ``request_id`` and ``items``."""
-    return _last_attempts(_parsed(attempts, endpoint.body_schema), endpoint, "items")
+    return _last_attempts(_parsed(attempts, endpoint), endpoint, "items")
 
 
 def links(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = None) -> DataFrame:
@@ -43,22 +55,35 @@ def links(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = N
 
     ``stop_after`` is a condition on a page's ``items``; where it is true, the page has no token.
     """
-    pages = _parsed(attempts, endpoint.paging_schema)
-    if stop_after is not None:
-        token = F.when(stop_after, None).otherwise(F.col("next_token"))
-        pages = pages.withColumn("next_token", token)
+    pages = _stopping(_parsed(attempts, endpoint), stop_after)
     return _last_attempts(pages, endpoint, "next_token")
 
 
-def walk(attempts: DataFrame, endpoint: Endpoint, stop_after: Column | None = None) -> DataFrame:
+def walk(
+    attempts: DataFrame,
+    endpoint: Endpoint,
+    stop_after: Column | None = None,
+    keep: Column | None = None,
+) -> DataFrame:
     """The answers that tokens lead to from each listing's first page, with their ``page_no``.
 
-    The order is worked out on tokens alone. Bodies join in by ``request_id``, which is unique, so
-    the pages of even the longest listing spread evenly over the cluster.
+    Each body is parsed once, where it lies, and ``keep`` narrows its ``items`` to what is needed.
+    The order is worked out on tokens alone and joined by ``request_id``, which is unique, so the
+    pages of even the longest listing spread evenly over the cluster.
     """
+    pages = _stopping(_parsed(attempts, endpoint), stop_after).drop("fetched_at", "status")
+    if keep is not None:
+        pages = pages.withColumn("items", keep)
     long = long_chains(attempts, endpoint.chain)
-    order = number_pages(links(attempts, endpoint, stop_after), endpoint.chain, long)
-    return _parsed(attempts.join(order, "request_id"), endpoint.body_schema)
+    pages, long_count = run_together(attempts.sparkSession, partial(checkpoint, pages), long.count)
+    tokens = _last_attempts(pages, endpoint, "next_token")
+    return pages.join(number_pages(tokens, endpoint.chain, long, long_count), "request_id")
+
+
+def _stopping(pages: DataFrame, stop_after: Column | None) -> DataFrame:
+    if stop_after is None:
+        return pages
+    return pages.withColumn("next_token", F.when(stop_after, None).otherwise(F.col("next_token")))
 
 
 def failures(attempts: DataFrame, endpoint: Endpoint, among: DataFrame | None = None) -> DataFrame:

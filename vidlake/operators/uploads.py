@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.operators.frames import having
+from vidlake.operators.frames import having, with_blocks
 from vidlake.operators.ordering import with_running_total
 from vidlake.operators.responses import answers, walk
 from vidlake.sources.endpoints import CHANNELS, PLAYLISTS, UPLOADS_SECTIONS, VIDEO_BATCH_SIZE
 from vidlake.storage import checkpoint
 
+_BATCHES_PER_BLOCK = 200
+
 
 def listed_ids() -> Column:
     """The video ids on a playlist page, in order; null for an item that names none."""
@@ -32,21 +34,21 @@ def uploads_playlists(channel_attempts: DataFrame, channels: DataFrame) -> DataF
 
 def playlist_items(playlist_attempts: DataFrame, playlists: DataFrame) -> DataFrame:
     """Every item of the channels' playlists, with its ``page_no`` and ``pos`` on that page."""
-    pages = walk(playlist_attempts, PLAYLISTS).withColumn("ids", listed_ids())
+    pages = walk(playlist_attempts, PLAYLISTS, keep=listed_ids())
     return pages.join(playlists, PLAYLISTS.chain).select(
         "run_date",
         "channel_id",
         "playlist_id",
         "page_no",
-        F.posexplode("ids").alias("pos", "video_id"),
+        F.posexplode("items").alias("pos", "video_id"),
     )
 
 
 def id_batches(playlist_attempts: DataFrame, size: int = VIDEO_BATCH_SIZE) -> DataFrame:
     """Each playlist's video ids, in order, cut into comma-joined batches of at most ``size``."""
     chain = PLAYLISTS.chain
-    pages = walk(playlist_attempts, PLAYLISTS)
-    pages = checkpoint(pages.select(*chain, "page_no", F.array_compact(listed_ids()).alias("ids")))
+    pages = walk(playlist_attempts, PLAYLISTS, keep=F.array_compact(listed_ids()))
+    pages = checkpoint(pages.select(*chain, "page_no", F.col("items").alias("ids")))
     placed = with_running_total(having(pages, "ids"), chain, ["page_no"], F.size("ids"))
     items = placed.select(
         *chain,
@@ -58,3 +60,16 @@ def id_batches(playlist_attempts: DataFrame, size: int = VIDEO_BATCH_SIZE) -> Da
     return items.groupBy(*chain, batch_no).agg(
         F.count("*").cast("int").alias("id_count"), F.array_join(in_order, ",").alias("ids")
     )
+
+
+def detail_batches(videos: DataFrame, size: int = VIDEO_BATCH_SIZE) -> DataFrame:
+    """Different videos, by ``run_date`` and ``channel_id``, as tagged lists of at most ``size``.
+
+    A large channel is dealt into blocks of a few hundred batches, which are numbered apart.
+    """
+    channel = ["run_date", "channel_id"]
+    dealt = with_blocks(videos, channel, "video_id", F.lit(1), size * _BATCHES_PER_BLOCK)
+    index = F.row_number().over(Window.partitionBy(*channel, "block").orderBy("video_id")) - 1
+    batches = dealt.withColumn("batch", F.floor(index / size)).groupBy(*channel, "block", "batch")
+    listed = batches.agg(F.sort_array(F.collect_list("video_id")).alias("video_ids"))
+    return listed.select(*channel, F.md5(F.to_json("video_ids")).alias("batch_tag"), "video_ids")
