@@ -9,6 +9,7 @@ from vidlake.functions.partitions import LOAD_DAY
 from vidlake.plans import compact as compaction
 from vidlake.plans.compact import CompactionError, comment_checksums, compact, day_sizes
 from vidlake.plans.load import load
+from vidlake.streaming.running import drain
 
 
 @pytest.fixture
@@ -54,15 +55,34 @@ def test_a_stop_at_any_move_loses_neither_old_rows_nor_later_ones(spark, lake, m
     assert len(lake.read().inputFiles()) == 2
 
 
-def test_a_streamed_lake_is_compacted_only_into_another_folder(spark, folder, tmp_path):
+def test_a_loaded_lake_is_compacted_in_place_and_loaded_further(spark, folder):
     topic, lake = folder.topic(COMMENT), folder.lake(COMMENT)
-    for delivery in "ab":
-        topic.publish(messages(spark, [{"comment_id": delivery}]), delivery)
-        load(topic, lake, day(5))
-    with pytest.raises(ValueError, match="stream"):
+
+    def deliver(names):
+        for name in names:
+            topic.publish(messages(spark, [{"comment_id": name}]), name)
+            load(topic, lake, day(5))
+
+    deliver("abc")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, storage, "move", call=2)
         compact(lake)
+    deliver("d")
+    compact(lake)
+    deliver("e")
+    assert rows(lake.read(), "comment_id") == [(name,) for name in "abcde"]
+    assert len(lake.read().inputFiles()) == 2
+
+
+def test_a_file_streams_lake_is_compacted_only_into_another_folder(spark, lake, tmp_path):
+    logged = replace(lake, path=str(tmp_path / "logged"))
+    stream = spark.readStream.schema(COMMENT.lake_schema).parquet(lake.path).writeStream
+    places = {"path": logged.path, "checkpointLocation": str(tmp_path / "progress")}
+    drain(stream.partitionBy(*LOAD_DAY).options(**places))
+    with pytest.raises(ValueError, match="stream"):
+        compact(logged)
 
     archive = replace(lake, path=str(tmp_path / "archive"))
-    compact(lake, into=archive.path)
+    compact(logged, into=archive.path)
     assert rows(archive.read()) == rows(lake.read())
-    assert len(archive.read().inputFiles()) == 1
+    assert len(archive.read().inputFiles()) == 2

@@ -40,28 +40,19 @@ def compact(
     The new files are written aside, and replace a day's folder only after every day's row count has
     been checked. Replaced folders move to ``_replaced`` and are not deleted. If a run stops while
     it exchanges a day's folders, the next one completes that exchange first. Nothing else may write
-    to the days during a run. A lake that a stream writes to must be compacted into another folder.
+    to the days during a run. Loads go on afterwards as if nothing had happened.
 
     Returns :func:`day_sizes` from before the rewrite.
     """
-    spark, target = lake.spark, replace(lake, path=into or lake.path)
-    if target.is_streamed():
-        raise ValueError(f"a stream writes to {target.path}; compact it into another folder")
-    _complete_interrupted_exchanges(target)
-
+    target = replace(lake, path=into or lake.path)
+    staged = target.begin_rewrite()
     before = storage.checkpoint(day_sizes(lake, days))
-    sizes = before.collect()
-    if sizes:
-        run = storage.unique_name()
-        staged = replace(lake, path=f"{target.path}/_compacting/{run}")
+    if sizes := before.collect():
         rows = _read(lake, days)
         _one_task_per_file(rows, sizes, file_bytes).write.parquet(staged.path, partitionBy=LOAD_DAY)
         if wrong := _row_counts(sizes) ^ _row_counts(day_sizes(staged).collect()):
             raise CompactionError(f"row counts differ in {staged.path}: {sorted(wrong)}")
-        for day in _staged_days(target, run):
-            if storage.exists(spark, f"{target.path}/{day}"):
-                storage.move(spark, f"{target.path}/{day}", f"{target.path}/_replaced/{run}/{day}")
-            storage.move(spark, f"{staged.path}/{day}", f"{target.path}/{day}")
+        target.exchange_days(staged, sizes)
     return before
 
 
@@ -102,19 +93,3 @@ def _one_task_per_file(rows: DataFrame, sizes: list[Row], file_bytes: int) -> Da
     task = (F.col("first") + F.pmod("origin", "wanted")).cast("int")
     placed = rows.select("*", origin).join(F.broadcast(per_day), list(LOAD_DAY))
     return placed.repartitionById(tasks, task).select(*rows.columns)
-
-
-def _staged_days(lake: Lake, run: str) -> list[str]:
-    return storage.subfolders(lake.spark, f"{lake.path}/_compacting/{run}", depth=len(LOAD_DAY))
-
-
-def _complete_interrupted_exchanges(lake: Lake) -> None:
-    """Bring in the new files of any day whose old ones a stopped run had already moved away.
-
-    They join whatever has landed there since. The run's other days still have their old files.
-    """
-    spark, root = lake.spark, lake.path
-    for run in storage.subfolders(spark, f"{root}/_compacting"):
-        for day in _staged_days(lake, run):
-            if storage.exists(spark, f"{root}/_replaced/{run}/{day}"):
-                storage.move_files(spark, f"{root}/_compacting/{run}/{day}", f"{root}/{day}")

@@ -11,18 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake import storage
 from vidlake.entities import Entity
-from vidlake.functions.partitions import LOAD_DAY, Day, load_day_columns, loaded_on
+from vidlake.functions.partitions import LOAD_DAY, Day, LoadDay, load_day_columns, loaded_on
 from vidlake.functions.times import utc_day
 
 
 @dataclass(frozen=True)
 class Lake:
-    """One entity's lake. For reading, ``path`` may also be a file that has the load-day columns."""
+    """One entity's lake. For reading, ``path`` may also be a file that has the load-day columns.
+
+    It is a plain partitioned folder. New files are written aside and then renamed into place.
+    """
 
     spark: SparkSession
     entity: Entity
     path: str
 
+    def create(self) -> None:
+        """Make the folder if it is missing, so that it can be read before anything has landed."""
+        storage.make_folder(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows. The schema is declared, so a lake without files yet is simply empty."""
         return self.spark.read.schema(self.entity.lake_schema).parquet(self.path)
@@ -36,17 +43,53 @@ class Lake:
 
         The stream's progress is kept inside the lake, because neither is valid without the other.
         """
-        rows = records.withColumns(load_day_columns(day))
-        return (
-            rows.select(*self.entity.columns, *LOAD_DAY)
-            .writeStream.format("parquet")
-            .partitionBy(*LOAD_DAY)
-            .options(path=self.path, checkpointLocation=f"{self.path}/_progress")
-        )
-
-    def is_streamed(self) -> bool:
-        """Whether a stream writes here. Spark then reads only the files that the stream logged."""
-        return storage.exists(self.spark, f"{self.path}/_spark_metadata")
+        rows = records.withColumns(load_day_columns(day)).select(*self.entity.columns, *LOAD_DAY)
+        writer = rows.writeStream.option("checkpointLocation", f"{self.path}/_progress")
+        return writer.foreachBatch(lambda batch, number: self.land(batch, f"load-{number}"))
+
+    def land(self, rows: DataFrame, name: str) -> None:
+        """Add rows to their load days, unless rows of this name have landed before.
+
+        If an earlier call stopped halfway, its rows are the ones that this call brings in.
+        """
+        self._check_plain()
+        staged = f"{self.path}/_landed/{name}"
+        storage.write_once(rows.select(*self.entity.columns, *LOAD_DAY), staged, LOAD_DAY)
+        for day in self._day_folders(staged):
+            storage.move_files(self.spark, f"{staged}/{day}", f"{self.path}/{day}")
+
+    def begin_rewrite(self) -> Lake:
+        """A new lake aside, in which to prepare days for :meth:`exchange_days`.
+
+        If an earlier exchange stopped after moving a day's old files away, their replacements are
+        brought in first, beside whatever has landed there since.
+        """
+        self._check_plain()
+        rewrites = f"{self.path}/_rewriting"
+        for run in storage.subfolders(self.spark, rewrites):
+            for day in self._day_folders(f"{rewrites}/{run}"):
+                if storage.exists(self.spark, f"{self.path}/_replaced/{run}/{day}"):
+                    storage.move_files(self.spark, f"{rewrites}/{run}/{day}", f"{self.path}/{day}")
+        return replace(self, path=f"{rewrites}/{storage.unique_name()}")
+
+    def exchange_days(self, rewritten: Lake, days: Collection[Day]) -> None:
+        """Put rewritten days, even empty ones, in place. The old folders move to ``_replaced``."""
+        retired = f"{self.path}/_replaced/{rewritten.path.rpartition('/')[2]}"
+        for day in sorted(LoadDay.of(day).folder for day in days):
+            storage.make_folder(self.spark, f"{rewritten.path}/{day}")
+            if storage.exists(self.spark, f"{self.path}/{day}"):
+                storage.move(self.spark, f"{self.path}/{day}", f"{retired}/{day}")
+            storage.move(self.spark, f"{rewritten.path}/{day}", f"{self.path}/{day}")
+
+    def _day_folders(self, path: str) -> list[str]:
+        return storage.subfolders(self.spark, path, depth=len(LOAD_DAY))
+
+    def _check_plain(self) -> None:
+        if storage.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(
+                f"Spark reads only the files that a file stream logged in {self.path}; "
+                "compact it into another folder and go on there"
+            )
 
 
 def read_int32_lake(spark: SparkSession, entity: Entity, path: str) -> DataFrame:
