@@ -12,6 +12,7 @@ from vidlake.functions.partitions import LOAD_DAY
 from vidlake.marts.questions import ask, register_warehouse
 from vidlake.plans import upsert
 from vidlake.plans.promote import promote, rebuild
+from vidlake.sources import versions
 from vidlake.storage import unique_name
 
 
@@ -119,6 +120,32 @@ def test_merging_comments_again_or_out_of_order_keeps_values_and_outcomes(spark,
         ]
 
 
+def test_a_new_catalog_goes_on_from_the_stored_table_and_writes_only_changes(
+    spark, folder, warehouse, monkeypatch
+):
+    lake, topic = folder.lake(COMMENT), folder.topic(COMMENT)
+    lake.land(lake_rows(spark, COMMENT, [{"comment_id": name} for name in "ab"]), "start")
+
+    def refresh(name=None, since=None):
+        if name:
+            topic.publish(messages(spark, [{"comment_id": name}]), name)
+        fresh = replace(warehouse, database=f"test_{unique_name()}")
+        table = upsert.refresh_comments(lake, topic, fresh, since)
+        version = fresh.versioned(upsert.CURRENT_COMMENTS).current()
+        return dict(rows(table, "comment_id", "outcome")), version
+
+    monkeypatch.setattr(versions, "FOLD_SHARE", 100)
+    _, first = refresh("c")
+    assert refresh()[1] == first
+    outcomes, second = refresh("b", since=day(11))
+    assert outcomes == {"a": "kept", "b": "updated", "c": "inserted"}
+    assert second.folder == first.folder
+
+    monkeypatch.setattr(versions, "FOLD_SHARE", 0)
+    folded, third = refresh("d")
+    assert (folded, third.changes) == (outcomes | {"d": "inserted"}, None)
+
+
 class TestSql:
     @pytest.fixture(autouse=True)
     def tables(self, lake, warehouse):

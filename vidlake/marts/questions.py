@@ -63,8 +63,10 @@ def register_tables(tables: Mapping[Entity, DataFrame]) -> None:
 
 
 def register_warehouse(warehouse: Warehouse) -> None:
-    """Make a warehouse's three entity tables available under those names."""
+    """Make a warehouse's entity tables available under those names, and all others too."""
     register_tables({entity: warehouse.read_entity(entity) for entity in ENTITIES})
+    for table in warehouse.versioned_tables():
+        warehouse.read(table).createOrReplaceTempView(table)
 
 
 def ask(spark: SparkSession, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

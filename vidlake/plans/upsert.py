@@ -1,14 +1,15 @@
 """Tables with one current row per video or comment, kept up to date by merging messages in.
 
-The tables are bucketed by their key, so a merge shuffles the new messages but never the table.
-Each merge writes a new version, so a stop leaves the earlier one readable. Merging is commutative
-and idempotent: batches may come in any order, or twice.
+A run takes only the messages that no earlier one has merged. Each merge commits a new version of
+the table, so a stop leaves the earlier one readable. Merging is commutative and idempotent: batches
+may come in any order, or twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from vidlake.operators.messages import decode
 from vidlake.operators.repeats import greatest_rows
 from vidlake.sources.lake import Lake
 from vidlake.sources.topics import Topic, arrival_days, received
+from vidlake.sources.versions import VersionedTable
 from vidlake.sources.warehouse import Warehouse
+from vidlake.streaming.running import drain
 
 CURRENT_VIDEOS = "current_videos"
 CURRENT_COMMENTS = "current_comments"
@@ -34,9 +37,12 @@ def refresh_videos(
     """Merge the topic into the video table a day at a time, filling it from the lake at first."""
     if not warehouse.has(CURRENT_VIDEOS):
         merge_videos(warehouse, lake.read())
-    backlog = received(topic.read(), since)
-    for day in arrival_days(backlog):
-        merge_videos(warehouse, decode(received(backlog, day, day), VIDEO))
+
+    def merge_by_day(messages: DataFrame) -> None:
+        for day in arrival_days(messages):
+            merge_videos(warehouse, decode(received(messages, day, day), VIDEO))
+
+    _merge_backlog(topic, warehouse.versioned(CURRENT_VIDEOS), since, merge_by_day)
     return warehouse.read(CURRENT_VIDEOS)
 
 
@@ -46,7 +52,9 @@ def refresh_comments(
     """Merge the topic into the comment table, filling it from the lake at first."""
     if not warehouse.has(CURRENT_COMMENTS):
         start_comments(warehouse, lake.read())
-    return merge_comments(warehouse, received(topic.read(), since))
+    table = warehouse.versioned(CURRENT_COMMENTS)
+    _merge_backlog(topic, table, since, partial(merge_comments, warehouse))
+    return table.read()
 
 
 def merge_videos(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
@@ -57,7 +65,8 @@ def merge_videos(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """
     usable = having(snapshots.select(*VIDEO.columns), *VIDEO.key)
     newest = greatest_rows(usable, ["video_id"], _VIDEO_PRECEDENCE)
-    return _merge(warehouse, CURRENT_VIDEOS, newest, "video_id", _VIDEO_PRECEDENCE, F.greatest)
+    table = warehouse.versioned(CURRENT_VIDEOS)
+    return table.merge(newest, "video_id", _VIDEO_PRECEDENCE, F.greatest)
 
 
 def start_comments(warehouse: Warehouse, lake_rows: DataFrame) -> DataFrame:
@@ -88,22 +97,12 @@ def merge_comments(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
         return winner.withField("outcome", F.when(in_both, "updated").otherwise(winner["outcome"]))
 
     values = ["msg_offset", *(name for name in COMMENT.columns if name != "comment_id"), "outcome"]
-    return _merge(warehouse, CURRENT_COMMENTS, newest, "comment_id", values, resolve)
+    return warehouse.versioned(CURRENT_COMMENTS).merge(newest, "comment_id", values, resolve)
 
 
-def _merge(
-    warehouse: Warehouse,
-    table: str,
-    changes: DataFrame,
-    key: str,
-    values: list[str],
-    resolve: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Give ``resolve`` each key's stored and new ``values`` as structs, either of them null."""
-    merged = changes
-    if warehouse.has(table):
-        stored = warehouse.read(table).select(key, F.struct(*values).alias("stored"))
-        new = changes.select(key, F.struct(*values).alias("new"))
-        winner = resolve(F.col("stored"), F.col("new")).alias("winner")
-        merged = stored.join(new, key, "full").select(key, winner).select(key, "winner.*")
-    return warehouse.replace_table(table, merged.select(*changes.columns), bucket_by=key)
+def _merge_backlog(
+    topic: Topic, table: VersionedTable, since: dt.date | None, merge: Callable[[DataFrame], object]
+) -> None:
+    """Progress lies beside the table, apart for each ``since``, so that skipping loses nothing."""
+    writer = received(topic.stream(), since).writeStream.foreachBatch(lambda batch, _: merge(batch))
+    drain(writer.option("checkpointLocation", f"{table.path}/_progress/{since or 'all'}"))

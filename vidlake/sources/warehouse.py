@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake import storage
 from vidlake.entities import Entity
 from vidlake.functions.partitions import LOAD_DAY, Day, LoadDay, load_days, loaded_on
-from vidlake.session import shuffle_partitions
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+from vidlake.sources.versions import VersionedTable, describe, ensure_database, quoted
 
 
 def _partition(day: LoadDay) -> str:
@@ -37,17 +30,26 @@ class Warehouse:
         return self.entity_tables.format(entity=entity.name)
 
     def qualified(self, table: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(table)}"
+        return quoted(self.database, table)
+
+    def versioned(self, table: str) -> VersionedTable:
+        """Any table but those of the three entities, which change by load days."""
+        return VersionedTable(self.spark, self.database, self.root, table)
+
+    def versioned_tables(self) -> list[str]:
+        folders = storage.subfolders(self.spark, self.root)
+        return [table for table in folders if self.versioned(table).current()]
 
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
+        in_catalog = self.spark.catalog.tableExists(self.qualified(table))
+        return in_catalog or self.versioned(table).current() is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        return self.versioned(table).read()
 
     def read_entity(self, entity: Entity) -> DataFrame:
         self._ensure_entity_table(entity)
-        return self.read(self.table_for(entity))
+        return self.spark.table(self.qualified(self.table_for(entity)))
 
     def overwrite_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
         """Replace those of some load days for which there are ``rows``. Others are not touched.
@@ -65,7 +67,7 @@ class Warehouse:
         # Only a write by path heeds this option. An insert would go by the session's setting, and
         # by default wipe all other days.
         writer = rows.write.partitionBy(*LOAD_DAY).option("partitionOverwriteMode", "dynamic")
-        location = self._describe(table)["location"]
+        location = self._folder_of(table)
         writer.parquet(location, mode="overwrite")
 
         if stored := self._stored_days(location, days):
@@ -77,7 +79,7 @@ class Warehouse:
         """Like :meth:`overwrite_days`, but a day for which there are no rows ends up empty."""
         self._ensure_entity_table(entity)
         table = self.table_for(entity)
-        left_over = self._stored_days(self._describe(table)["location"], days)
+        left_over = self._stored_days(self._folder_of(table), days)
         if left_over:
             left_over -= set(load_days(rows.where(loaded_on(left_over))))
         self.overwrite_days(entity, rows, days)
@@ -92,47 +94,17 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         bucket_by: str | None = None,
     ) -> DataFrame:
-        """Replace a whole table, and return it. ``rows`` may be derived from the table itself.
-
-        The rows become a new version in a folder of their own, and the table's name is a view that
-        then moves to it in one step. Readers never meet a half-written table, and a job that stops
-        leaves the earlier one in place. The files of earlier versions are kept.
-        """
-        self._ensure_database()
-        earlier = self._describe(table).get("table_properties", {}) if self.has(table) else {}
-        stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}_{storage.unique_name()[:6]}"
-        version = f"{table}_{stamp}"
-        buckets = int(earlier.get("buckets", shuffle_partitions(self.spark)))
-
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.format("parquet").option("path", self._location(table, stamp))
-        if bucket_by:
-            writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
-        writer.partitionBy(*partition_by).saveAsTable(self.qualified(version))
-
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(table)} "
-            "TBLPROPERTIES ('version' = :version, 'buckets' = :buckets) "
-            f"AS SELECT {', '.join(map(_quoted, rows.columns))} FROM {self.qualified(version)}",
-            {"version": version, "buckets": str(buckets)},
-        )
-        if "version" in earlier:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(earlier['version'])}")
-        return self.read(table)
+        """Replace a whole table in one step, and return it."""
+        return self.versioned(table).replace(rows, partition_by, bucket_by)
 
     def _location(self, *names: str) -> str:
         return storage.absolute(self.spark, "/".join([self.root, *names]))
 
-    def _ensure_database(self) -> None:
-        statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :root"
-        self.spark.sql(statement, {"root": self._location()})
-
     def _ensure_entity_table(self, entity: Entity) -> None:
         table = self.table_for(entity)
-        if self.has(table):
+        if self.spark.catalog.tableExists(self.qualified(table)):
             return
-        self._ensure_database()
+        ensure_database(self.spark, self.database, self.root)
         location = self._location(table)
         storage.make_folder(self.spark, location)
         self.spark.sql(
@@ -145,9 +117,8 @@ class Warehouse:
         if storage.subfolders(self.spark, location):
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
-    def _describe(self, table: str) -> dict[str, Any]:
-        statement = f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON"
-        return json.loads(self.spark.sql(statement).first()[0])
+    def _folder_of(self, table: str) -> str:
+        return describe(self.spark, self.qualified(table))["location"]
 
     def _stored_days(self, location: str, days: Collection[Day]) -> set[LoadDay]:
         wanted = map(LoadDay.of, days)
