@@ -30,11 +30,14 @@ class FakeApi:
     The first request for the small channel's playlist fails, and its retry succeeds.
     """
 
-    def __init__(self, comments_per_page=3):
+    def __init__(self, comments_per_page=3, refused_tokens=()):
         self.comments_per_page = comments_per_page
+        self.refused_tokens = refused_tokens
         self.calls = Counter()
 
     def __call__(self, resource, query):
+        if query.get("pageToken") in self.refused_tokens:
+            return _error(403, "forbidden")
         return getattr(self, resource)(query)
 
     def channels(self, query):

@@ -1,13 +1,20 @@
 """Whole jobs, including stops at every stage."""
 
+from functools import partial
+
 import pytest
 
+from tests.fake_api import FakeApi
 from tests.support import Stop, day, messages, rows, stop_at
 from vidlake import storage
 from vidlake.entities import CHANNEL, COMMENT, VIDEO
+from vidlake.marts.comments import newest_first
 from vidlake.plans import daily
-from vidlake.plans.daily import DailyRun, Route, catch_up, run_daily_job
-from vidlake.plans.promote import backfill_comments, rebuild
+from vidlake.plans.daily import DailyRun, Route, catch_up, collect_day, run_daily_job
+from vidlake.plans.promote import backfill_comments, promote, rebuild
+from vidlake.sources.api import ApiClient
+from vidlake.sources.folder import DataFolder
+from vidlake.sources.responses import UnfinishedFetch
 
 
 @pytest.fixture
@@ -45,13 +52,51 @@ def test_failed_requests_are_reported_and_the_rest_goes_through(spark, run, fold
     assert stored == [("big-0/0",), ("big-0/1",), ("big-0/2",), ("small-0/0",)]
 
 
-def test_a_backfill_adds_the_day_before_and_leaves_the_run_day(run, fetched, warehouse):
+def test_a_backfill_adds_the_day_before_and_leaves_the_run_day(run, fetched, folder, warehouse):
     run(COMMENT)
     for _ in range(2):
-        backfill_comments(fetched.responses().on(day(11)), warehouse)
+        backfill_comments(fetched.responses().on(day(11)), folder.lake(COMMENT), warehouse)
     # Nothing was fetched on the 12th, so there is nothing to replace the 11th with.
-    backfill_comments(fetched.responses().on(day(12)), warehouse)
-    assert rows(warehouse.read_entity(COMMENT).groupBy("day").count()) == [(10, 2), (11, 4)]
+    backfill_comments(fetched.responses().on(day(12)), folder.lake(COMMENT), warehouse)
+    for stored in (warehouse.read_entity(COMMENT), folder.lake(COMMENT).read()):
+        assert rows(stored.groupBy("day").count()) == [(10, 2), (11, 4)]
+
+
+def test_a_backfilled_day_outlasts_its_daily_job_and_reaches_the_reports(
+    spark, sample_data, folder, warehouse
+):
+    source, lake = DataFolder(spark, str(sample_data / "sf0.01")), folder.lake(COMMENT)
+    route, reports = Route(folder.topic(COMMENT), lake, warehouse), folder.failure_reports(COMMENT)
+    job = partial(run_daily_job, source.tracked_channels(), day(11), source.responses(), route)
+    at_midday = job(reports).table_rows
+    backfill_comments(source.responses().on(day(12)), lake, warehouse)
+    completed = rows(warehouse.read_entity(COMMENT), "comment_id")
+    assert job(reports).table_rows == len(completed) > at_midday
+    promote(lake, warehouse, day(11))
+    for stored in (lake.read(), warehouse.read_entity(COMMENT)):
+        assert set(completed) <= set(rows(newest_first(stored), "comment_id"))
+
+
+def test_an_unfinished_fetch_is_held_back_and_late_answers_land_once(fetched, folder, warehouse):
+    channels = fetched.tracked_channels()
+    route = Route(folder.topic(VIDEO), folder.lake(VIDEO), warehouse)
+
+    def collect(quota, refused=()):
+        client = ApiClient(FakeApi(refused_tokens=refused), concurrency=1, backoff_seconds=0)
+        [run] = collect_day(channels, day(11), client, quota, folder, [route], retry_pause=0)
+        return run.failed_requests, run.table_rows
+
+    with pytest.raises(UnfinishedFetch):
+        collect(quota=2)
+    with pytest.raises(UnfinishedFetch):
+        run_daily_job(channels, day(11), folder.responses(), route, folder.failure_reports(VIDEO))
+    assert not warehouse.has("videos")
+
+    assert collect(1000, refused=["at-50"]) == (1, 51)
+    assert collect(1000) == collect(1000) == (0, 54)
+    assert route.topic.read().count() == route.lake.read().count() == 54
+    asked = rows(folder.responses().batches().selectExpr("explode(video_ids)"))
+    assert len(asked) == len(set(asked)) == 55
 
 
 @pytest.mark.parametrize(

@@ -18,12 +18,16 @@ from vidlake.functions.partitions import LOAD_DAY, load_date, loaded_on
 from vidlake.functions.times import utc_day
 from vidlake.operators.frames import union_all
 from vidlake.plans.extract import extract
+from vidlake.plans.fetch import fetch
 from vidlake.plans.load import load
 from vidlake.plans.promote import promote, unpromoted_days
+from vidlake.sources.api import ApiClient
+from vidlake.sources.folder import DataFolder
 from vidlake.sources.lake import Lake
-from vidlake.sources.responses import ResponseArchive
-from vidlake.sources.topics import Topic, arrival_days
+from vidlake.sources.responses import ResponseArchive, UnfinishedFetch
+from vidlake.sources.topics import Topic
 from vidlake.sources.warehouse import Warehouse
+from vidlake.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -62,17 +66,43 @@ def run_daily_job(
     """Take one day's responses for ``channels`` through topic and lake into the warehouse.
 
     All stages get the same ``run_date``, so a job that runs past midnight still promotes what it
-    loaded. Requests that failed are listed under ``reports``.
+    loaded. Requests that failed are listed under ``reports``. A day whose fetch is unfinished is
+    refused. Running again adds the records of requests answered since, and changes nothing else.
     """
     entity, delivery = route.lake.entity, run_date.isoformat()
     todays = responses.on(run_date)
+    todays.require_finished()
     stage = partial(_retry_once, retry_pause)
     failed_requests = stage(extract, entity, todays, route.topic, reports, delivery, channels)
     stage(load, route.topic, route.lake, run_date)
-    table_rows = stage(promote, route.lake, route.warehouse, run_date)
+    table_rows = stage(promote, route.lake, route.warehouse, run_date, only_if_changed=True)
     return DailyRun(entity.name, run_date, failed_requests, table_rows)
 
 
+def collect_day(
+    channels: DataFrame,
+    run_date: dt.date,
+    client: ApiClient,
+    quota: int,
+    data: DataFolder,
+    routes: Sequence[Route],
+    retry_pause: float = RETRY_PAUSE_SECONDS,
+) -> list[DailyRun]:
+    """Fetch a day into the archive of ``data``, then take each entity through to the warehouse.
+
+    If the quota runs out, nothing is published and ``UnfinishedFetch`` is raised. A later run sends
+    only the requests that are still open or have failed, and lands their records once.
+    """
+    if not fetch(channels, run_date, client, data.responses(), quota):
+        raise UnfinishedFetch(f"the quota of {run_date} ran out; run again with a higher one")
+
+    def run(route: Route) -> DailyRun:
+        reports = data.failure_reports(route.lake.entity)
+        return run_daily_job(channels, run_date, data.responses(), route, reports, retry_pause)
+
+    return run_together(data.spark, *(partial(run, route) for route in routes))
+
+
 def catch_up(routes: Sequence[Route], retry_pause: float = RETRY_PAUSE_SECONDS) -> DataFrame:
     """Load and promote the backlog of several topics as if a run had closed each day of it.
 
@@ -85,15 +115,14 @@ def catch_up(routes: Sequence[Route], retry_pause: float = RETRY_PAUSE_SECONDS)
 
 def _catch_up_route(route: Route, retry_pause: float) -> DataFrame:
     entity, stage = route.lake.entity, partial(_retry_once, retry_pause)
-    backlog = route.topic.read()
-    days = arrival_days(backlog)
+    received = route.topic.read().groupBy(utc_day("received_at").alias("run_date"))
+    received = checkpoint(received.agg(F.count("*").alias("message_count")))
+    days = [row.run_date for row in received.collect()]
     # One pass over the topic loads every day, since each message names its own run date.
     stage(load, route.topic, route.lake)
     for day in unpromoted_days(route.lake, route.warehouse, among=days):
         stage(promote, route.lake, route.warehouse, day)
 
-    received = backlog.groupBy(utc_day("received_at").alias("run_date"))
-    received = received.agg(F.count("*").alias("message_count"))
     stored = (
         route.warehouse.read_entity(entity)
         .where(loaded_on(days))
@@ -110,10 +139,10 @@ def _catch_up_route(route: Route, retry_pause: float) -> DataFrame:
     return compared.select(F.lit(entity.name).alias("entity"), "*")
 
 
-def _retry_once(pause: float, stage: Callable[..., T], *arguments: object) -> T:
+def _retry_once(pause: float, stage: Callable[..., T], *arguments: object, **options: object) -> T:
     try:
-        return stage(*arguments)
+        return stage(*arguments, **options)
     except Exception:
         logger.exception("%s failed; trying once more in %g s", stage.__name__, pause)
     time.sleep(pause)
-    return stage(*arguments)
+    return stage(*arguments, **options)

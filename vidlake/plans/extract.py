@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake import storage
 from vidlake.concurrency import run_together
 from vidlake.entities import CHANNEL, COMMENT, VIDEO, Entity
 from vidlake.operators import records
-from vidlake.operators.messages import encode
+from vidlake.operators.frames import BROADCAST_ROWS, union_all
+from vidlake.operators.messages import encode, with_fields
 from vidlake.operators.responses import failures
 from vidlake.operators.uploads import of_channels, playlist_items, uploads_playlists
-from vidlake.sources import endpoints
+from vidlake.sources.endpoints import (
+    CHANNELS,
+    COMMENTS,
+    PLAYLISTS,
+    PROFILE_SECTIONS,
+    UPLOADS_SECTIONS,
+    VIDEOS,
+)
 from vidlake.sources.responses import ResponseArchive
 from vidlake.sources.topics import Topic
 
@@ -24,10 +35,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """The records that the responses yield, and the requests that they had to do without."""
+    """How to get the records that responses yield, and the requests that they had to do without."""
 
-    records: DataFrame
-    failures: DataFrame
+    records: Callable[[], DataFrame]
+    failures: Callable[[], DataFrame]
 
 
 def extract(
@@ -41,59 +52,118 @@ def extract(
     """Publish one message per record, and return how many requests had failed.
 
     With ``channels``, only they and the videos on their uploads playlists are extracted; without,
-    every saved response is. A failed request costs only its own records, and is listed in the
-    folder ``<reports>/<delivery>``. Running again with the same ``delivery`` sends nothing twice.
+    every saved response is. A day whose fetch is unfinished is refused. A failed request costs only
+    its own records, and is listed in the folder ``<reports>/<delivery>``.
+
+    Running again with the same ``delivery`` sends nothing twice. If requests have been answered
+    since, their records follow as ``<delivery>.2`` and so on, and so do changed reports.
     """
-    spark, report = responses.spark, f"{reports}/{delivery}"
-    if not (topic.delivered(delivery) and storage.exists(spark, report)):
-        found = _EXTRACTORS[entity](responses, channels)
-        run_together(
-            spark,
-            lambda: topic.publish(encode(found.records, entity), delivery),
-            lambda: storage.write_once(found.failures, report),
-        )
-    failed = spark.read.schema("endpoint string").parquet(report).count()
+    responses.require_finished()
+    listed = None if channels is None else channels.select("channel_id")
+    found = _EXTRACTORS[entity](responses, listed)
+    _, (report, failed) = run_together(
+        responses.spark,
+        lambda: _publish_missing(found.records(), entity, topic, delivery),
+        lambda: _report(found.failures(), reports, delivery),
+    )
     if failed:
         logger.warning("%s extract: %d requests failed, see %s", entity.name, failed, report)
     return failed
 
 
+def _numbered(delivery: str) -> Iterator[str]:
+    yield delivery
+    yield from (f"{delivery}.{number}" for number in itertools.count(2))
+
+
+def _publish_missing(found: DataFrame, entity: Entity, topic: Topic, delivery: str) -> None:
+    messages, earlier = encode(found, entity), []
+    for name in _numbered(delivery):
+        if (sent := topic.sent(name)) is None:
+            break
+        earlier.append(sent)
+    if earlier:
+        messages = storage.checkpoint(_not_among(messages, union_all(earlier), entity))
+    if not (earlier and messages.isEmpty()):
+        topic.publish(messages, name)
+
+
+def _not_among(messages: DataFrame, sent: DataFrame, entity: Entity) -> DataFrame:
+    """The messages beyond as many as were sent for their key, even if those had other counters."""
+    names = sorted({"channel_id", "video_id", *entity.key} & set(entity.columns))
+    signed = messages.withColumn("due", F.lit(1)).union(sent.withColumn("due", F.lit(-1)))
+    unequal = signed.groupBy("value").agg(F.sum("due").cast("int").alias("due")).where("due != 0")
+    of_key, due = Window.partitionBy("fields"), F.col("due")
+    before = F.sum(F.greatest(due, F.lit(0))).over(of_key.orderBy("value")) - due
+    copies = F.least(due, F.sum(due).over(of_key) - before).cast("int")
+    counted = with_fields(unequal, names).select("value", copies.alias("copies"))
+    return counted.select(F.explode(F.array_repeat("value", "copies")).alias("value"))
+
+
+def _report(failed: DataFrame, reports: str, delivery: str) -> tuple[str, int]:
+    """List the failed requests, unless the latest report does. Return where, and how many."""
+    spark, latest = failed.sparkSession, None
+    read = spark.read.schema(failed.schema).parquet
+    for folder in (f"{reports}/{name}" for name in _numbered(delivery)):
+        if not storage.exists(spark, folder):
+            break
+        latest = folder
+    if latest:
+        both = failed.union(read(latest)).groupBy(*failed.columns).count()
+        folder = latest if both.where("count = 1").isEmpty() else folder
+    storage.write_once(failed, folder)
+    return folder, read(folder).count()
+
+
 def _channels(responses: ResponseArchive, channels: DataFrame | None) -> Extraction:
-    attempts = responses.attempts(endpoints.CHANNELS)
-    attempts = attempts.where(F.col("sections") == endpoints.PROFILE_SECTIONS)
-    if channels is not None:
-        attempts = of_channels(attempts, channels)
-    return Extraction(records.channel_records(attempts), failures(attempts, endpoints.CHANNELS))
+    attempts = responses.attempts(CHANNELS).where(F.col("sections") == PROFILE_SECTIONS)
+    return Extraction(
+        lambda: records.channel_records(attempts, channels),
+        lambda: failures(attempts, CHANNELS, channels),
+    )
 
 
 def _uploads(responses: ResponseArchive, channels: DataFrame) -> Extraction:
-    lookups = responses.attempts(endpoints.CHANNELS)
-    lookups = lookups.where(F.col("sections") == endpoints.UPLOADS_SECTIONS)
-    listings = responses.attempts(endpoints.PLAYLISTS)
-    playlists = uploads_playlists(lookups, channels)
-    failed_lookups = failures(lookups, endpoints.CHANNELS, channels.select("channel_id"))
-    failed_listings = failures(listings, endpoints.PLAYLISTS, playlists.drop("channel_id"))
-    return Extraction(playlist_items(listings, playlists), failed_lookups.union(failed_listings))
+    lookups = responses.attempts(CHANNELS).where(F.col("sections") == UPLOADS_SECTIONS)
+    listings, playlists = responses.attempts(PLAYLISTS), uploads_playlists(lookups, channels)
+
+    def failed() -> DataFrame:
+        failed_listings = failures(listings, PLAYLISTS, playlists.drop("channel_id"))
+        return failures(lookups, CHANNELS, channels).union(failed_listings)
+
+    return Extraction(lambda: playlist_items(listings, playlists), failed)
 
 
 def _videos(responses: ResponseArchive, channels: DataFrame | None) -> Extraction:
-    attempts = responses.attempts(endpoints.VIDEOS)
+    attempts = responses.attempts(VIDEOS)
+    failed = partial(failures, attempts, VIDEOS, channels)
     if channels is None:
-        return Extraction(records.video_records(attempts), failures(attempts, endpoints.VIDEOS))
+        return Extraction(lambda: records.video_records(attempts), failed)
     uploads = _uploads(responses, channels)
-    failed = failures(attempts, endpoints.VIDEOS, channels.select("channel_id"))
-    listed = records.listed_video_records(attempts, uploads.records)
-    return Extraction(listed, uploads.failures.union(failed))
+    return Extraction(
+        lambda: records.listed_video_records(attempts, uploads.records()),
+        lambda: uploads.failures().union(failed()),
+    )
 
 
 def _comments(responses: ResponseArchive, channels: DataFrame | None) -> Extraction:
-    attempts = responses.attempts(endpoints.COMMENTS)
+    attempts = responses.attempts(COMMENTS)
+    failed = partial(failures, attempts, COMMENTS, channels)
     if channels is None:
-        return Extraction(records.comment_records(attempts), failures(attempts, endpoints.COMMENTS))
+        return Extraction(lambda: records.comment_records(records.leading_pages(attempts)), failed)
     uploads = _uploads(responses, channels)
-    failed = failures(attempts, endpoints.COMMENTS, channels.select("channel_id"))
-    listed = records.comment_records(attempts, uploads.records)
-    return Extraction(listed, uploads.failures.union(failed))
+
+    def pages() -> DataFrame:
+        # A short list spares parsing other channels' bodies. A long one is not worth shuffling
+        # them for, as the uploads drop those channels anyway.
+        if channels.count() > BROADCAST_ROWS:
+            return records.leading_pages(attempts)
+        return records.leading_pages(of_channels(attempts, F.broadcast(channels)))
+
+    return Extraction(
+        lambda: records.comment_records(*run_together(responses.spark, pages, uploads.records)),
+        lambda: uploads.failures().union(failed()),
+    )
 
 
 _EXTRACTORS = {CHANNEL: _channels, VIDEO: _videos, COMMENT: _comments}

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.aggregates import any_of
 from vidlake.operators.frames import having, union_all
-from vidlake.operators.records import ends_before_previous_day
+from vidlake.operators.records import UPLOAD_KEY, ends_before_previous_day
 from vidlake.operators.responses import links, succeeded
-from vidlake.operators.uploads import id_batches, uploads_playlists
+from vidlake.operators.uploads import detail_batches, playlist_items, uploads_playlists
 from vidlake.sources import endpoints
 from vidlake.sources.api import PASSING_REASONS, TOO_MANY_REQUESTS, ApiClient
 from vidlake.sources.endpoints import CHANNELS, COMMENTS, PLAYLISTS, VIDEOS, Endpoint
@@ -52,9 +52,13 @@ def fetch(
     ``quota`` is the number of attempts allowed for the run date, those already archived included.
     The cheap endpoints go first, so a quota that is too small costs comments before snapshots. A
     task that Spark runs again repeats its requests, so leave a margin below the real quota.
+
+    The day is marked as unfinished until the last request is sent, and no job extracts it before.
+    Running again sends the requests that are still open or have failed, and no others.
     """
-    for endpoint in endpoints.ENDPOINTS:
-        archive.journal(endpoint).create()
+    archive.mark_fetch(run_date, finished=False)
+    for journal in (*map(archive.journal, endpoints.ENDPOINTS), archive.batch_journal):
+        journal.create()
     archive = archive.on(run_date)
     left = quota - attempt_log(archive).count()
     for stage in _stages(channels, run_date, archive):
@@ -62,6 +66,7 @@ def fetch(
         if not complete:
             logger.warning("the quota of %s ran out at the %s requests", run_date, stage.resource)
             return False
+    archive.mark_fetch(run_date, finished=True)
     return True
 
 
@@ -99,11 +104,11 @@ def _stages(channels: DataFrame, run_date: dt.date, archive: ResponseArchive) ->
     query = {"part": "snippet", "playlistId": F.col("playlist_id"), "maxResults": "50"}
     yield _Stage(PLAYLISTS, "playlistItems", playlists.select(*PLAYLISTS.chain, first_page), query)
 
-    batches = id_batches(archive.attempts(PLAYLISTS)).join(playlists, PLAYLISTS.chain)
-    batches = checkpoint(batches.select(*VIDEOS.chain, F.md5("ids").alias("batch_tag"), "ids"))
-    yield _Stage(VIDEOS, "videos", batches, {"part": "snippet,statistics", "id": F.col("ids")})
+    items = having(playlist_items(archive.attempts(PLAYLISTS), playlists), "video_id")
+    videos = checkpoint(items.select(*UPLOAD_KEY).distinct())
+    query = {"part": "snippet,statistics", "id": F.array_join("video_ids", ",")}
+    yield _Stage(VIDEOS, "videos", _batches_naming(videos, run_date, archive), query)
 
-    videos = batches.select(*VIDEOS.chain, F.explode(F.split("ids", ",")).alias("video_id"))
     query = {
         "part": "snippet",
         "videoId": F.col("video_id"),
@@ -116,6 +121,23 @@ def _stages(channels: DataFrame, run_date: dt.date, archive: ResponseArchive) ->
     yield _Stage(COMMENTS, "commentThreads", videos.select("*", first_page), query, day_before)
 
 
+def _batches_naming(videos: DataFrame, run_date: dt.date, archive: ResponseArchive) -> DataFrame:
+    """The day's batches for some videos. Those that are in none yet get new ones, which are saved.
+
+    So a playlist page that is answered late does not shift the batches of the videos before it.
+    """
+
+    def members() -> DataFrame:
+        return archive.batches().withColumn("video_id", F.explode("video_ids"))
+
+    unplanned = checkpoint(videos.join(members(), UPLOAD_KEY, "anti"))
+    if not unplanned.isEmpty():
+        archive.add_batches(run_date, detail_batches(unplanned))
+    needed = members().join(videos, UPLOAD_KEY, "semi").select("batch_id")
+    batches = archive.batches().join(needed, "batch_id", "semi").groupBy(*VIDEOS.request)
+    return batches.agg(F.max("video_ids").alias("video_ids"))
+
+
 def _run_stage(
     stage: _Stage, run_date: dt.date, client: ApiClient, archive: ResponseArchive, left: int
 ) -> tuple[int, bool]:
@@ -139,7 +161,7 @@ def _run_stage(
 
 
 def _pending(stage: _Stage, archive: ResponseArchive, first_of_run: int, tries: int) -> DataFrame:
-    """The requests that have no answer or final refusal yet, and tries left in this run."""
+    """The requests without an answer that have tries left, and no final refusal, in this run."""
     endpoint, attempts = stage.endpoint, archive.attempts(stage.endpoint)
     requests = stage.openers
     if endpoint.detail == "page_token":
@@ -148,9 +170,10 @@ def _pending(stage: _Stage, archive: ResponseArchive, first_of_run: int, tries:
         onward = onward.select(*endpoint.chain, F.col("next_token").alias("page_token"))
         requests = requests.unionByName(onward.join(stage.openers, endpoint.chain, "semi"))
 
+    in_this_run = F.col("request_id") >= first_of_run
     history = attempts.groupBy(F.struct(*endpoint.request).alias("request")).agg(
-        F.bool_or(succeeded() | ~_may_pass()).alias("settled"),
-        F.count_if(F.col("request_id") >= first_of_run).alias("tried"),
+        F.bool_or(succeeded() | (in_this_run & ~_may_pass())).alias("settled"),
+        F.count_if(in_this_run).alias("tried"),
     )
     query = [F.lit(part) for parameter in stage.query.items() for part in parameter]
     tries_left = F.when(F.col("settled"), 0).otherwise(tries - F.zeroifnull("tried"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from collections.abc import Collection
 
@@ -15,47 +16,50 @@ from vidlake.functions.partitions import (
     load_days,
     loaded_between,
     loaded_on,
+    rows_per_day,
 )
 from vidlake.operators.frames import having
 from vidlake.operators.records import previous_day_comments
 from vidlake.operators.repeats import greatest_rows
 from vidlake.sources.endpoints import COMMENTS
 from vidlake.sources.lake import Lake, read_int32_lake
+from vidlake.sources.notes import Notes
 from vidlake.sources.responses import ResponseArchive
 from vidlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def promote(lake: Lake, warehouse: Warehouse, run_date: Day) -> int:
+def promote(lake: Lake, warehouse: Warehouse, run_date: Day, only_if_changed: bool = False) -> int:
     """Copy one load day, uncleaned and without a shuffle. Return the rows the table has for it.
 
-    A day for which the lake has no rows is left as it is.
+    A day for which the lake has no rows is left as it is. With ``only_if_changed``, so is one that
+    has gained none since its last promotion, and may since have been rebuilt or backfilled.
     """
     entity, days = lake.entity, [run_date]
-    warehouse.overwrite_days(entity, lake.read_days(days), days)
-    promoted = warehouse.read_entity(entity).where(loaded_on(days)).count()
-    storage.make_folder(lake.spark, _receipt(warehouse, entity, LoadDay.of(run_date), promoted))
-    logger.info("promoted %d %s rows of %s", promoted, entity.name, run_date)
-    return promoted
+    rows, noted = lake.read_days(days), promotions(warehouse, entity, run_date)
+    count = rows.count()
+    if not count or (only_if_changed and noted.latest() == count):
+        return warehouse.read_entity(entity).where(loaded_on(days)).count()
+    warehouse.overwrite_days(entity, rows, days)
+    noted.add(count)
+    logger.info("promoted %d %s rows of %s", count, entity.name, run_date)
+    return count
 
 
-def unpromoted_days(lake: Lake, warehouse: Warehouse, among: Collection[Day]) -> list[LoadDay]:
-    """The load days that have gained rows since they were last promoted, oldest first.
-
-    This goes by what promotions noted, not by the table, whose days may since have been rebuilt or
-    backfilled on purpose.
-    """
-    counts = lake.read_days(among).groupBy(*LOAD_DAY).count().collect()
-    return sorted(
-        LoadDay(*day)
-        for *day, rows in counts
-        if not storage.exists(lake.spark, _receipt(warehouse, lake.entity, LoadDay(*day), rows))
-    )
+def promotions(warehouse: Warehouse, entity: Entity, day: Day) -> Notes:
+    """How many rows the lake had for a day each time that the table was brought up to it."""
+    table, folder = warehouse.table_for(entity), LoadDay.of(day).folder
+    return Notes(warehouse.spark, f"{warehouse.root}/_promoted/{table}/{folder}")
 
 
-def _receipt(warehouse: Warehouse, entity: Entity, day: LoadDay, rows: int) -> str:
-    return f"{warehouse.root}/_promoted/{warehouse.table_for(entity)}/{day.folder}-rows={rows}"
+def unpromoted_days(lake: Lake, warehouse: Warehouse, among: Collection[Day]) -> dict[LoadDay, int]:
+    """The load days that have changed since their last promotion, oldest first, with their rows."""
+    return {
+        day: count
+        for day, count in rows_per_day(lake.read_days(among)).items()
+        if promotions(warehouse, lake.entity, day).latest() != count
+    }
 
 
 def rebuild(lake: Lake, warehouse: Warehouse, first_day: Day, last_day: Day) -> None:
@@ -73,16 +77,44 @@ def rebuild(lake: Lake, warehouse: Warehouse, first_day: Day, last_day: Day) ->
     logger.info("rebuilt the %s table from %s to %s", entity.name, first_day, last_day)
 
 
-def import_int32_lake(entity: Entity, path: str, warehouse: Warehouse) -> None:
-    """Bring along the history in another collector's lake, under its original load days."""
-    rows = read_int32_lake(warehouse.spark, entity, path)
-    warehouse.replace_days(entity, rows, load_days(rows))
+def import_int32_lake(path: str, lake: Lake, warehouse: Warehouse) -> None:
+    """Bring the history in another collector's lake into this lake and the warehouse.
 
-
-def backfill_comments(responses: ResponseArchive, warehouse: Warehouse) -> None:
+    Rows keep their load days, and join any that are there already. Each day of ``path`` is taken
+    over once, however often the import runs, so import only days that are complete.
+    """
+    spark, rows = lake.spark, read_int32_lake(lake.spark, lake.entity, path)
+    source = hashlib.sha256(storage.absolute(spark, path).encode()).hexdigest()[:16]
+    # Which days land together is noted first, so that a stopped import is completed, not doubled.
+    lots, days = Notes(spark, f"{lake.path}/_imports/{source}"), load_days(rows)
+    if fresh := set(days) - {LoadDay(*day) for lot in lots.all() for day in lot}:
+        lots.add(sorted(fresh))
+    lake.create()
+    for number, lot in enumerate(lots.all()):
+        chosen = rows.where(loaded_on(LoadDay(*day) for day in lot))
+        lake.land(chosen, f"import-{source}-{number}")
+
+    if due := unpromoted_days(lake, warehouse, among=days):
+        warehouse.overwrite_days(lake.entity, lake.read(), due)
+        _note_promoted(lake, warehouse, due)
+
+
+def backfill_comments(responses: ResponseArchive, lake: Lake, warehouse: Warehouse) -> None:
     """Replace the day before each run in ``responses`` with all comments published on it.
 
-    A daily run sees only the comments written before it. The next run's pages hold the rest.
+    A daily run sees only the comments written before it. The next run's pages hold the rest. The
+    lake gains those that its day lacks, so reports see them and later promotions keep them.
     """
     days = [run_date - dt.timedelta(days=1) for run_date in responses.run_dates(COMMENTS)]
-    warehouse.replace_days(COMMENT, previous_day_comments(responses.attempts(COMMENTS)), days)
+    responses.require_finished()
+    rows = storage.checkpoint(previous_day_comments(responses.attempts(COMMENTS)))
+    lake.create()
+    missing = rows.join(lake.read_days(days), ["comment_id", *LOAD_DAY], "anti")
+    lake.land(missing, f"backfill-{storage.unique_name()}")
+    warehouse.replace_days(COMMENT, rows, days)
+    _note_promoted(lake, warehouse, unpromoted_days(lake, warehouse, among=days))
+
+
+def _note_promoted(lake: Lake, warehouse: Warehouse, counts: dict[LoadDay, int]) -> None:
+    for day, count in counts.items():
+        promotions(warehouse, lake.entity, day).add(count)

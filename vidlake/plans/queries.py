@@ -128,7 +128,7 @@ def replay_videos_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_previous_day_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment table after filling in the whole day before each run."""
     responses, warehouse = DataFolder(spark, data_dir).responses(), scratch_warehouse(spark)
-    backfill_comments(responses, warehouse)
+    backfill_comments(responses, scratch_data_folder(spark).lake(COMMENT), warehouse)
     return warehouse.read_entity(COMMENT)
 
 

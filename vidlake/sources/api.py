@@ -1,4 +1,4 @@
-"""Sending requests to the live API from the executors. The only Python that runs inside tasks."""
+"""Sending requests to the live API from the executors."""
 
 from __future__ import annotations
 
@@ -85,13 +85,19 @@ class ApiClient:
         while made := list(islice(affordable, _ATTEMPTS_PER_FRAME)):
             yield pd.DataFrame(made).astype({"status": "Int32"})
 
+    def reply(
+        self, resource: str, query: Mapping[str, str], request: Mapping[str, Any]
+    ) -> tuple[int | None, str | None]:
+        """One attempt. ``request`` has the columns by which the archive knows it."""
+        return self.transport(resource, query)
+
     def _page_through(
         self, resource: str, query: dict, tries_left: int, oldest_day: dt.date | None, **names: Any
     ) -> Iterator[dict[str, Any]]:
         followed = {None, "", names.get("page_token")}
         while tries_left > 0:
             page = {"pageToken": names["page_token"]} if names.get("page_token") else {}
-            status, body = self.transport(resource, {**query, **page})
+            status, body = self.reply(resource, {**query, **page}, names)
             now = dt.datetime.now(dt.timezone.utc)
             yield {**names, "fetched_at": now, "status": status, "body": body}
             if status == 200:

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from vidlake.sources.endpoints import Endpoint
 from vidlake.sources.journal import Journal
-from vidlake.storage import unique_name
+from vidlake.sources.notes import Notes
+from vidlake.storage import subfolders, unique_name
+
+BATCH_SCHEMA = (
+    "batch_id bigint, run_date date, channel_id string, batch_tag string, video_ids array<string>"
+)
+
+
+class UnfinishedFetch(RuntimeError):
+    """A day's fetch has stopped or run out of quota before all its requests were sent."""
 
 
 @dataclass(frozen=True)
@@ -32,18 +41,49 @@ class ResponseArchive:
         path = f"{self.root}/{endpoint.name}_pages.parquet"
         return Journal(self.spark, path, endpoint.attempt_schema, sequence="request_id")
 
+    @property
+    def batch_journal(self) -> Journal:
+        path = f"{self.root}/video_batches.parquet"
+        return Journal(self.spark, path, BATCH_SCHEMA, sequence="batch_id")
+
     def attempts(self, endpoint: Endpoint) -> DataFrame:
-        journal = self.journal(endpoint)
-        if self.days is None:
-            return journal.read()
-        rows = journal.read_labelled(tuple(day.isoformat() for day in self.days))
-        return rows.where(F.col("run_date").isin(*self.days))
+        return self._read(self.journal(endpoint))
 
     def add(self, endpoint: Endpoint, run_date: dt.date, outcomes: DataFrame) -> DataFrame:
         """Number and save new attempts of one run, and return them as saved."""
-        return self.journal(endpoint).append(outcomes, f"{run_date.isoformat()}-{unique_name()}")
+        return self.journal(endpoint).append(outcomes, _new_label(run_date))
+
+    def batches(self) -> DataFrame:
+        """The ``video_ids`` that each request for video details names."""
+        return self._read(self.batch_journal)
+
+    def add_batches(self, run_date: dt.date, batches: DataFrame) -> None:
+        self.batch_journal.append(batches, _new_label(run_date))
+
+    def mark_fetch(self, run_date: dt.date, finished: bool) -> None:
+        self._fetches(run_date.isoformat()).add({"finished": finished})
+
+    def require_finished(self) -> None:
+        """Refuse days whose last fetch did not finish. Responses that no fetch marked count."""
+        marked = subfolders(self.spark, f"{self.root}/_fetches") if self.days is None else self.days
+        for day in map(str, marked):
+            if self._fetches(day).latest() == {"finished": False}:
+                raise UnfinishedFetch(f"the fetch of {day} is unfinished; run it again first")
 
     def run_dates(self, endpoint: Endpoint) -> list[dt.date]:
         """The days on which the endpoint was called, oldest first."""
         days = self.attempts(endpoint).select("run_date").distinct()
         return sorted(row.run_date for row in days.collect())
+
+    def _fetches(self, day: str) -> Notes:
+        return Notes(self.spark, f"{self.root}/_fetches/{day}")
+
+    def _read(self, journal: Journal) -> DataFrame:
+        if self.days is None:
+            return journal.read()
+        rows = journal.read_labelled(tuple(day.isoformat() for day in self.days))
+        return rows.where(F.col("run_date").isin(*self.days))
+
+
+def _new_label(run_date: dt.date) -> str:
+    return f"{run_date.isoformat()}-{unique_name()}"
