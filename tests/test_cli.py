@@ -2,7 +2,7 @@ import shutil
 
 import pytest
 
-from tests.support import at, day, frame, rows
+from tests.support import Stop, at, day, frame, rows
 from vidlake.cli import main
 from vidlake.functions.partitions import LOAD_DAY
 from vidlake.storage import unique_name
@@ -57,9 +57,20 @@ def test_a_lake_with_narrower_types_can_be_imported(spark, vidlake, tmp_path):
     vidlake("import-lake", "video", path)
     imported = vidlake("sql", "SELECT video_id, view_count, date, day FROM videos")
     assert rows(imported) == [("v", 7, day(5), 6)]
+    assert rows(vidlake("query", "preview_videos"), "video_id") == [("v",)]
 
 
 @pytest.mark.parametrize("command", ["load playlist", "query preview_videos --set colour red"])
 def test_unknown_names_are_usage_errors(vidlake, command):
     with pytest.raises(SystemExit):
         vidlake(*command.split())
+
+
+def test_settings_reach_the_session(monkeypatch):
+    def build_session(master, settings, hive):
+        raise Stop(settings)
+
+    monkeypatch.setattr("vidlake.cli.build_session", build_session)
+    with pytest.raises(Stop) as stop:
+        main(["--data", "unused", "--conf", "spark.a=b=c", "--conf", "spark.d=", "purge"])
+    assert stop.value.args == ({"spark.a": "b=c", "spark.d": ""},)

@@ -11,10 +11,13 @@ from vidlake.crosscheck import expected_sql
 STATED = sorted(name for name, query in QUERIES.items() if expected_sql(query))
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "awkward", "empty"])
 def comparisons(request, spark, sample_data, awkward_data, empty_data):
     """The selected comparisons on one data folder. Small jobs leave cores idle, so they overlap."""
     folders = {"sample": sample_data / "sf0.01", "awkward": awkward_data, "empty": empty_data}
+    folders["odd"] = sample_data / "odd"
+    if request.param == "odd" and not folders["odd"].exists():
+        pytest.skip("the sample data has no copy with nulls and repeats")
     tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {

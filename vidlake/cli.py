@@ -21,14 +21,16 @@ from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
 from vidlake.marts.questions import ask, register_warehouse
 from vidlake.plans import upsert
 from vidlake.plans.compact import compact
-from vidlake.plans.daily import Route, catch_up, run_daily_job
+from vidlake.plans.daily import Route, catch_up, collect_day, run_daily_job
 from vidlake.plans.extract import extract
 from vidlake.plans.fetch import fetch
 from vidlake.plans.load import load, replay
 from vidlake.plans.promote import backfill_comments, import_int32_lake, promote, rebuild
+from vidlake.plans.purge import purge_untracked
 from vidlake.session import build_session
 from vidlake.sources.api import ApiClient, HttpTransport
 from vidlake.sources.folder import DataFolder
+from vidlake.sources.responses import UnfinishedFetch
 from vidlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from vidlake.sources.warehouse import Warehouse
 from vidlake.streaming.comments import HourlyComments, MostDiscussed, UniqueComments
@@ -61,12 +63,17 @@ class Commands:
         root = options.warehouse or f"{options.data}/warehouse"
         self.warehouse = Warehouse(spark, options.database, root, options.tables)
 
+    def collect(self) -> None:
+        """Fetch a day and, once that has finished, take it through to the warehouse."""
+        channels, routes = self.data.tracked_channels(), [self._route(each) for each in ENTITIES]
+        day, quota = self.options.date, self.options.quota
+        for run in collect_day(channels, day, self._client(), quota, self.data, routes):
+            print(run)
+
     def fetch(self) -> None:
         """Request a day's data from the live API and archive every attempt."""
-        options = self.options
-        client = ApiClient(HttpTransport(options.api_url), options.concurrency)
         channels, archive = self.data.tracked_channels(), self.data.responses()
-        if not fetch(channels, options.date, client, archive, options.quota):
+        if not fetch(channels, self.options.date, self._client(), archive, self.options.quota):
             raise SystemExit("the quota ran out; run again with a higher one to fetch the rest")
 
     def daily(self) -> None:
@@ -108,11 +115,17 @@ class Commands:
 
     def backfill_comments(self) -> None:
         """Complete the comments of the day before a run from that run's responses."""
-        backfill_comments(self.data.responses().on(self.options.date), self.warehouse)
+        responses = self.data.responses().on(self.options.date)
+        backfill_comments(responses, self.data.lake(COMMENT), self.warehouse)
 
     def import_lake(self) -> None:
-        """Fill the warehouse from a lake with 32-bit counters and dates stored as timestamps."""
-        import_int32_lake(self.options.entity, self.options.path, self.warehouse)
+        """Take over a lake with 32-bit counters and dates stored as timestamps."""
+        import_int32_lake(self.options.path, self.data.lake(self.options.entity), self.warehouse)
+
+    def purge(self) -> None:
+        """Take the channels that are off the tracked list out of the lakes and entity tables."""
+        lakes = {entity: self.data.lake(entity) for entity in ENTITIES}
+        self._show(purge_untracked(self.data.tracked_channels(), lakes, self.warehouse))
 
     def upsert(self) -> None:
         """Merge messages into the tables of current videos and comments."""
@@ -140,7 +153,7 @@ class Commands:
         self._show(result.read())
 
     def sql(self) -> None:
-        """Run a query over the warehouse's channels, videos and comments."""
+        """Run a query over the warehouse's tables."""
         register_warehouse(self.warehouse)
         self._show(ask(self.spark, self.options.text, self.options.parameters))
 
@@ -156,6 +169,9 @@ class Commands:
             keywords[name] = read(text)
         self._show(query(self.spark, self.data.root, **keywords))
 
+    def _client(self) -> ApiClient:
+        return ApiClient(HttpTransport(self.options.api_url), self.options.concurrency)
+
     def _named_topic(self, name: str) -> Topic:
         servers, settings = self.options.kafka, dict(self.options.topic_option)
         if not servers:
@@ -182,6 +198,13 @@ def _entity(name: str) -> Entity:
     raise argparse.ArgumentTypeError("choose channel, video or comment")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("write NAME=VALUE")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vidlake", description=__doc__)
     option = parser.add_argument
@@ -195,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--topic-option", help="a Spark source option, such as maxBytesPerTrigger", **pairs)
     option("--hive", action="store_true", help="use the Hive metastore as the catalog")
     option("--master", help="Spark master, unless spark-submit sets it")
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    option("--conf", help="a Spark setting, such as spark.jars.packages", **settings)
     option("--output", help="write the result to this new Parquet folder instead of showing it")
     option("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -216,10 +241,11 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **shared[argument])
         return subparser.add_argument
 
-    option = command(Commands.fetch, "--date")
-    option("--api-url", required=True, help="base address of the API")
-    option("--quota", required=True, type=int, help="attempts allowed for the run date")
-    option("--concurrency", type=int, default=8, help="requests in flight at once")
+    for fetching in (Commands.collect, Commands.fetch):
+        option = command(fetching, "--date")
+        option("--api-url", required=True, help="base address of the API")
+        option("--quota", required=True, type=int, help="attempts allowed for the run date")
+        option("--concurrency", type=int, default=8, help="requests in flight at once")
     command(Commands.daily, "entities", "--date")
     command(Commands.extract, "entity", "--date")
     option = command(Commands.load, "entity", "--date")
@@ -231,6 +257,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.backfill_comments, "--date")
     option = command(Commands.import_lake, "entity")
     option("path", help="the lake's folder")
+    command(Commands.purge)
     option = command(Commands.upsert)
     option("--since", type=day, help="skip messages received before this day")
     option = command(Commands.replay, "entity")
@@ -255,4 +282,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vidlake").setLevel(logging.INFO)
-    options.run(Commands(spark or build_session(options.master, hive=options.hive), options))
+    spark = spark or build_session(options.master, dict(options.conf), options.hive)
+    try:
+        options.run(Commands(spark, options))
+    except UnfinishedFetch as unfinished:
+        raise SystemExit(str(unfinished)) from unfinished

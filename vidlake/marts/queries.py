@@ -6,17 +6,19 @@ Those that store a table take the warehouse to write to, and use a scratch one i
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO
-from vidlake.marts import audiences, channels, comments, questions, videos, words
+from vidlake.functions.partitions import loaded_between
+from vidlake.marts import audiences, channel_days, channels, comments, questions, videos, words
 from vidlake.sources.folder import read_lake
 from vidlake.sources.warehouse import Warehouse, scratch_warehouse
 
 SNAPSHOT_DATE = dt.date(2024, 1, 6)
+BUILD_STEPS = (dt.date(2024, 1, 5), dt.date(2024, 1, 6))
 
 DISCUSSION_PARAMETERS = {
     "since": dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
@@ -34,6 +36,25 @@ def channel_scorecard(
     return (warehouse or scratch_warehouse(spark)).replace_table("channel_scorecard", mart)
 
 
+def refresh_channel_day_mart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    steps: Sequence[dt.date] = BUILD_STEPS,
+) -> DataFrame:
+    """The stored table of each channel's days, brought up to the lakes.
+
+    A table that does not exist yet is first built up through each of the load days in ``steps``,
+    so that a long history can be taken in parts.
+    """
+    lakes = {entity: read_lake(spark, data_dir, entity) for entity in ENTITIES}
+    table = (warehouse or scratch_warehouse(spark)).versioned("channel_days")
+    for last in () if table.current() else steps:
+        so_far = loaded_between(dt.date.min, last)
+        channel_days.refresh({entity: rows.where(so_far) for entity, rows in lakes.items()}, table)
+    return channel_days.refresh(lakes, table)
+
+
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's gains in subscribers and views, per snapshot and over seven days."""
     return channels.daily_growth(read_lake(spark, data_dir, CHANNEL))
