@@ -48,14 +48,16 @@ def test_groups_match_comparing_all_pairs(spark):
     assert found == all_pairs_groups(texts, STRICT)
 
 
-def test_crowds_and_templates_larger_than_a_block_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(chosen_path, "LEAF_SIZE", 24)
+@pytest.mark.parametrize("task_size", [24, 512], ids=["across_tasks", "within_tasks"])
+def test_crowds_and_templates_larger_than_a_block_lose_no_link(spark, monkeypatch, task_size):
+    monkeypatch.setattr(chosen_path, "TASK_SIZE", task_size)
     monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 16)
     draw, base = random.Random(1), prose(1, 140)
     crowd = [edited(base, *draw.sample(range(140), 1 + n % 6), mark=f"c{n}-") for n in range(150)]
     followers = [edited(words, 70, mark="f") for words in crowd[3:60:2]]
-    templated = [[*prose(2, 40), *prose(100 + number, 50)] for number in range(80)]
-    texts = [text(words) for words in draw.sample([*crowd, *followers, *templated], 259)]
+    templated = [[*prose(2, 40), *prose(100 + n // 2, 50 + n % 2)] for n in range(160)]
+    texts = [text(words) for words in [*crowd, *followers, *templated]]
+    draw.shuffle(texts)
     found = rows(group_near_duplicates(documents(spark, texts), STRICT))
     assert found == all_pairs_groups(texts, STRICT)
 

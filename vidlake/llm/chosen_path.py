@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from vidlake.llm import arrays
 from vidlake.llm.tasks import Batches, map_batches
 from vidlake.operators import frames
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint, checkpoint_counted
 
 TOKENS = 256
 TOKENS_PER_STEP = 3
 LEAF_SIZE = 64
-_LEAVES_AT_ONCE = 512
+# A node of up to this many sets goes on branching within one task. Larger ones do so across tasks.
+TASK_SIZE = 512
+_NODES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -96,40 +98,45 @@ def candidate_edges(sets: DataFrame, trees: Trees) -> DataFrame:
     rather than part them is proposed as a whole.
     """
     placed = sets.select("doc_id", F.explode("first_nodes").alias("node"))
-    shared = placed.groupBy("node").count().where("count > 1").select("node")
     # Most sets are alone in their nodes. Only the others have their signatures sent along.
-    meeting = frames.join_lookup(placed, shared, "node")
-    members = checkpoint(meeting.join(sets.select("doc_id", "signature"), "doc_id"))
-    leaves, crowds = [], []
+    members = _not_alone(placed).join(sets.select("doc_id", "signature"), "doc_id")
+    is_large, small, crowds = F.col("size") > TASK_SIZE, [], []
     while True:
-        nodes = checkpoint(_fates(members, trees))
-        members = frames.join_lookup(members, nodes, "node")
-        leaves.append(members.where("fate = 'leaf'"))
-        fates = {fate for (fate,) in nodes.select("fate").distinct().collect()}
-        if "crowd" in fates:
-            crowds.append(members.where("fate = 'crowd'").select("doc_id", "least"))
-        if "branch" not in fates:
+        members, _, in_large_nodes = checkpoint_counted(members, is_large)
+        small.append(members.where(~is_large))
+        if not in_large_nodes:
             break
-        members = checkpoint(_children(members.where("fate = 'branch'"), trees))
-
-    listed = F.collect_list(F.struct("doc_id", "signature")).alias("members")
-    gathered = frames.union_all(leaves).groupBy("node").agg(listed).select("members")
+        large = members.where(is_large)
+        nodes, count, branching = checkpoint_counted(_hubs(large, trees), F.isnull("hub"))
+        large = large.join(frames.broadcast_if_few(nodes, count), "node")
+        crowds.append(frames.having(large, "hub").select("doc_id", "hub").toDF("source", "target"))
+        if not branching:
+            break
+        members = _not_alone(checkpoint(_children(large.where(F.isnull("hub")), trees)))
 
-    def compare_leaves(batches: Batches) -> Batches:
+    def search_nodes(batches: Batches) -> Batches:
         for batch in batches:
-            for first in range(0, len(batch), _LEAVES_AT_ONCE):
-                yield _compare(batch["members"].slice(first, _LEAVES_AT_ONCE), trees.min_agreement)
+            for first in range(0, len(batch), _NODES_AT_ONCE):
+                yield _search(batch.slice(first, _NODES_AT_ONCE), trees)
+
+    listed = F.sort_array(F.collect_list(F.struct("doc_id", "signature"))).alias("members")
+    gathered = frames.union_all(small).groupBy("node").agg(listed)
+    found = map_batches(gathered, search_nodes, "source long, target long")
+    return frames.union_all([found, *crowds])
 
-    compared = map_batches(gathered, compare_leaves, "source long, target long")
-    return frames.union_all([compared, *(crowd.toDF("source", "target") for crowd in crowds)])
+
+def _not_alone(members: DataFrame) -> DataFrame:
+    """The members of nodes that have several, with their node's ``size``."""
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"))
+    return frames.join_lookup(members, sizes.where("size > 1"), "node")
 
 
 def _token(signature: Column, number: Column) -> Column:
     return signature.substr(number + 1, F.lit(1))
 
 
-def _fates(members: DataFrame, trees: Trees) -> DataFrame:
-    """Per node of two or more its ``least`` id and ``fate``: leaf, crowd or branch.
+def _hubs(members: DataFrame, trees: Trees) -> DataFrame:
+    """Per node the ``hub`` that all its members link to if it is a crowd, and else null.
 
     Two random pairs of members tell a crowd. A wrong guess costs time, but no recall.
     """
@@ -141,11 +148,8 @@ def _fates(members: DataFrame, trees: Trees) -> DataFrame:
         agreed = F.filter(tokens, lambda number: _token(one, number) == _token(other, number))
         return F.size(agreed) >= trees.crowded_agreement
 
-    size = F.count("*")
-    large = F.when(is_alike(0) & is_alike(1), "crowd").otherwise("branch")
-    fate = F.when(size > LEAF_SIZE, large).when(size > 1, "leaf")
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("least"), fate.alias("fate"))
-    return frames.having(nodes, "fate")
+    hub = F.when(is_alike(0) & is_alike(1), F.min("doc_id"))
+    return members.groupBy("node").agg(hub.alias("hub"))
 
 
 def _children(members: DataFrame, trees: Trees) -> DataFrame:
@@ -160,18 +164,46 @@ def _children(members: DataFrame, trees: Trees) -> DataFrame:
     return members.select("doc_id", F.explode(children).alias("node"), "signature")
 
 
-def _compare(leaves: pa.ListArray, min_agreement: int) -> pa.RecordBatch:
-    """Compare all signatures within each leaf, and link every member to the least it leads to."""
-    members = leaves.flatten()
-    sizes = leaves.value_lengths().to_numpy()
+def _search(gathered: pa.RecordBatch, trees: Trees) -> pa.RecordBatch:
+    """Grow some nodes down to their leaves, and link every member to the least it leads to."""
+    members = gathered["members"].flatten()
     signatures = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint8)
     signatures = signatures.reshape(-1, TOKENS)
-    following = np.repeat(sizes.cumsum(), sizes) - np.arange(len(members)) - 1
+
+    def agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (signatures[one] == signatures[other]).sum(axis=1)
+
+    nodes = gathered["node"].to_numpy().view(np.uint64)
+    nodes = np.repeat(nodes, gathered["members"].value_lengths())
+    rows, pairs = np.arange(len(members)), []
+    while len(rows):
+        first, last = arrays.runs(nodes)
+        sizes = last - first + 1
+        in_leaf = np.repeat(sizes <= LEAF_SIZE, sizes)
+        following = (np.repeat(last, sizes) - np.arange(len(rows))) * in_leaf
+        for gap in range(1, following.max() + 1):
+            pair = rows[np.flatnonzero(following >= gap) + [[0], [gap]]]
+            pairs.append(pair[:, agreement(*pair) >= trees.min_agreement])
+
+        hubs = np.repeat(rows[first], sizes)
+        alike = np.add.reduceat(agreement(rows, hubs), first) >= sizes * trees.crowded_agreement
+        in_crowd = np.repeat(alike, sizes) & ~in_leaf
+        pairs.append([rows[in_crowd], hubs[in_crowd]])
+        onward = ~(in_leaf | in_crowd)
+        rows, nodes = _branch(rows[onward], nodes[onward], signatures, trees)
+
     ids, numbers = np.unique(members.field("doc_id").to_numpy(), return_inverse=True)
-    pairs = []
-    for gap in range(1, sizes.max()):
-        rows = np.flatnonzero(following >= gap)
-        close = rows[(signatures[rows] == signatures[rows + gap]).sum(axis=1) >= min_agreement]
-        pairs.append([numbers[close], numbers[close + gap]])
-    least = ids[arrays.least_reachable(len(ids), *np.hstack(pairs))]
+    least = ids[arrays.least_reachable(len(ids), *numbers[np.hstack(pairs)])]
     return pa.record_batch({"source": ids[ids != least], "target": least[ids != least]})
+
+
+def _branch(
+    rows: np.ndarray, nodes: np.ndarray, signatures: np.ndarray, trees: Trees
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row once per branch, with the child that its tokens lead to, sorted by child."""
+    rows = np.repeat(rows, trees.branches)
+    nodes = arrays.mix(nodes[:, None] + arrays.odd_seeds(trees.branches)).ravel()
+    for _ in range(TOKENS_PER_STEP):
+        nodes = arrays.mix(nodes + signatures[rows, nodes % TOKENS])
+    order = np.argsort(nodes, kind="stable")
+    return rows[order], nodes[order]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vidlake.llm.words import Words
 from vidlake.operators import frames
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint_counted
 
 # A stretch of a text, in words and in UTF-8 bytes. Both count from 0 and exclude the end.
 SPAN_FIELDS = "start_word int, end_word int, start_byte int, end_byte int"
@@ -35,14 +35,12 @@ def _join_ids(documents: DataFrame, ids: DataFrame, count: int, how: str) -> Dat
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents named in a single column. If those are few, no text is shuffled."""
-    ids = checkpoint(ids)
-    return _join_ids(documents, ids, ids.count(), "semi")
+    return _join_ids(documents, *checkpoint_counted(ids), "semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents not named in a single column. If those named are few, no text is shuffled."""
-    ids = checkpoint(ids)
-    return _join_ids(documents, ids, ids.count(), "anti")
+    return _join_ids(documents, *checkpoint_counted(ids), "anti")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -51,8 +49,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     Only the ids are read to find such rows, and only such rows are shuffled.
     """
     counted = frames.having(documents.select("doc_id"), "doc_id").groupBy("doc_id").count()
-    repeated = checkpoint(counted.where("count > 1").select("doc_id"))
-    count = repeated.count()
+    repeated, count = checkpoint_counted(counted.where("count > 1").select("doc_id"))
     if not count:
         return documents
     preference = F.struct("text", F.to_json(F.struct("*")))

@@ -17,8 +17,8 @@ from vidlake.llm import arrays, chosen_path, corpus
 from vidlake.llm.similarity import Similarity, confirmed_components
 from vidlake.llm.tasks import over_texts
 from vidlake.operators import frames
-from vidlake.operators.graphs import connected_components
-from vidlake.storage import checkpoint
+from vidlake.operators.graphs import least_connected
+from vidlake.storage import checkpoint, checkpoint_counted
 
 RECALL = 0.999_999
 
@@ -50,17 +50,14 @@ def drop_near_duplicates(
 def _grouped(texts: DataFrame, similarity: Similarity, recall: float) -> DataFrame:
     trees = chosen_path.Trees.for_recall(similarity.percent / 100, recall)
     sketches = checkpoint(_sketches(texts, similarity, trees))
-    classes = checkpoint(
-        sketches.where("n_shingles > 0")
-        .groupBy("fingerprint", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    edges = chosen_path.candidate_edges(sketches.join(classes, "doc_id", "semi"), trees)
-    edges = checkpoint(edges.distinct())
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    clusters = checkpoint(connected_components(nodes, edges).toDF("doc_id", "cluster"))
-    clustered = corpus.with_ids(texts, clusters.select("doc_id")).join(clusters, "doc_id")
-    linked = confirmed_components(clustered.join(classes.drop("fingerprint"), "doc_id"), similarity)
+    # Equal sets have equal sketches, so any one of them will do.
+    sketch = (F.first(name).alias(name) for name in ("signature", "first_nodes"))
+    equal = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    classes = checkpoint(equal.agg(F.min("doc_id").alias("doc_id"), *sketch))
+    stars = least_connected(chosen_path.candidate_edges(classes, trees))
+    ends = stars.select(F.explode(F.array("node", "component")), "component").distinct()
+    clusters = frames.broadcast_if_few(*checkpoint_counted(ends.toDF("doc_id", "cluster")))
+    linked = confirmed_components(texts.join(clusters, "doc_id"), similarity)
 
     of_class = classes.join(linked, "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component")

@@ -21,7 +21,7 @@ from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_wi
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
-from vidlake.storage import checkpoint, checkpoint_and_release
+from vidlake.storage import checkpoint_and_release, checkpoint_counted
 
 # A much-quoted document answers for about this many windows in each of the tasks that it goes to.
 BLOCK_WINDOWS = 20_000
@@ -67,11 +67,12 @@ def _with_spans(documents: DataFrame, name: str, passages: Passages) -> DataFram
     overlapping = _overlapping(_with_earliest(_windows(texts, passages)), passages.min_hashes)
     anchors = F.collect_list(F.struct("minhash", "source_centre")).alias("anchors")
     requests = checkpoint_and_release(overlapping.groupBy("doc_id", "source_id").agg(anchors))
-    spans = checkpoint(_merged(checkpoint_and_release(_verified(texts, requests, passages))))
+    findings = checkpoint_and_release(_verified(texts, requests, passages))
+    spans, count = checkpoint_counted(_merged(findings))
 
     listed = F.sort_array(F.collect_list("span")).alias("spans")
     found = spans.groupBy("doc_id").agg(listed).select(F.struct("doc_id", "spans").alias(name))
-    found = frames.broadcast_if_few(found, spans.count())
+    found = frames.broadcast_if_few(found, count)
     marked = documents.join(found, F.col("doc_id") == F.col(name).doc_id, "left")
     none = F.array().cast(f"array<struct<{_SPAN}>>")
     return marked.withColumn(name, F.coalesce(F.col(name).spans, none))
@@ -137,8 +138,8 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> Data
     """Per request the source's shingles within a passage's reach of the windows asked for."""
     work = F.size("anchors") + _REQUEST_OVERHEAD
     dealt = frames.with_blocks(requests, ["source_id"], "doc_id", work, BLOCK_WINDOWS)
-    blocks = checkpoint(dealt.select("source_id", "block").distinct())
-    wanted = frames.broadcast_if_few(blocks, blocks.count())
+    blocks = dealt.select("source_id", "block").distinct()
+    wanted = frames.broadcast_if_few(*checkpoint_counted(blocks))
     sources = texts.toDF("source_id", "text").join(wanted, "source_id")
     listed = F.collect_list(F.struct("doc_id", "anchors")).alias("requests")
     asked = dealt.groupBy("source_id", "block").agg(listed)

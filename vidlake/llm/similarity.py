@@ -14,13 +14,12 @@ from vidlake.llm import arrays
 from vidlake.llm.tasks import Batches, map_batches, over_texts
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
-from vidlake.operators.graphs import connected_components
-from vidlake.storage import checkpoint
+from vidlake.operators.graphs import least_connected
+from vidlake.storage import checkpoint, checkpoint_counted
 
 # One task compares about this many documents, or this much text, at a time.
 BLOCK_DOCUMENTS = 256
 BLOCK_BYTES = 2 << 20
-ANCHORS = 4
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -63,14 +62,16 @@ class Similarity:
 def confirmed_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``doc_id`` that links lead from to a lesser id of its cluster.
 
-    ``members`` has ``doc_id``, ``cluster``, ``n_shingles``, ``copies`` and ``text``. The result is
-    that of comparing all pairs within each cluster. A small cluster is one block of work.
+    ``members`` has ``doc_id``, ``cluster`` and ``text``. The result is that of comparing all pairs
+    within each cluster. A small cluster is one block of work.
     """
-    blocked = _in_blocks(checkpoint(members))
-    small = _link_within(blocked.where("n_blocks = 1"), ["cluster"], similarity)
-    large = checkpoint(blocked.where("n_blocks > 1").drop("n_blocks", "block"))
-    found = small.toDF("doc_id", "component")
-    return found if large.isEmpty() else found.union(_large_components(large, similarity))
+    is_large = F.col("n_blocks") > 1
+    blocked, _, in_large = checkpoint_counted(_in_blocks(checkpoint(members)), is_large)
+    found = _link_within(blocked.where(~is_large), ["cluster"], similarity)
+    if in_large:
+        large = _linkable(blocked.where(is_large), similarity)
+        found = found.union(least_connected(_links_across_blocks(large, similarity)))
+    return found.toDF("doc_id", "component")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -82,33 +83,8 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _large_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Components within clusters of many blocks.
-
-    A few typical members join every block, which connects a group of near copies in linear work.
-    Only those left outside a cluster's largest component are then compared with all its blocks.
-    """
-    members = checkpoint(_in_blocks(checkpoint(_linkable(members, similarity))))
-    typical = ["private", F.desc("copies"), F.desc("n_shingles"), "doc_id"]
-    anchors = frames.top_per_group(members, ["cluster"], typical, ANCHORS).drop("rank")
-    anchored = members.unionByName(anchors.withColumn("block", _each_of("n_blocks")))
-    nodes = members.select(F.col("doc_id").alias("node"), "cluster")
-    links = _link_within(anchored, ["cluster", "block"], similarity)
-    labelled = checkpoint(connected_components(nodes, links))
-
-    sizes = labelled.groupBy("cluster", "component").count()
-    largest = frames.top_per_group(sizes, ["cluster"], [F.desc("count"), "component"], 1)
-    outside = frames.join_lookup(labelled, largest.select("component"), "component", "anti")
-    strays = checkpoint(members.join(outside, F.col("doc_id") == F.col("node"), "semi"))
-    if not strays.isEmpty():
-        known = labelled.select("node", "component").toDF("source", "target")
-        links = known.union(_stray_links(strays, members, similarity))
-        labelled = connected_components(nodes, links)
-    return labelled.where("node != component").select("node", "component")
-
-
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that a link is possible for, each with its number of ``private`` shingles.
+    """The members that a link is possible for, with their ``size`` and ``private`` shingles.
 
     A shingle that no other member has is in no intersection, but in every union. That rules out,
     without comparing any pair, pages that only share a template.
@@ -119,41 +95,64 @@ def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("text"),
     )
     held = members.select("cluster", "doc_id", F.explode_outer(sets).alias("shingle"))
-    only_holder = F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")
-    holders = frames.having(held.groupBy("cluster", "shingle").agg(only_holder), "doc_id")
-    counted = checkpoint(
-        members.join(holders.groupBy("doc_id").count(), "doc_id", "left").select(
-            "doc_id", "cluster", "n_shingles", F.zeroifnull("count").alias("private")
-        )
+    holders = held.groupBy("cluster", "shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
     )
-    size, private = F.col("n_shingles"), F.col("private")
+    facts = members.withColumn("size", F.size(sets))
+    facts = facts.unionByName(holders.where("holders = 1"), allowMissingColumns=True)
+    own = F.max("text").alias("text"), F.max("size").alias("size")
+    private = F.count("holders").alias("private")
+    counted = checkpoint(facts.groupBy("cluster", "doc_id").agg(*own, private))
+
+    size, private = F.col("size"), F.col("private")
     least = F.min(size).alias("least_size"), F.min(private).alias("least_private")
-    bounded = frames.join_lookup(counted, counted.groupBy("cluster").agg(*least), "cluster")
+    limits = frames.broadcast_if_few(*checkpoint_counted(counted.groupBy("cluster").agg(*least)))
     least_union = F.greatest(size + F.col("least_private"), private + F.col("least_size"))
-    possible = bounded.where(100 * (size - private) >= similarity.percent * least_union)
-    return members.join(possible.select("doc_id", "private"), "doc_id")
+    possible = 100 * (size - private) >= similarity.percent * least_union
+    return counted.join(limits, "cluster").where(possible).select(*counted.columns)
+
+
+def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect what links connect, within clusters of many blocks.
+
+    A typical member joins every block as its anchor, which connects a group of near copies in
+    linear work. Only the strays, which no links lead to it, are then compared with all blocks.
+    """
+    members = checkpoint(_in_blocks(members))
+    anchors = frames.top_per_group(members, ["cluster"], ["private", F.desc("size"), "doc_id"], 1)
+    anchors, count = checkpoint_counted(anchors)
+    visitors = anchors.withColumn("block", _each_of("n_blocks"))
+    anchored = members.unionByName(visitors, allowMissingColumns=True)
+    links = checkpoint(_link_within(anchored, ["cluster", "block"], similarity, F.isnull("rank")))
+
+    ends = frames.broadcast_if_few(anchors.select(F.col("doc_id").alias("target")), count)
+    connected = links.join(ends, "target", "semi").select("source").union(anchors.select("doc_id"))
+    strays, count = checkpoint_counted(members.join(connected.toDF("doc_id"), "doc_id", "anti"))
+    return links.union(_stray_links(strays, members, similarity)) if count else links
 
 
 def _stray_links(strays: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each block of strays with each block of their cluster."""
     dealt = _in_blocks(strays.withColumnRenamed("n_blocks", "cluster_blocks").drop("block"))
     dealt = dealt.withColumnsRenamed({"block": "stray_block", "n_blocks": "stray_blocks"})
-    visits = dealt.select("cluster", "stray_blocks").distinct()
-    hosts = frames.join_lookup(members, visits, "cluster")
+    visits = checkpoint_counted(dealt.select("cluster", "stray_blocks").distinct())
+    hosts = members.join(frames.broadcast_if_few(*visits), "cluster")
     meetings = dealt.withColumn("block", _each_of("cluster_blocks")).unionByName(
         hosts.withColumn("stray_block", _each_of("stray_blocks")), allowMissingColumns=True
     )
     return _link_within(meetings, ["cluster", "block", "stray_block"], similarity)
 
 
-def _link_within(members: DataFrame, block: list[str], similarity: Similarity) -> DataFrame:
-    """An edge from each document to the least one that links within its block lead to."""
-    listed = F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("members")
+def _link_within(
+    members: DataFrame, block: list[str], similarity: Similarity, *order: Column
+) -> DataFrame:
+    """An edge from each document to the first, by ``order`` and id, that its block links it to."""
+    listed = F.sort_array(F.collect_list(F.struct(*order, "doc_id", "text"))).alias("members")
 
     def link_blocks(batches: Batches) -> Batches:
         blocks = (row.values for batch in batches for row in batch["members"])
         for chunk in in_chunks(blocks, lambda own: own.nbytes):
-            both = np.hstack([_least_linked(own, similarity) for own in chunk])
+            both = np.hstack([_first_linked(own, similarity) for own in chunk])
             sources, targets = both[:, both[0] != both[1]]
             yield pa.record_batch({"source": sources, "target": targets})
 
@@ -161,8 +160,8 @@ def _link_within(members: DataFrame, block: list[str], similarity: Similarity) -
     return map_batches(gathered, link_blocks, "source long, target long")
 
 
-def _least_linked(block: pa.StructArray, similarity: Similarity) -> np.ndarray:
+def _first_linked(block: pa.StructArray, similarity: Similarity) -> np.ndarray:
     ids = block.field("doc_id").to_numpy()
     sets = [own for chunk in in_chunks(utf8(block.field("text"))) for own in similarity.sets(chunk)]
-    least = arrays.least_reachable(len(ids), *np.nonzero(np.triu(similarity.links(sets), 1)))
-    return np.array([ids, ids[least]])
+    first = arrays.least_reachable(len(ids), *np.nonzero(np.triu(similarity.links(sets), 1)))
+    return np.array([ids, ids[first]])
