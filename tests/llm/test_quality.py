@@ -129,7 +129,7 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, discriminant):
     given = [*enumerate(ODD_TEXTS), (0, ""), (None, None)]
     found = scores(with_clashes(frame(spark, DOCUMENTS, given), "features"), discriminant)
     assert len(found) == len(given) and all(0 <= score <= 1 for _, score in found)
-    assert [score for _, score in found[1:4]] == pytest.approx([found[0][1]] * 3)
+    assert found[:5] == [(None, 0), (0, 0), (0, 0), (1, 0), (2, 0)]
 
 
 def test_empty_tables_give_undecided_models_and_empty_results(spark):

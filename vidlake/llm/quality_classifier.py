@@ -21,8 +21,16 @@ from vidlake.operators import frames
 DIMENSIONS = len(statistics.RATIOS)
 VARIANCE_FLOOR = 1e-4
 
-# As if every text had a few more words, so that one odd word cannot make a short text extreme.
-_PADDING = {"n_words": 2, "word_chars": 10, "n_lines": 1}
+# The counts of a line of ordinary prose. Added to every text's, they keep one odd word from making
+# a short text extreme.
+_PADDING = {
+    "n_lines": 1,
+    "n_words": 10,
+    "word_chars": 50,
+    "n_capitals": 1,
+    "n_stops": 1.5,
+    "n_short_words": 4,
+}
 
 
 @dataclass(frozen=True)
@@ -56,11 +64,14 @@ class Discriminant:
 def describe(documents: DataFrame) -> DataFrame:
     """Per row its ``doc_id`` and ``features``: square roots of the text's ratios.
 
-    The root evens out the variance of rare and common events. Null and empty texts give zeros.
+    The root evens out the variance of rare and common events. A null text, or one without words,
+    has null features.
     """
 
     def transformed(chunk: list[bytes]) -> pa.Array:
-        return pa.array(list(np.sqrt(statistics.ratios(statistics.count(chunk), _PADDING))))
+        counts = statistics.count(chunk)
+        points = np.sqrt(statistics.ratios(counts, _PADDING))
+        return pa.array(list(points), pa.list_(pa.float64()), mask=counts["n_words"] == 0)
 
     features = over_texts(transformed, "array<double>", F.col("text"))
     return documents.select("doc_id", features.alias("features"))
@@ -69,14 +80,15 @@ def describe(documents: DataFrame) -> DataFrame:
 def fit_discriminant(
     described: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.2
 ) -> Discriminant:
-    """Fit on every described row that ``labels`` gives a ``quality`` of 0 or 1.
+    """Fit on every row with words that ``labels`` gives a ``quality`` of 0 or 1.
 
     Each class's covariance moves by ``pooling`` towards that of both, and then by ``shrinkage``
     towards its own diagonal. Repeated labels count once. If a class has no example, the texts say
     nothing, and every score is the smoothed share of good labels.
     """
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    moments = _moments(frames.join_lookup(described.select("doc_id", "features"), usable, "doc_id"))
+    points = frames.having(described.select("doc_id", "features"), "features")
+    moments = _moments(frames.join_lookup(points, usable, "doc_id"))
     counts = moments[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
@@ -95,11 +107,14 @@ def fit_discriminant(
 def score(described: DataFrame, model: Discriminant) -> DataFrame:
     """Per row its ``doc_id`` and ``score``, the probability that it is good.
 
-    Every row gets a score from its own text alone, also with a null or repeated id.
+    Every row gets a score from its own text alone, also with a null or repeated id. A text without
+    words scores 0.
     """
 
     def probability(features: pa.Array) -> pa.Array:
-        return pa.array(model.probability(features.flatten().to_numpy().reshape(-1, DIMENSIONS)))
+        scores, points = np.zeros(len(features)), features.flatten().to_numpy()
+        scores[np.asarray(features.is_valid())] = model.probability(points.reshape(-1, DIMENSIONS))
+        return pa.array(scores)
 
     return described.select("doc_id", over_arrays(probability, "double", "features").alias("score"))
 

@@ -68,10 +68,9 @@ def count(texts: list[bytes]) -> dict[str, np.ndarray]:
 
 
 def ratios(counts: Mapping[str, np.ndarray], padding: Mapping[str, float]) -> np.ndarray:
-    """A row per text and a column per ratio. ``padding`` is added to the denominators."""
-    return np.column_stack(
-        [counts[part] / (counts[whole] + padding[whole]) for part, whole in RATIOS.values()]
-    )
+    """A row per text and a column per ratio. ``padding`` is added to the counts first."""
+    padded = {name: values + padding.get(name, 0) for name, values in counts.items()}
+    return np.column_stack([padded[part] / padded[whole] for part, whole in RATIOS.values()])
 
 
 def _stutters(words: Words) -> np.ndarray:
