@@ -40,6 +40,12 @@ def test_slots_are_gapless_and_independent_of_partitions(spark):
     assert len({(row[0], row[3]) for row in placed}) == len({row[0] for row in placed})
 
 
+def test_a_key_with_many_equal_rows_is_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("vidlake.llm.sharding.BLOCK_ROWS", 50)
+    table = spark.range(900).select(F.least("id", F.lit(600)).alias("key"))
+    assert rows(assign_shards(table, "key", equal_weights(1)), "slot") == [*zip(range(900))]
+
+
 def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
     table, path = spark.range(200), str(tmp_path / "shards")
     write_shards(table, "id", equal_weights(3), path)

@@ -11,9 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.operators import frames
 from vidlake.session import shuffle_partitions
+from vidlake.storage import checkpoint
 
 MAX_RANGE_BITS = 16
+BLOCK_ROWS = 100_000
 
 
 def equal_weights(count: int) -> dict[int, float]:
@@ -40,7 +43,7 @@ def shard_of(key: Column, weights: Mapping[int, float]) -> Column:
 def assign_shards(records: DataFrame, key: str, weights: Mapping[int, float]) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a shuffled order.
 
-    Columns of these two names are replaced. Rows with equal keys, null included, get neighbouring
+    Columns of these two names are replaced. Rows with equal keys, null included, get different
     slots of one shard. No task numbers a whole shard: each takes a range of hashes, and starts at
     the number of rows in the ranges before it.
     """
@@ -52,16 +55,25 @@ def assign_shards(records: DataFrame, key: str, weights: Mapping[int, float]) ->
         place.alias("place"),
         F.shiftright(place, 64 - range_bits).alias("range"),
     )
-    up_to = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
-    starts = placed.groupBy("shard", "range").count().withColumn("start", up_to - F.col("count"))
-    content = F.xxhash64(F.to_json("record"))
-    in_range = Window.partitionBy("shard", "range").orderBy("place", content)
+    placed, task = _with_block(placed), ["shard", "range", "block"]
+    up_to = F.sum("count").over(Window.partitionBy("shard").orderBy("range", "block"))
+    starts = placed.groupBy(*task).count().withColumn("start", up_to - F.col("count"))
+    in_range = Window.partitionBy(*task).orderBy("place", F.xxhash64(F.to_json("record")))
     slot = F.col("start") + F.row_number().over(in_range) - 1
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
-    numbered = placed.join(starts, ["shard", "range"], "left")
+    numbered = placed.join(starts, task, "left")
     return numbered.select(record.alias("record")).select("record.*")
 
 
+def _with_block(placed: DataFrame) -> DataFrame:
+    """Deal the rows of any key that has too many for one task into blocks."""
+    if placed.groupBy("place").count().where(F.col("count") > BLOCK_ROWS).isEmpty():
+        return placed.withColumn("block", F.lit(0))
+    # Equal rows can be told apart only by a number that is stored with them.
+    numbered = checkpoint(placed.withColumn("row", F.monotonically_increasing_id()))
+    return frames.with_blocks(numbered, ["place"], "row", F.lit(1), BLOCK_ROWS)
+
+
 def moves(
     records: DataFrame, key: str, before: Mapping[int, float], after: Mapping[int, float]
 ) -> DataFrame:
