@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.operators import frames, ordering
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint, checkpoint_counted
 
 UNKNOWN_ROLE = "unknown"
 
@@ -45,19 +45,26 @@ def format_chats(
     ``turns_per_part`` turns; then its parts, joined in order, are the whole of it.
 
     Conversations are compared by roles and texts, and of equal ones the least id stays. Repeated
-    rows count once. Turns go by number, nulls last, then by role and text. A null text is empty,
-    a null role is ``unknown``, and a row without ``conv_id`` belongs to no conversation.
+    rows count once. Turns go by number, nulls last, then by role and the MD5 of their text. A null
+    text is empty, a null role is ``unknown``, and a row without ``conv_id`` is in no conversation.
     """
+    text = F.coalesce("text", F.lit(""))
     message = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.unhex(F.md5(text)).alias("digest"),
     )
-    messages = frames.having(turns, "conv_id").select("conv_id", message.alias("message"))
-    in_order = F.sort_array(F.collect_set("message")).alias("messages")
-    parts = _with_part(messages, turns_per_part).groupBy(*_PART).agg(in_order)
-    maximal = _maximal(checkpoint(_prefix_hashes(parts, turns_per_part)))
+    owned = frames.having(turns, "conv_id")
+    messages = owned.select("conv_id", message.alias("message"), text.alias("text"))
+    by_part = _with_part(messages, turns_per_part).groupBy(*_PART)
+
+    def in_order(value: Column) -> DataFrame:
+        return by_part.agg(F.sort_array(F.collect_set(value)).alias("messages"))
+
+    # Digests decide what stays, so the texts are shuffled only once, to be rendered.
+    maximal = _maximal(checkpoint(_prefix_hashes(in_order(F.col("message")), turns_per_part)))
+    parts = in_order(F.col("message").withField("text", F.col("text")))
     kept = maximal.select("conv_id", F.explode(F.sequence(F.lit(0), "part")).alias("part"))
     return parts.join(kept, _PART, "semi").select(
         *_PART,
@@ -70,8 +77,7 @@ def format_chats(
 def _with_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Only conversations too long for one part have their turns numbered, across many tasks."""
     sizes = messages.groupBy("conv_id").count()
-    long = checkpoint(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    count = long.count()
+    long, count = checkpoint_counted(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     whole = messages.withColumn("part", F.lit(0))
     if not count:
         return whole
@@ -79,7 +85,7 @@ def _with_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
     distinct = checkpoint(messages.join(long, "conv_id", "semi").distinct())
     numbered = ordering.with_running_total(distinct, ["conv_id"], ["message"], F.lit(1))
     part = F.floor((F.col("running_total") - 1) / turns_per_part).cast("int")
-    return whole.join(long, "conv_id", "anti").union(numbered.select("conv_id", "message", part))
+    return whole.join(long, "conv_id", "anti").union(numbered.select(*messages.columns, part))
 
 
 def _prefix_hashes(parts: DataFrame, turns_per_part: int) -> DataFrame:
@@ -89,7 +95,7 @@ def _prefix_hashes(parts: DataFrame, turns_per_part: int) -> DataFrame:
     in_part = Window.partitionBy(*_PART).orderBy("index")
 
     def rolling(lane: str) -> Column:
-        term = F.xxhash64(F.lit(lane), position, "message.role", "message.text")
+        term = F.xxhash64(F.lit(lane), position, "message.role", "message.digest")
         return F.bit_xor(term).over(in_part).alias(lane)
 
     ends_part = F.lead("index").over(in_part).isNull().alias("ends_part")

@@ -5,7 +5,7 @@ WITH turns AS (
         SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
         FROM conversations
     )
-    WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+    WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, md5(text))
 ), chats AS (
     SELECT conv_id, list([role, text] ORDER BY place) AS messages,
         string_agg(rendered, '' ORDER BY place) AS whole,
