@@ -211,9 +211,11 @@ class VersionedTable:
         statement = f"CREATE TABLE {draft} ({columns}) USING parquet{layout} LOCATION :location"
         self.spark.sql(statement, {"location": location})
         if version.dates:
-            places = [f"{self.path}/{own}/date={date}" for date, own in version.dates.items()]
-            added = " ".join(f"PARTITION (date = '{date}') LOCATION ?" for date in version.dates)
-            self.spark.sql(f"ALTER TABLE {draft} ADD {added}", places)
+            places, clauses = {}, []
+            for number, (date, own) in enumerate(version.dates.items()):
+                places[f"place_{number}"] = f"{self.path}/{own}/date={date}"
+                clauses.append(f"PARTITION (date = '{date}') LOCATION :place_{number}")
+            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}", places)
         elif version.partition_by and version.dates is None:
             self.spark.catalog.recoverPartitions(draft)
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._part(folder)}")
