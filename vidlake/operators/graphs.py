@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vidlake.operators import frames
 from vidlake.storage import checkpoint, checkpoint_counted
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the least node that a chain of edges leads to."""
@@ -25,13 +27,20 @@ def least_connected(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
     )
-    links, count = checkpoint_counted(links.distinct())
+    links, count = _stored(links)
     while not _only_stars(links):
         rewired = _rewire_lower_neighbours(_rewire_higher_neighbours(links, count), count)
-        links, count = checkpoint_counted(rewired.distinct())
+        links, count = _stored(rewired)
     return links.toDF("node", "component")
 
 
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    """The different links and their number. A pass reads them often, so few get few tasks."""
+    links, count = checkpoint_counted(links.distinct())
+    tasks = max(count // LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+    return links.coalesce(tasks), count
+
+
 def _with_least_neighbour(links: DataFrame, end: str, count: int) -> DataFrame:
     """Add to each of at most ``count`` links the ``least`` lower neighbour of one of its ends."""
     least = links.groupBy(F.col("node").alias(end)).agg(F.min("lower").alias("least"))
