@@ -21,8 +21,8 @@ from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
 from vidlake.marts.questions import ask, register_warehouse
 from vidlake.plans import upsert
 from vidlake.plans.compact import compact
-from vidlake.plans.daily import Route, catch_up, collect_day, run_daily_job
-from vidlake.plans.extract import extract
+from vidlake.plans.daily import Route, catch_up, collect_day, run_daily_jobs
+from vidlake.plans.extract import extract, extraction
 from vidlake.plans.fetch import fetch
 from vidlake.plans.load import load, replay
 from vidlake.plans.promote import backfill_comments, import_int32_lake, promote, rebuild
@@ -77,23 +77,23 @@ class Commands:
             raise SystemExit("the quota ran out; run again with a higher one to fetch the rest")
 
     def daily(self) -> None:
-        """Extract, load and promote a day's archived responses."""
-        job = partial(
-            run_daily_job, self.data.tracked_channels(), self.options.date, self.data.responses()
-        )
+        """Extract, load and promote the archived responses of a day, or of each in a range."""
+        first, last = self.options.days or [self.options.date] * 2
+        days = [first + dt.timedelta(days=number) for number in range((last - first).days + 1)]
+        job = partial(run_daily_jobs, self.data.tracked_channels(), days, self.data.responses())
         jobs = [
             partial(job, self._route(entity), self.data.failure_reports(entity))
             for entity in self.options.entities
         ]
-        for run in run_together(self.spark, *jobs):
-            print(run)
+        for runs in run_together(self.spark, *jobs):
+            print(*runs, sep="\n")
 
     def extract(self) -> None:
         """Publish the records in a day's archived responses."""
         entity, day = self.options.entity, self.options.date
-        responses, reports = self.data.responses().on(day), self.data.failure_reports(entity)
-        channels = self.data.tracked_channels()
-        extract(entity, responses, self._topic(entity), reports, day.isoformat(), channels)
+        found = extraction(entity, self.data.responses().on(day), self.data.tracked_channels())
+        reports = self.data.failure_reports(entity)
+        extract(entity, found, self._topic(entity), reports, day.isoformat())
 
     def load(self) -> None:
         """Append a topic's new messages to the lake."""
@@ -246,7 +246,8 @@ def build_parser() -> argparse.ArgumentParser:
         option("--api-url", required=True, help="base address of the API")
         option("--quota", required=True, type=int, help="attempts allowed for the run date")
         option("--concurrency", type=int, default=8, help="requests in flight at once")
-    command(Commands.daily, "entities", "--date")
+    option = command(Commands.daily, "entities", "--date")
+    option("--days", help="make up for a range of missed runs instead", **day_range)
     command(Commands.extract, "entity", "--date")
     option = command(Commands.load, "entity", "--date")
     option("--quarantine", action="store_true", help="set faulty messages aside")

@@ -1,7 +1,7 @@
 """API responses flattened into channel, video and comment records.
 
-Records keep every field as the text that the API sent. Typing is left to the load, so that the
-topic carries odd values as they were.
+Beside their ``run_date``, records keep every field as the text that the API sent. Typing is left to
+the load, so that the topic carries odd values as they were.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def _field(entity: Entity, name: str) -> Column:
 
 
 def _flatten(items: DataFrame, entity: Entity) -> DataFrame:
-    return items.select(*(_field(entity, name).alias(name) for name in entity.columns))
+    return items.select("run_date", *(_field(entity, name).alias(name) for name in entity.columns))
 
 
 def _published_text(thread: Column) -> Column:

@@ -17,7 +17,7 @@ from vidlake.concurrency import run_together
 from vidlake.functions.partitions import LOAD_DAY, load_date, loaded_on
 from vidlake.functions.times import utc_day
 from vidlake.operators.frames import union_all
-from vidlake.plans.extract import extract
+from vidlake.plans.extract import extract, extraction
 from vidlake.plans.fetch import fetch
 from vidlake.plans.load import load
 from vidlake.plans.promote import promote, unpromoted_days
@@ -69,14 +69,29 @@ def run_daily_job(
     loaded. Requests that failed are listed under ``reports``. A day whose fetch is unfinished is
     refused. Running again adds the records of requests answered since, and changes nothing else.
     """
-    entity, delivery = route.lake.entity, run_date.isoformat()
-    todays = responses.on(run_date)
-    todays.require_finished()
-    stage = partial(_retry_once, retry_pause)
-    failed_requests = stage(extract, entity, todays, route.topic, reports, delivery, channels)
-    stage(load, route.topic, route.lake, run_date)
-    table_rows = stage(promote, route.lake, route.warehouse, run_date, only_if_changed=True)
-    return DailyRun(entity.name, run_date, failed_requests, table_rows)
+    return run_daily_jobs(channels, [run_date], responses, route, reports, retry_pause)[0]
+
+
+def run_daily_jobs(
+    channels: DataFrame,
+    run_dates: Sequence[dt.date],
+    responses: ResponseArchive,
+    route: Route,
+    reports: str,
+    retry_pause: float = RETRY_PAUSE_SECONDS,
+) -> list[DailyRun]:
+    """Run the daily job for each of some days in turn, reading all their responses in one pass."""
+    entity, stage = route.lake.entity, partial(_retry_once, retry_pause)
+    found = extraction(entity, responses.on(*run_dates), channels)
+    if len(run_dates) > 1:
+        found = stage(found.stored, responses.spark)
+    runs = []
+    for day in run_dates:
+        failed = stage(extract, entity, found.on(day), route.topic, reports, day.isoformat())
+        stage(load, route.topic, route.lake, day)
+        table_rows = stage(promote, route.lake, route.warehouse, day, only_if_changed=True)
+        runs.append(DailyRun(entity.name, day, failed, table_rows))
+    return runs
 
 
 def collect_day(

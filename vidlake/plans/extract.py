@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake import storage
@@ -40,29 +41,43 @@ class Extraction:
     records: Callable[[], DataFrame]
     failures: Callable[[], DataFrame]
 
+    def stored(self, spark: SparkSession) -> Extraction:
+        """Work both out now, so that several deliveries can draw on them."""
+        found, failed = run_together(
+            spark,
+            lambda: storage.checkpoint(self.records()),
+            lambda: storage.checkpoint(self.failures()),
+        )
+        return Extraction(lambda: found, lambda: failed)
+
+    def on(self, run_date: dt.date) -> Extraction:
+        of_run = F.col("run_date") == run_date
+        return Extraction(
+            lambda: self.records().where(of_run), lambda: self.failures().where(of_run)
+        )
 
-def extract(
-    entity: Entity,
-    responses: ResponseArchive,
-    topic: Topic,
-    reports: str,
-    delivery: str,
-    channels: DataFrame | None = None,
-) -> int:
-    """Publish one message per record, and return how many requests had failed.
 
-    With ``channels``, only they and the videos on their uploads playlists are extracted; without,
-    every saved response is. A day whose fetch is unfinished is refused. A failed request costs only
-    its own records, and is listed in the folder ``<reports>/<delivery>``.
+def extraction(
+    entity: Entity, responses: ResponseArchive, channels: DataFrame | None = None
+) -> Extraction:
+    """The records of ``channels`` and the videos on their uploads playlists, or of all responses.
 
-    Running again with the same ``delivery`` sends nothing twice. If requests have been answered
-    since, their records follow as ``<delivery>.2`` and so on, and so do changed reports.
+    A day whose fetch is unfinished is refused.
     """
     responses.require_finished()
     listed = None if channels is None else channels.select("channel_id")
-    found = _EXTRACTORS[entity](responses, listed)
+    return _EXTRACTORS[entity](responses, listed)
+
+
+def extract(entity: Entity, found: Extraction, topic: Topic, reports: str, delivery: str) -> int:
+    """Publish one message per record, and return how many requests had failed.
+
+    A failed request costs only its own records, and is listed in ``<reports>/<delivery>``. Running
+    again with the same ``delivery`` sends nothing twice. If requests have been answered since,
+    their records follow as ``<delivery>.2`` and so on, and so do changed reports.
+    """
     _, (report, failed) = run_together(
-        responses.spark,
+        topic.spark,
         lambda: _publish_missing(found.records(), entity, topic, delivery),
         lambda: _report(found.failures(), reports, delivery),
     )

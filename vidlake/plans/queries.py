@@ -18,8 +18,8 @@ from vidlake.entities import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
 from vidlake.operators import messages, uploads
 from vidlake.operators.frames import union_all
 from vidlake.plans import upsert
-from vidlake.plans.daily import Route, catch_up, run_daily_job
-from vidlake.plans.extract import extract
+from vidlake.plans.daily import Route, catch_up, run_daily_jobs
+from vidlake.plans.extract import extract, extraction
 from vidlake.plans.load import QUARANTINE_SCHEMA, load, replay
 from vidlake.plans.promote import backfill_comments, promote
 from vidlake.sources import endpoints
@@ -162,16 +162,15 @@ def _run_every_day(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
     source, target = DataFolder(spark, data_dir), scratch_data_folder(spark)
     route = Route(target.topic(entity), target.lake(entity), scratch_warehouse(spark))
     channels, responses = source.tracked_channels(), source.responses()
-    reports = target.failure_reports(entity)
-    for run_date in responses.run_dates(endpoints.CHANNELS):
-        run_daily_job(channels, run_date, responses, route, reports, retry_pause=0)
+    run_dates, reports = responses.run_dates(endpoints.CHANNELS), target.failure_reports(entity)
+    run_daily_jobs(channels, run_dates, responses, route, reports, retry_pause=0)
     return route.warehouse.read_entity(entity)
 
 
 def _extract_all(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     responses, target = DataFolder(spark, data_dir).responses(), scratch_data_folder(spark)
-    topic = target.topic(entity)
-    extract(entity, responses, topic, target.failure_reports(entity), delivery="all")
+    topic, found = target.topic(entity), extraction(entity, responses)
+    extract(entity, found, topic, target.failure_reports(entity), delivery="all")
     return messages.with_fields(topic.read(), entity.columns).select("fields.*")
 
 

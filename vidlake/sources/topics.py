@@ -25,6 +25,8 @@ MAX_KAFKA_PARTITIONS = 2**16
 
 
 class Topic(Protocol):
+    spark: SparkSession
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send the messages, unless a delivery of this name was completed before."""
 
