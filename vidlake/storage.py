@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -164,10 +164,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
     """Checkpoint rows and, in the same pass, count them and those that meet each condition."""
-    seen, counts = Observation(), [F.count("*"), *map(F.count_if, conditions)]
-    named = (count.alias(f"count_{number}") for number, count in enumerate(counts))
-    stored = checkpoint(rows.observe(seen, *named))
-    return stored, *(seen.get[f"count_{number}"] for number in range(len(counts)))
+    counts = [F.count("*"), *map(F.count_if, conditions)]
+    observed = rows.observe("counts", *counts)
+    stored = checkpoint(observed)
+    # Read from the finished plan: an Observation waits for an event that a busy session may drop.
+    seen = observed._jdf.queryExecution().observedMetrics().apply("counts")
+    return stored, *map(seen.getLong, range(len(counts)))
 
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
