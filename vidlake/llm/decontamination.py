@@ -116,7 +116,7 @@ class _Searcher:
         self.maybe_known = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe_known[words.hashes >> (64 - _FILTER_BITS)] = True
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
         """The text, start, end and items of each occurrence of a window.
 
         A word that no item has sends the automaton back to its start. So only the runs between

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 
@@ -27,9 +28,16 @@ class SuffixAutomaton:
                 state = self._extend(state, word)
 
         self.shortest_window = min((size for _, _, size in items), default=1)
-        self.windows: dict[int, dict[int, set]] = {}
+        owners: dict[tuple[int, int], set] = defaultdict(set)
         for item, words, size in items:
-            self._mark_windows(item, words, size)
+            for state in self._window_states(words, size):
+                owners[state, size].add(item)
+        # Per state its windows' sizes and items. Most of an item's states share one such entry.
+        self.windows: dict[int, tuple[tuple[int, frozenset], ...]] = {}
+        shared: dict[tuple, tuple] = {}
+        for (state, size), own in owners.items():
+            entry = (*self.windows.get(state, ()), (size, frozenset(own)))
+            self.windows[state] = shared.setdefault(entry, entry)
         # For each state, the nearest one along its links, itself included, that has a window.
         self.nearest = [0] * len(self.link)
         for state in sorted(range(1, len(self.link)), key=self.longest.__getitem__):
@@ -47,11 +55,11 @@ class SuffixAutomaton:
             length = length + 1 if state else 0
             yield state, length
 
-    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, set]]:
+    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, frozenset]]:
         """The start and end of every occurrence of a window, and the items that it belongs to."""
         for end, (state, length) in enumerate(self.longest_matches(words), 1):
             while state := self.nearest[state]:
-                for size, items in self.windows[state].items():
+                for size, items in self.windows[state]:
                     if size <= length:
                         yield end - size, end, items
                 state = self.link[state]
@@ -86,11 +94,11 @@ class SuffixAutomaton:
             state = self.link[state]
         return twin
 
-    def _mark_windows(self, item: Hashable, words: Sequence[bytes], size: int) -> None:
+    def _window_states(self, words: Sequence[bytes], size: int) -> Iterator[int]:
         state = 0
         for end, word in enumerate(words, 1):
             state = self.moves[state][word]
             while self.longest[self.link[state]] >= size:
                 state = self.link[state]
             if end >= size:
-                self.windows.setdefault(state, {}).setdefault(size, set()).add(item)
+                yield state
