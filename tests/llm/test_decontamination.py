@@ -67,12 +67,15 @@ def test_hits_match_a_plain_search(spark, limits):
     assert "Exchange" not in physical_plan(found)
 
 
-def test_spans_are_cut_and_documents_beyond_saving_are_dropped(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=50)])
+def test_spans_are_cut_and_documents_beyond_saving_are_dropped(spark, limits):
     item, other, own = prose(1, 12), prose(2, 12), prose(3, 30)
     benchmark = frame(spark, BENCHMARK, [(1, text(item)), (2, text(other))])
     given = [(1, text(own)), (1, text(own)), (2, None), (3, text(own[:5], item))]
     given += [(4, text(own, other[:6], item, other[6:])), (None, f"{text(own)}: {text(item)}. É")]
-    kept = decontaminate(with_clashes(frame(spark, DOCUMENTS, given)), benchmark)
+    given += [(5, text(own, item[:6], other, item[6:]))]
+    kept = decontaminate(with_clashes(frame(spark, DOCUMENTS, given)), benchmark, limits)
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
     assert assert_clashes_survive(kept) == [*given[:3], (None, f"{text(own)}: . É")]
 
     counted = frame(spark, f"{DOCUMENTS}, n_chars int", [(1, "é", 7), (2, text(item, own), 7)])

@@ -24,7 +24,10 @@ from vidlake.llm.words import LETTER_OR_DIGIT, Words, in_chunks, utf8
 from vidlake.operators import frames, ordering
 from vidlake.storage import checkpoint
 
-_FOUND = f"n_words long, spans array<struct<{corpus.SPAN_FIELDS}>>, item_ids array<string>"
+_FOUND = (
+    f"n_words long, spans array<struct<{corpus.SPAN_FIELDS}>>, "
+    "item_ids array<string>, closes_up boolean"
+)
 _FILTER_BITS = 22
 
 
@@ -54,8 +57,10 @@ def find_contamination(
     nothing. An item without an id gives spans but is not listed; one entered twice is listed once.
     Every row is searched on its own, also with a null or repeated id.
     """
-    found = _with_matches(documents.select("doc_id", "text"), "found", "text", benchmark, limits)
-    return found.select("doc_id", "found.*", corpus.words_in(F.col("found.spans")).alias("n_hit"))
+    passes = [(part, False) for part in _parts(benchmark, limits.automaton_bytes)]
+    found = _with_matches(documents.select("doc_id", "text"), "found", passes, limits)
+    hit = corpus.words_in(F.col("found.spans")).alias("n_hit")
+    return found.select("doc_id", "found.n_words", "found.spans", "found.item_ids", hit)
 
 
 def decontaminate(
@@ -66,44 +71,42 @@ def decontaminate(
     A document goes altogether if more than ``max_share`` of its words are hit, or if its remaining
     words would close up into a new match. All other rows, null texts too, stay as they are.
     """
+    parts = _parts(benchmark, limits.automaton_bytes)
+    # What remains of a text is known from the last part on. The others then look at it again.
+    passes = [(part, False) for part in parts[:-1]] + [(part, True) for part in reversed(parts)]
     name = corpus.spare_name(documents)
     found = F.col(name)
-    searched = _with_matches(documents, name, "text", benchmark, limits)
-    mostly_clean = searched.where(corpus.words_in(found.spans) <= max_share * found.n_words)
-    cut = corpus.with_spans_cut(mostly_clean, found.spans)
-    changed = cut.withColumn(name, F.when(F.size(found.spans) > 0, F.col("text")))
-    again = corpus.spare_name(changed)
-    checked = _with_matches(changed, again, name, benchmark, limits)
-    return checked.where(F.size(F.col(again).spans) == 0).drop(name, again)
+    savable = (corpus.words_in(found.spans) <= max_share * found.n_words) & ~found.closes_up
+    kept = _with_matches(documents, name, passes, limits).where(savable)
+    return corpus.with_spans_cut(kept, found.spans).drop(name)
 
 
 def _with_matches(
-    rows: DataFrame, name: str, text: str, benchmark: DataFrame, limits: Limits
+    rows: DataFrame, name: str, passes: list[tuple[DataFrame, bool]], limits: Limits
 ) -> DataFrame:
-    """Add a column of what each part of the benchmark, one after the other, finds in a text."""
+    """Add a column of what passes find. Each has its items, and whether to search the remainder."""
     rows = rows.withColumn(name, F.lit(None).cast(f"struct<{_FOUND}>"))
-    for number, items in enumerate(_parts(benchmark, limits.automaton_bytes)):
+    for number, (items, in_remainder) in enumerate(passes):
         if number:
             rows = checkpoint(rows)
-        found = _search(_Searcher(items, limits), F.col(text).cast("string"), F.col(name))
+        found = _search(_Searcher(items.toArrow(), limits), F.col(name), in_remainder)
         rows = frames.with_column_once(rows, name, found)
     return rows
 
 
-def _parts(benchmark: DataFrame, capacity: int) -> Iterator[pa.Table]:
-    """The items, measured first and then fetched one part of bounded size at a time."""
+def _parts(benchmark: DataFrame, capacity: int) -> list[DataFrame]:
+    """The items, measured and dealt into parts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.where(F.col("text") != "")
     size = F.octet_length("text")
     if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= capacity:
-        yield items.toArrow()
-        return
+        return [items]
     listed = checkpoint(items.distinct().withColumn("benchmark", F.lit(0)))
     placed = ordering.with_running_total(listed, ["benchmark"], ["item_id", "text"], size)
     part = F.floor((F.col("running_total") - size) / capacity)
     dealt = checkpoint(placed.select("item_id", "text", part.alias("part")))
-    for (number,) in dealt.select("part").distinct().collect():
-        yield dealt.where(F.col("part") == number).toArrow()
+    numbers = dealt.select("part").distinct().collect()
+    return [dealt.where(F.col("part") == number) for (number,) in numbers]
 
 
 class _Searcher:
@@ -134,13 +137,18 @@ class _Searcher:
                 yield text, shift + first, shift + last, items
 
 
-def _search(searcher: _Searcher, text: Column, earlier: Column) -> Column:
+def _remainder(text: bytes, spans: list[dict]) -> bytes:
+    bounds = [0, *(span[end] for span in spans for end in ("start_byte", "end_byte")), len(text)]
+    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+
+
+def _search(searcher: _Searcher, earlier: Column, in_remainder: bool) -> Column:
     kind = pa.struct(arrow_schema(_FOUND))
 
     def search_chunk(chunk: list[tuple[bytes, dict | None]]) -> pa.Array:
         words = Words([text for text, _ in chunk], LETTER_OR_DIGIT)
         results = [
-            found or {"n_words": count, "spans": [], "item_ids": []}
+            found or {"n_words": count, "spans": [], "item_ids": [], "closes_up": False}
             for (_, found), count in zip(chunk, words.counts.tolist())
         ]
         intervals, item_ids = defaultdict(list), defaultdict(set)
@@ -153,10 +161,15 @@ def _search(searcher: _Searcher, text: Column, earlier: Column) -> Column:
             merged = zip(*arrays.merge_intervals(*np.array(own).T))
             found["spans"] = corpus.spans_of(words, number, merged)
             found["item_ids"] = sorted(item_ids[number].union(found["item_ids"]) - {None})
+        if in_remainder:
+            cut = [(text, found) for (text, _), found in zip(chunk, results) if found["spans"]]
+            left = Words([_remainder(text, found["spans"]) for text, found in cut], LETTER_OR_DIGIT)
+            for number, *_ in searcher.occurrences(left):
+                cut[number][1]["closes_up"] = True
         return pa.array(results, kind)
 
     def search(texts: pa.Array, found: pa.Array) -> pa.Array:
         chunks = in_chunks(zip(utf8(texts), found.to_pylist()), lambda row: len(row[0]))
         return pa.concat_arrays([search_chunk(chunk) for chunk in chunks])
 
-    return over_arrays(search, _FOUND, text, earlier)
+    return over_arrays(search, _FOUND, F.col("text").cast("string"), earlier)
