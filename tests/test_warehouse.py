@@ -84,6 +84,7 @@ def test_a_replaced_table_may_change_its_columns_and_leaves_one_version(spark, w
     replaced = warehouse.replace_table("report", frame(spark, "p int, b string", [(2, "x")]), ["p"])
     assert (replaced.columns, rows(replaced)) == (["p", "b"], [(2, "x")])
     assert len(spark.catalog.listTables(warehouse.database, "report_*")) == 1
+    assert rows(replace(warehouse, database=f"test_{unique_name()}").read("report")) == [(2, "x")]
 
 
 def test_video_batches_may_come_in_any_order_or_twice(spark, warehouse):
