@@ -214,7 +214,7 @@ def test_everyone_gets_new_channels_that_beat_the_most_popular_ones(spark, data_
 
 def test_even_an_authors_least_visited_channel_leads_to_suggestions(spark):
     visited = {f"fan{n}": [f"a{n % 5}", f"b{n % 5}"] for n in range(20)}
-    visited |= {f"other{n}": ["popular"] for n in range(30)}
+    visited |= {f"other{n}": [f"more popular {n % 20}"] for n in range(120)}
     visited["wide"] = [f"a{n}" for n in range(5) for _ in range(5 - n)]
     comments = [{"author": a, "channel_id": name} for a, own in visited.items() for name in own]
     found = recommendations.recommend(lake_rows(spark, COMMENT, comments)).where("author = 'wide'")

@@ -2,7 +2,7 @@
 
 Channels are grouped by the commenters they share, and those groups into wider ones. A channel's
 score for an author is the share of the author's comments that go to one of its groups, times the
-channel's share of that group's audience. Other channels follow by popularity, with scores below 0.
+channel's share of that group's audience. The widest group holds all channels.
 
 Every visit counts, in learning and in scoring, yet the work is linear in the visits even for an
 author who comments everywhere. Finding the best channels is exact without trying them all: an
@@ -21,6 +21,8 @@ from vidlake.storage import checkpoint
 
 # Rounds of merging. One level above the last has all channels in one group.
 LEVELS = 2
+# How much a wider group counts beside one of the first level.
+WIDER_WEIGHT = 0.3
 
 _GROUP = ["level", "group"]
 
@@ -43,7 +45,8 @@ def recommend(comments: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count("*").alias("known"), interest.alias("interest"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     )
-    score = F.col("interest") * F.col("share") - (F.col("level") == LEVELS).cast("int")
+    closeness = F.when(F.col("level") == 0, 1.0).otherwise(WIDER_WEIGHT)
+    score = F.col("interest") * F.col("share") * closeness
     offers = (
         wanted.join(rankings, [*_GROUP, "place"])
         .groupBy("author", "channel_id")
