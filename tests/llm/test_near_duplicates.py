@@ -16,7 +16,7 @@ from tests.llm.texts import (
     windows,
     with_clashes,
 )
-from tests.support import frame, rows
+from tests.support import frame, rows, stop_at
 from vidlake.llm import arrays, chosen_path, similarity
 from vidlake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from vidlake.llm.similarity import Similarity
@@ -48,9 +48,16 @@ def test_groups_match_comparing_all_pairs(spark):
     assert found == all_pairs_groups(texts, STRICT)
 
 
-@pytest.mark.parametrize("task_size", [24, 512], ids=["across_tasks", "within_tasks"])
-def test_crowds_and_templates_larger_than_a_block_lose_no_link(spark, monkeypatch, task_size):
+@pytest.mark.parametrize(
+    ("task_size", "few_strays"),
+    [(24, 1000), (512, 1000), (512, 0)],
+    ids=["across_tasks", "within_tasks", "split"],
+)
+def test_crowds_and_templates_larger_than_a_block_lose_no_link(
+    spark, monkeypatch, task_size, few_strays
+):
     monkeypatch.setattr(chosen_path, "TASK_SIZE", task_size)
+    monkeypatch.setattr(similarity, "FEW_STRAYS", few_strays)
     monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 16)
     draw, base = random.Random(1), prose(1, 140)
     crowd = [edited(base, *draw.sample(range(140), 1 + n % 6), mark=f"c{n}-") for n in range(150)]
@@ -62,6 +69,22 @@ def test_crowds_and_templates_larger_than_a_block_lose_no_link(spark, monkeypatc
     assert found == all_pairs_groups(texts, STRICT)
 
 
+def test_groups_on_one_template_are_not_compared_with_one_another(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(similarity, "FEW_STRAYS", 32)
+    stop_at(monkeypatch, similarity, "_stray_links")
+    # Different pages share 80% of their shingles. Most have one near copy, and two have many.
+    pages = [[*prose(1, 160), *prose(100 + number, 20)] for number in range(60)]
+    texts = [
+        text(page, [f"copy{number}-{copy}"])
+        for number, page in enumerate(pages)
+        for copy in range(40 if number < 2 else 2)
+    ]
+    found = rows(group_near_duplicates(documents(spark, texts), STRICT))
+    assert found == all_pairs_groups(texts, STRICT)
+    assert sum(kept for *_, kept in found) == len(pages)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_trees_reach_their_target_recall_at_the_threshold(recall):
     trees, pairs = chosen_path.Trees.for_recall(0.8, recall), 2000

@@ -17,8 +17,7 @@ from vidlake.llm import arrays, chosen_path, corpus
 from vidlake.llm.similarity import Similarity, confirmed_components
 from vidlake.llm.tasks import over_texts
 from vidlake.operators import frames
-from vidlake.operators.graphs import least_connected
-from vidlake.storage import checkpoint, checkpoint_counted
+from vidlake.storage import checkpoint
 
 RECALL = 0.999_999
 
@@ -54,10 +53,7 @@ def _grouped(texts: DataFrame, similarity: Similarity, recall: float) -> DataFra
     sketch = (F.first(name).alias(name) for name in ("signature", "first_nodes"))
     equal = sketches.where("n_shingles > 0").groupBy("fingerprint")
     classes = checkpoint(equal.agg(F.min("doc_id").alias("doc_id"), *sketch))
-    stars = least_connected(chosen_path.candidate_edges(classes, trees))
-    ends = stars.select(F.explode(F.array("node", "component")), "component").distinct()
-    clusters = frames.broadcast_if_few(*checkpoint_counted(ends.toDF("doc_id", "cluster")))
-    linked = confirmed_components(texts.join(clusters, "doc_id"), similarity)
+    linked = confirmed_components(texts, chosen_path.candidate_edges(classes, trees), similarity)
 
     of_class = classes.join(linked, "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.llm import arrays
@@ -20,6 +20,8 @@ from vidlake.storage import checkpoint, checkpoint_counted
 # One task compares about this many documents, or this much text, at a time.
 BLOCK_DOCUMENTS = 256
 BLOCK_BYTES = 2 << 20
+# Comparing up to this many strays with every block costs less than splitting their clusters first.
+FEW_STRAYS = 8 * BLOCK_DOCUMENTS
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -59,21 +61,32 @@ class Similarity:
         return 100 * common >= self.percent * (sizes[:, None] + sizes - common)
 
 
-def confirmed_components(members: DataFrame, similarity: Similarity) -> DataFrame:
+def confirmed_components(
+    texts: DataFrame, candidates: DataFrame, similarity: Similarity, may_split: bool = True
+) -> DataFrame:
     """The ``component`` of each ``doc_id`` that links lead from to a lesser id of its cluster.
 
-    ``members`` has ``doc_id``, ``cluster`` and ``text``. The result is that of comparing all pairs
-    within each cluster. A small cluster is one block of work.
+    A cluster is what the edges (``source``, ``target``) of ``candidates`` connect. The result is
+    that of comparing all pairs of ``texts`` within each. A small cluster is one block of work.
     """
     is_large = F.col("n_blocks") > 1
-    blocked, _, in_large = checkpoint_counted(_in_blocks(checkpoint(members)), is_large)
+    members = checkpoint(_in_clusters(texts, candidates))
+    blocked, _, in_large = checkpoint_counted(_in_blocks(members), is_large)
     found = _link_within(blocked.where(~is_large), ["cluster"], similarity)
     if in_large:
         large = _linkable(blocked.where(is_large), similarity)
-        found = found.union(least_connected(_links_across_blocks(large, similarity)))
+        found = found.union(least_connected(_links_across_blocks(large, similarity, may_split)))
     return found.toDF("doc_id", "component")
 
 
+def _in_clusters(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The texts that an edge touches, with their ``cluster``."""
+    stars = least_connected(edges)
+    ends = stars.select(F.explode(F.array("node", "component")), "component").distinct()
+    clusters = frames.broadcast_if_few(*checkpoint_counted(ends.toDF("doc_id", "cluster")))
+    return texts.select("doc_id", "text").join(clusters, "doc_id")
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
     return frames.with_blocks(members, ["cluster"], "doc_id", weight, BLOCK_BYTES)
@@ -83,40 +96,74 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
+def _shingles(similarity: Similarity) -> Column:
+    return over_texts(
+        lambda chunk: pa.array([own.view(np.int64) for own in similarity.sets(chunk)]),
+        "array<long>",
+        F.col("text"),
+    )
+
+
+def _best_partner() -> tuple[Column, Column]:
+    """Aggregates that bound the ``size`` and the ``private`` shingles of any possible partner."""
+    return F.min("size").alias("least_size"), F.min("private").alias("least_private")
+
+
+def _may_link(similarity: Similarity) -> Column:
+    """Whether a set would link if the best partner had all but its ``private`` shingles."""
+    size, private = F.col("size"), F.col("private")
+    least_union = F.greatest(size + F.col("least_private"), private + F.col("least_size"))
+    return 100 * (size - private) >= similarity.percent * least_union
+
+
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that a link is possible for, with their ``size`` and ``private`` shingles.
 
     A shingle that no other member has is in no intersection, but in every union. That rules out,
     without comparing any pair, pages that only share a template.
     """
-    sets = over_texts(
-        lambda chunk: pa.array([own.view(np.int64) for own in similarity.sets(chunk)]),
-        "array<long>",
-        F.col("text"),
-    )
+    sets = _shingles(similarity)
     held = members.select("cluster", "doc_id", F.explode_outer(sets).alias("shingle"))
     holders = held.groupBy("cluster", "shingle").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
     )
-    facts = members.withColumn("size", F.size(sets))
+    facts = members.withColumn("size", F.size(sets).cast("long"))
     facts = facts.unionByName(holders.where("holders = 1"), allowMissingColumns=True)
     own = F.max("text").alias("text"), F.max("size").alias("size")
     private = F.count("holders").alias("private")
     counted = checkpoint(facts.groupBy("cluster", "doc_id").agg(*own, private))
 
-    size, private = F.col("size"), F.col("private")
-    least = F.min(size).alias("least_size"), F.min(private).alias("least_private")
-    limits = frames.broadcast_if_few(*checkpoint_counted(counted.groupBy("cluster").agg(*least)))
-    least_union = F.greatest(size + F.col("least_private"), private + F.col("least_size"))
-    possible = 100 * (size - private) >= similarity.percent * least_union
-    return counted.join(limits, "cluster").where(possible).select(*counted.columns)
+    limits = checkpoint_counted(counted.groupBy("cluster").agg(*_best_partner()))
+    bounded = counted.join(frames.broadcast_if_few(*limits), "cluster")
+    return bounded.where(_may_link(similarity)).select(*counted.columns)
+
+
+def _rare_shingle_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges whose chains connect all linked members, but not those that only share common text.
+
+    Put every set in the order of rising frequency. Two sets have nothing in common before the first
+    shingle that they share, so for a link that shingle must come early in both (Xiao, Wang, Lin,
+    Yu, 2008). Each member gets an edge to one other holder of each of its early shingles.
+    """
+    key, size = ["cluster", "shingle"], F.col("size")
+    shingle = F.explode_outer(_shingles(similarity)).alias("shingle")
+    held = members.select("cluster", "doc_id", size, shingle)
+    counted = frames.join_lookup(held, held.groupBy(*key).count(), key)
+    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "shingle")) - 1
+    in_prefix = 100 * (size - F.col("private")) >= similarity.percent * size
+    early = checkpoint(counted.withColumn("private", rarer).where(in_prefix).where("count > 1"))
+
+    hub = F.min(F.struct("private", "doc_id")).doc_id.alias("target")
+    bounded = frames.join_lookup(early, early.groupBy(*key).agg(hub, *_best_partner()), key)
+    return bounded.where(_may_link(similarity)).select(F.col("doc_id").alias("source"), "target")
 
 
-def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_across_blocks(members: DataFrame, similarity: Similarity, may_split: bool) -> DataFrame:
     """Edges that connect what links connect, within clusters of many blocks.
 
     A typical member joins every block as its anchor, which connects a group of near copies in
     linear work. Only the strays, which no links lead to it, are then compared with all blocks.
+    Many strays mean several groups on one template, so their clusters are split first.
     """
     members = checkpoint(_in_blocks(members))
     anchors = frames.top_per_group(members, ["cluster"], ["private", F.desc("size"), "doc_id"], 1)
@@ -128,6 +175,10 @@ def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
     ends = frames.broadcast_if_few(anchors.select(F.col("doc_id").alias("target")), count)
     connected = links.join(ends, "target", "semi").select("source").union(anchors.select("doc_id"))
     strays, count = checkpoint_counted(members.join(connected.toDF("doc_id"), "doc_id", "anti"))
+    if may_split and count > FEW_STRAYS:
+        mixed = frames.with_keys_in(members, strays.select("cluster").distinct())
+        edges = _rare_shingle_edges(mixed, similarity)
+        return links.union(confirmed_components(mixed, edges, similarity, may_split=False))
     return links.union(_stray_links(strays, members, similarity)) if count else links
 
 
