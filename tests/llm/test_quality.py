@@ -140,3 +140,15 @@ def test_empty_tables_give_undecided_models_and_empty_results(spark):
     assert rows(quality_rules.judge(nothing, forest)) == []
     model = quality_classifier.fit_discriminant(quality_classifier.describe(nothing), no_labels)
     assert (scores(some, model), scores(nothing, model)) == ([(0, 0.5)], [])
+
+
+def test_the_classifier_keeps_the_rows_that_score_high_enough_with_their_columns(spark):
+    good = [text(prose(seed, 80)) for seed in range(20)]
+    junk = [text([f"#{word}!!" for word in prose(seed, 80)]) for seed in range(20)]
+    texts = [*good, *junk, None, ""]
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(0, 40, 2)])
+    table = documents(spark, texts)
+    model = quality_classifier.fit_discriminant(quality_classifier.describe(table), labels)
+    kept = quality_classifier.keep_good(with_clashes(table), model)
+    assert sorted(assert_clashes_survive(kept)) == list(enumerate(good))
+    assert rows(quality_classifier.keep_good(table.limit(0), model)) == []

@@ -4,7 +4,7 @@ import random
 
 from tests.llm.texts import with_clashes
 from tests.support import frame, rows
-from vidlake.llm.url_filter import RULE_SCHEMA, judge_urls
+from vidlake.llm.url_filter import RULE_SCHEMA, judge_urls, keep_allowed
 
 PAGES = "page_id bigint, url string"
 
@@ -51,6 +51,14 @@ def test_odd_urls_and_rules(spark):
     assert rows(found) == [(case[0], *case[2:]) for case in cases]
 
 
+def test_allowed_rows_stay_with_their_columns_whatever_their_ids(spark):
+    allowed = [(None, None), (1, "http://a.test/open"), (1, "http://a.test/open")]
+    blocked = [(None, "http://a.test/"), (1, "http://b.a.test/closed")]
+    rules = frame(spark, RULE_SCHEMA, [("test", "/", "block"), ("a.test", "/open", "allow")])
+    kept = keep_allowed(with_clashes(frame(spark, PAGES, allowed + blocked), "verdict"), rules)
+    assert rows(kept) == rows(with_clashes(frame(spark, PAGES, allowed), "verdict"))
+
+
 def test_empty_tables(spark):
     pages, no_rules = frame(spark, PAGES, [(1, "http://a.test/")]), frame(spark, RULE_SCHEMA, [])
     assert rows(judge_urls(pages, no_rules)) == [(1, "a.test", "/", None, "allow")]

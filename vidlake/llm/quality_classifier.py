@@ -10,16 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.llm import statistics
+from vidlake.llm import corpus, statistics
 from vidlake.llm.boosting import sigmoid
 from vidlake.llm.tasks import over_arrays, over_texts
 from vidlake.operators import frames
 
 DIMENSIONS = len(statistics.RATIOS)
 VARIANCE_FLOOR = 1e-4
+MIN_SCORE = 0.7
 
 # The counts of a line of ordinary prose. Added to every text's, they keep one odd word from making
 # a short text extreme.
@@ -67,14 +68,7 @@ def describe(documents: DataFrame) -> DataFrame:
     The root evens out the variance of rare and common events. A null text, or one without words,
     has null features.
     """
-
-    def transformed(chunk: list[bytes]) -> pa.Array:
-        counts = statistics.count(chunk)
-        points = np.sqrt(statistics.ratios(counts, _PADDING))
-        return pa.array(list(points), pa.list_(pa.float64()), mask=counts["n_words"] == 0)
-
-    features = over_texts(transformed, "array<double>", F.col("text"))
-    return documents.select("doc_id", features.alias("features"))
+    return documents.select("doc_id", _features().alias("features"))
 
 
 def fit_discriminant(
@@ -110,13 +104,32 @@ def score(described: DataFrame, model: Discriminant) -> DataFrame:
     Every row gets a score from its own text alone, also with a null or repeated id. A text without
     words scores 0.
     """
+    return described.select("doc_id", _score(model, F.col("features")).alias("score"))
+
+
+def keep_good(documents: DataFrame, model: Discriminant, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows that ``score`` gives at least ``min_score``, with all their columns, in one pass."""
+    name = corpus.spare_name(documents)
+    scored = frames.with_column_once(documents, name, _score(model, _features()))
+    return scored.where(F.col(name) >= min_score).drop(name)
+
+
+def _features() -> Column:
+    def transformed(chunk: list[bytes]) -> pa.Array:
+        counts = statistics.count(chunk)
+        points = np.sqrt(statistics.ratios(counts, _PADDING))
+        return pa.array(list(points), pa.list_(pa.float64()), mask=counts["n_words"] == 0)
+
+    return over_texts(transformed, "array<double>", F.col("text"))
+
 
+def _score(model: Discriminant, described: Column) -> Column:
     def probability(features: pa.Array) -> pa.Array:
         scores, points = np.zeros(len(features)), features.flatten().to_numpy()
         scores[np.asarray(features.is_valid())] = model.probability(points.reshape(-1, DIMENSIONS))
         return pa.array(scores)
 
-    return described.select("doc_id", over_arrays(probability, "double", "features").alias("score"))
+    return over_arrays(probability, "double", described)
 
 
 def _moments(examples: DataFrame) -> np.ndarray:

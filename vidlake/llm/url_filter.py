@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.llm.corpus import spare_name
 from vidlake.operators import frames, ordering
-from vidlake.storage import checkpoint
+from vidlake.storage import checkpoint, checkpoint_counted
 
 RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
@@ -45,6 +46,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
 
 
+def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """The rows whose ``url`` is allowed, with all their columns. Ids play no part.
+
+    Each different URL is judged once. If few are blocked, no other column is shuffled.
+    """
+    digest, name = F.unhex(F.sha2(F.coalesce("url", F.lit("")), 256)), spare_name(pages)
+    urls = pages.select("url").distinct().withColumn("page_id", digest)
+    blocked = judge_urls(urls, rules, default).where(F.col("verdict") == "block")
+    digests = frames.broadcast_if_few(*checkpoint_counted(blocked.select("page_id").toDF(name)))
+    return pages.join(digests, digest == F.col(name), "anti")
+
+
 def with_enclosing(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per probe its ``item`` and ``stack``: the prefixes that its key starts with, shortest first.
 
