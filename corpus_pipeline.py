@@ -10,11 +10,17 @@ An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidlake import storage
 from vidlake.llm import decontamination, near_duplicates, quality_rules, queries, repeated_passages
 from vidlake.llm.corpus import read_table
+from vidlake.operators.frames import union_all
+from vidlake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +73,29 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             storage.write_once(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def retention(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """The ``documents`` and ``text_bytes`` that went into a finished run, and past each filter."""
+    tables = {"input": read_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[:-1]}
+    size = F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes")
+    totals = F.count("*").alias("documents"), size
+    return union_all(
+        docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), *totals)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages' results; give it again to resume")
+    folders = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, folders.data, folders.output)
+    retention(spark, folders.data, folders.output).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -68,6 +68,12 @@ def write_corpus(spark, folder, documents, items):
     frame(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
 
 
+def test_a_row_without_an_id_is_scored_but_not_held_out(spark, tmp_path):
+    write_corpus(spark, tmp_path, [(None, None), (None, "some words")], [])
+    scored = queries.quality_scores(spark, str(tmp_path))
+    assert rows(scored) == [(None, False, 0, 0), (None, False, 0.5, 0)]
+
+
 def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, monkeypatch):
     first, second, third, item = (prose(seed, 100) for seed in range(4))
     given = [(1, text(first)), (1, text(first)), (2, text(edited(first, 50)))]
@@ -86,6 +92,10 @@ def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, mo
     counter = TokenCounter(queries.load_vocabulary())
     assert rows(packed, "doc_id", "n_tokens") == [(n, counter.count(value)) for n, value in left]
 
+    retained = rows(corpus_pipeline.retention(spark, str(tmp_path), output))
+    assert [documents for _, _, documents, _ in retained] == [6 + len(ODD_TEXTS), 6, 4, 4, 4]
+    assert retained[-1][-1] == sum(len(value.encode()) for _, value in [*left, given[-1]])
+
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])

@@ -131,9 +131,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Each document's quality by a discriminant that never saw the labels of a held-out quarter."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = quality_classifier.MIN_SCORE
+) -> DataFrame:
+    """Each document's quality by a discriminant that never saw the labels of a held-out quarter.
+
+    A row without an id is scored like any other, and is not held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     described = checkpoint(quality_classifier.describe(read_table(spark, data_dir, "documents")))
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = quality_classifier.fit_discriminant(described, labels)
