@@ -56,7 +56,8 @@ def pick_by_hash(rows: DataFrame, count: int) -> DataFrame:
     task that makes the final choice gets about ``count`` rows, however many tasks feed it.
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**53)) / 2**53
-    thinned = rows.where(draw * rows.agg(F.count("*")).scalar() < count)
+    # Counting the draws reads the same columns as the pick, so both share any shuffle before them.
+    thinned = rows.where(draw * rows.agg(F.count(draw)).scalar() < count)
     return thinned.orderBy(draw, *rows.columns).limit(count)
 
 
