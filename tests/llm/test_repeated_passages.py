@@ -96,6 +96,17 @@ def test_no_exact_repeat_is_missed_among_texts_pieced_together_from_few_parts(sp
         earlier |= own
 
 
+def test_near_repeats_are_found_although_each_of_their_phrases_came_still_earlier(spark):
+    originals = [prose(seed, 96) for seed in range(20)]
+    phrases = [text(phrase * 12) for words in originals for phrase in windows(words, 5)]
+    # The edit leaves no 50 words in a row as they were.
+    repeats = [text(prose(100 + n, 30), edited(words, 48)) for n, words in enumerate(originals)]
+    found = results(spark, [*phrases, *map(text, originals), *repeats])
+    spans = [[(s["start_word"], s["end_word"], s["source_id"]) for s in r["spans"]] for r in found]
+    assert not any(spans[:-20])
+    assert spans[-20:] == [[(30, 126, len(phrases) + number)] for number in range(20)]
+
+
 def test_removal_keeps_the_columns_and_drops_whole_copies(spark):
     whole = text(prose(1, 90))
     given = [(1, whole), (1, whole), (2, whole), (3, f"own {whole}"), (4, None), (None, whole)]

@@ -3,13 +3,15 @@
 1. Each compact window is joined to the earliest window with its min-hash, never to all of them.
 2. An interval join within each document keeps the windows that overlap under enough hashes.
 3. The earlier documents send the shingles around those windows, and each passage is verified.
-4. A passage may be pieced together from others that came still earlier, so that all its windows
-   lead to those. Such passages are matched by fingerprint, so that no exact repeat is missed.
+4. In a large corpus most phrases have occurred before, so single min-hashes lead to unrelated
+   documents. Windows that lead apart are therefore joined again, two at a time, to the earliest
+   passage that has both min-hashes, and verified against that.
+5. Passages that may still be copies are matched by fingerprint, so that no exact repeat is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.llm import arrays, corpus
-from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_windows, fingerprints
+from vidlake.llm.compact_windows import Passages, compact_windows
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
+from vidlake.llm.verification import Candidate, Excerpt, Intervals
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
 from vidlake.storage import checkpoint_and_release, checkpoint_counted
@@ -29,8 +32,9 @@ BLOCK_WINDOWS = 20_000
 _REQUEST_OVERHEAD = 100
 
 _SPAN = f"{corpus.SPAN_FIELDS}, source_id long"
-_EXCERPT = "doc_id long, source_id long, minhashes array<long>, centres array<int>, shingles binary"
-_FINDING = f"doc_id long, {_SPAN}, fingerprint long"
+_EXCERPT = "doc_id long, source_id long, keys array<long>, centres array<int>, shingles binary"
+_PAIRS = "pair array<long>, window array<long>, centre array<int>, open array<boolean>"
+_FINDING = f"doc_id long, {_SPAN}, fingerprint long, pairs struct<{_PAIRS}>"
 
 
 def find_repeated_passages(documents: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -65,9 +69,11 @@ def _with_spans(documents: DataFrame, name: str, passages: Passages) -> DataFram
     documents = corpus.one_row_per_id(documents)
     texts = corpus.identified_texts(documents)
     overlapping = _overlapping(_with_earliest(_windows(texts, passages)), passages.min_hashes)
-    anchors = F.collect_list(F.struct("minhash", "source_centre")).alias("anchors")
-    requests = checkpoint_and_release(overlapping.groupBy("doc_id", "source_id").agg(anchors))
-    findings = checkpoint_and_release(_verified(texts, requests, passages))
+    requests = checkpoint_and_release(_requests(overlapping, "minhash"))
+    findings = _verified(texts, requests, passages, Candidate.match_minhashes)
+    requests, count = checkpoint_counted(_requests(_with_earliest_pair(findings), "window"))
+    if count:
+        findings = findings.union(_verified(texts, requests, passages, Candidate.match_windows))
     spans, count = checkpoint_counted(_merged(findings))
 
     listed = F.sort_array(F.collect_list("span")).alias("spans")
@@ -111,18 +117,37 @@ def _windows(texts: DataFrame, passages: Passages) -> DataFrame:
     return map_batches(texts, list_windows, fields)
 
 
-def _with_earliest(windows: DataFrame) -> DataFrame:
-    """Of min-hashes that several documents have, the windows after the first, and where that is."""
-    earliest = windows.groupBy("minhash").agg(
+def _earliest(windows: DataFrame, key: str) -> DataFrame:
+    """Where each key that occurs more than once does so first."""
+    first = windows.groupBy(key).agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("centre", "doc_id").alias("source_centre"),
-        F.count("*").alias("documents"),
+        F.count("*").alias("occurrences"),
     )
-    joined = frames.join_lookup(windows, earliest.where("documents > 1"), "minhash")
+    return first.where("occurrences > 1")
+
+
+def _with_earliest(windows: DataFrame) -> DataFrame:
+    """Of min-hashes that several documents have, the windows after the first, and where that is."""
+    joined = frames.join_lookup(windows, _earliest(windows, "minhash"), "minhash")
     later = joined.where((F.col("doc_id") != F.col("source_id")) | F.col("recurs"))
     return later.select("doc_id", "minhash", "first", "last", "source_id", "source_centre")
 
 
+def _with_earliest_pair(findings: DataFrame) -> DataFrame:
+    """The open pairs of min-hashes that an earlier document has too, and where it has them."""
+    listed = frames.having(findings, "pairs").select("doc_id", "pairs.*")
+    pairs = listed.select("doc_id", F.inline(F.arrays_zip("pair", "window", "centre", "open")))
+    joined = frames.join_lookup(pairs.where("open"), _earliest(pairs, "pair"), "pair")
+    return joined.where("doc_id > source_id")
+
+
+def _requests(windows: DataFrame, key: str) -> DataFrame:
+    """What each document asks of each source: a centre there, for each ``key`` of its own."""
+    anchors = F.collect_list(F.struct(key, "source_centre")).alias("anchors")
+    return windows.groupBy("doc_id", "source_id").agg(anchors)
+
+
 def _overlapping(windows: DataFrame, min_hashes: int) -> DataFrame:
     """The windows that hold a passage which lies in at least ``min_hashes`` of them."""
     bounds = F.stack(F.lit(2), F.col("first"), F.lit(1), F.col("last") + 1, F.lit(-1))
@@ -149,14 +174,14 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> Data
         shingles, offsets = words.shingles(passages.shingle_words)
         for number, own in enumerate(np.split(shingles, offsets[1:-1])):
             for request in rows["requests"][number]:
-                minhashes, centres = map(np.asarray, request["anchors"].values.flatten())
+                keys, centres = map(np.asarray, request["anchors"].values.flatten())
                 reach = (centres - passages.width + 1).clip(min=0), centres + passages.width
                 starts, ends = arrays.merge_intervals(*reach)
                 positions = arrays.ranges(starts, ends.clip(max=len(own)) - starts)
                 yield {
                     "doc_id": request["doc_id"].as_py(),
                     "source_id": rows["source_id"][number].as_py(),
-                    "minhashes": minhashes,
+                    "keys": keys,
                     "centres": np.searchsorted(positions, centres).astype(np.int32),
                     "shingles": own[positions].tobytes(),
                 }
@@ -170,101 +195,49 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> Data
     return map_batches(with_text, cut_excerpts, _EXCERPT)
 
 
-def _verified(texts: DataFrame, requests: DataFrame, passages: Passages) -> DataFrame:
-    """Spans with the ``source_id`` that they repeat, and undecided ones with a ``fingerprint``."""
-    listed = F.collect_list(F.struct("source_id", "minhashes", "centres", "shingles"))
-    excerpts = _excerpts(texts, requests, passages).groupBy("doc_id").agg(listed.alias("excerpts"))
+def _verified(
+    texts: DataFrame,
+    requests: DataFrame,
+    passages: Passages,
+    match: Callable[[Candidate, Excerpt], Intervals],
+) -> DataFrame:
+    """Stored spans with a ``source_id`` or, if undecided, a ``fingerprint``; also ``pairs``."""
+    # A window that recurs within its first document has no other source.
+    source = F.nullif("source_id", "doc_id").alias("source_id")
+    listed = F.collect_list(F.struct(source, "keys", "centres", "shingles")).alias("excerpts")
+    excerpts = _excerpts(texts, requests, passages).groupBy("doc_id").agg(listed)
     candidates = corpus.with_ids(texts, requests.select("doc_id").distinct())
     schema = arrow_schema(_FINDING)
 
+    def spans(candidate: Candidate, sent: pa.ListScalar) -> Iterator[tuple[int, int, dict]]:
+        for excerpt in map(_read_excerpt, sent):
+            for start, end in match(candidate, excerpt):
+                yield start, end, {"source_id": excerpt.source_id}
+        for start in candidate.possible_copies():
+            yield start, start + passages.width, {"fingerprint": candidate.prints[start]}
+
     def verify(batches: Batches) -> Batches:
         for rows, words in _chunks(batches):
             shingles, offsets = words.shingles(passages.shingle_words)
             found = []
             for number, own in enumerate(np.split(shingles, offsets[1:-1])):
                 document = {"doc_id": rows["doc_id"][number].as_py()}
-                for start, end, reason in _findings(own, rows["excerpts"][number], passages):
+                candidate = Candidate(own, passages)
+                for start, end, reason in spans(candidate, rows["excerpts"][number]):
                     in_words = (start, end + passages.shingle_words - 1)
                     found.append(corpus.spans_of(words, number, [in_words])[0] | document | reason)
+                if pairs := candidate.scattered_pairs():
+                    found.append(document | {"pairs": pairs})
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    # A window that recurs within its first document has no other source.
-    foreign = F.transform(
-        "excerpts", lambda one: one.withField("source_id", F.nullif(one.source_id, "doc_id"))
-    )
-    joined = candidates.join(excerpts, "doc_id").withColumn("excerpts", foreign)
-    return map_batches(joined, verify, _FINDING)
-
-
-def _findings(
-    own: np.ndarray, excerpts: pa.ListScalar, passages: Passages
-) -> Iterator[tuple[int, int, dict]]:
-    """Intervals of one document's shingles, each with its source or its fingerprint."""
-    windows = compact_windows(own, np.array([0, len(own)]), passages)
-    prints = fingerprints(own, passages.width)
-    seen_before, copied = np.zeros(len(prints), np.int32), np.zeros(len(prints), bool)
-    is_first_use = np.zeros(len(own), bool)
-    is_first_use[np.unique(own, return_index=True)[1]] = True
-    for excerpt in excerpts:
-        source_id = excerpt["source_id"].as_py()
-        minhashes = excerpt["minhashes"].values.to_numpy()
-        first = np.searchsorted(windows.minhash, minhashes) + (source_id is None)
-        counts = np.searchsorted(windows.minhash, minhashes, "right") - first
-        matched = windows.take(arrays.ranges(first, counts))
-        np.add.at(seen_before, matched.starts(), np.int32(1))
-        if source_id is None:
-            continue
-        other = np.frombuffer(excerpt["shingles"].as_py(), np.uint64)
-        centres = np.repeat(excerpt["centres"].values.to_numpy(), counts)
-        starts, others = _aligned(matched, centres, len(other) - passages.width)
-        known = np.sort(other)
-        hopeful = _may_be_alike(own, is_first_use, starts, known, passages)
-        if not hopeful.any():
-            continue
-        starts, others = starts[hopeful], others[hopeful]
-        alike = prints[starts] == fingerprints(other, passages.width)[others]
-        copied[starts[alike]] = True
-        alike[~alike] = are_alike(own, starts[~alike], other, others[~alike], passages)
-        for start, end in _trimmed(own, starts[alike], known, passages.width):
-            yield start, end, {"source_id": source_id}
-    for start in np.flatnonzero((seen_before == passages.hashes) & ~copied):
-        yield start, start + passages.width, {"fingerprint": prints[start]}
-
-
-def _aligned(windows: Windows, centres: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pair each passage of some windows with the source's one that has its centre in that place."""
-    starts = windows.starts()
-    shifts = np.repeat(centres - windows.centre, windows.last - windows.first + 1)
-    pairs = np.sort(starts << 32 | (starts + shifts).clip(0, last))
-    pairs = pairs[arrays.runs(pairs)[0]]
-    return pairs >> 32, pairs & (2**32 - 1)
-
-
-def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return known[np.searchsorted(known, values, "right") - 1] == values
-
-
-def _may_be_alike(
-    own: np.ndarray, is_first_use: np.ndarray, starts: np.ndarray, known: np.ndarray, rule: Passages
-) -> np.ndarray:
-    """False where a passage has too many different shingles that the source lacks altogether."""
-    first, end = arrays.merge_intervals(starts, starts + rule.width)
-    positions = arrays.ranges(first, end - first)
-    lacking = arrays.offsets_of(is_first_use[positions] & ~_is_among(own[positions], known))
-    places = np.searchsorted(positions, starts)
-    at_most_shared = rule.width - (lacking[places + rule.width] - lacking[places])
-    return 100 * at_most_shared >= rule.percent * rule.width
-
-
-def _trimmed(
-    own: np.ndarray, starts: np.ndarray, known: np.ndarray, width: int
-) -> Iterator[tuple[int, int]]:
-    """Merge passages, strip ends that the source lacks, and keep what is still long enough."""
-    for start, end in zip(*arrays.merge_intervals(starts, starts + width)):
-        ends = np.r_[start : start + width, end - width : end]
-        shared = ends[_is_among(own[ends], known)]
-        if shared.max() - shared.min() + 1 >= width:
-            yield shared.min(), shared.max() + 1
+    joined = candidates.join(excerpts, "doc_id")
+    return checkpoint_and_release(map_batches(joined, verify, _FINDING))
+
+
+def _read_excerpt(row: pa.StructScalar) -> Excerpt:
+    keys, centres = (row[name].values.to_numpy() for name in ("keys", "centres"))
+    shingles = np.frombuffer(row["shingles"].as_py(), np.uint64)
+    return Excerpt(row["source_id"].as_py(), keys, centres, shingles)
 
 
 def _merged(findings: DataFrame) -> DataFrame:
