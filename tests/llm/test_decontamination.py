@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,8 +15,11 @@ from tests.llm.texts import (
     with_clashes,
 )
 from tests.support import frame, physical_plan, rows
+from vidlake.llm import arrays, decontamination
+from vidlake.llm.bloom import BloomFilter
 from vidlake.llm.decontamination import Limits, decontaminate, find_contamination
 from vidlake.llm.suffix_automaton import SuffixAutomaton
+from vidlake.storage import checkpoint
 
 BENCHMARK = "item_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -83,6 +87,31 @@ def test_spans_are_cut_and_documents_beyond_saving_are_dropped(spark, limits):
     assert rows(decontaminate(counted, benchmark), "doc_id", "n_chars") == expected
 
 
+@pytest.mark.parametrize(("screen_bytes", "suspects"), [(1 << 20, 2), (1, 302)])
+def test_a_large_benchmark_is_searched_only_in_suspects(spark, monkeypatch, screen_bytes, suspects):
+    stored = []
+
+    def recording(some):
+        stored.append(checkpoint(some))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpoint", recording)
+    items = [prose(seed, 30) for seed in range(20)]
+    benchmark = frame(spark, BENCHMARK, list(enumerate(map(text, items))))
+    texts = [text(items[0][:10]), text(items[9]), *(text(prose(100 + n, 40)) for n in range(300))]
+    limits = Limits(automaton_bytes=3000, screen_bytes=screen_bytes)
+    found = rows(find_contamination(documents(spark, texts), benchmark, limits), "n_words", "n_hit")
+    assert found == [(10, 10), (30, 30), *[(40, 0)] * 300]
+    assert {some.count() for some in stored if "doc_id" in some.columns} == {suspects}
+
+
+def test_the_filter_finds_every_member_and_few_strangers():
+    hashes, known = arrays.mix(np.arange(1_000_000, dtype=np.uint64)), BloomFilter(60_000)
+    known.add(hashes[:10_000])
+    found = known.find(hashes)
+    assert found[:10_000].tolist() == list(range(10_000)) and len(found) < 10_020
+
+
 def test_empty_tables_have_no_hits(spark):
     none, some = frame(spark, BENCHMARK, []), frame(spark, BENCHMARK, [(1, "a")])
     assert rows(find_contamination(documents(spark, ["a b"]), none), "n_words", "n_hit") == [(2, 0)]

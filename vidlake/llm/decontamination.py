@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.llm import arrays, corpus
+from vidlake.llm.bloom import BloomFilter
 from vidlake.llm.suffix_automaton import SuffixAutomaton
-from vidlake.llm.tasks import arrow_schema, over_arrays
+from vidlake.llm.tasks import arrow_schema, over_arrays, over_texts
 from vidlake.llm.words import LETTER_OR_DIGIT, Words, in_chunks, utf8
 from vidlake.operators import frames, ordering
 from vidlake.storage import checkpoint
@@ -36,12 +37,15 @@ class Limits:
     """A match counts once it has ``words`` words, or covers ``item_share`` of an item.
 
     An automaton holds at most ``automaton_bytes`` of items, plus one item. A larger benchmark is
-    searched in several passes, with the same result.
+    searched in several passes, over just the documents that a filter of at most ``screen_bytes``
+    cannot clear. Neither size changes the result; a filter as large as the benchmark clears nearly
+    every clean document.
     """
 
     words: int = 10
     item_share: float = 1.0
     automaton_bytes: int = 2 << 20
+    screen_bytes: int = 64 << 20
 
     def window(self, item_words: int) -> int:
         return max(min(self.words, item_words, math.ceil(self.item_share * item_words)), 1)
@@ -57,8 +61,8 @@ def find_contamination(
     nothing. An item without an id gives spans but is not listed; one entered twice is listed once.
     Every row is searched on its own, also with a null or repeated id.
     """
-    passes = [(part, False) for part in _parts(benchmark, limits.automaton_bytes)]
-    found = _with_matches(documents.select("doc_id", "text"), "found", passes, limits)
+    texts = documents.select("doc_id", "text")
+    found = _with_matches(texts, "found", benchmark, limits, check_remainder=False)
     hit = corpus.words_in(F.col("found.spans")).alias("n_hit")
     return found.select("doc_id", "found.n_words", "found.spans", "found.item_ids", hit)
 
@@ -71,27 +75,62 @@ def decontaminate(
     A document goes altogether if more than ``max_share`` of its words are hit, or if its remaining
     words would close up into a new match. All other rows, null texts too, stay as they are.
     """
-    parts = _parts(benchmark, limits.automaton_bytes)
-    # What remains of a text is known from the last part on. The others then look at it again.
-    passes = [(part, False) for part in parts[:-1]] + [(part, True) for part in reversed(parts)]
     name = corpus.spare_name(documents)
     found = F.col(name)
     savable = (corpus.words_in(found.spans) <= max_share * found.n_words) & ~found.closes_up
-    kept = _with_matches(documents, name, passes, limits).where(savable)
+    kept = _with_matches(documents, name, benchmark, limits, check_remainder=True).where(savable)
     return corpus.with_spans_cut(kept, found.spans).drop(name)
 
 
 def _with_matches(
-    rows: DataFrame, name: str, passes: list[tuple[DataFrame, bool]], limits: Limits
+    rows: DataFrame, name: str, benchmark: DataFrame, limits: Limits, check_remainder: bool
 ) -> DataFrame:
-    """Add a column of what passes find. Each has its items, and whether to search the remainder."""
-    rows = rows.withColumn(name, F.lit(None).cast(f"struct<{_FOUND}>"))
-    for number, (items, in_remainder) in enumerate(passes):
-        if number:
-            rows = checkpoint(rows)
+    """Add a column of what each text matches. The clean rows are never stored or shuffled."""
+
+    def searched(some: DataFrame, items: DataFrame, in_remainder: bool) -> DataFrame:
         found = _search(_Searcher(items.toArrow(), limits), F.col(name), in_remainder)
-        rows = frames.with_column_once(rows, name, found)
-    return rows
+        return frames.with_column_once(some, name, found)
+
+    parts = _parts(benchmark, limits.automaton_bytes)
+    if len(parts) == 1:
+        unsearched = rows.withColumn(name, F.lit(None).cast(f"struct<{_FOUND}>"))
+        return searched(unsearched, parts[0], check_remainder)
+
+    passes = [(part, False) for part in parts]
+    if check_remainder:
+        # What remains of a text is known from the last part on. The others then look at it again.
+        passes[-1:] = [(part, True) for part in reversed(parts)]
+    screened = frames.with_column_once(rows, name, _cleared(parts, limits))
+    suspects = checkpoint(screened.where(F.isnull(name)))
+    for items, in_remainder in passes:
+        suspects = checkpoint(searched(suspects, items, in_remainder))
+    return frames.having(screened, name).union(suspects)
+
+
+def _no_matches(n_words: int) -> dict:
+    return {"n_words": n_words, "spans": [], "item_ids": [], "closes_up": False}
+
+
+def _cleared(parts: list[DataFrame], limits: Limits) -> Column:
+    """The result for a text that certainly holds no window of any item, and null for the others."""
+    known = BloomFilter(min(len(parts) * limits.automaton_bytes, limits.screen_bytes))
+    sizes = set()
+    for items in parts:
+        words = Words(list(utf8(items.toArrow()["text"])), LETTER_OR_DIGIT)
+        windows = np.array([limits.window(count) for count in words.counts.tolist()])
+        for size in np.unique(windows[words.counts > 0]).tolist():
+            hashes, offsets = words.shingles(size)
+            known.add(hashes[np.repeat(windows == size, np.diff(offsets))])
+            sizes.add(size)
+    kind = pa.struct(arrow_schema(_FOUND))
+
+    def clear(chunk: list[bytes]) -> pa.Array:
+        words, suspect = Words(chunk, LETTER_OR_DIGIT), np.zeros(len(chunk), bool)
+        for hashes, offsets in map(words.shingles, sizes):
+            suspect[np.searchsorted(offsets, known.find(hashes), "right") - 1] = True
+        return pa.array(list(map(_no_matches, words.counts.tolist())), kind, mask=suspect)
+
+    return over_texts(clear, _FOUND, F.col("text"))
 
 
 def _parts(benchmark: DataFrame, capacity: int) -> list[DataFrame]:
@@ -148,8 +187,7 @@ def _search(searcher: _Searcher, earlier: Column, in_remainder: bool) -> Column:
     def search_chunk(chunk: list[tuple[bytes, dict | None]]) -> pa.Array:
         words = Words([text for text, _ in chunk], LETTER_OR_DIGIT)
         results = [
-            found or {"n_words": count, "spans": [], "item_ids": [], "closes_up": False}
-            for (_, found), count in zip(chunk, words.counts.tolist())
+            found or _no_matches(count) for (_, found), count in zip(chunk, words.counts.tolist())
         ]
         intervals, item_ids = defaultdict(list), defaultdict(set)
         for number, start, end, items in searcher.occurrences(words):
