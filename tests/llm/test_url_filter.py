@@ -59,6 +59,17 @@ def test_allowed_rows_stay_with_their_columns_whatever_their_ids(spark):
     assert rows(kept) == rows(with_clashes(frame(spark, PAGES, allowed), "verdict"))
 
 
+def test_a_port_a_login_or_a_closing_dot_gets_past_no_rule(spark):
+    blocked = ["http://bad.test:8080/x", "ftp://me:word@bad.test/", "http://www.BAD.test./"]
+    blocked += ["http://bad.test", "http://bad.test?q=/", "http://good.test@bad.test.:/"]
+    blocked += [" http://bad.test\n"]
+    allowed = ["http://bad.test@good.test/", "http://good.test/@bad.test/", "http://[::1]:80/"]
+    allowed += ["http://bad.test:443/open", "bad.test/"]
+    rules = frame(spark, RULE_SCHEMA, [("bad.test", "/", "block"), ("bad.test", "/open", "allow")])
+    kept = keep_allowed(frame(spark, PAGES, list(enumerate(allowed + blocked))), rules)
+    assert rows(kept) == list(enumerate(allowed))
+
+
 def test_empty_tables(spark):
     pages, no_rules = frame(spark, PAGES, [(1, "http://a.test/")]), frame(spark, RULE_SCHEMA, [])
     assert rows(judge_urls(pages, no_rules)) == [(1, "a.test", "/", None, "allow")]

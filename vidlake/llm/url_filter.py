@@ -46,16 +46,34 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
 
 
+def plain_url(url: Column) -> Column:
+    """Just ``://``, host and path, so that other ways to spell a host get past no rule.
+
+    The login, the port and any dots at the host's end go, and an empty path becomes ``/``. The path
+    is otherwise left as written. A URL that is null or has no ``://`` has an empty host.
+    """
+    trimmed = F.trim(F.coalesce(url, F.lit("")), F.lit(" \t\r\n"))
+    authority, path = (F.regexp_extract(trimmed, _HOST_AND_PATH, group) for group in (1, 2))
+    host = F.regexp_replace(F.substring_index(authority, "@", -1), r":\d*\z", "")
+    rooted = F.when(path == "", "/").otherwise(path)
+    return F.concat(F.lit("://"), F.rtrim(host, F.lit(".")), rooted)
+
+
 def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """The rows whose ``url`` is allowed, with all their columns. Ids play no part.
+    """The rows whose ``url`` is allowed in its plain form, with all their columns.
 
-    Each different URL is judged once. If few are blocked, no other column is shuffled.
+    Ids play no part, and each different URL is judged once. If few are blocked, no other column is
+    shuffled.
     """
-    digest, name = F.unhex(F.sha2(F.coalesce("url", F.lit("")), 256)), spare_name(pages)
-    urls = pages.select("url").distinct().withColumn("page_id", digest)
+
+    def digest(plain: Column) -> Column:
+        return F.unhex(F.sha2(plain, 256))
+
+    url, name = F.col("url"), spare_name(pages)
+    urls = pages.select(plain_url(url).alias("url")).distinct().withColumn("page_id", digest(url))
     blocked = judge_urls(urls, rules, default).where(F.col("verdict") == "block")
     digests = frames.broadcast_if_few(*checkpoint_counted(blocked.select("page_id").toDF(name)))
-    return pages.join(digests, digest == F.col(name), "anti")
+    return pages.join(digests, digest(plain_url(url)) == F.col(name), "anti")
 
 
 def with_enclosing(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
