@@ -1,13 +1,16 @@
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.support import frame, rows
-from vidlake.llm.packing import best_fit, pack
+from vidlake.llm.packing import best_fit, fill, pack
 
 LENGTHS = "doc_id bigint, n_tokens bigint"
+TOKENS = "doc_id bigint, token_ids array<int>"
 # Per token, 16 is the cheapest length.
 COSTS = {4: 6, 8: 10, 16: 17, 32: 40}
 
@@ -61,5 +64,33 @@ def test_every_token_is_placed_once_however_the_input_is_partitioned(spark):
     assert sum(filled.values()) > 0.95 * sum(capacity for _, capacity in filled)
 
 
+def test_the_documents_can_be_read_back_from_the_filled_sequences(spark):
+    draw = random.Random(1)
+    lists = {number: draw.choices(range(1, 99), k=draw.randint(1, 40)) for number in range(200)}
+    lists[200] = list(range(1, 5000))
+    odd = [(0, lists[0]), (200, [7]), (None, [7]), (-1, []), (-2, None)]
+    tokens = frame(spark, TOKENS, [*lists.items(), *odd]).selectExpr("*", "1 pieces", "2 total")
+    placements = pack(tokens.selectExpr("doc_id", "array_size(token_ids) n_tokens"), COSTS)
+    places = {(row[3], row[5]): row for row in rows(placements)}
+
+    pieces = []
+    for sequence, ids, count, doc_ids, offsets in fill(placements, tokens, pad_id=-1).collect():
+        assert ids[count:] == [-1] * (places[sequence, 0][4] - count)
+        for number, start, end in zip(doc_ids, offsets, [*offsets[1:], count], strict=True):
+            pieces.append((number, places[sequence, start][1], ids[start:end]))
+    read_back = defaultdict(list)
+    for number, _, ids in sorted(pieces):
+        read_back[number] += ids
+    assert read_back == lists
+
+
+@pytest.mark.parametrize("tokens", [[], [(1, None)], [(1, [5, 6, 7])]])
+def test_filling_refuses_other_tokens_than_were_counted(spark, tokens):
+    placements = pack(frame(spark, LENGTHS, [(1, 2)]), COSTS)
+    with pytest.raises(PySparkException, match="tokens of document 1 are not"):
+        fill(placements, frame(spark, TOKENS, tokens)).collect()
+
+
 def test_an_empty_table_has_no_sequences(spark):
-    assert rows(pack(frame(spark, LENGTHS, []), COSTS)) == []
+    placements = pack(frame(spark, LENGTHS, []), COSTS)
+    assert rows(placements) == rows(fill(placements, frame(spark, TOKENS, []))) == []

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators import frames
@@ -104,3 +104,41 @@ def pack(lengths: DataFrame, costs: Mapping[int, float], group_size: int = 20_00
     dealt = pieces.where("n_tokens > 0").withColumn("group", group).groupBy("group")
     packed = dealt.applyInArrow(pack_group, f"{_PIECE_FIELDS}, {_PLACE_FIELDS}")
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
+
+
+def fill(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The sequences that ``pack`` planned, filled from ``tokens`` (``doc_id``, ``token_ids``).
+
+    A row has the ``sequence_id``, its ``token_ids`` padded to its capacity, the ``n_tokens`` before
+    the padding, and the ``doc_ids`` and ``offsets`` of its pieces, at which attention should break.
+    No more than one document or one sequence is ever gathered in a row.
+
+    A repeated id counts once, with its longest and then greatest list. Documents without a place
+    are left out. A placed one that is missing, or has another number of tokens, is an error.
+    """
+    piece = F.struct("sequence_id", "capacity", "offset", "token_start", "n_tokens")
+    plan = F.collect_list(piece).alias("pieces"), F.sum("n_tokens").alias("total")
+    planned = frames.having(placements, "sequence_id").groupBy("doc_id").agg(*plan)
+    longest = F.max(F.struct(F.array_size("token_ids"), "token_ids")).token_ids.alias("token_ids")
+    given = frames.having(tokens, "doc_id").groupBy("doc_id").agg(longest)
+
+    def with_tokens(piece: Column) -> Column:
+        start = (piece.token_start + 1).cast("int")
+        return piece.withField("token_ids", F.slice("token_ids", start, piece.n_tokens))
+
+    error = F.format_string("the tokens of document %d are not those that were packed", "doc_id")
+    cut = F.when(F.array_size("token_ids") == F.col("total"), F.transform("pieces", with_tokens))
+    joined = planned.join(given, "doc_id", "left")
+    pieces = joined.select("doc_id", F.inline(cut.otherwise(F.raise_error(error))))
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    sequences = pieces.groupBy("sequence_id", "capacity").agg(in_order.alias("pieces"))
+    content = F.flatten("pieces.token_ids")
+    padding = F.array_repeat(F.lit(pad_id), F.col("capacity") - F.array_size(content))
+    return sequences.select(
+        "sequence_id",
+        F.concat(content, padding).alias("token_ids"),
+        F.array_size(content).alias("n_tokens"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
