@@ -63,10 +63,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's result is written as Parquet under ``output_dir``, by default a new folder in the
     session's shared folder, and read again for the next. A run that was stopped continues after
-    its last complete stage when given the same ``output_dir``.
+    its last complete stage when given the same ``output_dir``. One that was started from another
+    data folder is refused.
     """
     output_dir = output_dir or storage.scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
+    _claim(spark, output_dir, sf_dir)
     for name, stage in STAGES:
         path = f"{output_dir}/{name}"
         if not storage.exists(spark, path):
@@ -75,6 +77,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _claim(spark: SparkSession, output_dir: str, sf_dir: str) -> None:
+    """Note whose stages a folder holds, so that they never pass for those of another corpus."""
+    note, source = f"{output_dir}/_source", storage.absolute(spark, sf_dir)
+    if not storage.exists(spark, note):
+        storage.write_bytes(spark, note, source.encode())
+    elif (earlier := storage.read_bytes(spark, note).decode()) != source:
+        raise ValueError(f"{output_dir} holds the stages of {earlier}, not of {source}")
+
+
 def retention(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
     """The ``documents`` and ``text_bytes`` that went into a finished run, and past each filter."""
     tables = {"input": read_table(spark, sf_dir, "documents")}
