@@ -102,3 +102,14 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))) == []
     last = spark.read.parquet(str(tmp_path / "stages" / "decontamination"))
     assert last.columns == ["doc_id", "text", *CLASHING]
+
+
+def test_a_run_does_not_continue_from_the_stages_of_another_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    first, second, output = (str(tmp_path / name) for name in ("first", "second", "stages"))
+    write_corpus(spark, first, [(1, "one")], [])
+    write_corpus(spark, second, [(2, "two")], [])
+    corpus_pipeline.run(spark, first, output)
+    assert rows(corpus_pipeline.run(spark, f"{first}/", output), "doc_id") == [(1,)]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, second, output)
