@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vidlake.llm import arrays, corpus
 from vidlake.llm.compact_windows import Passages, compact_windows
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
-from vidlake.llm.verification import Candidate, Excerpt, Intervals
+from vidlake.llm.verification import Candidate, Excerpts, Repeats
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
 from vidlake.storage import checkpoint_and_release, checkpoint_counted
@@ -199,7 +199,7 @@ def _verified(
     texts: DataFrame,
     requests: DataFrame,
     passages: Passages,
-    match: Callable[[Candidate, Excerpt], Intervals],
+    match: Callable[[Candidate, Excerpts], Repeats],
 ) -> DataFrame:
     """Stored spans with a ``source_id`` or, if undecided, a ``fingerprint``; also ``pairs``."""
     # A window that recurs within its first document has no other source.
@@ -210,9 +210,8 @@ def _verified(
     schema = arrow_schema(_FINDING)
 
     def spans(candidate: Candidate, sent: pa.ListScalar) -> Iterator[tuple[int, int, dict]]:
-        for excerpt in map(_read_excerpt, sent):
-            for start, end in match(candidate, excerpt):
-                yield start, end, {"source_id": excerpt.source_id}
+        for start, end, source_id in match(candidate, _read_excerpts(sent.values)):
+            yield start, end, {"source_id": source_id}
         for start in candidate.possible_copies():
             yield start, start + passages.width, {"fingerprint": candidate.prints[start]}
 
@@ -234,10 +233,11 @@ def _verified(
     return checkpoint_and_release(map_batches(joined, verify, _FINDING))
 
 
-def _read_excerpt(row: pa.StructScalar) -> Excerpt:
-    keys, centres = (row[name].values.to_numpy() for name in ("keys", "centres"))
-    shingles = np.frombuffer(row["shingles"].as_py(), np.uint64)
-    return Excerpt(row["source_id"].as_py(), keys, centres, shingles)
+def _read_excerpts(rows: pa.StructArray) -> Excerpts:
+    source_ids, keys, centres, shingles = rows.flatten()
+    offsets = keys.offsets.to_numpy()
+    anchors = keys.flatten().to_numpy(), centres.flatten().to_numpy()
+    return Excerpts(source_ids.to_pylist(), shingles.to_pylist(), offsets - offsets[0], *anchors)
 
 
 def _merged(findings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,19 +11,22 @@ import numpy as np
 from vidlake.llm import arrays
 from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_windows, fingerprints
 
-Intervals = list[tuple[int, int]]
+# Intervals of shingles, each with the id of the document that it repeats.
+Repeats = list[tuple[int, int, int]]
 
 
-class Excerpt(NamedTuple):
-    """Shingles of a source, with the ``centres`` of the windows that ``keys`` asked for.
+class Excerpts(NamedTuple):
+    """Shingles of some sources, with the ``centres`` of the windows that ``keys`` asked for.
 
-    There is no ``source_id`` where a min-hash recurs within the first document that has it.
+    Source i has the keys from ``offsets[i]`` to ``offsets[i + 1]``. Its id is None for min-hashes
+    that recur within the first document that has them.
     """
 
-    source_id: int | None
+    source_ids: list[int | None]
+    shingles: list[bytes]
+    offsets: np.ndarray
     keys: np.ndarray
     centres: np.ndarray
-    shingles: np.ndarray
 
 
 class Candidate:
@@ -32,44 +36,38 @@ class Candidate:
         self.shingles, self.passages = shingles, passages
         self.windows = compact_windows(shingles, np.array([0, len(shingles)]), passages)
         self.prints = fingerprints(shingles, passages.width)
+        self.distinct, first_uses = np.unique(shingles, return_index=True)
         self.is_first_use = np.zeros(len(shingles), bool)
-        self.is_first_use[np.unique(shingles, return_index=True)[1]] = True
+        self.is_first_use[first_uses] = True
         # Per passage: how many min-hashes came earlier, whether it did itself, and if it is cut.
-        self.seen_before = np.zeros(len(self.prints), np.int32)
+        self.seen_before = np.zeros(len(self.prints), np.int64)
         self.copied, self.cut = np.zeros((2, len(self.prints)), bool)
-        # Per window: where another document first had its min-hash, if one did.
-        self.source_id = np.zeros(len(self.windows.minhash), np.int64)
-        self.source_centre = np.full(len(self.windows.minhash), -1)
-
-    def match_minhashes(self, excerpt: Excerpt) -> Intervals:
-        """The intervals of shingles that repeat an excerpt whose keys are min-hashes."""
-        minhashes, is_own = self.windows.minhash, excerpt.source_id is None
-        first = np.searchsorted(minhashes, excerpt.keys) + is_own
-        counts = np.searchsorted(minhashes, excerpt.keys, "right") - first
-        numbers, centres = arrays.ranges(first, counts), np.repeat(excerpt.centres, counts)
-        np.add.at(self.seen_before, self.windows.take(numbers).starts(), np.int32(1))
-        if is_own:
-            return []
-        self.source_id[numbers], self.source_centre[numbers] = excerpt.source_id, centres
-        return self.match_windows(excerpt._replace(keys=numbers, centres=centres))
-
-    def match_windows(self, excerpt: Excerpt) -> Intervals:
-        """The same for an excerpt whose keys are the numbers of this document's windows."""
-        other, width = excerpt.shingles, self.passages.width
-        windows, known = self.windows.take(excerpt.keys), np.sort(other)
-        starts, others = _aligned(windows, excerpt.centres, len(other) - width)
-        hopeful = self._may_be_alike(starts, known)
-        if not hopeful.any():
-            return []
-        starts, others = starts[hopeful], others[hopeful]
-        alike = self.prints[starts] == fingerprints(other, width)[others]
-        self.copied[starts[alike]] = True
-        rest = ~alike
-        alike[rest] = are_alike(self.shingles, starts[rest], other, others[rest], self.passages)
-        intervals = list(self._trimmed(starts[alike], known))
-        for start, end in intervals:
-            self.cut[start : end - width + 1] = True
-        return intervals
+        # Per window: the excerpt of another document that first had its min-hash, and where.
+        self.source, self.source_centre = np.full((2, len(self.windows.minhash)), -1)
+
+    def match_minhashes(self, excerpts: Excerpts) -> Repeats:
+        """What repeats some excerpts whose keys are min-hashes."""
+        minhashes, sources = self.windows.minhash, arrays.segment_numbers(excerpts.offsets)
+        is_own = np.array([source_id is None for source_id in excerpts.source_ids])[sources]
+        first = np.searchsorted(minhashes, excerpts.keys) + is_own
+        counts = np.searchsorted(minhashes, excerpts.keys, "right") - first
+        numbers, centres = arrays.ranges(first, counts), np.repeat(excerpts.centres, counts)
+        starts = self.windows.take(numbers).starts()
+        self.seen_before += np.bincount(starts, minlength=len(self.prints))
+        self.source[numbers] = np.repeat(np.where(is_own, -1, sources), counts)
+        self.source_centre[numbers] = centres
+        offsets = arrays.offsets_of(counts)[excerpts.offsets]
+        return self.match_windows(excerpts._replace(offsets=offsets, keys=numbers, centres=centres))
+
+    def match_windows(self, excerpts: Excerpts) -> Repeats:
+        """What repeats some excerpts whose keys are the numbers of this document's windows."""
+        source_ids, shingles, offsets, numbers, centres = excerpts
+        return [
+            (*interval, source_id)
+            for source_id, data, (first, end) in zip(source_ids, shingles, pairwise(offsets))
+            if source_id is not None
+            for interval in self._verify(numbers[first:end], centres[first:end], data)
+        ]
 
     def possible_copies(self) -> np.ndarray:
         """The starts of the passages whose min-hashes all came earlier, but that no excerpt had."""
@@ -83,12 +81,12 @@ class Candidate:
         cut. Windows of one hash function never overlap, so each window adds only a few pairs.
         """
         windows, width = self.windows, self.passages.width
-        known = np.flatnonzero(self.source_centre >= 0)
+        known = np.flatnonzero(self.source >= 0)
         known = known[np.argsort(windows.first[known], kind="stable")]
         following = np.arange(1, len(known) + 1)
         counts = np.searchsorted(windows.first[known], windows.last[known], "right") - following
         one, other = np.repeat(known, counts), known[arrays.ranges(following, counts)]
-        apart = self.source_id[one] != self.source_id[other]
+        apart = self.source[one] != self.source[other]
         apart |= np.abs(self.source_centre[one] - self.source_centre[other]) >= width
         if not apart.any():
             return None
@@ -104,6 +102,28 @@ class Candidate:
             "open": uncut[end] > uncut[windows.first[other]],
         }
 
+    def _verify(self, numbers: np.ndarray, centres: np.ndarray, data: bytes) -> Iterator[tuple]:
+        """Compare the passages of some windows with those around the centres of one excerpt."""
+        other, width = np.frombuffer(data, np.uint64), self.passages.width
+        known = np.sort(other)
+        if not self._shares_enough(known):
+            return
+        starts, others = _aligned(self.windows.take(numbers), centres, len(other) - width)
+        alike = self.prints[starts] == fingerprints(other, width)[others]
+        self.copied[starts[alike]] = True
+        if len(rest := np.flatnonzero(~alike)):
+            rest = rest[self._may_be_alike(starts[rest], known)]
+            alike[rest] = are_alike(self.shingles, starts[rest], other, others[rest], self.passages)
+        for start, end in self._trimmed(starts[alike], known):
+            self.cut[start : end - width + 1] = True
+            yield start, end
+
+    def _shares_enough(self, known: np.ndarray) -> bool:
+        """False if the whole document has too few of an excerpt's shingles for any one passage."""
+        least_union = self.passages.width - np.count_nonzero(known[1:] == known[:-1])
+        at_most_shared = np.count_nonzero(_is_among(known, self.distinct))
+        return 100 * at_most_shared >= self.passages.percent * least_union
+
     def _may_be_alike(self, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
         """False where a passage has too many different shingles that the source lacks."""
         width = self.passages.width
@@ -134,4 +154,4 @@ def _aligned(windows: Windows, centres: np.ndarray, last: int) -> tuple[np.ndarr
 
 
 def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return known[np.searchsorted(known, values, "right") - 1] == values
+    return known[known.searchsorted(values, "right") - 1] == values
