@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,6 +20,7 @@ from tests.support import frame, rows
 from vidlake.llm import arrays, repeated_passages
 from vidlake.llm.compact_windows import Passages, compact_windows
 from vidlake.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
+from vidlake.llm.words import Words
 
 
 def cartesian_tree(values, left, right):
@@ -51,6 +53,17 @@ def results(spark, texts, passages=Passages()):
     return find_repeated_passages(table, passages).toArrow().sort_by("doc_id").to_pylist()
 
 
+def spans_in(row):
+    return [(span["start_word"], span["end_word"], span["source_id"]) for span in row["spans"]]
+
+
+def minhashes(words):
+    """The set of min-hashes of each passage."""
+    shingles, _ = Words([text(words).encode()]).shingles(5)
+    hashes = shingles[:, None] * arrays.odd_seeds(4)
+    return [set(hashes[start : start + 46].min(axis=0)) for start in range(len(words) - 49)]
+
+
 def test_later_copies_of_a_passage_are_cut_at_its_very_words(spark):
     passage, long = prose(1, 120), prose(2, 100_000)
     cases = [
@@ -107,6 +120,44 @@ def test_near_repeats_are_found_although_each_of_their_phrases_came_still_earlie
     assert spans[-20:] == [[(30, 126, len(phrases) + number)] for number in range(20)]
 
 
+def test_a_less_similar_version_that_came_first_hides_no_near_repeat(spark):
+    originals = [prose(seed, 50) for seed in range(30)]
+    far = [edited(words, 5, 44, mark="far") for words in originals]
+    near = [edited(words, 25) for words in originals]
+    found = results(spark, [text(words) for words in far + originals + near])
+    due = [n for n in range(30) if len(minhashes(originals[n])[0] & minhashes(near[n])[0]) >= 2]
+    assert len(due) > 25
+    assert not any(row["spans"] for row in found[:60])
+    assert [spans_in(found[60 + n]) for n in due] == [[(0, 50, 30 + n)] for n in due]
+
+
+@pytest.mark.parametrize(("min_hashes", "block"), [(2, 2048), (1, 5), (3, 5)])
+def test_every_earlier_variant_with_enough_equal_minhashes_is_tried(
+    spark, monkeypatch, min_hashes, block
+):
+    monkeypatch.setattr(repeated_passages, "BLOCK_VARIANTS", block)
+    draw = random.Random(2)
+
+    def version():
+        return edited(prose(draw.randrange(2), 60), *draw.sample(range(5, 55, 7), 3))
+
+    texts = [version() + prose(100 + number, 3) + version() for number in range(25)]
+    found = results(spark, [text(words) for words in texts], Passages(min_hashes=min_hashes))
+    earlier = []
+    for words, row in zip(texts, found, strict=True):
+        own = [(p, set(windows(p, 5)), m) for p, m in zip(windows(words, 50), minhashes(words))]
+        due, near = set(), set()
+        for start, (passage, ours, least) in enumerate(own):
+            for other, theirs, their_least in earlier:
+                if (shared := ours & theirs) and 5 * len(shared) >= 4 * len(ours | theirs):
+                    near.update(range(start, start + 50))
+                    same_ends = passage[:5] + passage[-5:] == other[:5] + other[-5:]
+                    if same_ends and len(least & their_least) >= min_hashes:
+                        due.update(range(start, start + 50))
+        assert due <= {at for start, end, _ in spans_in(row) for at in range(start, end)} <= near
+        earlier += own
+
+
 def test_removal_keeps_the_columns_and_drops_whole_copies(spark):
     whole = text(prose(1, 90))
     given = [(1, whole), (1, whole), (2, whole), (3, f"own {whole}"), (4, None), (None, whole)]

@@ -3,9 +3,9 @@
 1. Each compact window is joined to the earliest window with its min-hash, never to all of them.
 2. An interval join within each document keeps the windows that overlap under enough hashes.
 3. The earlier documents send the shingles around those windows, and each passage is verified.
-4. In a large corpus most phrases have occurred before, so single min-hashes lead to unrelated
-   documents. Windows that lead apart are therefore joined again, two at a time, to the earliest
-   passage that has both min-hashes, and verified against that.
+4. The earliest window may be an unrelated text, or a version that is too far off. Equal passages
+   are therefore collapsed into variants, and each passage not yet cut is compared with all earlier
+   variants that share enough of its min-hashes, until one matches. That one is verified as in 3.
 5. Passages that may still be copies are matched by fingerprint, so that no exact repeat is missed.
 """
 
@@ -21,20 +21,27 @@ from pyspark.sql import functions as F
 from vidlake.llm import arrays, corpus
 from vidlake.llm.compact_windows import Passages, compact_windows
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
-from vidlake.llm.verification import Candidate, Excerpts, Repeats
+from vidlake.llm.variants import Tiles
+from vidlake.llm.verification import VARIANT_PLACES, Candidate, Excerpts, Repeats
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
+from vidlake.session import shuffle_partitions
 from vidlake.storage import checkpoint_and_release, checkpoint_counted
 
 # A much-quoted document answers for about this many windows in each of the tasks that it goes to.
 BLOCK_WINDOWS = 20_000
 # What answering one request at all costs, in windows.
 _REQUEST_OVERHEAD = 100
+# The variants of a crowded key are dealt into blocks of about this many. Every two blocks meet.
+BLOCK_VARIANTS = 2048
 
 _SPAN = f"{corpus.SPAN_FIELDS}, source_id long"
 _EXCERPT = "doc_id long, source_id long, keys array<long>, centres array<int>, shingles binary"
-_PAIRS = "pair array<long>, window array<long>, centre array<int>, open array<boolean>"
-_FINDING = f"doc_id long, {_SPAN}, fingerprint long, pairs struct<{_PAIRS}>"
+_VARIANT = {"key": "long", "variant": "long"} | dict.fromkeys(VARIANT_PLACES, "int")
+_VARIANTS = ", ".join(f"{name} array<{kind}>" for name, kind in _VARIANT.items())
+_FINDING = f"doc_id long, {_SPAN}, fingerprint long, variants struct<{_VARIANTS}>"
+_PARTNER = "doc_id long, window long, source_id long, source_centre int"
+_IS_OPEN = "open_from < open_to"
 
 
 def find_repeated_passages(documents: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -71,9 +78,12 @@ def _with_spans(documents: DataFrame, name: str, passages: Passages) -> DataFram
     overlapping = _overlapping(_with_earliest(_windows(texts, passages)), passages.min_hashes)
     requests = checkpoint_and_release(_requests(overlapping, "minhash"))
     findings = _verified(texts, requests, passages, Candidate.match_minhashes)
-    requests, count = checkpoint_counted(_requests(_with_earliest_pair(findings), "window"))
+    partners = _partners(texts, _contested_variants(findings), passages)
+    requests, count = checkpoint_counted(_requests(partners, "window"))
     if count:
-        findings = findings.union(_verified(texts, requests, passages, Candidate.match_windows))
+        # A repeat may go on beyond the window that led to its source.
+        more = _verified(texts, requests, passages, Candidate.match_windows, passages.width)
+        findings = findings.union(more)
     spans, count = checkpoint_counted(_merged(findings))
 
     listed = F.sort_array(F.collect_list("span")).alias("spans")
@@ -134,12 +144,69 @@ def _with_earliest(windows: DataFrame) -> DataFrame:
     return later.select("doc_id", "minhash", "first", "last", "source_id", "source_centre")
 
 
-def _with_earliest_pair(findings: DataFrame) -> DataFrame:
-    """The open pairs of min-hashes that an earlier document has too, and where it has them."""
-    listed = frames.having(findings, "pairs").select("doc_id", "pairs.*")
-    pairs = listed.select("doc_id", F.inline(F.arrays_zip("pair", "window", "centre", "open")))
-    joined = frames.join_lookup(pairs.where("open"), _earliest(pairs, "pair"), "pair")
-    return joined.where("doc_id > source_id")
+def _contested_variants(findings: DataFrame) -> DataFrame:
+    """The first holder of each variant, for the keys under which an open passage has a rival."""
+    listed = frames.having(findings, "variants").select("doc_id", "variants.*")
+    held = listed.select("doc_id", F.inline(F.arrays_zip(*_VARIANT)))
+    last_open = F.max(F.when(F.expr(_IS_OPEN), F.col("doc_id"))).alias("last_open")
+    keys = held.groupBy("key").agg(F.min("doc_id").alias("earliest"), last_open)
+    keys = keys.where("earliest < last_open").drop("earliest")
+    contested = held.join(frames.broadcast_if_few(*checkpoint_counted(keys)), "key")
+    places = (F.min_by(name, "doc_id").alias(name) for name in VARIANT_PLACES)
+    equal = contested.where("doc_id <= last_open").groupBy("key", "variant")
+    return checkpoint_and_release(equal.agg(F.min("doc_id").alias("doc_id"), *places))
+
+
+def _with_surroundings(texts: DataFrame, variants: DataFrame, passages: Passages) -> DataFrame:
+    """Add to each variant the ``shingles`` within a passage's reach of its centre."""
+    variants = variants.withColumn("origin", F.expr(f"greatest(centre - {passages.width - 1}, 0)"))
+    listed = variants.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("variants"))
+    holders = corpus.with_ids(texts, variants.select("doc_id").distinct())
+
+    def cut_surroundings(batches: Batches) -> Batches:
+        for rows, words in _chunks(batches):
+            shingles, offsets = words.shingles(passages.shingle_words)
+            found = pa.RecordBatch.from_struct_array(rows["variants"].flatten())
+            owners = np.repeat(np.arange(len(rows)), rows["variants"].value_lengths().to_numpy())
+            starts = offsets[owners] + found["origin"].to_numpy()
+            ends = offsets[owners] + found["centre"].to_numpy() + passages.width
+            bounds = zip(starts.tolist(), ends.clip(max=offsets[owners + 1]).tolist())
+            around = [shingles[start:end].tobytes() for start, end in bounds]
+            yield found.append_column("shingles", pa.array(around, pa.binary()))
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in variants.dtypes)
+    with_text = holders.join(listed, "doc_id")
+    return map_batches(with_text, cut_surroundings, f"{fields}, shingles binary")
+
+
+def _partners(texts: DataFrame, variants: DataFrame, passages: Passages) -> DataFrame:
+    """The windows with an open passage that repeats an earlier variant, and where that is.
+
+    A tile holds the open variants of one block of a key, and all variants of another as sources.
+    """
+    dealt = frames.with_blocks(variants, ["key"], "variant", F.lit(1), BLOCK_VARIANTS)
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    both_ways = F.explode(F.array_distinct(F.array(F.array("block", "to"), F.array("to", "block"))))
+    sent = _with_surroundings(texts, dealt, passages).withColumn("to", other)
+    roles = {
+        "asks": (F.col("tile")[0] == F.col("block")) & F.expr(_IS_OPEN),
+        "only_asks": F.col("tile")[1] != F.col("block"),
+    }
+    tiled = sent.withColumn("tile", both_ways).withColumns(roles).where("asks OR NOT only_asks")
+    spread = tiled.repartition(shuffle_partitions(texts.sparkSession), "key", "tile")
+    member = F.struct("only_asks", "doc_id", *VARIANT_PLACES, "origin", "asks", "shingles")
+    tiles = spread.groupBy("key", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    schema = arrow_schema(_PARTNER)
+
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            done, members = 0, batch["members"]
+            for sizes in in_chunks(members.value_lengths().to_pylist(), int, BLOCK_VARIANTS):
+                found = Tiles(members.slice(done, len(sizes)), passages).partners()
+                yield pa.RecordBatch.from_pylist(list(found), schema)
+                done += len(sizes)
+
+    return map_batches(tiles.select("members"), search, _PARTNER).distinct()
 
 
 def _requests(windows: DataFrame, key: str) -> DataFrame:
@@ -159,8 +226,8 @@ def _overlapping(windows: DataFrame, min_hashes: int) -> DataFrame:
     return swept.where("step = 1").withColumn("deep", next_deep).where("deep <= last")
 
 
-def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> DataFrame:
-    """Per request the source's shingles within a passage's reach of the windows asked for."""
+def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages, margin: int) -> DataFrame:
+    """Per request the source's shingles within a passage and ``margin`` of the windows."""
     work = F.size("anchors") + _REQUEST_OVERHEAD
     dealt = frames.with_blocks(requests, ["source_id"], "doc_id", work, BLOCK_WINDOWS)
     blocks = dealt.select("source_id", "block").distinct()
@@ -168,14 +235,14 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages) -> Data
     sources = texts.toDF("source_id", "text").join(wanted, "source_id")
     listed = F.collect_list(F.struct("doc_id", "anchors")).alias("requests")
     asked = dealt.groupBy("source_id", "block").agg(listed)
-    schema = arrow_schema(_EXCERPT)
+    schema, radius = arrow_schema(_EXCERPT), passages.width + margin
 
     def answers(rows: pa.RecordBatch, words: Words) -> Iterator[dict]:
         shingles, offsets = words.shingles(passages.shingle_words)
         for number, own in enumerate(np.split(shingles, offsets[1:-1])):
             for request in rows["requests"][number]:
                 keys, centres = map(np.asarray, request["anchors"].values.flatten())
-                reach = (centres - passages.width + 1).clip(min=0), centres + passages.width
+                reach = (centres - radius + 1).clip(min=0), centres + radius
                 starts, ends = arrays.merge_intervals(*reach)
                 positions = arrays.ranges(starts, ends.clip(max=len(own)) - starts)
                 yield {
@@ -200,12 +267,13 @@ def _verified(
     requests: DataFrame,
     passages: Passages,
     match: Callable[[Candidate, Excerpts], Repeats],
+    margin: int = 0,
 ) -> DataFrame:
-    """Stored spans with a ``source_id`` or, if undecided, a ``fingerprint``; also ``pairs``."""
+    """Stored spans with a ``source_id`` or, if undecided, a ``fingerprint``, and ``variants``."""
     # A window that recurs within its first document has no other source.
     source = F.nullif("source_id", "doc_id").alias("source_id")
     listed = F.collect_list(F.struct(source, "keys", "centres", "shingles")).alias("excerpts")
-    excerpts = _excerpts(texts, requests, passages).groupBy("doc_id").agg(listed)
+    excerpts = _excerpts(texts, requests, passages, margin).groupBy("doc_id").agg(listed)
     candidates = corpus.with_ids(texts, requests.select("doc_id").distinct())
     schema = arrow_schema(_FINDING)
 
@@ -221,12 +289,12 @@ def _verified(
             found = []
             for number, own in enumerate(np.split(shingles, offsets[1:-1])):
                 document = {"doc_id": rows["doc_id"][number].as_py()}
-                candidate = Candidate(own, passages)
+                candidate = Candidate(own, passages, margin)
                 for start, end, reason in spans(candidate, rows["excerpts"][number]):
                     in_words = (start, end + passages.shingle_words - 1)
                     found.append(corpus.spans_of(words, number, [in_words])[0] | document | reason)
-                if pairs := candidate.scattered_pairs():
-                    found.append(document | {"pairs": pairs})
+                if variants := candidate.variants():
+                    found.append(document | {"variants": variants})
             yield pa.RecordBatch.from_pylist(found, schema)
 
     joined = candidates.join(excerpts, "doc_id")

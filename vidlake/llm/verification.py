@@ -13,6 +13,10 @@ from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_wi
 
 # Intervals of shingles, each with the id of the document that it repeats.
 Repeats = list[tuple[int, int, int]]
+# The intervals in which a variant's passages start that are not wholly cut, whose first word is not
+# cut, and whose last word is not.
+_STATES = ("open", "head", "tail")
+VARIANT_PLACES = ("window", "centre", *(f"{s}_{side}" for s in _STATES for side in ("from", "to")))
 
 
 class Excerpts(NamedTuple):
@@ -30,10 +34,13 @@ class Excerpts(NamedTuple):
 
 
 class Candidate:
-    """A document's shingles, and what the excerpts so far have shown about each of its passages."""
+    """A document's shingles, and what the excerpts so far have shown about each of its passages.
 
-    def __init__(self, shingles: np.ndarray, passages: Passages):
-        self.shingles, self.passages = shingles, passages
+    With each window, ``margin`` more passages on either side of it are verified.
+    """
+
+    def __init__(self, shingles: np.ndarray, passages: Passages, margin: int = 0):
+        self.shingles, self.passages, self.margin = shingles, passages, margin
         self.windows = compact_windows(shingles, np.array([0, len(shingles)]), passages)
         self.prints = fingerprints(shingles, passages.width)
         self.distinct, first_uses = np.unique(shingles, return_index=True)
@@ -42,8 +49,8 @@ class Candidate:
         # Per passage: how many min-hashes came earlier, whether it did itself, and if it is cut.
         self.seen_before = np.zeros(len(self.prints), np.int64)
         self.copied, self.cut = np.zeros((2, len(self.prints)), bool)
-        # Per window: the excerpt of another document that first had its min-hash, and where.
-        self.source, self.source_centre = np.full((2, len(self.windows.minhash)), -1)
+        # The numbers of the windows whose min-hash came earlier.
+        self.known = np.zeros(0, np.int64)
 
     def match_minhashes(self, excerpts: Excerpts) -> Repeats:
         """What repeats some excerpts whose keys are min-hashes."""
@@ -54,8 +61,7 @@ class Candidate:
         numbers, centres = arrays.ranges(first, counts), np.repeat(excerpts.centres, counts)
         starts = self.windows.take(numbers).starts()
         self.seen_before += np.bincount(starts, minlength=len(self.prints))
-        self.source[numbers] = np.repeat(np.where(is_own, -1, sources), counts)
-        self.source_centre[numbers] = centres
+        self.known = numbers
         offsets = arrays.offsets_of(counts)[excerpts.offsets]
         return self.match_windows(excerpts._replace(offsets=offsets, keys=numbers, centres=centres))
 
@@ -73,75 +79,136 @@ class Candidate:
         """The starts of the passages whose min-hashes all came earlier, but that no excerpt had."""
         return np.flatnonzero((self.seen_before == self.passages.hashes) & ~self.copied)
 
-    def scattered_pairs(self) -> dict[str, np.ndarray] | None:
-        """The pairs of min-hashes that one passage has here, but that first occurred apart.
+    def variants(self) -> dict[str, np.ndarray] | None:
+        """The runs of passages that have the same ``min_hashes`` min-hashes, all seen earlier.
 
-        A ``pair`` comes with the number of its lesser min-hash's ``window``, and the ``centre`` of
-        that min-hash where the pair first occurs here. It is ``open`` unless all its passages are
-        cut. Windows of one hash function never overlap, so each window adds only a few pairs.
+        Those add up to the ``key``. Equal runs of different documents are the same ``variant``, and
+        known copies are left out. ``window`` and ``centre`` are those of the least min-hash.
         """
-        windows, width = self.windows, self.passages.width
-        known = np.flatnonzero(self.source >= 0)
-        known = known[np.argsort(windows.first[known], kind="stable")]
-        following = np.arange(1, len(known) + 1)
-        counts = np.searchsorted(windows.first[known], windows.last[known], "right") - following
-        one, other = np.repeat(known, counts), known[arrays.ranges(following, counts)]
-        apart = self.source[one] != self.source[other]
-        apart |= np.abs(self.source_centre[one] - self.source_centre[other]) >= width
-        if not apart.any():
+        windows = self.windows
+        members, first, end = _overlaps(windows, self.known, self.passages.min_hashes)
+        is_new = np.less(*_narrowed(first, end, ~self.copied))
+        if not is_new.any():
             return None
-        one, other = one[apart], other[apart]
-        uncut, lesser = arrays.offsets_of(~self.cut), np.minimum(one, other)
-        end = np.minimum(windows.last[one], windows.last[other]) + 1
-        pairs = windows.minhash[one] + windows.minhash[other]
-        _, firsts, kinds = np.unique(pairs, return_index=True, return_inverse=True)
+        members, first, end = members[:, is_new], first[is_new], end[is_new]
+        keys, least = windows.minhash[members].sum(axis=0), members.min(axis=0)
+        sums = arrays.offsets_of(self.prints)
+        reach, cuts = self.passages.words, arrays.offsets_of(self.cut)
+        starts = np.arange(len(self.cut))
+        heads = cuts[starts + 1] == cuts[np.maximum(starts + 1 - reach, 0)]
+        tails = cuts[starts] == cuts[np.minimum(starts + reach, len(starts))]
+        places = [least, windows.centre[least]]
+        for state in (~self.cut, heads, tails):
+            places += _narrowed(first, end, state)
         return {
-            "pair": pairs,
-            "window": lesser,
-            "centre": windows.centre[lesser[firsts[kinds]]].astype(np.int32),
-            "open": uncut[end] > uncut[windows.first[other]],
+            "key": keys,
+            "variant": _told_apart(keys + sums[end] - sums[first]),
+            **dict(zip(VARIANT_PLACES, np.array(places, np.int32))),
         }
 
     def _verify(self, numbers: np.ndarray, centres: np.ndarray, data: bytes) -> Iterator[tuple]:
         """Compare the passages of some windows with those around the centres of one excerpt."""
         other, width = np.frombuffer(data, np.uint64), self.passages.width
         known = np.sort(other)
-        if not self._shares_enough(known):
+        duplicates = np.count_nonzero(known[1:] == known[:-1])
+        if not self._shares_enough(known, duplicates):
             return
-        starts, others = _aligned(self.windows.take(numbers), centres, len(other) - width)
+        windows = self.windows.take(numbers)
+        windows = windows._replace(
+            first=np.maximum(windows.first - self.margin, 0),
+            last=np.minimum(windows.last + self.margin, len(self.prints) - 1),
+        )
+        starts, others = _aligned(windows, centres, len(other) - width)
         alike = self.prints[starts] == fingerprints(other, width)[others]
         self.copied[starts[alike]] = True
         if len(rest := np.flatnonzero(~alike)):
-            rest = rest[self._may_be_alike(starts[rest], known)]
+            rest = rest[may_be_alike(self._lacking(starts[rest], known), duplicates, self.passages)]
             alike[rest] = are_alike(self.shingles, starts[rest], other, others[rest], self.passages)
-        for start, end in self._trimmed(starts[alike], known):
+        found = starts[alike]
+        if len(failed := starts[rest[~alike[rest]]]):
+            # Words that were added or left out can move the best match off the aligned place.
+            every, around = windows.starts(), np.repeat(centres, windows.last - windows.first + 1)
+            again = np.isin(every, np.setdiff1d(failed, found))
+            moved = alike_around(self.shingles, every[again], other, around[again], self.passages)
+            found = np.concatenate([found, moved])
+        for start, end in trimmed(self.shingles, found, other, self.passages):
             self.cut[start : end - width + 1] = True
             yield start, end
 
-    def _shares_enough(self, known: np.ndarray) -> bool:
+    def _shares_enough(self, known: np.ndarray, duplicates: int) -> bool:
         """False if the whole document has too few of an excerpt's shingles for any one passage."""
-        least_union = self.passages.width - np.count_nonzero(known[1:] == known[:-1])
         at_most_shared = np.count_nonzero(_is_among(known, self.distinct))
-        return 100 * at_most_shared >= self.passages.percent * least_union
+        return 100 * at_most_shared >= self.passages.percent * (self.passages.width - duplicates)
 
-    def _may_be_alike(self, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """False where a passage has too many different shingles that the source lacks."""
+    def _lacking(self, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """At least how many different shingles each passage has that the source lacks."""
         width = self.passages.width
         first, end = arrays.merge_intervals(starts, starts + width)
         positions = arrays.ranges(first, end - first)
         is_new = self.is_first_use[positions] & ~_is_among(self.shingles[positions], known)
         lacking, places = arrays.offsets_of(is_new), np.searchsorted(positions, starts)
-        at_most_shared = width - (lacking[places + width] - lacking[places])
-        return 100 * at_most_shared >= self.passages.percent * width
+        return lacking[places + width] - lacking[places]
 
-    def _trimmed(self, starts: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Merge passages, strip ends that the source lacks, and keep what is still long enough."""
-        width = self.passages.width
-        for start, end in zip(*arrays.merge_intervals(starts, starts + width)):
-            ends = np.r_[start : start + width, end - width : end]
-            shared = ends[_is_among(self.shingles[ends], known)]
-            if shared.max() - shared.min() + 1 >= width:
-                yield shared.min(), shared.max() + 1
+
+def may_be_alike(
+    lacking: np.ndarray, duplicates: np.ndarray | int, passages: Passages
+) -> np.ndarray:
+    """False where a source with so many duplicate shingles lacks too many of a passage's."""
+    least_union = passages.width + np.maximum(lacking - duplicates, 0)
+    return 100 * (passages.width - lacking) >= passages.percent * least_union
+
+
+def alike_around(
+    own: np.ndarray, starts: np.ndarray, other: np.ndarray, centres: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """The ``starts`` whose passage is like any passage of ``other`` that includes their centre."""
+    first = (centres - passages.width + 1).clip(min=0)
+    counts = centres.clip(max=len(other) - passages.width) - first + 1
+    pairs = np.sort(np.repeat(starts, counts) << 32 | arrays.ranges(first, counts))
+    starts, others = np.divmod(pairs[arrays.runs(pairs)[0]], 2**32)
+    return starts[are_alike(own, starts, other, others, passages)]
+
+
+def trimmed(
+    own: np.ndarray, starts: np.ndarray, other: np.ndarray, passages: Passages
+) -> Iterator[tuple[int, int]]:
+    """Merge passages, strip ends that the source lacks, and keep what is still long enough."""
+    width, known = passages.width, np.sort(other)
+    for start, end in zip(*arrays.merge_intervals(starts, starts + width)):
+        ends = np.r_[start : start + width, end - width : end]
+        shared = ends[_is_among(own[ends], known)]
+        if shared.max() - shared.min() + 1 >= width:
+            yield shared.min(), shared.max() + 1
+
+
+def _overlaps(windows: Windows, numbers: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Each ``size`` of some windows that have passages in common, with the interval of those.
+
+    Windows of one hash function never overlap, so each window is in only a few such sets.
+    """
+    numbers = numbers[np.argsort(windows.first[numbers], kind="stable")]
+    first, last = windows.first[numbers], windows.last[numbers]
+    members = np.arange(len(numbers))[None]
+    for _ in range(size - 1):
+        following = members[-1] + 1
+        counts = np.searchsorted(first, last[members].min(axis=0), "right") - following
+        members = np.vstack([members.repeat(counts, axis=1), arrays.ranges(following, counts)])
+    return numbers[members], first[members[-1]], last[members].min(axis=0) + 1
+
+
+def _narrowed(first: np.ndarray, end: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Intervals from their first to their last flagged position. Without one they are empty."""
+    flagged = np.append(np.flatnonzero(flags), len(flags))
+    left, right = flagged.searchsorted(first), flagged.searchsorted(end)
+    return flagged[left], np.where(left < right, flagged[right - 1] + 1, flagged[left])
+
+
+def _told_apart(hashes: np.ndarray) -> np.ndarray:
+    """Each hash plus the number of times that it came before."""
+    order = np.argsort(hashes, kind="stable")
+    ordered, numbered = hashes[order], np.empty_like(hashes)
+    numbered[order] = ordered + np.arange(len(order)) - ordered.searchsorted(ordered)
+    return numbered
 
 
 def _aligned(windows: Windows, centres: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
