@@ -158,6 +158,26 @@ def test_every_earlier_variant_with_enough_equal_minhashes_is_tried(
         earlier += own
 
 
+def test_an_edit_close_to_an_end_does_not_shorten_a_near_repeat(spark):
+    edits = [
+        *((lambda words, at=at: edited(words, at), (0, 52)) for at in (1, 3, 4, 47, 48, 50)),
+        (lambda words: edited(words, 1, 3), (0, 52)),
+        (lambda words: words[:3] + words[4:], (0, 51)),
+        (lambda words: [*words[:49], "added", *words[49:]], (0, 53)),
+        (lambda words: edited(words, 0, 1), (2, 52)),
+        (lambda words: edited(words, 0, 1, 2), None),
+    ]
+    originals = [prose(seed, 52) for seed in range(len(edits))]
+    repeats = [edit(words) for (edit, _), words in zip(edits, originals)]
+    # These come first and are alike too, but match in too few words.
+    shorter = [edited(words, 0, 1, 50, 51, mark="far") for words in originals]
+    for before in ([], shorter):
+        found = results(spark, [text(words) for words in before + originals + repeats])
+        due = [[(*span, len(before) + n)] if span else [] for n, (_, span) in enumerate(edits)]
+        assert [spans_in(row) for row in found[-len(edits) :]] == due
+        assert not any(row["spans"] for row in found[: -len(edits)])
+
+
 def test_removal_keeps_the_columns_and_drops_whole_copies(spark):
     whole = text(prose(1, 90))
     given = [(1, whole), (1, whole), (2, whole), (3, f"own {whole}"), (4, None), (None, whole)]

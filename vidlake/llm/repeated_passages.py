@@ -2,7 +2,7 @@
 
 1. Each compact window is joined to the earliest window with its min-hash, never to all of them.
 2. An interval join within each document keeps the windows that overlap under enough hashes.
-3. The earlier documents send the shingles around those windows, and each passage is verified.
+3. The earlier documents send the words around those windows, and each passage is verified.
 4. The earliest window may be an unrelated text, or a version that is too far off. Equal passages
    are therefore collapsed into variants, and each passage not yet cut is compared with all earlier
    variants that share enough of its min-hashes, until one matches. That one is verified as in 3.
@@ -22,7 +22,7 @@ from vidlake.llm import arrays, corpus
 from vidlake.llm.compact_windows import Passages, compact_windows
 from vidlake.llm.tasks import Batches, arrow_schema, map_batches
 from vidlake.llm.variants import Tiles
-from vidlake.llm.verification import VARIANT_PLACES, Candidate, Excerpts, Repeats
+from vidlake.llm.verification import VARIANT_PLACES, Candidate, Excerpts, Repeats, Text
 from vidlake.llm.words import Words, in_chunks, utf8
 from vidlake.operators import frames
 from vidlake.session import shuffle_partitions
@@ -36,7 +36,7 @@ _REQUEST_OVERHEAD = 100
 BLOCK_VARIANTS = 2048
 
 _SPAN = f"{corpus.SPAN_FIELDS}, source_id long"
-_EXCERPT = "doc_id long, source_id long, keys array<long>, centres array<int>, shingles binary"
+_EXCERPT = "doc_id long, source_id long, keys array<long>, centres array<int>, words binary"
 _VARIANT = {"key": "long", "variant": "long"} | dict.fromkeys(VARIANT_PLACES, "int")
 _VARIANTS = ", ".join(f"{name} array<{kind}>" for name, kind in _VARIANT.items())
 _FINDING = f"doc_id long, {_SPAN}, fingerprint long, variants struct<{_VARIANTS}>"
@@ -158,25 +158,25 @@ def _contested_variants(findings: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(texts: DataFrame, variants: DataFrame, passages: Passages) -> DataFrame:
-    """Add to each variant the ``shingles`` within a passage's reach of its centre."""
+    """Add to each variant the hashes of the ``words`` within a passage's reach of its centre."""
     variants = variants.withColumn("origin", F.expr(f"greatest(centre - {passages.width - 1}, 0)"))
     listed = variants.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("variants"))
     holders = corpus.with_ids(texts, variants.select("doc_id").distinct())
 
     def cut_surroundings(batches: Batches) -> Batches:
         for rows, words in _chunks(batches):
-            shingles, offsets = words.shingles(passages.shingle_words)
+            hashes, offsets = words.hashes, words.offsets
             found = pa.RecordBatch.from_struct_array(rows["variants"].flatten())
             owners = np.repeat(np.arange(len(rows)), rows["variants"].value_lengths().to_numpy())
             starts = offsets[owners] + found["origin"].to_numpy()
-            ends = offsets[owners] + found["centre"].to_numpy() + passages.width
+            ends = offsets[owners] + found["centre"].to_numpy() + passages.words
             bounds = zip(starts.tolist(), ends.clip(max=offsets[owners + 1]).tolist())
-            around = [shingles[start:end].tobytes() for start, end in bounds]
-            yield found.append_column("shingles", pa.array(around, pa.binary()))
+            around = [hashes[start:end].tobytes() for start, end in bounds]
+            yield found.append_column("words", pa.array(around, pa.binary()))
 
     fields = ", ".join(f"{name} {kind}" for name, kind in variants.dtypes)
     with_text = holders.join(listed, "doc_id")
-    return map_batches(with_text, cut_surroundings, f"{fields}, shingles binary")
+    return map_batches(with_text, cut_surroundings, f"{fields}, words binary")
 
 
 def _partners(texts: DataFrame, variants: DataFrame, passages: Passages) -> DataFrame:
@@ -194,7 +194,7 @@ def _partners(texts: DataFrame, variants: DataFrame, passages: Passages) -> Data
     }
     tiled = sent.withColumn("tile", both_ways).withColumns(roles).where("asks OR NOT only_asks")
     spread = tiled.repartition(shuffle_partitions(texts.sparkSession), "key", "tile")
-    member = F.struct("only_asks", "doc_id", *VARIANT_PLACES, "origin", "asks", "shingles")
+    member = F.struct("only_asks", "doc_id", *VARIANT_PLACES, "origin", "asks", "words")
     tiles = spread.groupBy("key", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
     schema = arrow_schema(_PARTNER)
 
@@ -227,7 +227,7 @@ def _overlapping(windows: DataFrame, min_hashes: int) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages, margin: int) -> DataFrame:
-    """Per request the source's shingles within a passage and ``margin`` of the windows."""
+    """Per request the source's words within a passage and ``margin`` of the windows."""
     work = F.size("anchors") + _REQUEST_OVERHEAD
     dealt = frames.with_blocks(requests, ["source_id"], "doc_id", work, BLOCK_WINDOWS)
     blocks = dealt.select("source_id", "block").distinct()
@@ -238,24 +238,23 @@ def _excerpts(texts: DataFrame, requests: DataFrame, passages: Passages, margin:
     schema, radius = arrow_schema(_EXCERPT), passages.width + margin
 
     def answers(rows: pa.RecordBatch, words: Words) -> Iterator[dict]:
-        shingles, offsets = words.shingles(passages.shingle_words)
-        for number, own in enumerate(np.split(shingles, offsets[1:-1])):
+        for number, own in enumerate(np.split(words.hashes, words.offsets[1:-1])):
             for request in rows["requests"][number]:
                 keys, centres = map(np.asarray, request["anchors"].values.flatten())
-                reach = (centres - radius + 1).clip(min=0), centres + radius
-                starts, ends = arrays.merge_intervals(*reach)
+                ends = centres + radius + passages.shingle_words - 1
+                starts, ends = arrays.merge_intervals((centres - radius + 1).clip(min=0), ends)
                 positions = arrays.ranges(starts, ends.clip(max=len(own)) - starts)
                 yield {
                     "doc_id": request["doc_id"].as_py(),
                     "source_id": rows["source_id"][number].as_py(),
                     "keys": keys,
                     "centres": np.searchsorted(positions, centres).astype(np.int32),
-                    "shingles": own[positions].tobytes(),
+                    "words": own[positions].tobytes(),
                 }
 
     def cut_excerpts(batches: Batches) -> Batches:
         for rows, words in _chunks(batches):
-            for some in in_chunks(answers(rows, words), lambda answer: len(answer["shingles"])):
+            for some in in_chunks(answers(rows, words), lambda answer: len(answer["words"])):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
     with_text = asked.join(sources, ["source_id", "block"])
@@ -272,7 +271,7 @@ def _verified(
     """Stored spans with a ``source_id`` or, if undecided, a ``fingerprint``, and ``variants``."""
     # A window that recurs within its first document has no other source.
     source = F.nullif("source_id", "doc_id").alias("source_id")
-    listed = F.collect_list(F.struct(source, "keys", "centres", "shingles")).alias("excerpts")
+    listed = F.collect_list(F.struct(source, "keys", "centres", "words")).alias("excerpts")
     excerpts = _excerpts(texts, requests, passages, margin).groupBy("doc_id").agg(listed)
     candidates = corpus.with_ids(texts, requests.select("doc_id").distinct())
     schema = arrow_schema(_FINDING)
@@ -289,7 +288,8 @@ def _verified(
             found = []
             for number, own in enumerate(np.split(shingles, offsets[1:-1])):
                 document = {"doc_id": rows["doc_id"][number].as_py()}
-                candidate = Candidate(own, passages, margin)
+                hashes = words.hashes[words.offsets[number] : words.offsets[number + 1]]
+                candidate = Candidate(Text(hashes, own), passages, margin)
                 for start, end, reason in spans(candidate, rows["excerpts"][number]):
                     in_words = (start, end + passages.shingle_words - 1)
                     found.append(corpus.spans_of(words, number, [in_words])[0] | document | reason)
@@ -302,10 +302,10 @@ def _verified(
 
 
 def _read_excerpts(rows: pa.StructArray) -> Excerpts:
-    source_ids, keys, centres, shingles = rows.flatten()
+    source_ids, keys, centres, words = rows.flatten()
     offsets = keys.offsets.to_numpy()
     anchors = keys.flatten().to_numpy(), centres.flatten().to_numpy()
-    return Excerpts(source_ids.to_pylist(), shingles.to_pylist(), offsets - offsets[0], *anchors)
+    return Excerpts(source_ids.to_pylist(), words.to_pylist(), offsets - offsets[0], *anchors)
 
 
 def _merged(findings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,41 +14,64 @@ from vidlake.llm.compact_windows import Passages, Windows, are_alike, compact_wi
 # Intervals of shingles, each with the id of the document that it repeats.
 Repeats = list[tuple[int, int, int]]
 # The intervals in which a variant's passages start that are not wholly cut, whose first word is not
-# cut, and whose last word is not.
-_STATES = ("open", "head", "tail")
+# cut, whose last word is not, and that were not part of any repeat before it was trimmed.
+_STATES = ("open", "head", "tail", "unmatched")
 VARIANT_PLACES = ("window", "centre", *(f"{s}_{side}" for s in _STATES for side in ("from", "to")))
 
 
+class Text(NamedTuple):
+    """The hashes of some words, and of the shingles that begin with them."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[bytes], shingle_words: int) -> Text:
+        """Packed word hashes, one part after the other. Shingles hash as in ``Words.shingles``."""
+        words = np.frombuffer(b"".join(parts), np.uint64)
+        rolled = words
+        for step in range(1, shingle_words):
+            rolled = rolled[:-1] * arrays.GOLDEN + words[step:]
+        return cls(words, arrays.mix(rolled))
+
+    def part(self, start: int, end: int) -> Text:
+        """The words from ``start`` up to ``end``, with the shingles that lie within them."""
+        overhang = len(self.words) - len(self.shingles)
+        return Text(self.words[start:end], self.shingles[start : end - overhang])
+
+
 class Excerpts(NamedTuple):
-    """Shingles of some sources, with the ``centres`` of the windows that ``keys`` asked for.
+    """Word hashes of some sources, with the ``centres`` of the windows that ``keys`` asked for.
 
     Source i has the keys from ``offsets[i]`` to ``offsets[i + 1]``. Its id is None for min-hashes
     that recur within the first document that has them.
     """
 
     source_ids: list[int | None]
-    shingles: list[bytes]
+    words: list[bytes]
     offsets: np.ndarray
     keys: np.ndarray
     centres: np.ndarray
 
 
 class Candidate:
-    """A document's shingles, and what the excerpts so far have shown about each of its passages.
+    """A document's text, and what the excerpts so far have shown about each of its passages.
 
     With each window, ``margin`` more passages on either side of it are verified.
     """
 
-    def __init__(self, shingles: np.ndarray, passages: Passages, margin: int = 0):
+    def __init__(self, text: Text, passages: Passages, margin: int = 0):
+        self.text, shingles = text, text.shingles
         self.shingles, self.passages, self.margin = shingles, passages, margin
         self.windows = compact_windows(shingles, np.array([0, len(shingles)]), passages)
         self.prints = fingerprints(shingles, passages.width)
         self.distinct, first_uses = np.unique(shingles, return_index=True)
         self.is_first_use = np.zeros(len(shingles), bool)
         self.is_first_use[first_uses] = True
-        # Per passage: how many min-hashes came earlier, whether it did itself, and if it is cut.
+        # Per passage: how many min-hashes came earlier, whether it did itself, and if it lies in a
+        # repeat before and after trimming.
         self.seen_before = np.zeros(len(self.prints), np.int64)
-        self.copied, self.cut = np.zeros((2, len(self.prints)), bool)
+        self.copied, self.matched, self.cut = np.zeros((3, len(self.prints)), bool)
         # The numbers of the windows whose min-hash came earlier.
         self.known = np.zeros(0, np.int64)
 
@@ -67,12 +90,14 @@ class Candidate:
 
     def match_windows(self, excerpts: Excerpts) -> Repeats:
         """What repeats some excerpts whose keys are the numbers of this document's windows."""
-        source_ids, shingles, offsets, numbers, centres = excerpts
+        source_ids, words, offsets, numbers, centres = excerpts
+        sent = Text.of(words, self.passages.shingle_words)
+        places = pairwise(arrays.offsets_of([len(data) // 8 for data in words]))
         return [
             (*interval, source_id)
-            for source_id, data, (first, end) in zip(source_ids, shingles, pairwise(offsets))
+            for source_id, place, (first, end) in zip(source_ids, places, pairwise(offsets))
             if source_id is not None
-            for interval in self._verify(numbers[first:end], centres[first:end], data)
+            for interval in self._verify(numbers[first:end], centres[first:end], sent.part(*place))
         ]
 
     def possible_copies(self) -> np.ndarray:
@@ -98,7 +123,7 @@ class Candidate:
         heads = cuts[starts + 1] == cuts[np.maximum(starts + 1 - reach, 0)]
         tails = cuts[starts] == cuts[np.minimum(starts + reach, len(starts))]
         places = [least, windows.centre[least]]
-        for state in (~self.cut, heads, tails):
+        for state in (~self.cut, heads, tails, ~self.matched):
             places += _narrowed(first, end, state)
         return {
             "key": keys,
@@ -106,9 +131,9 @@ class Candidate:
             **dict(zip(VARIANT_PLACES, np.array(places, np.int32))),
         }
 
-    def _verify(self, numbers: np.ndarray, centres: np.ndarray, data: bytes) -> Iterator[tuple]:
+    def _verify(self, numbers: np.ndarray, centres: np.ndarray, source: Text) -> Iterator[tuple]:
         """Compare the passages of some windows with those around the centres of one excerpt."""
-        other, width = np.frombuffer(data, np.uint64), self.passages.width
+        other, width = source.shingles, self.passages.width
         known = np.sort(other)
         duplicates = np.count_nonzero(known[1:] == known[:-1])
         if not self._shares_enough(known, duplicates):
@@ -131,13 +156,15 @@ class Candidate:
             again = np.isin(every, np.setdiff1d(failed, found))
             moved = alike_around(self.shingles, every[again], other, around[again], self.passages)
             found = np.concatenate([found, moved])
-        for start, end in trimmed(self.shingles, found, other, self.passages):
-            self.cut[start : end - width + 1] = True
-            yield start, end
+        for first, last in zip(*arrays.merge_intervals(found, found + width)):
+            start, end = trimmed(self.text, first, last, source, known)
+            if end - start >= width:
+                self.matched[first : last - width + 1] = self.cut[start : end - width + 1] = True
+                yield start, end
 
     def _shares_enough(self, known: np.ndarray, duplicates: int) -> bool:
         """False if the whole document has too few of an excerpt's shingles for any one passage."""
-        at_most_shared = np.count_nonzero(_is_among(known, self.distinct))
+        at_most_shared = np.count_nonzero(is_among(known, self.distinct))
         return 100 * at_most_shared >= self.passages.percent * (self.passages.width - duplicates)
 
     def _lacking(self, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -145,7 +172,7 @@ class Candidate:
         width = self.passages.width
         first, end = arrays.merge_intervals(starts, starts + width)
         positions = arrays.ranges(first, end - first)
-        is_new = self.is_first_use[positions] & ~_is_among(self.shingles[positions], known)
+        is_new = self.is_first_use[positions] & ~is_among(self.shingles[positions], known)
         lacking, places = arrays.offsets_of(is_new), np.searchsorted(positions, starts)
         return lacking[places + width] - lacking[places]
 
@@ -169,16 +196,31 @@ def alike_around(
     return starts[are_alike(own, starts, other, others, passages)]
 
 
-def trimmed(
-    own: np.ndarray, starts: np.ndarray, other: np.ndarray, passages: Passages
-) -> Iterator[tuple[int, int]]:
-    """Merge passages, strip ends that the source lacks, and keep what is still long enough."""
-    width, known = passages.width, np.sort(other)
-    for start, end in zip(*arrays.merge_intervals(starts, starts + width)):
-        ends = np.r_[start : start + width, end - width : end]
-        shared = ends[_is_among(own[ends], known)]
-        if shared.max() - shared.min() + 1 >= width:
-            yield shared.min(), shared.max() + 1
+def trimmed(own: Text, start: int, end: int, source: Text, known: np.ndarray) -> tuple[int, int]:
+    """Narrow a verified interval of shingles to its outermost words that match the source's.
+
+    Those can lie beyond the outermost of the ``known`` shingles, which are the source's, sorted:
+    one edit spoils every shingle that it is in.
+    """
+    size = len(own.words) - len(own.shingles) + 1
+    first, last = start + np.flatnonzero(is_among(own.shingles[start:end], known))[[0, -1]]
+    before, after = own.words[start:first][::-1], own.words[last + size : end + size - 1]
+    heads, tails = (np.flatnonzero(source.shingles == own.shingles[at]) for at in (first, last))
+    return (
+        first - max(_matching(before, source.words[:at][::-1]) for at in heads),
+        last + 1 + max(_matching(after, source.words[at + size :]) for at in tails),
+    )
+
+
+def _matching(own: np.ndarray, other: np.ndarray) -> int:
+    """How many words lead up to the last that matches: in place, or past one added or left out."""
+    ours, theirs = own.tolist(), other[: len(own) + 1].tolist()
+    for count in range(len(ours), 0, -1):
+        in_place = ours[count - 1 : count] == theirs[count - 1 : count]
+        past_added = count > 1 and ours[1:count] == theirs[: count - 1]
+        if in_place or past_added or ours[:count] == theirs[1 : count + 1]:
+            return count
+    return 0
 
 
 def _overlaps(windows: Windows, numbers: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -220,5 +262,5 @@ def _aligned(windows: Windows, centres: np.ndarray, last: int) -> tuple[np.ndarr
     return pairs >> 32, pairs & (2**32 - 1)
 
 
-def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[known.searchsorted(values, "right") - 1] == values
