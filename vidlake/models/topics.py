@@ -9,17 +9,19 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.entities import COMMENT
-from vidlake.marts.words import word_counts
+from vidlake.functions.text import words
+from vidlake.models import lda
 from vidlake.operators.frames import having
 from vidlake.operators.repeats import merge_repeats
+from vidlake.operators.tallies import add_up
 from vidlake.session import shuffle_partitions
 from vidlake.storage import checkpoint
 
@@ -30,20 +32,21 @@ FEATURES = 2**18
 LEADING_WORDS = 8
 UPDATES = 20
 
+_VIDEO = ("channel_id", "video_id")
+
 
 def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
     """For each channel with words, its ``share`` of every topic and that topic's leading words."""
     texts = having(merge_repeats(comments, COMMENT), "channel_id", "text")
-    feature = F.pmod(F.xxhash64("word"), F.lit(FEATURES)).cast("string")
-    counts = checkpoint(word_counts(texts, "channel_id", "video_id").withColumn("feature", feature))
-    occurring = counts.select("channel_id", "video_id", "feature").distinct()
-    spread = dict(sorted(occurring.groupBy("feature").count().collect()))
+    counts = checkpoint(_word_tallies(texts))
+    bags = checkpoint(_feature_tallies(counts))
+    occurring = bags.select(F.explode("items").alias("feature")).groupBy("feature").count()
+    spread = dict(sorted((str(feature), videos) for feature, videos in occurring.collect()))
     if not spread:
         return comments.sparkSession.createDataFrame([], TOPIC_MIX_SCHEMA)
 
-    documents = checkpoint(_documents(counts, spread))
-    learner = LDA(k=topics, seed=seed, maxIter=UPDATES, optimizer="em", docConcentration=[1.1])
-    model = learner.fit(documents).toLocal()
+    documents = checkpoint(_documents(bags, spread))
+    model = lda.fit(documents, len(spread), sum(spread.values()), topics, UPDATES, seed)
     labels = F.lit(_leading_words(model, list(spread), counts))
     mixes = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     return (
@@ -56,36 +59,53 @@ def topic_mix(comments: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame
     )
 
 
-def _documents(counts: DataFrame, spread: dict[str, int]) -> DataFrame:
+def _feature(word: Column | str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(FEATURES)).cast("int")
+
+
+def _word_tallies(texts: DataFrame) -> DataFrame:
+    """The words under each video. A much commented one is split over several tasks and rows."""
+    together = texts.select(*_VIDEO, "text").hint("rebalance", *_VIDEO)
+    once = F.array_repeat(F.lit(1).cast("bigint"), F.size("items"))
+    uses = together.withColumn("items", words("text")).withColumn("occurrences", once)
+    return add_up(uses, _VIDEO).where(F.size("items") > 0)
+
+
+def _feature_tallies(counts: DataFrame) -> DataFrame:
+    """One row per video, which has at most ``FEATURES`` items."""
+    hashed = counts.withColumn("items", F.transform("items", _feature))
+    # Documents are small but costly to process, so they are not left to be coalesced by size.
+    return add_up(hashed.repartition(shuffle_partitions(counts.sparkSession), *_VIDEO), _VIDEO)
+
+
+def _documents(bags: DataFrame, spread: dict[str, int]) -> DataFrame:
     """Each video's ``features``, from the number of videos that each feature is ``spread`` over.
 
     Counts are damped, so that even the most commented video makes a document of bounded size.
     Widespread words weigh little, which takes the place of a stop list in any language.
     """
-    video, occurrences = ["channel_id", "video_id"], F.sum("occurrences").alias("occurrences")
-    uses = F.array_repeat("feature", F.ceil(F.log2(F.col("occurrences") + 1)).cast("int"))
-    bags = (
-        counts.groupBy(*video, "feature")
-        .agg(occurrences)
-        # Documents are small but costly to process, so they are not left to be coalesced by size.
-        .repartition(shuffle_partitions(counts.sparkSession), *video)
-        .groupBy(*video)
-        .agg(F.flatten(F.collect_list(uses)).alias("bag"), F.sum("occurrences").alias("weight"))
-    )
-    total = counts.select(*video).distinct().count()
+
+    def uses(feature: Column, occurrences: Column) -> Column:
+        return F.array_repeat(feature.cast("string"), F.ceil(F.log2(occurrences + 1)).cast("int"))
+
+    bag = F.flatten(F.zip_with("items", "occurrences", uses)).alias("bag")
+    weight = F.aggregate("occurrences", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("weight")
+    total = bags.count()
     rarity = Vectors.dense([math.log((total + 1) / videos) for videos in spread.values()])
     stages = [
         CountVectorizerModel.from_vocabulary(list(spread), inputCol="bag", outputCol="uses"),
         ElementwiseProduct(scalingVec=rarity, inputCol="uses", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(bags.sortWithinPartitions(*video)).drop("bag", "uses")
+    return PipelineModel(stages).transform(bags.select(*_VIDEO, bag, weight)).drop("bag", "uses")
 
 
 def _leading_words(model: LDAModel, features: list[str], counts: DataFrame) -> list[str]:
     """Per topic its most probable features, each shown as the most used word that it stands for."""
     described = sorted(model.describeTopics(LEADING_WORDS).collect())
-    leading = [[features[index] for index in topic.termIndices] for topic in described]
-    wanted = counts.where(F.col("feature").isin([feature for own in leading for feature in own]))
+    leading = [[int(features[index]) for index in topic.termIndices] for topic in described]
+    used = counts.select(F.inline(F.arrays_zip("items", "occurrences"))).toDF("word", "occurrences")
+    leads = F.col("feature").isin([feature for own in leading for feature in own])
+    wanted = used.withColumn("feature", _feature("word")).where(leads)
     uses = wanted.groupBy("feature", "word").agg(F.sum("occurrences").alias("uses"))
     shown = dict(uses.groupBy("feature").agg(F.max(F.struct("uses", "word"))["word"]).collect())
     return [", ".join(shown[feature] for feature in own) for own in leading]
