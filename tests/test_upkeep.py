@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stop, at, day, frame, lake_rows, messages, rows, stop_at
 from vidlake import storage
@@ -68,6 +69,32 @@ def test_a_purge_that_stops_after_the_videos_still_knows_whose_they_were(spark,
     assert set(rows(purge_untracked(tracked.limit(0), lakes, warehouse), "rows_deleted")) == {(0,)}
 
 
+def scratch_bytes(spark):
+    """What the session has shuffled so far, and what it holds in the shared folder."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    shuffled = context.statusStore().executorList(True).head().totalShuffleWrite()
+    return shuffled, storage.folder_size(spark, storage.shared_folder(spark))
+
+
+def test_a_purge_neither_shuffles_nor_copies_aside_the_rows_it_keeps(spark, folder, warehouse):
+    owners = [("kept", 5), ("off", 5), ("kept", 6), ("off", 6), ("off", 7)]
+    named = [{"channel_id": name, "video_id": name, "day": loaded} for name, loaded in owners]
+    # Made-up descriptions that do not compress: five megabytes in the rows that stay.
+    noise = F.concat(*(F.sha2(F.concat_ws("-", "id", "day", F.lit(n)), 512) for n in range(10)))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(2000)))
+    videos = lake_rows(spark, VIDEO, named).withColumn("id", copies)
+    lake = folder.lake(VIDEO)
+    lake.land(videos.withColumn("description", noise), "start")
+    warehouse.overwrite_days(VIDEO, lake.read(), [day(5), day(6), day(7)])
+    kept = rows(lake.read().where("channel_id = 'kept'"))
+
+    before = scratch_bytes(spark)
+    purge_untracked(frame(spark, "channel_id string", [("kept",)]), {VIDEO: lake}, warehouse)
+    assert max(now - earlier for now, earlier in zip(scratch_bytes(spark), before)) < 500_000
+    assert rows(lake.read()) == rows(warehouse.read_entity(VIDEO)) == kept
+
+
 def test_a_refresh_restates_only_the_dates_that_change(spark, warehouse):
     def lakes(*captures):
         named = [

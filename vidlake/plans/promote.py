@@ -95,7 +95,7 @@ def import_int32_lake(path: str, lake: Lake, warehouse: Warehouse) -> None:
         lake.land(chosen, f"import-{source}-{number}")
 
     if due := unpromoted_days(lake, warehouse, among=days):
-        warehouse.overwrite_days(lake.entity, lake.read(), due)
+        warehouse.overwrite_days(lake.entity, lake.read(), due, by_day=True)
         _note_promoted(lake, warehouse, due)
 
 

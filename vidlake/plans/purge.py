@@ -12,7 +12,7 @@ from vidlake import storage
 from vidlake.concurrency import run_together
 from vidlake.entities import VIDEO, Entity
 from vidlake.functions.partitions import LOAD_DAY, load_days, loaded_on
-from vidlake.operators.frames import broadcast_if_few, having, union_all
+from vidlake.operators.frames import BROADCAST_ROWS, broadcast_if_few, having, union_all
 from vidlake.plans.promote import promotions
 from vidlake.sources.lake import Lake
 from vidlake.sources.notes import Notes
@@ -38,7 +38,10 @@ def purge_untracked(
     owned = _owners(lakes[VIDEO], runs).join(tracked, "channel_id", "left").groupBy("video_id")
     disowned = owned.agg((F.count("tracked") == 0).alias("disowned")).where("disowned")
     disowned = storage.checkpoint(disowned)
-    disowned = broadcast_if_few(disowned, disowned.count())
+    disowned_count = disowned.count()
+    disowned = broadcast_if_few(disowned, disowned_count)
+    # Broadcast lookups leave the rows in their days, so each task writes back what it has read.
+    by_day = max(tracked_count, disowned_count) <= BROADCAST_ROWS
 
     def marked(rows: DataFrame) -> DataFrame:
         goes = F.isnotnull("channel_id") & F.isnull("tracked")
@@ -48,7 +51,8 @@ def purge_untracked(
         listed = rows.join(tracked, "channel_id", "left")
         return listed.withColumn("goes", goes & F.lit(tracked_count > 0))
 
-    jobs = (partial(_purge, lakes[entity], rewrites[entity], warehouse, marked) for entity in lakes)
+    purge = partial(_purge, warehouse=warehouse, marked=marked, by_day=by_day)
+    jobs = (partial(purge, lakes[entity], rewrites[entity]) for entity in lakes)
     accounts = run_together(warehouse.spark, *jobs)
     runs.add(None)
     return union_all(accounts)
@@ -67,14 +71,20 @@ def _owners(videos: Lake, runs: Notes) -> DataFrame:
 
 
 def _purge(
-    lake: Lake, rewritten: Lake, warehouse: Warehouse, marked: Callable[[DataFrame], DataFrame]
+    lake: Lake,
+    rewritten: Lake,
+    warehouse: Warehouse,
+    marked: Callable[[DataFrame], DataFrame],
+    by_day: bool,
 ) -> DataFrame:
     entity, stays = lake.entity, ~F.col("goes")
     deleted = marked(lake.read()).groupBy(*LOAD_DAY).agg(F.count_if("goes").alias("rows_deleted"))
     account = storage.checkpoint(deleted)
     if days := load_days(account.where("rows_deleted > 0")):
         kept = marked(lake.read_days(days)).where(stays).select(*entity.columns, *LOAD_DAY)
-        kept.hint("rebalance", *LOAD_DAY).write.parquet(rewritten.path, partitionBy=LOAD_DAY)
+        if not by_day:
+            kept = kept.hint("rebalance", *LOAD_DAY)
+        kept.write.parquet(rewritten.path, partitionBy=LOAD_DAY)
         # A day's number of rows will no longer tell whether it has gained any.
         for day in days:
             promotions(warehouse, entity, day).add(None)
@@ -83,7 +93,7 @@ def _purge(
     table = marked(warehouse.read_entity(entity))
     if days := load_days(table.where("goes")):
         kept = table.where(loaded_on(days) & stays).select(*entity.columns, *LOAD_DAY)
-        warehouse.replace_days(entity, storage.checkpoint(kept), days)
+        warehouse.replace_days(entity, kept, days, by_day)
 
     channels_left = F.count_distinct("channel_id").alias("channels_left")
     in_lake = lake.read().groupBy(*LOAD_DAY).agg(F.count("*").alias("lake_rows"), channels_left)

@@ -51,17 +51,21 @@ class Warehouse:
         self._ensure_entity_table(entity)
         return self.spark.table(self.qualified(self.table_for(entity)))
 
-    def overwrite_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
+    def overwrite_days(
+        self, entity: Entity, rows: DataFrame, days: Collection[Day], by_day: bool = False
+    ) -> None:
         """Replace those of some load days for which there are ``rows``. Others are not touched.
 
-        One job writes all the days, and swaps them in only when it has succeeded.
+        One job writes all the days, and swaps them in only when it has succeeded, so ``rows`` may
+        come from the table itself. ``by_day`` says that they come straight from day folders, where
+        each task reads few days. Such rows are written without a shuffle.
         """
         table, stored_types = self.table_for(entity), self.read_entity(entity).dtypes
         rows = rows.where(loaded_on(days)).select(*entity.columns, *LOAD_DAY)
         if rows.dtypes != stored_types:
             raise ValueError(f"{self.qualified(table)} has {stored_types}, not {rows.dtypes}")
 
-        if len(days) > 1:
+        if len(days) > 1 and not by_day:
             # Otherwise every task would leave a small file in every day.
             rows = rows.hint("rebalance", *LOAD_DAY)
         # Only a write by path heeds this option. An insert would go by the session's setting, and
@@ -75,14 +79,16 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.qualified(table))
 
-    def replace_days(self, entity: Entity, rows: DataFrame, days: Collection[Day]) -> None:
+    def replace_days(
+        self, entity: Entity, rows: DataFrame, days: Collection[Day], by_day: bool = False
+    ) -> None:
         """Like :meth:`overwrite_days`, but a day for which there are no rows ends up empty."""
         self._ensure_entity_table(entity)
         table = self.table_for(entity)
         left_over = self._stored_days(self._folder_of(table), days)
         if left_over:
             left_over -= set(load_days(rows.where(loaded_on(left_over))))
-        self.overwrite_days(entity, rows, days)
+        self.overwrite_days(entity, rows, days, by_day)
         nothing = f"SELECT {', '.join(['NULL'] * len(entity.columns))} WHERE false"
         for day in left_over:
             self.spark.sql(f"INSERT OVERWRITE {self.qualified(table)} {_partition(day)} {nothing}")
